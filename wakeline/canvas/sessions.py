@@ -11,14 +11,10 @@ from wakeline.operators.timeline import runs
 SESSION_GAP_SECONDS = 900
 
 
-def user_order() -> Sequencer:
-    """Each user's placements in time order, in chunks of a quarter of an hour."""
-    return Sequencer(["user_id"], ["placed_at"], period_index("placed_at", 15 * MINUTE))
-
-
 def event_gaps(placements: DataFrame) -> DataFrame:
     """Every timed placement of a user who has several, numbered, with the whole seconds since the one before."""
-    numbered = user_order().numbered(timed(placements))
+    order = Sequencer(["user_id"], ["placed_at"], period_index("placed_at", MINUTE)).tuned_to(placements)
+    numbered = order.numbered(timed(placements))
     return numbered.where(F.col("key_rows") >= 2).select(
         "user_id",
         F.col("position").alias("seq"),

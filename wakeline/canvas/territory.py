@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import gcd
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.canvas.layout import CELL, cell_number, on_canvas, painted, stage_of_cell, timed
@@ -75,15 +75,22 @@ def pixel_lifetimes(placements: DataFrame) -> DataFrame:
 
     Of several placements in one cell at one instant, only the one with the greatest colour counts.
     """
-    pixels = timed(painted(placements)).groupBy(*CELL, "placed_at").agg(F.max("pixel_color").alias("pixel_color"))
-    # Each pixel starts one life in its own colour and ends that of the pixel underneath.
-    birth = F.struct("pixel_color", F.lit(None).cast("long").alias("lifetime"))
-    death = F.struct("previous.pixel_color", whole_seconds("previous.placed_at", "placed_at").alias("lifetime"))
-    lives = _cell_order().with_previous(pixels).select(F.inline(F.array(birth, death))).dropna(subset="pixel_color")
-    births = F.count_if(F.col("lifetime").isNull()).alias("births")
+    lifetime = whole_seconds("previous.placed_at", "placed_at")
+    ousted = F.col("previous.placed_at") == F.col("placed_at")
+
+    def entry(color: str, seconds: Column, births: Column) -> Column:
+        return F.struct(F.col(color).alias("pixel_color"), seconds.alias("lifetime"), births.alias("births"))
+
+    # Each pixel starts a life in its own colour. It ends that of the pixel underneath, or, if both came at the
+    # same instant, takes that life back.
+    entries = F.array(
+        entry("pixel_color", F.lit(None).cast("long"), F.col("weight")),
+        entry("previous.pixel_color", F.when(~ousted, lifetime), F.when(ousted, -F.col("weight"))),
+    )
+    lives = _overpaintings(placements).select(F.inline(entries)).dropna(subset="pixel_color")
     deaths = total("frequency")
     return (
-        histogram(lives, "lifetime", ["pixel_color"], extra=[births])
+        histogram(lives, "lifetime", ["pixel_color"], extra=[F.sum("births").alias("births")])
         .groupBy("pixel_color")
         .agg(
             deaths.alias("overwritten"),
@@ -96,17 +103,12 @@ def pixel_lifetimes(placements: DataFrame) -> DataFrame:
 
 def contested_cells(placements: DataFrame, top: int = 100) -> DataFrame:
     """The cells whose colour changed most often. Distinct users are counted for these cells only."""
-    pixels = timed(painted(placements))
-    flipped = F.col("pixel_color") != F.col("previous.pixel_color")
-    order = _cell_order()
-    cells = (
-        order.with_previous(order.count_copies(pixels))
-        .groupBy(*CELL)
-        .agg(F.count_if(flipped).alias("flips"), F.sum("copies").alias("placements"))
-    )
+    flips = F.count_if(F.col("pixel_color") != F.col("previous.pixel_color"))
+    cells = _overpaintings(placements).groupBy(*CELL).agg(flips.alias("flips"), F.sum("weight").alias("placements"))
     leaders = materialize(top_k(cells.where(F.col("flips") > 0), "flips", CELL, top), "contested_cells")
     return (
-        pixels.join(leaders, list(CELL))
+        timed(painted(placements))
+        .join(leaders, list(CELL))
         .groupBy("position", *CELL, "flips", "placements")
         .agg(count_distinct_with_null("user_id").alias("users"))
     )
@@ -149,6 +151,7 @@ def rectangle_overwrites(placements: DataFrame, seconds_before: int = HOUR) -> D
     return report.withColumnsRenamed({"painted_at": "placed_at", "rectangle": "coordinate"})
 
 
-def _cell_order() -> Sequencer:
-    """Each cell's placements by time, then colour, in chunks of a quarter of an hour."""
-    return Sequencer(CELL, ["placed_at", "pixel_color"], period_index("placed_at", 15 * MINUTE))
+def _overpaintings(placements: DataFrame) -> DataFrame:
+    """Every timed pixel with the one before it in its cell, ordered by time and then colour."""
+    order = Sequencer(CELL, ["placed_at", "pixel_color"], period_index("placed_at", MINUTE))
+    return order.tuned_to(placements.where(on_canvas())).pairs(timed(painted(placements)))

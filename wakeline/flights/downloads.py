@@ -1,24 +1,25 @@
 """Monthly CSV downloads, read line by line so that no broken line is lost or mended in silence."""
 
+import math
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from wakeline.flights.legs import ROUTE, real_date
-from wakeline.functions.csv_text import split_fields
-from wakeline.sources.csv_files import read_headers
+from wakeline.flights.legs import real_date
+from wakeline.functions.csv_text import DECIMAL_NUMBER, WHOLE_NUMBER, has_fields
+from wakeline.sources.csv_files import DIALECT, layout_of, read_headers
 from wakeline.sources.filesystem import Storage
-from wakeline.sources.schemas import DOUBLE, FLIGHT_HEADERS, FLIGHTS_RAW, TEXT
+from wakeline.sources.schemas import DOUBLE, FLIGHT_HEADERS, FLIGHTS_RAW, INT, LONG
 from wakeline.sources.scratch import materialize
 
-WHOLE_NUMBER = r"\A-?\d+\z"
-DECIMAL_NUMBER = r"\A-?\d+(\.\d+)?\z"
+_NUMBER_FORMS = {INT: WHOLE_NUMBER, LONG: WHOLE_NUMBER, DOUBLE: DECIMAL_NUMBER}
+_OVERFLOW = "_corrupt_record"
 _MONTH_IN_NAME = re.compile(r"(?<!\d)([12]\d{3})[_-](1[0-2]|0?[1-9])(?!\d)")
 _LISTING = "uri string, file_name string, data_month date, downloaded_at timestamp_ntz, header_line string"
 
@@ -137,40 +138,42 @@ def files_in_force(parsed_files: DataFrame) -> DataFrame:
 
 
 def _parse_lines(downloads: Downloads) -> DataFrame:
-    """Every line as a typed record, with the first ``fault`` found and, only if there is one, its text."""
-    names = F.split("header_line", ",")
-    places = F.transform(F.lit(list(FLIGHT_HEADERS.values())), lambda name: F.array_position(names, name).cast("int") - 1)
-    layouts = downloads.files.select("file_id", "header_line", F.size(names).alias("width"), places.alias("places"))
-    lines = downloads.lines().join(layouts, "file_id").withColumn("fields", split_fields("line_text"))
-    texts = {f"{name}_text": F.get("fields", F.col("places")[i]) for i, name in enumerate(FLIGHTS_RAW.names)}
-    values = {field.name: _typed(F.col(f"{field.name}_text"), field.dataType) for field in FLIGHTS_RAW}
-    unreadable = F.coalesce(
-        *(F.when(F.col(f"{name}_text").isNotNull() & F.col(name).isNull(), f"bad_{name}") for name in values)
-    )
-    fault = (
-        F.when(F.col("line_text") == F.col("header_line"), "header")
-        .when(F.array_min("places") < 0, "missing_column")
-        .when(F.size("fields") != F.col("width"), "field_count")
-        .when(F.col("unreadable").isNotNull(), F.col("unreadable"))
-        .when(real_date().isNull(), "bad_date")
-        .when(F.col("op_unique_carrier").isNull(), "no_carrier")
-        .when(F.col(ROUTE[0]).isNull() | F.col(ROUTE[1]).isNull(), "no_airport")
+    """Every line as a typed record, with the first ``fault`` found and, only if there is one, its text.
+
+    Files that share a header are read together, with one declared schema.
+    """
+    files = downloads.files
+    headers = sorted(row.header_line for row in files.select("header_line").distinct().collect()) or [""]
+    layouts = (
+        _read_under(header, downloads.with_files(files.where(F.col("header_line") == header)).lines())
+        for header in headers
     )
-    judged = lines.withColumns(texts).withColumns(values).withColumn("unreadable", unreadable).withColumn("fault", fault)
+    return reduce(DataFrame.union, layouts)
+
+
+def _read_under(header: str, lines: DataFrame) -> DataFrame:
+    layout = layout_of(header.split(","), {FLIGHT_HEADERS[field.name]: field for field in FLIGHTS_RAW})
+    fault = F.when(F.col("line_text") == header, "header")
+    if set(FLIGHTS_RAW.names) - set(layout.names):
+        record, fault = F.lit(None).cast(FLIGHTS_RAW), fault.otherwise("missing_column")
+    else:
+        # from_csv would also take " 5", "1e3" or "NaN" for numbers, so the line's spelling is checked first.
+        well_written = has_fields("line_text", [_NUMBER_FORMS.get(field.dataType) for field in layout])
+        schema = f"{layout.toDDL()}, {_OVERFLOW} string"
+        record = F.when(well_written, F.from_csv("line_text", schema, {"escape": DIALECT["escape"]}))
+        reason = F.when(has_fields("line_text", [None] * len(layout)), "bad_number").otherwise("field_count")
+        infinite = F.greatest(*(F.abs(field.name) for field in FLIGHTS_RAW if field.dataType == DOUBLE)) == math.inf
+        fault = (
+            fault.when(F.col("record").isNull() | F.col(_OVERFLOW).isNotNull() | infinite, reason)
+            .when(real_date().isNull(), "bad_date")
+            .when(F.col("op_unique_carrier").isNull(), "no_carrier")
+            .when(F.col("origin_airport_id").isNull() | F.col("dest_airport_id").isNull(), "no_airport")
+        )
+    judged = lines.withColumn("record", record).select("*", "record.*").withColumn("fault", fault)
     evidence = F.when(F.col("fault").isNotNull(), F.col("line_text")).alias("line_text")
     return judged.select("file_id", "line_order", "fault", evidence, *FLIGHTS_RAW.names)
 
 
-def _typed(text: Column, data_type: DataType) -> Column:
-    """The field as its type; null unless it is written in plain digits and fits."""
-    if data_type == TEXT:
-        return text
-    if data_type == DOUBLE:
-        number = text.try_cast(data_type)
-        return F.when(text.rlike(DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
-    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(data_type))
-
-
 def _month_in(file_name: str) -> date | None:
     match = _MONTH_IN_NAME.search(file_name)
     return date(int(match[1]), int(match[2]), 1) if match else None

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.flights.legs import LATE_MINUTES, completed_legs, with_date
+from wakeline.flights.legs import LATE_MINUTES, completed_legs, require_real_dates, with_date
 from wakeline.operators.joins import lookup_labels
 from wakeline.sources.csv_files import read_csv, read_csv_by_name
 from wakeline.sources.filesystem import Storage
@@ -39,7 +39,8 @@ def ingest_flights(
     table in place. For files with broken lines, :mod:`wakeline.flights.loading` quarantines instead.
     """
     Storage(spark).refuse_overlap(source, output)
-    return write_parquet(completed_legs(read_records(spark, source, multiline=multiline), late_minutes), output)
+    records = require_real_dates(read_records(spark, source, multiline=multiline))
+    return write_parquet(completed_legs(records, late_minutes), output)
 
 
 def export_year(raw: DataFrame, airports: DataFrame, year: int, output: str) -> DataFrame:

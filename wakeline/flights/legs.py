@@ -18,11 +18,18 @@ def real_date() -> Column:
     return F.when(F.col("fl_year").between(1, 9999), midnight.cast("date"))
 
 
-def with_date(raw: DataFrame) -> DataFrame:
-    """Replace year, month and day with ``fl_date``. An impossible date fails the job."""
+def require_real_dates(raw: DataFrame) -> DataFrame:
+    """Fail the job that cleans these records if any of them, even a cancelled one, has an impossible date.
+
+    The check is tied to ``cancelled`` so that Spark cannot drop a record before making it.
+    """
     failure = F.raise_error(F.format_string("impossible flight date: %s-%s-%s", *DATE_PARTS))
-    date = F.coalesce(F.when(F.col("fl_year").between(1, 9999), F.make_date(*DATE_PARTS)), failure)
-    return raw.select(date.alias("fl_date"), "*").drop(*DATE_PARTS)
+    return raw.withColumn("cancelled", F.when(real_date().isNull(), failure).otherwise(F.col("cancelled")))
+
+
+def with_date(raw: DataFrame) -> DataFrame:
+    """Replace year, month and day with ``fl_date``."""
+    return raw.select(F.make_date(*DATE_PARTS).alias("fl_date"), "*").drop(*DATE_PARTS)
 
 
 def with_clock_minutes(raw: DataFrame) -> DataFrame:

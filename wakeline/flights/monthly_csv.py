@@ -6,15 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.flights.downloads import DECIMAL_NUMBER, Downloads
-from wakeline.functions.csv_text import split_fields
+from wakeline.flights.downloads import Downloads
+from wakeline.functions.csv_text import DECIMAL_NUMBER, is_exactly, split_fields
 from wakeline.functions.numbers import total
 from wakeline.sources.filesystem import Storage
 from wakeline.sources.sinks import write_lines
 
 log = logging.getLogger(__name__)
 
-_FITS_BIGINT = r"\A-?\d{1,18}\z"
+_FITS_BIGINT = r"-?\d{1,18}"
 
 
 @dataclass(frozen=True)
@@ -71,8 +71,8 @@ def infer_types(downloads: Downloads) -> DataFrame:
         .groupBy("file_id", "place")
         .agg(
             F.count("*").alias("filled"),
-            F.count_if(~value.rlike(DECIMAL_NUMBER)).alias("non_numeric"),
-            F.count_if(value.rlike(_FITS_BIGINT)).alias("whole"),
+            F.count_if(~is_exactly(value, DECIMAL_NUMBER)).alias("non_numeric"),
+            F.count_if(is_exactly(value, _FITS_BIGINT)).alias("whole"),
         )
     )
     filled, non_numeric = total("filled"), total("non_numeric")

@@ -1,11 +1,14 @@
 """Which delays are inherited from an aircraft's previous leg, and which airports start the others."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.flights.legs import ROUTE
 from wakeline.flights.rates import rank_busier_half
 from wakeline.flights.rotations import (
+    AIRCRAFT,
     arrived_late_before,
     flying_order,
     is_inherited_delay,
@@ -99,12 +102,13 @@ def propagation_by_airport_class(legs: DataFrame) -> DataFrame:
 def propagation_by_turnaround(legs: DataFrame, bin_minutes: int = 15, max_minutes: int = 180) -> DataFrame:
     """How often a late arrival is passed on, by scheduled ground time, over true same-day connections."""
     scheduled = legs.withColumns({"due_out": clock_minutes("crs_dep_time"), "due_in": clock_minutes("crs_arr_time")})
-    order = Sequencer(
-        ["tail_num", "fl_date"], ["due_out", "due_in", *ROUTE, "dep_del_15", "arr_del_15"], int_div("due_out", 6 * 60)
-    )
+    scheduled = scheduled.dropna(subset=["tail_num", "due_out", "due_in"])
+    order = Sequencer(AIRCRAFT, ["fl_date", "due_out", "due_in", *ROUTE, "dep_del_15", "arr_del_15"], F.col("fl_date"))
     ground = F.col("due_out") - F.col("previous.due_in")
     return (
-        order.pairs(scheduled.dropna(subset=["tail_num", "due_out", "due_in"]))
+        order.tuned_to(scheduled)
+        .pairs(scheduled)
+        .where(F.col("fl_date") == F.col("previous.fl_date"))
         .where((F.col("origin_airport_id") == F.col("previous.dest_airport_id")) & (ground >= 0))
         .groupBy(F.least(ground - ground % bin_minutes, F.lit(max_minutes)).alias("ground_minutes"))
         .agg(
@@ -123,10 +127,10 @@ def delay_chains(legs: DataFrame) -> DataFrame:
     one. Each starting leg is carried forward as the chain's name, so a chain is an ordinary group.
     """
     continues = F.col("continues")
-    order = flying_order("dep_delay", "repeat")
+    by_delay = flying_order("dep_delay").tuned_to(legs)
+    order = replace(by_delay, order=[*by_delay.order, "repeat"])
     late = (
-        flying_order("dep_delay")
-        .pairs(legs)
+        by_delay.pairs(legs)
         .where("dep_del_15")
         .withColumn("continues", holds(F.col("previous.dep_del_15") & arrived_late_before()))
         .withColumn("first_leg", F.when(~continues, F.struct(*order.order)))

@@ -2,15 +2,15 @@
 
 Legs are ordered by date and actual local departure time. A leg's predecessor is simply the one before it,
 across nights and dropped legs and wherever it landed. Legs without a tail number form one aircraft, which
-may well be the largest, so every sequence is worked through in chunks of a week.
+may well be the largest, so long sequences are worked through in chunks of a day.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.flights.legs import ROUTE
-from wakeline.functions.clocks import MINUTES_PER_DAY, local_minute
-from wakeline.functions.numbers import total
+from wakeline.functions.clocks import MINUTES_PER_DAY, clock_minutes, local_minute
+from wakeline.functions.numbers import or_zero, total
 from wakeline.operators.sequences import Sequencer
 
 AIRCRAFT = ("tail_num",)
@@ -21,12 +21,12 @@ MIN_TURN_MINUTES = 30
 
 def flying_order(*tiebreak: str) -> Sequencer:
     """The order of an aircraft's legs, with further columns to keep and to break remaining ties."""
-    return Sequencer(AIRCRAFT, [*FLYING_ORDER, *tiebreak], F.trunc("fl_date", "week"))
+    return Sequencer(AIRCRAFT, [*FLYING_ORDER, *tiebreak], F.col("fl_date"))
 
 
 def successions(legs: DataFrame, *tiebreak: str) -> DataFrame:
     """The legs that have a predecessor, which is in ``previous``. Sum ``weight`` to count them."""
-    return flying_order(*tiebreak).pairs(legs).where(F.col("previous").isNotNull())
+    return flying_order(*tiebreak).tuned_to(legs).pairs(legs).where(F.col("previous").isNotNull())
 
 
 def arrived_late_before() -> Column:
@@ -73,23 +73,27 @@ def with_inbound(legs: DataFrame) -> DataFrame:
     length would run past the scheduled departure; it is negative when there is time to spare. All are null
     when unknown. Nothing here depends on how the leg itself went, so it is safe to predict from.
     """
-    scheduled = legs.withColumn("due_out", local_minute("fl_date", "crs_dep_time"))
+    due_out = local_minute("fl_date", "crs_dep_time")
     # The arrival clock has no date. Take the day that brings it closest to departure plus flying time.
     same_day = local_minute("fl_date", "crs_arr_time")
-    expected = F.col("due_out") + F.coalesce("crs_elapsed_time", F.lit(0))
-    due_in = same_day + F.round((expected - same_day) / MINUTES_PER_DAY) * MINUTES_PER_DAY
+    due_in = same_day + F.round((due_out + or_zero("crs_elapsed_time") - same_day) / MINUTES_PER_DAY) * MINUTES_PER_DAY
     outcome = F.struct(F.coalesce("arr_delay", "dep_delay").alias("delay"), due_in.alias("due_in"), *ROUTE)
-    departure = [*AIRCRAFT, "due_out"]
-    departures = scheduled.dropna(subset=departure).groupBy(*departure).agg(F.max(outcome).alias("outcome"))
-
-    order = Sequencer(AIRCRAFT, ["due_out", "outcome"], F.floor(F.col("due_out") / (7 * MINUTES_PER_DAY)))
-    inbound = order.with_previous(departures).select(*departure, F.col("previous.outcome").alias("inbound"))
-    connected = F.col("inbound.dest_airport_id") == F.col("origin_airport_id")
-    ground = F.when(connected & (F.col("due_out") >= F.col("inbound.due_in")), F.col("due_out") - F.col("inbound.due_in"))
-    return scheduled.join(inbound, departure, "left").select(
-        *legs.columns,
-        F.col("inbound.origin_airport_id").alias("inbound_origin"),
-        F.col("inbound.delay").alias("inbound_delay"),
-        ground.alias("ground_minutes"),
-        (F.col("inbound.delay") + MIN_TURN_MINUTES - ground).alias("overrun"),
+    traceable = F.col("tail_num").isNotNull() & clock_minutes("crs_dep_time").isNotNull()
+    scheduled = legs.where(traceable).withColumns({"due_out": due_out, "outcome": outcome})
+
+    order = Sequencer(AIRCRAFT, ["due_out", "outcome"], F.floor(F.col("due_out") / MINUTES_PER_DAY))
+    inbound = F.col("earlier.outcome")
+    waited = F.col("due_out") - inbound["due_in"]
+    ground = F.when((inbound["dest_airport_id"] == F.col("origin_airport_id")) & (waited >= 0), waited)
+    return (
+        order.tuned_to(scheduled)
+        .with_earlier(scheduled)
+        .select(
+            *legs.columns,
+            inbound["origin_airport_id"].alias("inbound_origin"),
+            inbound["delay"].alias("inbound_delay"),
+            ground.alias("ground_minutes"),
+            (inbound["delay"] + MIN_TURN_MINUTES - ground).alias("overrun"),
+        )
+        .unionByName(legs.where(~traceable), allowMissingColumns=True)
     )

@@ -120,7 +120,8 @@ def late_departure_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every completed leg, and whether its aircraft came in late; null for an aircraft's first leg."""
-    numbered = rotations.flying_order().numbered(_legs(spark, data_dir))
+    cleaned = _legs(spark, data_dir)
+    numbered = rotations.flying_order().tuned_to(cleaned).numbered(cleaned)
     return numbered.select("tail_num", *rotations.FLYING_ORDER, rotations.arrived_late_before().alias("prev_arr_late"))
 
 

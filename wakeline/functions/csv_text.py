@@ -1,20 +1,31 @@
-"""Fields of CSV lines whose width is not known in advance.
+"""The fields of CSV lines, for checks that Spark's lenient CSV parser does not make."""
 
-``from_csv`` needs one schema for all rows and pads short lines in silence. Here the number of fields
-stays visible, which is how cut and run-together lines are caught.
-"""
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quoted field with doubled inner quotes, or else everything up to the next comma. The possessive
-# quantifiers keep matching linear on fields of any length.
-_FIELD_PATTERN = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+WHOLE_NUMBER = r"-?\d++"
+DECIMAL_NUMBER = r"-?\d++(?:\.\d++)?"
+
+# A quoted field with doubled inner quotes, or else everything up to the next comma. Nothing in it
+# backtracks, so matching stays linear on fields of any length.
+_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+
+
+def is_exactly(text: Column | str, pattern: str) -> Column:
+    """Whether the whole text matches the pattern."""
+    return F.rlike(text, F.lit(rf"\A{pattern}\z"))
+
+
+def has_fields(line: Column | str, contents: Iterable[str | None]) -> Column:
+    """Whether the line has one field per pattern, each empty or matching it. ``None`` allows anything."""
+    return is_exactly(line, ",".join(f'(?:{part}|"(?:{part})?")?' if part else _FIELD for part in contents))
 
 
 def split_fields(line: Column | str) -> Column:
     """A line's fields as an array of unquoted, untrimmed texts. An empty field is null."""
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_PATTERN), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _unquote)
 
 
 def _unquote(field: Column) -> Column:

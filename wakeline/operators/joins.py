@@ -31,3 +31,8 @@ def keep_groups(df: DataFrame, keys: Sequence[str], having: Column) -> DataFrame
     """
     kept = df.groupBy(*keys).agg(having.alias("_kept")).where("_kept").select(*keys)
     return join_null_safe(df, kept, keys, "left_semi")
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply. Adaptive execution would merge their partitions for being small."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -1,98 +1,168 @@
 """Previous rows, row numbers and forward fills per key, for keys of any size.
 
-A plain window sorts all rows of a key in one task, and adaptive execution cannot split it. Here exact
-copies are first counted on the map side, each key's sequence is cut into chunks that are sorted
-independently, and only one or two rows per chunk meet to stitch the chunks together.
+A plain window sorts all rows of a key in one task, and adaptive execution cannot split it. That is the
+cheapest plan for ordinary keys and a hopeless one for a hot key, so every operation here has two forms that
+give the same result. In the *chunked* form, exact copies are first counted on the map side, the key's sequence
+is cut into chunks that are sorted independently, and only one or two rows per chunk meet to stitch them.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.functions.numbers import or_zero
-from wakeline.operators.joins import join_null_safe
+from wakeline.operators.joins import join_null_safe, spread
 
+# A key with more rows than this is hot.
+MAX_ROWS_PER_KEY = 10_000
+# With more hot keys than this, they are not told apart and every key is chunked.
+MAX_HOT_KEYS = 1_000
 # The most copies of one row that a single task spells out again.
-COPIES_PER_BLOCK = 50_000
+COPIES_PER_BLOCK = 10_000
+
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_BEFORE = (Window.unboundedPreceding, -1)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Sequencer:
     """An order within each key.
 
-    ``order`` names the columns to sort by, ascending with nulls first; end it with any further columns
-    that the result should keep. ``chunk`` is a coarse form of the first one, such as its week, that never
-    decreases along the order.
+    ``order`` names the columns to sort by, ascending with nulls first; end it with any further columns that
+    the result should keep. ``chunk`` is a coarse form of the first one, such as its week, that never decreases
+    along the order. ``hot_keys`` holds the hashes of the keys to chunk; by default all are.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     chunk: Column
+    hot_keys: tuple[int, ...] | None = None
+
+    def tuned_to(self, df: DataFrame) -> "Sequencer":
+        """Count the rows per key now, so that only the hot keys pay for chunking. Only key columns are read."""
+        hot = df.groupBy(self._key_hash()).count().where(F.col("count") > MAX_ROWS_PER_KEY)
+        hottest = hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect()
+        return replace(self, hot_keys=tuple(row[0] for row in hottest) if len(hottest) <= MAX_HOT_KEYS else None)
 
     def count_copies(self, df: DataFrame, weight: str | None = None) -> DataFrame:
         """One row per distinct key and order value, with its ``copies``. ``weight`` counts rows counted before."""
         return df.groupBy(*self.keys, *self.order).agg((F.sum(weight) if weight else F.count("*")).alias("copies"))
 
-    def with_previous(self, distinct: DataFrame) -> DataFrame:
-        """Add ``previous``, the order columns of the row before, to rows that have no copies.
+    def pairs(self, df: DataFrame, weight: str | None = None) -> DataFrame:
+        """The key and order columns of each row, with those of the ``previous`` row; null on a key's first.
 
-        It is null on each key's first row.
+        A row of the result stands for ``weight`` equal successions, and the weights add up to the number of
+        input rows. ``repeat`` marks a row that follows an exact copy of itself.
         """
-        linked = distinct.withColumn("_chunk", self.chunk).withColumns(
-            {"previous": F.lag(self._row()).over(self._in_chunk()), "_last": self._ends_chunk()}
-        )
+
+        def plain(rows: DataFrame) -> DataFrame:
+            copies = F.col(weight) if weight else F.lit(1).cast("long")
+            previous = F.lag(self._row()).over(self._in_key())
+            return rows.select(*self.keys, *self.order, copies.alias("copies"), previous.alias("previous"))
+
+        linked = self._route(df, plain, lambda rows: self._link_chunks(self.count_copies(rows, weight)))
+        first = F.struct("previous", F.lit(1).cast("long").alias("weight"))
+        rest = F.struct(self._row().alias("previous"), (F.col("copies") - 1).alias("weight"))
+        successions = F.inline(F.when(F.col("copies") > 1, F.array(first, rest)).otherwise(F.array(first)))
+        paired = linked.select(*self.keys, *self.order, successions)
+        return paired.withColumn("repeat", F.col("previous").eqNullSafe(self._row()))
+
+    def numbered(self, df: DataFrame) -> DataFrame:
+        """Every row, copies included, with its ``position`` from 1, its ``previous`` row and its ``key_rows``."""
+
+        def plain(rows: DataFrame) -> DataFrame:
+            return rows.select(
+                *self.keys,
+                *self.order,
+                F.row_number().over(self._in_key()).cast("long").alias("position"),
+                F.lag(self._row()).over(self._in_key()).alias("previous"),
+                F.count("*").over(self._in_key().rowsBetween(*_ALL)).alias("key_rows"),
+            )
+
+        return self._route(df, plain, self._number_in_chunks)
+
+    def with_earlier(self, df: DataFrame) -> DataFrame:
+        """Add ``earlier``: the order columns of the last row that is strictly less in the first of them.
+
+        That column must be an integer without nulls. All columns of ``df`` are kept.
+        """
+        moment = [*self.keys, self.order[0]]
+
+        def plain(rows: DataFrame) -> DataFrame:
+            strictly_before = Window.partitionBy(*self.keys).orderBy(self.order[0]).rangeBetween(*_BEFORE)
+            return rows.withColumn("earlier", F.max(self._row()).over(strictly_before))
+
+        def chunked(rows: DataFrame) -> DataFrame:
+            lasts = rows.groupBy(*moment).agg(F.max(self._row()).alias("_last")).select(*self.keys, "_last.*")
+            earlier = self._link_chunks(lasts).select(*moment, F.col("previous").alias("earlier"))
+            return join_null_safe(rows, earlier, moment)
+
+        return self._route(df, plain, chunked)
+
+    def fill_forward(self, df: DataFrame, column: str) -> DataFrame:
+        """Replace each null in ``column`` with the key's latest earlier value.
+
+        Copies are not counted here, so pass rows in which those of hot keys already are, as from :meth:`pairs`.
+        """
+        latest = F.last(column, ignorenulls=True)
+
+        def plain(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(column, latest.over(self._in_key().rowsBetween(*_SO_FAR)))
+
+        def chunked(rows: DataFrame) -> DataFrame:
+            filled = self._in_chunks(rows, **{column: latest.over(self._in_chunk().rowsBetween(*_SO_FAR))})
+            carried = self._carry(filled, _before=latest.over(self._over_chunks().rowsBetween(*_BEFORE)))
+            return carried.withColumn(column, F.coalesce(column, "_before")).select(*rows.columns)
+
+        return self._route(df, plain, chunked)
+
+    def _route(self, df: DataFrame, plain: Step, chunked: Step) -> DataFrame:
+        """Shuffling ahead of a window keeps its input expressions, which repeat the order, out of the shuffle."""
+        if self.hot_keys is None:
+            return chunked(df)
+        if not self.hot_keys:
+            return plain(df.repartition(*self.keys))
+        is_hot = self._key_hash().isin(*self.hot_keys)
+        return plain(df.where(~is_hot).repartition(*self.keys)).unionByName(chunked(df.where(is_hot)))
+
+    def _link_chunks(self, distinct: DataFrame) -> DataFrame:
+        """Add ``previous`` to rows without copies. A chunk's first row finds it among the chunks' ends."""
+        linked = self._in_chunks(distinct, previous=F.lag(self._row()).over(self._in_chunk()))
         opens_chunk = F.col("previous").isNull()
-        across_chunks = Window.partitionBy(*self.keys).orderBy(*self.order)
         openers = (
-            linked.where(opens_chunk | F.col("_last"))
-            .withColumn("_before", F.lag(self._row()).over(across_chunks))
+            linked.where(opens_chunk | F.col("_ends_chunk"))
+            .withColumn("_before", F.lag(self._row()).over(self._in_key()))
             .where(opens_chunk)
             .withColumn("previous", F.col("_before"))
         )
         columns = [*distinct.columns, "previous"]
         return linked.where(~opens_chunk).select(*columns).union(openers.select(*columns))
 
-    def pairs(self, df: DataFrame, weight: str | None = None) -> DataFrame:
-        """Each row with its ``previous`` one, and as ``weight`` how often that succession occurs.
-
-        Of ``n`` copies, one follows the row before and ``n - 1`` follow a copy; ``repeat`` marks the latter.
-        The weights add up to the number of input rows.
-        """
-        first = F.struct(F.col("previous"), F.lit(1).cast("long").alias("weight"), F.lit(False).alias("repeat"))
-        rest = F.struct(
-            self._row().alias("previous"), (F.col("copies") - 1).alias("weight"), F.lit(True).alias("repeat")
-        )
-        successions = F.when(F.col("copies") > 1, F.array(first, rest)).otherwise(F.array(first))
-        return self.with_previous(self.count_copies(df, weight)).select(*self.keys, *self.order, F.inline(successions))
-
-    def numbered(self, df: DataFrame) -> DataFrame:
-        """Every row, copies included, with its ``position`` from 1, its ``previous`` row and its ``key_rows``."""
-        linked = self.count_copies(df).withColumn("_chunk", self.chunk)
-        linked = linked.withColumns(
-            {
-                "_in_chunk": F.lag(self._row()).over(self._in_chunk()),
-                "_reached": F.sum("copies").over(self._in_chunk().rowsBetween(Window.unboundedPreceding, 0)),
-                "_last": self._ends_chunk(),
-            }
+    def _number_in_chunks(self, rows: DataFrame) -> DataFrame:
+        linked = self._in_chunks(
+            self.count_copies(rows),
+            _previous=F.lag(self._row()).over(self._in_chunk()),
+            _reached=F.sum("copies").over(self._in_chunk().rowsBetween(*_SO_FAR)),
         )
-        earlier = self._over_chunks().rowsBetween(Window.unboundedPreceding, -1)
-        whole_key = self._over_chunks().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        carried = self._carry(
+        counted = self._carry(
             linked,
             _before=F.lag(self._row()).over(self._over_chunks()),
-            _offset=or_zero(F.sum("_reached").over(earlier)),
-            key_rows=F.sum("_reached").over(whole_key),
+            _offset=or_zero(F.sum("_reached").over(self._over_chunks().rowsBetween(*_BEFORE))),
+            key_rows=F.sum("_reached").over(self._over_chunks().rowsBetween(*_ALL)),
         ).select(
             *self.keys,
             *self.order,
             "copies",
             "key_rows",
             (F.col("_offset") + F.col("_reached") - F.col("copies")).alias("_offset"),
-            F.coalesce("_in_chunk", "_before").alias("previous"),
+            F.coalesce("_previous", "_before").alias("previous"),
         )
-        return self._spell_out_copies(carried).select(
+        return self._spell_out_copies(counted).select(
             *self.keys,
             *self.order,
             (F.col("_offset") + F.col("_copy")).alias("position"),
@@ -100,39 +170,34 @@ class Sequencer:
             "key_rows",
         )
 
-    def fill_forward(self, distinct: DataFrame, column: str) -> DataFrame:
-        """Replace each null in ``column`` with the key's latest earlier value, for rows that have no copies."""
-        latest = F.last(column, ignorenulls=True)
-        filled = distinct.withColumn("_chunk", self.chunk).withColumns(
-            {
-                column: latest.over(self._in_chunk().rowsBetween(Window.unboundedPreceding, 0)),
-                "_last": self._ends_chunk(),
-            }
-        )
-        earlier = self._over_chunks().rowsBetween(Window.unboundedPreceding, -1)
-        carried = self._carry(filled, _before=latest.over(earlier))
-        return carried.withColumn(column, F.coalesce(column, "_before")).select(*distinct.columns)
+    def _spell_out_copies(self, counted: DataFrame) -> DataFrame:
+        """One row per copy, numbered in ``_copy``. Blocks of a much-copied row go to different tasks."""
+        blocks = counted.withColumn("_from", F.explode(F.sequence(F.lit(1), "copies", F.lit(COPIES_PER_BLOCK))))
+        block = F.sequence("_from", F.least("copies", F.col("_from") + (COPIES_PER_BLOCK - 1)))
+        return spread(blocks, *self.keys, "_offset", "_from").withColumn("_copy", F.explode(block))
+
+    def _in_chunks(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add ``_chunk``, ``values`` computed within it, and ``_ends_chunk`` on its last row."""
+        ends_chunk = F.lead(F.lit(False), 1, True).over(self._in_chunk())
+        chunks = rows.withColumn("_chunk", self.chunk).repartition(*self.keys, "_chunk")
+        return chunks.withColumns({**values, "_ends_chunk": ends_chunk})
+
+    def _carry(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Compute ``values`` over the last rows of a key's chunks and hand them to all rows of each chunk."""
+        carries = rows.where("_ends_chunk").withColumns(values).select(*self.keys, "_chunk", *values)
+        return join_null_safe(rows, carries, [*self.keys, "_chunk"])
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(F.struct(*self.keys))
 
     def _row(self) -> Column:
         return F.struct(*self.order)
 
+    def _in_key(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self.order)
+
     def _in_chunk(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_chunk").orderBy(*self.order)
 
     def _over_chunks(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("_chunk")
-
-    def _ends_chunk(self) -> Column:
-        return F.lead(F.lit(False), 1, True).over(self._in_chunk())
-
-    def _carry(self, linked: DataFrame, **values: Column) -> DataFrame:
-        """Compute ``values`` over the last rows of a key's chunks and hand them to all rows of each chunk."""
-        carries = linked.where("_last").withColumns(values).select(*self.keys, "_chunk", *values)
-        return join_null_safe(linked, carries, [*self.keys, "_chunk"])
-
-    def _spell_out_copies(self, counted: DataFrame) -> DataFrame:
-        """One row per copy, numbered in ``_copy``. Blocks of a much-copied row go to different tasks."""
-        blocks = counted.withColumn("_from", F.explode(F.sequence(F.lit(1), "copies", F.lit(COPIES_PER_BLOCK))))
-        block = F.sequence("_from", F.least("copies", F.col("_from") + (COPIES_PER_BLOCK - 1)))
-        tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return blocks.repartition(tasks, *self.keys, "_offset", "_from").withColumn("_copy", F.explode(block))

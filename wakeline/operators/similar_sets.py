@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.numbers import int_div
+from wakeline.operators.joins import spread
 from wakeline.sources.scratch import materialize
 
 # Owners that share a signature are matched in blocks of about this many, each pair of blocks on its own.
@@ -88,17 +89,17 @@ def _sharing_a_signature(signatures: DataFrame) -> DataFrame:
     crowds = signatures.groupBy("signature").count().where(F.col("count") > 1)
     blocks = (int_div(F.col("count") - 1, OWNERS_PER_BLOCK) + 1).alias("blocks")
     blocked = materialize(signatures.join(crowds.select("signature", blocks), "signature"), "signatures")
-    tasks = int(signatures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     meeting = ["signature", "block_a", "block_b"]
 
     def side(own: str, other: str) -> DataFrame:
-        return blocked.select(
+        listed = blocked.select(
             "signature",
             F.col("owner").alias(own),
             F.col("size").alias(f"size_{own}"),
             F.pmod(F.xxhash64("owner"), "blocks").alias(f"block_{own}"),
             F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(f"block_{other}"),
-        ).repartition(tasks, *meeting)
+        )
+        return spread(listed, *meeting)
 
     met = side("a", "b").join(side("b", "a"), meeting).where(F.col("a") < F.col("b"))
     return met.select("a", "size_a", "b", "size_b").distinct()

@@ -83,7 +83,7 @@ class Storage:
         io = self._jvm.java.io
         with closing(fs.open(located)) as stream:
             decoded = io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
-            return (io.BufferedReader(decoded).readLine() or "").removeprefix("﻿")
+            return (io.BufferedReader(decoded).readLine() or "").removeprefix("\N{BYTE ORDER MARK}")
 
     def write_line(self, path: str, line: str) -> None:
         """Create a one-line file. Fails if it exists."""
