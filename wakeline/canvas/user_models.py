@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 
 TEST_VERDICTS_FROM = datetime(2022, 4, 20)
 SEED = 7
+# The width of a grid cell for k-means, in standard deviations.
+_GRID_STEP = 0.05
+_GRID_PIECES = 20_000
 
 # Each is averaged over a user's gaps.
 _PACE: GapTotals = {
@@ -107,9 +110,9 @@ def segment_users(placements: DataFrame, segments: int = 5, attempts: int = 3) -
     if users.isEmpty():
         assigned = users.withColumn("segment", F.lit(0))
     else:
-        points = _standardised(users, {"volume": F.log("events"), "pace": F.log1p("mean_gap"), "spread": F.col("spot_ratio")})
-        fits = (KMeans(k=segments, seed=SEED + attempt, predictionCol="segment").fit(points) for attempt in range(attempts))
-        assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).select(*users.columns, "segment")
+        features = {"volume": F.log("events"), "pace": F.log1p("mean_gap"), "spread": F.col("spot_ratio")}
+        assigned = _cluster(_standardised(users, features), list(features), segments, attempts)
+        assigned = assigned.select(*users.columns, "segment")
 
     centres = assigned.groupBy("segment").agg(
         F.count("*").alias("users"),
@@ -123,10 +126,29 @@ def segment_users(placements: DataFrame, segments: int = 5, attempts: int = 3) -
 
 
 def _standardised(rows: DataFrame, features: dict[str, Column]) -> DataFrame:
-    """Add ``features``, a vector of the given expressions scaled to mean 0 and variance 1; 0 if constant."""
+    """Add the features, scaled to mean 0 and variance 1; a constant one becomes 0."""
     moments = rows.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in features.values())).first()
-    scaled = {
-        name: (value - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
-        for (name, value), (mean, deviation) in zip(features.items(), moments, strict=True)
-    }
-    return VectorAssembler(inputCols=list(scaled), outputCol="features").transform(rows.withColumns(scaled))
+    return rows.withColumns(
+        {
+            name: (value - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
+            for (name, value), (mean, deviation) in zip(features.items(), moments, strict=True)
+        }
+    )
+
+
+def _cluster(points: DataFrame, features: list[str], segments: int, attempts: int) -> DataFrame:
+    """Add ``segment``, the nearest k-means centre.
+
+    The centres are fitted to the weighted cells of a fine grid, so the many passes of k-means cost the same
+    for a billion users as for a million.
+    """
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    cells = points.groupBy(*(F.floor(F.col(name) / _GRID_STEP) for name in features))
+    means = cells.agg(*(F.avg(name).alias(name) for name in features), F.count("*").alias("users"))
+    # MLlib ignores weights when it picks its starting centres, so a heavy cell is entered in several pieces.
+    pieces = F.ceil(F.col("users") * min(1.0, _GRID_PIECES / points.count()))
+    entries = means.select(*features, F.explode(F.array_repeat(F.col("users") / pieces, pieces.cast("int"))).alias("users"))
+    grid = assembler.transform(materialize(entries, "feature_grid"))
+    kmeans = KMeans(k=segments, weightCol="users", predictionCol="segment", tol=_GRID_STEP / 10)
+    fits = (kmeans.setSeed(SEED + attempt).fit(grid) for attempt in range(attempts))
+    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(assembler.transform(points))

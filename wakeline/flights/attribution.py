@@ -23,9 +23,20 @@ SHRINKAGE_LEGS = 10.0
 MINUTES_SHRINKAGE_LEGS = 100.0
 # An airport's pass-on rate is blended with the network's as if that had been seen on this many minutes.
 PASS_ON_PRIOR_MINUTES = 1000.0
+# An aircraft that is later than this is often swapped for another, so such legs are fitted apart.
+STRANDED_MINUTES = 180
 
 _CONDITIONS = ("op_unique_carrier", "dep_hour", "weekday", "month")
-_COVARIATES = ("inherited", "origin_weather", "dest_weather", "scheduled_minutes", "miles", "no_schedule")
+_COVARIATES = (
+    "inherited",
+    "stranded",
+    "stranded_minutes",
+    "origin_weather",
+    "dest_weather",
+    "scheduled_minutes",
+    "miles",
+    "no_schedule",
+)
 
 
 def airport_carrier_effects(legs: DataFrame, penalty: float = SHRINKAGE_LEGS) -> DataFrame:
@@ -104,11 +115,16 @@ def caused_delay_minutes(
 
 
 def _observations(legs: DataFrame) -> DataFrame:
-    """One row per leg with a known arrival delay, holding the outcome and everything that it is adjusted for."""
+    """One row per leg with a known arrival delay, holding the outcome and everything that it is adjusted for.
+
+    Flags and shares are in percent, which keeps their slopes so small that the ridge penalty spares them.
+    """
 
     def positive(minutes: Column | str) -> Column:
         return F.greatest(minutes, F.lit(0.0))
 
+    overrun = positive("overrun")
+    stranded = overrun > STRANDED_MINUTES
     has_schedule = F.col("crs_elapsed_time").isNotNull() & F.col("distance").isNotNull()
     return with_weather_rates(with_inbound(legs).where(F.col("arr_delay").isNotNull()), legs).select(
         *ROUTE,
@@ -119,13 +135,15 @@ def _observations(legs: DataFrame) -> DataFrame:
         (F.year("fl_date") * 100 + F.month("fl_date")).alias("month"),
         positive("arr_delay").alias("minutes_late"),
         positive(F.col("arr_delay") - positive("weather_delay")).alias("outcome"),
-        positive("overrun").alias("inherited"),
-        F.least(positive("overrun"), positive("inbound_delay")).alias("carried"),
+        F.when(stranded, 0).otherwise(overrun).alias("inherited"),
+        F.when(stranded, 100.0).otherwise(0).alias("stranded"),
+        F.when(stranded, overrun).otherwise(0).alias("stranded_minutes"),
+        F.least(overrun, positive("inbound_delay"), F.lit(STRANDED_MINUTES)).alias("carried"),
         (F.col("origin_rate") * 100).alias("origin_weather"),
         (F.col("dest_rate") * 100).alias("dest_weather"),
         or_zero(F.when(has_schedule, F.col("crs_elapsed_time"))).alias("scheduled_minutes"),
         or_zero(F.when(has_schedule, F.col("distance"))).alias("miles"),
-        (~has_schedule).cast("double").alias("no_schedule"),
+        F.when(has_schedule, 0).otherwise(100.0).alias("no_schedule"),
     )
 
 

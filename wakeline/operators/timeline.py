@@ -4,7 +4,7 @@ A gap is the time between two consecutive events of a key, cut down to whole sec
 *spans*: rows with ``started_at``, ``ended_at`` and any number of totals, such as ``events``.
 
 1. Events of one clock second are 0 seconds apart, so they are aggregated on the map side into one span.
-2. Spans are joined within slices of six hours. A slice has at most 21,600, however hot the key is.
+2. Spans are joined within slices of an hour. A slice has at most 3,600, however hot the key is.
 3. The few spans that remain of each slice are joined across slices.
 """
 
@@ -17,19 +17,12 @@ from wakeline.functions.numbers import holds, total
 from wakeline.functions.times import HOUR, SECOND, period_index, whole_seconds
 from wakeline.operators.joins import join_null_safe
 
-SLICE_SECONDS = 6 * HOUR
-
 GapTotals = Mapping[str, Callable[[Column], Column]]
 """Totals over the gaps inside a span: for each name, what one gap adds to it."""
 
 ACTIVE_SECONDS: GapTotals = {"active_seconds": lambda gap: gap}
 
 
-def slice_of(time: Column | str) -> Column:
-    """The number of the slice that holds the time."""
-    return period_index(time, SLICE_SECONDS)
-
-
 def second_spans(events: DataFrame, keys: Sequence[str], time: str, gap_totals: GapTotals) -> DataFrame:
     """One span per key and clock second with events. Events without a time are left out."""
     inner_gaps = F.count("*") - 1
@@ -75,9 +68,11 @@ def join_spans(spans: DataFrame, keys: Sequence[str], max_gap: int | None, gap_t
     )
 
 
-def slice_spans(seconds: DataFrame, keys: Sequence[str], max_gap: int | None, gap_totals: GapTotals) -> DataFrame:
-    """Join one-second spans as far as each slice allows."""
-    sliced = seconds.withColumn("_slice", slice_of("started_at"))
+def slice_spans(
+    seconds: DataFrame, keys: Sequence[str], max_gap: int | None, gap_totals: GapTotals, slice_seconds: int = HOUR
+) -> DataFrame:
+    """Join one-second spans as far as each slice of time allows."""
+    sliced = seconds.withColumn("_slice", period_index("started_at", slice_seconds))
     return join_spans(sliced, [*keys, "_slice"], max_gap, gap_totals).drop("_slice", "run", "opening_gap")
 
 
