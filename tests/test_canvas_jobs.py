@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import tuples, write_export
+from tests.rows import tuples, write_export, write_file
 from wakeline.canvas import bots, engagement, pictures, popularity
 from wakeline.canvas.bots import BotRules
 from wakeline.canvas.ingest import ingest_placements, ingest_placements_xy
@@ -77,6 +77,12 @@ def test_most_placed_under_each_boundary_rule(spark, export, closed, count, coor
     assert popularity.most_placed_in_files(spark, export, *HOUR, closed).first()[3:] == (count, "#FF4500", coordinate)
 
 
+def test_most_placed_reads_quoted_times_right_up_to_the_bound(spark, tmp_path):
+    times = ["2022-04-02 12:00:00 UTC", "2022-04-02 13:00:00.000 UTC", "2022-04-02 13:00:00.001 UTC", "2022-04-02 12:30"]
+    source = write_file(tmp_path / "in.csv", ["timestamp,user_id,pixel_color,coordinate", *(f'"{at}",,,' for at in times)])
+    assert popularity.most_placed_in_files(spark, source, *HOUR, "both").first()[3:] == (2, None, None)
+
+
 def test_engagement_report(spark, table):
     assert tuples(engagement.engagement_report_of_table(spark, table, *HOUR)) == [
         ("avg_session_seconds", None, 975),

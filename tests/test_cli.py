@@ -22,7 +22,7 @@ def test_from_the_raw_export_to_reports_and_live_results(run, tmp_path):
     assert "12,34" in run("ingest-placements", export, tmp_path / "table", "--strict")
     assert "orange" in run("engagement-report", tmp_path / "table", *HOUR)
     assert "46" in run("sql", "SELECT x + y FROM typed", "--parquet", "typed", tmp_path / "table")
-    assert "12,34" in run("follow-export", export, tmp_path / "ingest")
+    assert "12,34" in run("follow", "ingest", export, tmp_path / "ingest")
     assert "#FF4500" in run("follow", "canvas", tmp_path / "ingest" / "placements", tmp_path / "canvas")
 
 

@@ -23,7 +23,7 @@ from wakeline.sources.store import TableStore
 from wakeline.sources.tables import read_table, table_path
 from wakeline.streaming.canvas import LiveCanvas, LiveMostPlaced
 from wakeline.streaming.flights import LiveDelayRates, LivePropagation
-from wakeline.streaming.ingest import PlacementIngest
+from wakeline.streaming.ingest import PlacementIngest, watch_export
 from wakeline.streaming.live import watch
 from wakeline.streaming.users import LiveNewcomers, LiveSessions, LiveSuspects
 
@@ -44,6 +44,10 @@ def deliver(spark, tmp_path):
     return run
 
 
+def stop_before(*_):
+    raise InterruptedError
+
+
 def batch_canvas(placements):
     pixels = F.sort_array(F.collect_list(F.struct("placed_at", "pixel_color")))
     ends = [F.element_at(pixels, place)[field] for place in (1, -1) for field in ("placed_at", "pixel_color")]
@@ -95,9 +99,6 @@ def test_live_result_survives_stops_on_both_sides_of_a_commit(spark, awkward_dir
     first, second, third = scattered_deliveries(awkward_dir, name, TABLES[name].names[:3])
     commit = TableStore._commit
 
-    def stop_before(*_):
-        raise InterruptedError
-
     def stop_after(*arguments):
         commit(*arguments)
         raise InterruptedError
@@ -141,15 +142,17 @@ def test_a_leg_between_two_known_ones_corrects_their_count(deliver):
     assert tuples(deliver(LivePropagation, FLIGHTS_RAW, [record("2024-01-15", 2)])) == [(2, 1, 0, 0), (3, 1, 0, 1)]
 
 
-def test_continuous_ingest_stores_a_redelivered_row_once(spark, tmp_path):
+def test_continuous_ingest_stores_a_redelivered_row_once(spark, tmp_path, monkeypatch):
     row = ("2022-04-02 12:00:00.5 UTC", None, "#000000", "1,2")
     look_alikes = [("2022-04-02 12:00:00.50 UTC", *row[1:]), (row[0], "#000000", None, "1,2")]
     # Corrupted rows, made up for this test.
     unreadable = [(None, "a", "#000000", "1,2"), (row[0], " a ", "#000000", "x,y")]
     for name, rows in (("1.csv", [row, row, *unreadable]), ("2.csv", [row, *look_alikes])):
         write_export(tmp_path / "landing" / name, rows)
-        job = PlacementIngest(spark, tmp_path / "live")
-        for query in job.start(tmp_path / "landing"):
-            query.awaitTermination()
-    assert tuples(job.placements().select("placed_at", "x", "y")) == [(datetime(2022, 4, 2, 12, 0, 0, 500000), 1, 2)] * 3
+        job, stream = PlacementIngest(spark, tmp_path / "live"), watch_export(spark, tmp_path / "landing")
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+            patch.setattr(TableStore, "_commit", stop_before)
+            job.start(stream).awaitTermination()
+        job.start(stream).awaitTermination()
+    assert tuples(job.read().select("placed_at", "x", "y")) == [(datetime(2022, 4, 2, 12, 0, 0, 500000), 1, 2)] * 3
     assert tuples(job.quarantine()) == unreadable

@@ -1,6 +1,10 @@
 """From the raw CSV export of placements to a compact, typed Parquet table."""
 
 import logging
+from collections.abc import Sequence
+from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +12,8 @@ from pyspark.sql import functions as F
 from wakeline.functions.numbers import hash_key
 from wakeline.functions.pixels import parse_cell
 from wakeline.functions.times import parse_utc_text
-from wakeline.sources.csv_files import read_csv
+from wakeline.operators.ranges import TimeRange
+from wakeline.sources.csv_files import parse_line, read_csv
 from wakeline.sources.filesystem import Storage
 from wakeline.sources.schemas import PLACEMENTS_RAW
 from wakeline.sources.sinks import write_parquet
@@ -21,6 +26,22 @@ def read_export(spark: SparkSession, source: str) -> DataFrame:
     return read_csv(spark, source, PLACEMENTS_RAW)
 
 
+def read_export_around(spark: SparkSession, source: str, ranges: Sequence[TimeRange]) -> DataFrame:
+    """Like :func:`read_export`, but leaving out nearly all rows whose time cannot lie in one of the ranges.
+
+    A line begins with its time, quoted or not, and readable times sort as text the way they do as times. Most
+    lines, and the headers, are therefore ruled out by comparing a few bytes, and never reach the CSV parser.
+    """
+    line = F.col("value")
+    near = (
+        line.between(f"{quote}{start.replace(microsecond=0)}", f"{quote}{end + timedelta(seconds=1)}")
+        for start, end in sorted({(span.start, span.end) for span in ranges})
+        for quote in ("", '"')
+    )
+    lines = spark.read.text(str(source)).where(reduce(or_, near, F.lit(False)))
+    return lines.select(parse_line(line, PLACEMENTS_RAW).alias("fields")).select("fields.*")
+
+
 def type_placements(raw: DataFrame, *, strict: bool = False) -> DataFrame:
     """Parse the time and shrink the user id to a 64-bit hash, without a shuffle and without dropping a row.
 

@@ -1,14 +1,11 @@
 """Which colours and locations were popular in a time range."""
 
 from collections.abc import Sequence
-from datetime import timedelta
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.canvas.ingest import read_export
+from wakeline.canvas.ingest import read_export_around
 from wakeline.canvas.layout import timed
 from wakeline.functions.numbers import int_div, or_zero
 from wakeline.functions.times import HOUR, floor_time, parse_hour_text, parse_utc_text, period_index
@@ -33,21 +30,16 @@ def most_placed(placements: DataFrame, ranges: Sequence[TimeRange]) -> DataFrame
     return winners.withColumn("placements", or_zero("placements"))
 
 
-def most_placed_in_export(raw: DataFrame, ranges: Sequence[TimeRange]) -> DataFrame:
-    """:func:`most_placed` on raw export rows. Those without a readable time are skipped.
-
-    Readable times sort as text the way they do as times, so most rows are ruled out before being parsed.
-    """
-    text = F.col("placed_at")
-    near = (text.between(str(span.start.replace(microsecond=0)), str(span.end + timedelta(seconds=1))) for span in ranges)
-    candidates = raw.where(reduce(or_, near, F.lit(False)))
-    return most_placed(candidates.withColumn("placed_at", parse_utc_text(text)), ranges)
+def most_placed_in_export(spark: SparkSession, source: str, ranges: Sequence[TimeRange]) -> DataFrame:
+    """:func:`most_placed` straight from the CSV files of a raw export. Rows without a readable time are skipped."""
+    # Spark would copy a plain column's parsing into every comparison with a bound, but not a generator's.
+    parsed_once = F.explode(F.array(parse_utc_text("placed_at")))
+    return most_placed(read_export_around(spark, source, ranges).withColumn("placed_at", parsed_once), ranges)
 
 
 def most_placed_in_files(spark: SparkSession, source: str, start: str, end: str, closed: str = "neither") -> DataFrame:
-    """The most placed colour and coordinate between two ``YYYY-MM-DD HH`` hours, straight from CSV files."""
-    span = TimeRange.parse(start, end, closed)
-    return most_placed_in_export(read_export(spark, source), [span])
+    """:func:`most_placed_in_export` between two ``YYYY-MM-DD HH`` hours. A bad range raises ``ValueError``."""
+    return most_placed_in_export(spark, source, [TimeRange.parse(start, end, closed)])
 
 
 def most_placed_per_request(placements: DataFrame, requests: DataFrame) -> DataFrame:

@@ -25,12 +25,13 @@ from wakeline.sources.sinks import write_csv, write_parquet
 from wakeline.sources.tables import read_table
 from wakeline.streaming.canvas import LiveCanvas, LiveMostPlaced
 from wakeline.streaming.flights import LiveDelayRates, LivePropagation
-from wakeline.streaming.ingest import PlacementIngest
+from wakeline.streaming.ingest import PlacementIngest, watch_export
 from wakeline.streaming.live import watch
 from wakeline.streaming.users import LiveNewcomers, LiveSessions, LiveSuspects
 
-# Each live result, and the schema of the Parquet files that it follows.
+# Each live result, and the schema of the Parquet files that it follows; the ingest follows CSV files.
 LIVE_RESULTS = {
+    "ingest": (PlacementIngest, None),
     "canvas": (LiveCanvas, PLACEMENTS),
     "most-placed": (LiveMostPlaced, PLACEMENTS),
     "newcomers": (LiveNewcomers, PLACEMENTS),
@@ -151,18 +152,8 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
     return SCORERS[args.kind](spark.read.parquet(args.table), args.model)
 
 
-def follow_export(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Ingest placement CSV files as they land."""
-    job = PlacementIngest(spark, args.output)
-    queries = job.start(args.source, args.every, args.files_per_batch)
-    # Waiting on each in turn lets a failure of either one end the command.
-    while not all([query.awaitTermination(1) for query in queries]):
-        pass
-    return job.placements()
-
-
 def follow(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Keep a stored result current as Parquet files land."""
+    """Keep a stored result current as files land."""
     Storage(spark).refuse_overlap(args.source, args.output)
     result, schema = LIVE_RESULTS[args.result]
     if result is not LiveDelayRates:
@@ -171,7 +162,11 @@ def follow(spark: SparkSession, args: Namespace) -> DataFrame:
         job = result(spark, args.output, spark.read.parquet(args.airports))
     else:
         raise ValueError("delay-rates needs --airports")
-    job.start(watch(spark, schema, args.files_per_batch).parquet(args.source), args.every).awaitTermination()
+    if schema:
+        stream = watch(spark, schema, args.files_per_batch).parquet(args.source)
+    else:
+        stream = watch_export(spark, args.source, args.files_per_batch)
+    job.start(stream, args.every).awaitTermination()
     return job.read()
 
 
@@ -215,11 +210,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(train, "tables", "model", kind=list(SCORERS))
     command(score, "table", "model", kind=list(SCORERS))
 
-    live = command(follow, "source", "output", result=list(LIVE_RESULTS))
-    live.add_argument("--airports", help="Parquet table of airports, for delay-rates")
-    for sub in (live, command(follow_export, "source", "output")):
-        sub.add_argument("--every", help="keep running at an interval such as '1 minute'; by default, catch up and stop")
-        sub.add_argument("--files-per-batch", type=int)
+    sub = command(follow, "source", "output", result=list(LIVE_RESULTS))
+    sub.add_argument("--airports", help="Parquet table of airports, for delay-rates")
+    sub.add_argument("--every", help="keep running at an interval such as '1 minute'; by default, catch up and stop")
+    sub.add_argument("--files-per-batch", type=int)
     return parser
 
 

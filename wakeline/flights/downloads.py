@@ -10,12 +10,13 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wakeline.flights.legs import real_date
 from wakeline.functions.csv_text import DECIMAL_NUMBER, WHOLE_NUMBER, has_fields
-from wakeline.sources.csv_files import DIALECT, layout_of, read_headers
+from wakeline.sources.csv_files import layout_of, parse_line, read_headers
 from wakeline.sources.filesystem import Storage
-from wakeline.sources.schemas import DOUBLE, FLIGHT_HEADERS, FLIGHTS_RAW, INT, LONG
+from wakeline.sources.schemas import DOUBLE, FLIGHT_HEADERS, FLIGHTS_RAW, INT, LONG, TEXT
 from wakeline.sources.scratch import materialize
 
 _NUMBER_FORMS = {INT: WHOLE_NUMBER, LONG: WHOLE_NUMBER, DOUBLE: DECIMAL_NUMBER}
@@ -159,8 +160,7 @@ def _read_under(header: str, lines: DataFrame) -> DataFrame:
     else:
         # from_csv would also take " 5", "1e3" or "NaN" for numbers, so the line's spelling is checked first.
         well_written = has_fields("line_text", [_NUMBER_FORMS.get(field.dataType) for field in layout])
-        schema = f"{layout.toDDL()}, {_OVERFLOW} string"
-        record = F.when(well_written, F.from_csv("line_text", schema, {"escape": DIALECT["escape"]}))
+        record = F.when(well_written, parse_line("line_text", StructType(list(layout)).add(_OVERFLOW, TEXT)))
         reason = F.when(has_fields("line_text", [None] * len(layout)), "bad_number").otherwise("field_count")
         infinite = F.greatest(*(F.abs(field.name) for field in FLIGHTS_RAW if field.dataType == DOUBLE)) == math.inf
         fault = (

@@ -6,7 +6,8 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wakeline.sources.filesystem import FileInfo, Storage
@@ -48,6 +49,11 @@ def read_csv(
     )
 
 
+def parse_line(line: Column | str, schema: StructType) -> Column:
+    """One line of the same dialect as a struct, matching ``schema`` by position."""
+    return F.from_csv(line, schema.toDDL(), {option: DIALECT[option] for option in ("quote", "escape")})
+
+
 def read_headers(spark: SparkSession, files: Sequence[FileInfo]) -> list[str]:
     """The header line of each file, found without reading the rest of it."""
     with ThreadPoolExecutor(_HEADER_THREADS) as pool:

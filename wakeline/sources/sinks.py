@@ -27,11 +27,13 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     storage = Storage(spark)
     target = storage.qualify(path)
     parent, _, name = target.rpartition("/")
-    draft = storage.new_folder(parent, f"_{name}.draft")
+    # Spark skips names that start with an underscore, unless they hold an equals sign.
+    hidden = "_" + name.replace("=", "-")
+    draft = storage.new_folder(parent, f"{hidden}.draft")
     try:
         yield draft.path
         if storage.exists(target):
-            previous = f"{parent}/_{name}.previous-{uuid4().hex}"
+            previous = f"{parent}/{hidden}.previous-{uuid4().hex}"
             storage.rename(target, previous)
             log.info("kept the earlier content of %s at %s", target, previous)
         storage.rename(draft.path, target)

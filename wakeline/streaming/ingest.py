@@ -2,47 +2,65 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BinaryType, StructType
 
 from wakeline.canvas.ingest import type_placements, with_cell
 from wakeline.functions.pixels import parse_cell
-from wakeline.functions.times import parse_utc_text
+from wakeline.functions.times import parse_utc_text, period_index
 from wakeline.sources.csv_files import DIALECT
 from wakeline.sources.filesystem import Storage
-from wakeline.sources.schemas import PLACEMENTS, PLACEMENTS_RAW
-from wakeline.streaming.live import triggered, watch
+from wakeline.sources.schemas import LONG, PLACEMENTS, PLACEMENTS_RAW, schema_of
+from wakeline.sources.scratch import Hold
+from wakeline.sources.sinks import write_parquet
+from wakeline.sources.store import Table, TableStore
+from wakeline.streaming.live import SLICE_SECONDS, LiveResult, watch
 
+DIGESTS = Table("digests", schema_of(slice=LONG, digest=BinaryType()), part=lambda: F.col("slice"))
 
-class PlacementIngest:
-    """Appends to the Parquet tables ``placements`` and ``quarantine`` under ``folder``, exactly once.
 
-    A row that is delivered again, with all four texts equal, is stored only once, however much later it
-    comes. Spark's state keeps a 32-byte digest of each row for that; on a cluster, keep it in RocksDB.
-    """
+def watch_export(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The raw rows of the CSV files that land in a folder, as a stream."""
+    return watch(spark, PLACEMENTS_RAW, files_per_batch).options(**DIALECT).csv(str(source))
+
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
-
-    def start(self, source: str, every: str | None = None, files_per_batch: int | None = None) -> list[StreamingQuery]:
-        """Watch ``source``. Rows without a readable time and coordinate go unchanged to the quarantine."""
-        Storage(self._spark).refuse_overlap(source, self._folder)
-        raw = watch(self._spark, PLACEMENTS_RAW, files_per_batch).options(**DIALECT).csv(str(source))
-        readable = parse_utc_text("placed_at").isNotNull() & parse_cell("coordinate").isNotNull()
-        digest = F.unhex(F.sha2(F.to_json(F.array(*raw.columns)), 256))
-        fresh = raw.where(readable).withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-        tables = {"placements": with_cell(type_placements(fresh)), "quarantine": raw.where(~readable)}
-        return [
-            triggered(rows.writeStream, every)
-            .option("checkpointLocation", f"{self._folder}/checkpoint/{name}")
-            .start(f"{self._folder}/{name}", format="parquet")
-            for name, rows in tables.items()
-        ]
-
-    def placements(self) -> DataFrame:
-        """The typed table."""
-        return self._spark.read.schema(PLACEMENTS).parquet(f"{self._folder}/placements")
+class PlacementIngest(LiveResult):
+    """Appends to the plain Parquet tables ``placements`` and ``quarantine``, one whole folder per batch.
+
+    Rows without a readable time and coordinate are quarantined unchanged. Any other row that is delivered
+    again, with all four texts equal, is stored only once, however much later it comes. Such a row has the same
+    time as before, so a batch is checked against the stored digests of just the hours that it touches, and no
+    state has to hold every row ever seen.
+    """
 
     def quarantine(self) -> DataFrame:
         """The unreadable rows."""
-        return self._spark.read.schema(PLACEMENTS_RAW).parquet(f"{self._folder}/quarantine")
+        return self._appended("quarantine", PLACEMENTS_RAW)
+
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        time_slice = period_index(parse_utc_text("placed_at"), SLICE_SECONDS)
+        return stream.withColumn("slice", F.when(parse_cell("coordinate").isNotNull(), time_slice))
+
+    def _apply(self, store: TableStore, batch: DataFrame, hold: Hold) -> None:
+        readable = batch.where(F.col("slice").isNotNull())
+        digest = F.unhex(F.sha2(F.to_json(F.array(*PLACEMENTS_RAW.names)), 256))
+        distinct = type_placements(readable.withColumn("digest", digest)).distinct()
+        fresh = hold(distinct.join(store.read(DIGESTS, store.parts_of(DIGESTS, readable)), "digest", "left_anti"))
+
+        additions = {
+            "placements": with_cell(fresh).select(*PLACEMENTS.names),
+            "quarantine": batch.where(F.col("slice").isNull()).drop("slice"),
+        }
+        for name, rows in additions.items():
+            # After a stop before the digests were committed, the same batch finds its folder already there.
+            folder = f"{self._folder}/{name}/batch={store.version + 1}"
+            if not Storage(self._spark).exists(folder):
+                write_parquet(rows, folder)
+        store.append(DIGESTS, fresh)
+
+    def _result(self, store: TableStore) -> DataFrame:
+        return self._appended("placements", PLACEMENTS)
+
+    def _appended(self, name: str, schema: StructType) -> DataFrame:
+        path = f"{self._folder}/{name}"
+        paths = [path] if Storage(self._spark).exists(path) else []
+        return self._spark.read.schema(schema).parquet(*paths).select(*schema.names)
