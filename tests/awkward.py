@@ -19,14 +19,23 @@ ANCHORS = [
 ]
 OFFSETS = [0, 0, 1e-6, -1e-6, 0.5, 0.999999, 1, 300, 305.9, 306, -900.2, 900, 900.999999, 901, 600, 1802, -3600]
 COLORS = ["#000000", "#FFFFFF", "#ffffff", "#A0b1C2", "#FF0000", "#FF0000 ", "#GGGGGG", "#12345", "", "é", None]
-CELLS = [(0, 0), (0, 0), (1, 0), (999, 999), (1000, 5), (1001, 5), (5, 1000), (5, 1001), (1999, 1999), (2000, 3), (-1, 3)]
+CELLS = [
+    (0, 0), (0, 0), (1, 0), (999, 999), (1000, 5), (1001, 5), (5, 1000), (5, 1001), (1999, 1999), (2000, 3), (-1, 3)
+]
 RECTANGLES = ["0,0,1,0", "0,0,9999,9999", "999,999,1001,5", "0999,0005,1001,1001", "1,1,2", "0,0,10000,5", "0,0,5,5 "]
 
 TIME_TEXTS = [
     *(f"2022-04-03 {clock} UTC" for clock in ("13:00:00", "13:00:00.0", "15:00:00.000001", "15:30:00.5", "16:00:00")),
     *(f"2022-04-03 {clock} UTC" for clock in ("02:30:00", "21:00:00.000", "24:00:00", "15:59:60", "15:30:00.1234567")),
     *("2022-04-03 15:30:00", "2022-04-03T15:30:00Z", "2022-04-03 15:30:00. UTC", " 2022-04-03 15:30:00 UTC"),
-    *("2022-04-03 15:30:00 UTC ", "2022-04-31 15:30:00 UTC", "0000-01-01 00:00:00 UTC", "2022-4-3 15:30:00 UTC", "", None),
+    *(
+        "2022-04-03 15:30:00 UTC ",
+        "2022-04-31 15:30:00 UTC",
+        "0000-01-01 00:00:00 UTC",
+        "2022-4-3 15:30:00 UTC",
+        "",
+        None,
+    ),
 ]
 ACCOUNTS = ["a", "a", "a", "A", " a", "a ", 'q"x', '"', '","', "back\\", "\\\"", "#c", "画é", "z" * 5000, "", None]
 COORDINATES = [
@@ -76,14 +85,20 @@ def _placements(draw):
         return draw.choice([None, None, 0, -(2**63), 2**63 - 1, *range(1, 9), draw.randrange(1000, 1200)])
 
     rows = [placement(moment(), user(), draw.choice(COLORS), *draw.choice(CELLS)) for _ in range(1200)]
-    rows += [(moment(), user(), "#FFFFFF", draw.choice([*RECTANGLES, None]), 0, draw.choice([0, None])) for _ in range(60)]
+    rows += [
+        (moment(), user(), "#FFFFFF", draw.choice([*RECTANGLES, None]), 0, draw.choice([0, None])) for _ in range(60)
+    ]
     # Users on both sides of every bot threshold.
     for account, (count, gap, spots) in enumerate([(50, 300, 1), (51, 305.9, 2), (51, 306, 3), (60, 299, 3)], 100):
-        rows += [placement(ANCHORS[7] + timedelta(seconds=gap * i), account, "#FF0000", i % spots) for i in range(count)]
+        rows += [
+            placement(ANCHORS[7] + timedelta(seconds=gap * i), account, "#FF0000", i % spots) for i in range(count)
+        ]
     rows += [placement(None, 104)] * 55
     # Two accounts in lockstep, and a chain of others that share five or just four moments with the one before.
     for account, first in enumerate([0, 0, 50, 100, 151], -205):
-        rows += [placement(ANCHORS[1] + timedelta(minutes=7 * i), account, x=60 + i % 30) for i in range(first, first + 55)]
+        rows += [
+            placement(ANCHORS[1] + timedelta(minutes=7 * i), account, x=60 + i % 30) for i in range(first, first + 55)
+        ]
     # A winding region, and a line along the edge that must not wrap around to the next row.
     snake = [(x, y) for y in range(300, 309) for x in range(20, 29) if y % 2 == 0 or x == (20, 28)[y // 2 % 2]]
     edges = [(x, y) for y in range(400, 406) for x in (0, 1999)]
@@ -137,7 +152,9 @@ def _downloads(draw):
         (8, "lower_case.csv", 3, early, [name.lower() for name in HEADER], 10),
         (9, "d.csv", 4, early, wide, 200),
     ]
-    numbers = ["0530", "-0", "-3.00", "+5", " 5", "5 ", "1e3", "NaN", ".5", "5.", "1,000", "2147483648", "9" * 400, "", "x"]
+    numbers = [
+        "0530", "-0", "-3.00", "+5", " 5", "5 ", "1e3", "NaN", ".5", "5.", "1,000", "2147483648", "9" * 400, "", "x"
+    ]
     spoilable = ["fl_year", "day_of_month", "dep_time", "dep_delay", "op_unique_carrier", "dest_airport_id", "QUARTER"]
     files, lines = [], [(404, flight_line(record()))]
     for file_id, name, month, downloaded_at, header, count in listing:

@@ -29,7 +29,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Doubles may differ in their last digits; everything else must be equal."""
     actual, expected = _in_order(actual), _in_order(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name in actual.column_names:
         got, wanted = actual[name], expected[name]

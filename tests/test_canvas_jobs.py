@@ -56,7 +56,9 @@ def test_ingest_keeps_every_row_and_hashes_alike_in_every_run(spark, tmp_path, t
 
 
 def test_unreadable_coordinates_are_quarantined_unchanged(spark, tmp_path):
-    typed = ingest_placements_xy(spark, write_export(tmp_path / "in.csv", [BAD_TIME, BAD_CELL, BLANK]), tmp_path / "out")
+    typed = ingest_placements_xy(
+        spark, write_export(tmp_path / "in.csv", [BAD_TIME, BAD_CELL, BLANK]), tmp_path / "out"
+    )
     assert tuples(typed.select("x", "y")) == [(None, None), (5, 6)]
     assert tuples(spark.read.parquet(str(tmp_path / "out_quarantine"))) == [BAD_CELL]
 
@@ -72,15 +74,18 @@ def test_a_strict_ingest_fails_and_leaves_the_earlier_table(spark, tmp_path, exp
     assert spark.read.parquet(str(tmp_path / "out")).count() == len(SAMPLE)
 
 
-@pytest.mark.parametrize(("closed", "count", "coordinate"), [("both", 9, "1,1"), ("left", 8, "1,1"), ("neither", 7, "2,2")])
+@pytest.mark.parametrize(
+    ("closed", "count", "coordinate"), [("both", 9, "1,1"), ("left", 8, "1,1"), ("neither", 7, "2,2")]
+)
 def test_most_placed_under_each_boundary_rule(spark, export, closed, count, coordinate):
     assert popularity.most_placed_in_files(spark, export, *HOUR, closed).first()[3:] == (count, "#FF4500", coordinate)
 
 
 def test_most_placed_reads_quoted_times_right_up_to_the_bound(spark, tmp_path):
-    times = ["2022-04-02 12:00:00 UTC", "2022-04-02 13:00:00.000 UTC", "2022-04-02 13:00:00.001 UTC", "2022-04-02 12:30"]
-    source = write_file(tmp_path / "in.csv", ["timestamp,user_id,pixel_color,coordinate", *(f'"{at}",,,' for at in times)])
-    assert popularity.most_placed_in_files(spark, source, *HOUR, "both").first()[3:] == (2, None, None)
+    clocks = ["12:00:00 UTC", "13:00:00.000 UTC", "13:00:00.001 UTC", "12:30"]
+    lines = [f'"2022-04-02 {clock}","",#000000,",7"' for clock in clocks]
+    source = write_file(tmp_path / "in.csv", ["timestamp,user_id,pixel_color,coordinate", *lines])
+    assert popularity.most_placed_in_files(spark, source, *HOUR, "both").first()[3:] == (2, "#000000", ",7")
 
 
 def test_engagement_report(spark, table):
@@ -98,21 +103,24 @@ def test_engagement_report(spark, table):
 
 
 def test_session_length_with_and_without_the_opening_gap(spark, table):
-    assert engagement.avg_session_length(spark.read.parquet(table), [TimeRange.parse(*HOUR)]).first()[1:] == (4, 975, 300)
+    actual = engagement.avg_session_length(spark.read.parquet(table), [TimeRange.parse(*HOUR)]).first()[1:]
+    assert actual == (4, 975, 300)
 
 
 def test_bot_rules_take_other_thresholds_and_report_their_count(spark, table, caplog):
     history, rules = spark.read.parquet(table), BotRules(more_than=1, max_mean_gap=700, max_spot_ratio=0.9)
     assert tuples(bots.same_spot_suspects(history, rules).drop("user_id")) == [(5, 4, 0.8)]
     with caplog.at_level("INFO", "wakeline"):
-        assert tuples(bots.report_suspects(bots.cadence_suspects(history, rules), "cadence").drop("user_id")) == [(5, 675)]
+        actual = tuples(bots.report_suspects(bots.cadence_suspects(history, rules), "cadence").drop("user_id"))
+        assert actual == [(5, 675)]
     assert "1 users meet the cadence rule" in caplog.text
 
 
 def test_the_first_pixel_raster_is_dense_and_white_elsewhere(spark, table, tmp_path):
     cells = pictures.draw_first_pixels(spark.read.parquet(table), tmp_path / "raster")
     raster, not_white = spark.read.parquet(str(tmp_path / "raster")), "r + g + b < 3"
-    assert {(1, 1, "#FFFFFF"), (2, 2, "#000000"), (3, 4, "#D4D7D9")} < set(tuples(cells.select("x", "y", "pixel_color")))
+    actual = set(tuples(cells.select("x", "y", "pixel_color")))
+    assert {(1, 1, "#FFFFFF"), (2, 2, "#000000"), (3, 4, "#D4D7D9")} < actual
     assert raster.agg(F.count("*"), F.sum(F.col("y") * 2000 + F.col("x"))).first() == (4_000_000, sum(range(4_000_000)))
     assert tuples(raster.where(not_white)) == tuples(cells.where(not_white).select(*raster.columns))
 
@@ -120,7 +128,9 @@ def test_the_first_pixel_raster_is_dense_and_white_elsewhere(spark, table, tmp_p
 def test_early_activity_follows_the_given_openings(spark, table, tmp_path):
     history = spark.read.parquet(table)
     assert tuples(pictures.early_placements(history).select("x", "y")) == [(1001, 5)]
-    cells = pictures.draw_early_activity(history, tmp_path / "raster", [Opening(datetime(2022, 4, 2, 12), 1, 1)], minutes=1)
+    cells = pictures.draw_early_activity(
+        history, tmp_path / "raster", [Opening(datetime(2022, 4, 2, 12), 1, 1)], minutes=1
+    )
     assert tuples(cells) == [(1, 1, 2)]
     assert tuples(spark.read.parquet(str(tmp_path / "raster")).where("g < 1")) == [(1, 1, 1, 0, 0)]
 
@@ -137,7 +147,9 @@ def test_bot_screening_writes_both_lists_and_reuses_the_ingest(spark, tmp_path):
         return [(f"{at} UTC", account, "#000000", f"{i % spots},0") for i, at in enumerate(times)]
 
     source, folder = tmp_path / "in", tmp_path / "out"
-    write_export(source / "1.csv", history("fast", 301, 60) + history("both", 305, 1) + history("slow", 400, 2) + SAMPLE)
+    write_export(
+        source / "1.csv", history("fast", 301, 60) + history("both", 305, 1) + history("slow", 400, 2) + SAMPLE
+    )
     assert tuples(screen_for_bots(spark, source, folder)) == [(8, 3, 2, 2, 1)]
     assert tuples(spark.read.parquet(f"{folder}/cadence_suspects").drop("user_id")) == [(60, 301), (60, 305)]
     assert tuples(spark.read.parquet(f"{folder}/same_spot_suspects").select("ratio")) == [(1 / 60,), (2 / 60,)]

@@ -28,7 +28,9 @@ def test_from_the_raw_export_to_reports_and_live_results(run, tmp_path):
 
 def test_from_monthly_files_to_a_table_of_legs(run, spark, tmp_path):
     for month in ("2024-01", "2024-02"):
-        write_file(tmp_path / "in" / f"{month}.csv", [",".join(HEADER), flight_line(record(f"{month}-01", dep_time="0530"))])
+        write_file(
+            tmp_path / "in" / f"{month}.csv", [",".join(HEADER), flight_line(record(f"{month}-01", dep_time="0530"))]
+        )
     run("concat", tmp_path / "in" / "*.csv", tmp_path / "merged")
     run("ingest-flights", tmp_path / "merged", tmp_path / "legs")
     assert tuples(spark.read.parquet(str(tmp_path / "legs")).select("dep_time")) == [(330,), (330,)]

@@ -40,7 +40,8 @@ def test_color_reach(spark, data_dir):
 
 def test_rolling_users(spark, data_dir):
     truth = """
-        WITH ranges AS (SELECT DISTINCT date_trunc('hour', placed_at) AS last, unnest([1, 3, 6, 24]) AS span FROM placements)
+        WITH ranges AS (SELECT DISTINCT date_trunc('hour', placed_at) AS last, unnest([1, 3, 6, 24]) AS span
+        FROM placements)
         SELECT last, span, count(*), count(DISTINCT [user_id])
         FROM ranges JOIN placements ON date_trunc('hour', placed_at) BETWEEN last - to_hours(span - 1) AND last
         GROUP BY ALL"""
@@ -57,7 +58,9 @@ def test_hot_cells_among_far_more_locations_than_the_sketch_holds(spark):
 
 
 def test_hot_cells(spark, data_dir):
-    counts = dict(exact(data_dir, "SELECT coordinate, count(*) FROM placements WHERE coordinate IS NOT NULL GROUP BY 1"))
+    counts = dict(
+        exact(data_dir, "SELECT coordinate, count(*) FROM placements WHERE coordinate IS NOT NULL GROUP BY 1")
+    )
     total, found = sum(counts.values()), canvas.approx_hot_cells(spark, data_dir).collect()
     assert {place for place, count in counts.items() if count >= 0.002 * total} <= {row.coordinate for row in found}
     for row in found:
@@ -66,9 +69,12 @@ def test_hot_cells(spark, data_dir):
 
 
 def test_delay_percentiles(spark, data_dir):
-    truth = "SELECT dest_airport_id, list_sort(list(arr_delay)) FROM flights_raw WHERE arr_delay IS NOT NULL GROUP BY ROLLUP (1)"
+    truth = """
+        SELECT dest_airport_id, list_sort(list(arr_delay)) FROM flights_raw
+        WHERE arr_delay IS NOT NULL GROUP BY ROLLUP (1)"""
     groups, found = dict(exact(data_dir, truth)), flights.approx_delay_percentiles(spark, data_dir).collect()
-    assert {row.airport_id: row.flights for row in found} == {airport: len(delays) for airport, delays in groups.items()}
+    actual = {row.airport_id: row.flights for row in found}
+    assert actual == {airport: len(delays) for airport, delays in groups.items()}
     for row in found:
         delays, slack = groups[row.airport_id], 0.005 * row.flights + 1
         for name, q in DELAY_QUANTILES.items():

@@ -62,7 +62,9 @@ def skewed(spark, sample_dir):
         copied = F.lit(table.first()[0])
         one_row = table.where(F.col(table.columns[0]) == copied).limit(1)
         copies = one_row.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(table.count())))).drop("copy")
-        hot = table.withColumns({name: F.lit(value).cast(table.schema[name].dataType) for name, value in hot_values.items()})
+        hot = table.withColumns(
+            {name: F.lit(value).cast(table.schema[name].dataType) for name, value in hot_values.items()}
+        )
         return materialize(table.union(hot).union(copies).repartition(8), "skewed")
 
     return {

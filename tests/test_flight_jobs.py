@@ -62,7 +62,9 @@ def test_skipped_and_doubled_local_times_take_the_earlier_offset(spark):
 
 def test_a_longer_but_earlier_path_opens_further_legs(spark):
     hops = [(1, 3, 600, 1200), (1, 2, 600, 700), (2, 3, 700, 800), (3, 4, 900, 1000), (4, 5, 959, 1100)]
-    rows = [record("2024-01-01", a, b, dep_time=out, arr_time=back, dep_delay=20, arr_delay=20) for a, b, out, back in hops]
+    rows = [
+        record("2024-01-01", a, b, dep_time=out, arr_time=back, dep_delay=20, arr_delay=20) for a, b, out, back in hops
+    ]
     reached = network.spread_reach(completed_legs(records(spark, rows))).drop("fl_date")
     assert tuples(reached) == [(2, 1, 700), (3, 1, 800), (4, 3, 1000)]
 
@@ -180,7 +182,9 @@ def test_a_month_is_replaced_wholly_and_only_by_a_newer_usable_file(spark, tmp_p
 def test_revisions_win_in_whatever_order_files_are_merged(spark, tmp_path, patterns):
     old = [record(tail_num="revised"), record(op_carrier_fl_num=7, tail_num="kept")]
     monthly_file(tmp_path / "in" / "old.csv", old, modified=1000)
-    monthly_file(tmp_path / "in" / "new.csv", [record(tail_num="earlier line"), "cut", record(cancelled=1)], modified=2000)
+    monthly_file(
+        tmp_path / "in" / "new.csv", [record(tail_num="earlier line"), "cut", record(cancelled=1)], modified=2000
+    )
     for pattern in patterns:
         table = CurrentLegs(spark, tmp_path / "out")
         table.load(Downloads.from_folder(spark, f"{tmp_path}/in/{pattern}"))

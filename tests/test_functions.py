@@ -35,19 +35,25 @@ def test_time_arithmetic_ignores_the_session_zone(spark, unfriendly_session):
         (datetime(2022, 4, 3, 2, 50, 0, 900000), datetime(2022, 4, 3, 3, 5, 1, 100000)),
         (datetime(1969, 12, 31, 23, 59, 59, 1), datetime(1970, 1, 1)),
     ]
-    result = frame(spark, "a timestamp_ntz, b timestamp_ntz", rows).select(whole_seconds("a", "b"), floor_time("a", HOUR))
+    result = frame(spark, "a timestamp_ntz, b timestamp_ntz", rows).select(
+        whole_seconds("a", "b"), floor_time("a", HOUR)
+    )
     assert result.collect() == [(900, datetime(2022, 4, 3, 2)), (0, datetime(1969, 12, 31, 23))]
 
 
 def test_clocks(spark):
-    minutes = {0: 0, 5: 5, 130: 90, 530: 330, 2359: 1439, 2400: 1440} | dict.fromkeys([60, 1260, 2401, -1, -(2**31), None])
+    minutes = {0: 0, 5: 5, 130: 90, 530: 330, 2359: 1439, 2400: 1440} | dict.fromkeys(
+        [60, 1260, 2401, -1, -(2**31), None]
+    )
     assert apply(spark, clock_minutes, "int", minutes) == minutes
     assert apply(spark, minutes_clock, "int", [5, 330, 1440]) == {5: 5, 330: 530, 1440: 2400}
     assert apply(spark, clock_hour, "int", [59, 2400, 2460]) == {59: 0, 2400: 23, 2460: None}
 
 
 def test_cells(spark):
-    expected = {"3,4": (3, 4), "+3,-04,x": (3, -4)} | dict.fromkeys(["3", "3, 4", "3,4\n", "3.0,4", "3,2147483648", None])
+    expected = {"3,4": (3, 4), "+3,-04,x": (3, -4)} | dict.fromkeys(
+        ["3", "3, 4", "3,4\n", "3.0,4", "3,2147483648", None]
+    )
     assert apply(spark, parse_cell, "string", expected) == expected
 
 

@@ -66,7 +66,9 @@ def test_a_departure_is_judged_by_earlier_legs_but_not_by_itself_or_its_copies(s
 
 def test_arrival_delays_beat_the_departure_delay_without_seeing_the_flight(legs, sample_dir, tmp_path):
     trained = delay_models.train_arrival_delays(legs, tmp_path / "model")
-    known = f"WITH {LEGS} SELECT {LEG}, dep_delay, arr_delay FROM legs WHERE fl_year >= 2025 AND dep_delay + arr_delay NOT NULL"
+    known = f"""
+        WITH {LEGS} SELECT {LEG}, dep_delay, arr_delay FROM legs
+        WHERE fl_year >= 2025 AND dep_delay + arr_delay NOT NULL"""
     assert_same_rows(trained.scored.drop("predicted_delay"), run_sql(sample_dir, known))
     rows = trained.scored.toPandas()
     error = (rows.predicted_delay - rows.arr_delay).abs().mean(skipna=False)
@@ -74,7 +76,9 @@ def test_arrival_delays_beat_the_departure_delay_without_seeing_the_flight(legs,
     assert error <= 0.8 * (rows.dep_delay - rows.arr_delay).abs().mean()
 
     later = ("arr_delay", "arr_time", "wheels_on", "taxi_in", "air_time", "actual_elapsed_time", "nas_delay")
-    airborne = legs.where("year(fl_date) >= 2025 AND arr_delay IS NOT NULL").withColumns(dict.fromkeys(later, F.lit(0.0)))
+    airborne = legs.where("year(fl_date) >= 2025 AND arr_delay IS NOT NULL").withColumns(
+        dict.fromkeys(later, F.lit(0.0))
+    )
     scored = delay_models.score_arrival_delays(airborne, tmp_path / "model")
     assert_same_rows(scored.drop("arr_delay"), trained.scored.drop("arr_delay"))
 
@@ -87,7 +91,8 @@ def test_bots_are_recognised_by_behaviour_and_training_labels_alone(spark, sampl
             FROM account_reviews WHERE is_bot NOT NULL
             QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY reviewed_at DESC, review_id DESC) = 1)
         SELECT user_id, count(*) AS events, is_bot,
-               CASE WHEN reviewed_at < '2022-04-20' THEN 'train' WHEN is_bot NOT NULL THEN 'test' ELSE 'unlabeled' END AS split
+               CASE WHEN reviewed_at < '2022-04-20' THEN 'train' WHEN is_bot NOT NULL THEN 'test'
+                      ELSE 'unlabeled' END AS split
         FROM placements LEFT JOIN latest USING (user_id) WHERE user_id NOT NULL GROUP BY ALL"""
     assert_same_rows(scored.drop("score"), run_sql(sample_dir, accounts))
     assert area_under_roc(scored.where("split = 'test'"), "is_bot", "score") >= 0.9
@@ -105,7 +110,8 @@ def test_segments_are_tight(spark, sample_dir):
     segments = user_models.segment_users(read_table(spark, sample_dir, "placements"))
     measures = f"""
         WITH placements AS (FROM main.placements WHERE user_id NOT NULL AND placed_at NOT NULL)
-        SELECT user_id, events, mean_gap, unique_coords / events AS spot_ratio FROM ({USER_MEASURES}) WHERE events >= 2"""
+        SELECT user_id, events, mean_gap, unique_coords / events AS spot_ratio
+        FROM ({USER_MEASURES}) WHERE events >= 2"""
     assert_same_rows(segments.users.drop("segment"), run_sql(sample_dir, measures))
 
     users = segments.users.toPandas()

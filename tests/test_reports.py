@@ -48,7 +48,9 @@ def test_report_matches_sql_on_empty_tables(spark, empty_dir, report):
 
 
 @pytest.mark.parametrize("report", INEXACT)
-def test_estimate_or_model_copes_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, unfriendly_session, report):
+def test_estimate_or_model_copes_with_awkward_and_empty_tables(
+    spark, awkward_dir, empty_dir, unfriendly_session, report
+):
     some, none = report(spark, awkward_dir), report(spark, empty_dir)
     assert some.dtypes == none.dtypes
     assert some.collect()

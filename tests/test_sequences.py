@@ -14,7 +14,11 @@ from wakeline.operators.timeline import label_runs, runs
 
 draw = random.Random(3)
 ROWS = [
-    (draw.choice(["hot", "hot", None, None, "a", f"k{draw.randrange(40)}"]), draw.randrange(-30, 60), draw.choice([0, 1, None]))
+    (
+        draw.choice(["hot", "hot", None, None, "a", f"k{draw.randrange(40)}"]),
+        draw.randrange(-30, 60),
+        draw.choice([0, 1, None]),
+    )
     for _ in range(600)
 ] + [("hot", 5, 1)] * 50
 SCHEMA = "key string, step int, note int"
@@ -31,7 +35,9 @@ def sorted_by_key(rows):
 def order(request, spark, monkeypatch):
     """The same order, with each choice of which keys are chunked."""
     monkeypatch.setattr(sequences, "COPIES_PER_BLOCK", 7)
-    monkeypatch.setattr(sequences, "MAX_ROWS_PER_KEY", {"every key": 0, "no key": 10_000, "hot keys": 150}[request.param])
+    monkeypatch.setattr(
+        sequences, "MAX_ROWS_PER_KEY", {"every key": 0, "no key": 10_000, "hot keys": 150}[request.param]
+    )
     monkeypatch.setattr(sequences, "MAX_HOT_KEYS", 5)
     tuned = Sequencer(["key"], ["step", "note"], F.floor(F.col("step") / 8)).tuned_to(frame(spark, SCHEMA, ROWS))
     assert {"every key": None, "no key": 0, "hot keys": 2}[request.param] == (
@@ -96,7 +102,9 @@ def test_runs(spark, max_gap):
     for key in ("a", "b", None):
         at = datetime(1969, 12, 30)
         for _ in range(300):
-            at += timedelta(seconds=draw.choice([0, 0.000001, 0.4, 0.999999, 1, 299.7, 900.999999, 901, 21_600, 50_000]))
+            at += timedelta(
+                seconds=draw.choice([0, 0.000001, 0.4, 0.999999, 1, 299.7, 900.999999, 901, 21_600, 50_000])
+            )
             events.append((key, at))
 
     expected, labelled = [], []

@@ -42,6 +42,11 @@ def test_csv_keeps_difficult_text(spark, tmp_path):
     assert tuples(read_csv(spark, tmp_path / "out", multiline=True, infer_types=True)) == tuples(df)
 
 
+def test_an_unread_quoted_column_does_not_shift_the_others(spark, tmp_path):
+    source = write_file(tmp_path / "in.csv", ["a,b,c,d", '1,"",kept,",7"'])
+    assert tuples(read_csv(spark, source).select("a", "c", "d")) == [("1", "kept", ",7")]
+
+
 @pytest.mark.parametrize(
     ("source", "output", "allowed"),
     [
@@ -73,7 +78,9 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -136,11 +143,15 @@ def test_appends_are_compacted_and_a_run_clears_away_only_its_own_folders(spark,
 
 def test_sql_joins_csv_with_parquet_and_binds_the_bounds(spark, tmp_path):
     files = {
-        "csv": {"visits": write_file(tmp_path / "visits.csv", ["id,at", "1,2022-04-02 12:30:00", "2,2022-04-02 13:00:00"])},
+        "csv": {
+            "visits": write_file(tmp_path / "visits.csv", ["id,at", "1,2022-04-02 12:30:00", "2,2022-04-02 13:00:00"])
+        },
         "parquet": {"people": tmp_path / "people"},
     }
     write_parquet(frame(spark, "id int, name string", [(1, "one"), (2, "two")]), tmp_path / "people")
-    statement = "SELECT name FROM visits JOIN people USING (id) WHERE at::TIMESTAMP_NTZ >= :start AND at::TIMESTAMP_NTZ < :end"
+    statement = """
+        SELECT name FROM visits JOIN people USING (id)
+        WHERE at::TIMESTAMP_NTZ >= :start AND at::TIMESTAMP_NTZ < :end"""
     assert tuples(sql_over_files(spark, statement, **files, start="2022-04-02 12", end="2022-04-02 13")) == [("one",)]
     assert not spark.catalog.tableExists("visits")
     with pytest.raises(ValueError):

@@ -36,7 +36,9 @@ def deliver(spark, tmp_path):
 
     def run(make_job, schema, rows):
         if rows is not None:
-            pq.write_table(arrow_table(schema, rows) if isinstance(rows, list) else rows, landing / f"{uuid4()}.parquet")
+            pq.write_table(
+                arrow_table(schema, rows) if isinstance(rows, list) else rows, landing / f"{uuid4()}.parquet"
+            )
         job = make_job(spark, tmp_path / "live")
         job.start(watch(spark, schema).parquet(str(landing))).awaitTermination()
         return job.read()
@@ -67,12 +69,14 @@ def batch_sessions(placements):
 
 
 def batch_suspects(placements):
-    return bots.judge_heavy_users(placements).where("by_cadence OR by_same_spot")
+    return bots.screen_heavy_users(placements).where("by_cadence OR by_same_spot")
 
 
 def batch_propagation(raw):
     kinds = (None, rotations.is_inherited_delay(), rotations.is_source_delay())
-    return rotations.successions(completed_legs(raw)).groupBy("origin_airport_id").agg(*map(rotations.legs_where, kinds))
+    return rotations.successions(completed_legs(raw)).groupBy("origin_airport_id").agg(
+        *map(rotations.legs_where, kinds)
+    )
 
 
 def scattered_deliveries(data_dir, name, time_order):
@@ -95,7 +99,9 @@ def scattered_deliveries(data_dir, name, time_order):
         (LivePropagation, batch_propagation, "flights_raw"),
     ],
 )
-def test_live_result_survives_stops_on_both_sides_of_a_commit(spark, awkward_dir, deliver, monkeypatch, job, in_batch, name):
+def test_live_result_survives_stops_on_both_sides_of_a_commit(
+    spark, awkward_dir, deliver, monkeypatch, job, in_batch, name
+):
     first, second, third = scattered_deliveries(awkward_dir, name, TABLES[name].names[:3])
     commit = TableStore._commit
 
@@ -124,7 +130,8 @@ def test_live_delay_rates_equal_the_batch_rates(spark, awkward_dir, deliver):
 
 
 def test_a_late_placement_joins_two_sessions(deliver):
-    assert deliver(LiveSessions, PLACEMENTS, [placement("2022-04-02 23:45"), placement("2022-04-03 00:15:01")]).count() == 2
+    apart = [placement("2022-04-02 23:45"), placement("2022-04-03 00:15:01")]
+    assert deliver(LiveSessions, PLACEMENTS, apart).count() == 2
     joined = deliver(LiveSessions, PLACEMENTS, [placement("2022-04-03 00:00:00.5")])
     assert tuples(joined) == [(1, datetime(2022, 4, 2, 23, 45), datetime(2022, 4, 3, 0, 15, 1), 3)]
 

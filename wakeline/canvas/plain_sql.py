@@ -27,7 +27,8 @@ GAPS = """gaps AS (
 
 USER_MEASURES = f"""
 WITH {GAPS},
-spots AS (SELECT user_id, count(*) AS events, count(DISTINCT [coordinate]) AS unique_coords FROM placements GROUP BY ALL),
+spots AS (SELECT user_id, count(*) AS events, count(DISTINCT [coordinate]) AS unique_coords
+       FROM placements GROUP BY ALL),
 paces AS (SELECT user_id, avg(gap) AS mean_gap FROM gaps GROUP BY ALL)
 SELECT spots.user_id, events, mean_gap, unique_coords,
        events > 50 AND coalesce(mean_gap <= 305, false) AS by_cadence,
@@ -53,7 +54,8 @@ FROM parsed
 MOST_PLACED_PER_REQUEST = r"""
 WITH parsed AS (
     SELECT request_id, coalesce(closed, 'neither') AS closed,
-           CASE WHEN regexp_full_match(COLUMNS('_hour'), '\d{4}-\d\d-\d\d ([01]\d|2[0-3])') AND COLUMNS('_hour') >= '0001'
+           CASE WHEN regexp_full_match(COLUMNS('_hour'), '\d{4}-\d\d-\d\d ([01]\d|2[0-3])')
+                  AND COLUMNS('_hour') >= '0001'
                 THEN try_cast(COLUMNS('_hour') || ':00:00' AS TIMESTAMP) END
     FROM range_requests),
 checked AS (
@@ -64,7 +66,8 @@ checked AS (
 inside AS (
     SELECT request_id AS id, pixel_color, coordinate
     FROM checked JOIN placements ON placed_at BETWEEN start_hour AND end_hour
-    WHERE status = 'ok' AND (placed_at > start_hour OR closed <> 'neither') AND (placed_at < end_hour OR closed = 'both'))
+    WHERE status = 'ok' AND (placed_at > start_hour OR closed <> 'neither')
+           AND (placed_at < end_hour OR closed = 'both'))
 SELECT request_id, status,
        CASE WHEN status = 'ok' THEN (SELECT count(*) FROM inside WHERE id = request_id) END AS placements,
        (SELECT pixel_color FROM inside WHERE id = request_id AND pixel_color IS NOT NULL
@@ -133,7 +136,8 @@ WHERE range_start = TIMESTAMP '2022-04-03 15:00'
 
 HOURLY_ENGAGEMENT = """
 WITH timed AS (
-    SELECT user_id, date_trunc('hour', placed_at) AS hour_start, min(hour_start) OVER (PARTITION BY user_id) AS first_hour
+    SELECT user_id, date_trunc('hour', placed_at) AS hour_start,
+           min(hour_start) OVER (PARTITION BY user_id) AS first_hour
     FROM placements WHERE placed_at IS NOT NULL),
 hours AS (SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM timed),
 counts AS (
@@ -146,7 +150,8 @@ SELECT *, sum(new_users) OVER (ORDER BY hour_start)::BIGINT AS users_so_far FROM
 
 COHORT_RETENTION = """
 WITH timed AS (
-    SELECT user_id, date_trunc('hour', placed_at) AS hour_start, min(hour_start) OVER (PARTITION BY user_id) AS cohort_hour
+    SELECT user_id, date_trunc('hour', placed_at) AS hour_start,
+           min(hour_start) OVER (PARTITION BY user_id) AS cohort_hour
     FROM placements WHERE placed_at IS NOT NULL),
 counts AS (
     SELECT cohort_hour, date_diff('hour', cohort_hour, hour_start)::INTEGER AS hours_later,
@@ -300,7 +305,8 @@ WITH {PAINTED},
 kept AS (SELECT x, y, placed_at, max(pixel_color) AS pixel_color FROM timed_painted GROUP BY ALL),
 lives AS (
     SELECT pixel_color,
-           (epoch_us(lead(placed_at) OVER (PARTITION BY x, y ORDER BY placed_at)) - epoch_us(placed_at)) // 1000000 AS life
+           (epoch_us(lead(placed_at) OVER (PARTITION BY x, y ORDER BY placed_at)) - epoch_us(placed_at))
+                  // 1000000 AS life
     FROM kept)
 SELECT pixel_color, count(life) AS overwritten, count(*) - count(life) AS surviving,
        avg(life) AS mean_seconds, median(life) AS median_seconds

@@ -1,6 +1,6 @@
 """Users' sessions: runs of placements without a pause of more than fifteen minutes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.canvas.layout import timed
@@ -38,7 +38,7 @@ def concurrent_sessions(placements: DataFrame, max_gap: int = SESSION_GAP_SECOND
     minute, at most 1,440 rows a day, goes through the running sum.
     """
 
-    def change(minute, amount):
+    def change(minute: Column, amount: int) -> Column:
         return F.struct(minute.alias("minute"), F.lit(amount).alias("change"))
 
     ends = F.array(change(period_index("started_at", MINUTE), 1), change(period_index("ended_at", MINUTE) + 1, -1))

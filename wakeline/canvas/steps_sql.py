@@ -79,7 +79,8 @@ FROM placements WHERE coordinate IS NOT NULL GROUP BY 1 QUALIFY position <= 3
 USERS_PER_COLOR = "SELECT pixel_color, count(DISTINCT [user_id]) AS users FROM placements GROUP BY 1"
 
 NAMED_COLOR_USE = """
-SELECT pixel_color, count(*) AS placements, color_name FROM placements LEFT JOIN palette USING (pixel_color) GROUP BY ALL
+SELECT pixel_color, count(*) AS placements, color_name FROM placements LEFT JOIN palette USING (pixel_color)
+       GROUP BY ALL
 """
 
 THUMBNAIL = f"""

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.canvas.bots import DEFAULT_RULES, BotRules
+from wakeline.canvas.bots import DEFAULT_RULES, BotRules, by_heavy_users
 from wakeline.canvas.layout import SIZE, cell_number, on_canvas, timed
 from wakeline.functions.numbers import int_div, or_zero
 from wakeline.functions.times import SECOND, period_index
 from wakeline.operators.components import connected_components
-from wakeline.operators.joins import join_null_safe
 from wakeline.operators.similar_sets import fold_identical, overlapping_pairs, similar_pairs
 from wakeline.sources.scratch import materialize
 
@@ -22,11 +21,9 @@ def coordinated_user_groups(placements: DataFrame, min_shared: int = 5, rules: B
     by their least user id. Accounts in perfect lockstep are handled as one, so a script that drives a
     million of them costs no pairs at all.
     """
-    users = placements.dropna(subset="user_id").groupBy("user_id").agg(F.count("*").alias("events"))
-    heavy = materialize(users.where(rules.is_heavy()), "heavy_users")
     areas = SIZE // AREA_SIZE
     slot = (period_index("placed_at", SECOND) * areas + int_div("y", AREA_SIZE)) * areas + int_div("x", AREA_SIZE)
-    visits = join_null_safe(timed(placements).where(on_canvas()), heavy, ["user_id"], "left_semi")
+    visits = timed(by_heavy_users(placements.where(F.col("user_id").isNotNull()), rules)).where(on_canvas())
     visits = visits.select(F.col("user_id").alias("owner"), slot.alias("item")).distinct()
     meetings = visits.groupBy("item").count().where(F.col("count") > 1)
     sets = fold_identical(visits.join(meetings, "item", "left_semi"), min_shared)
@@ -42,7 +39,8 @@ def coordinated_user_groups(placements: DataFrame, min_shared: int = 5, rules: B
     linked = (
         squads.join(partners, "leader", "left")
         .join(connected_components(links).withColumnRenamed("node", "leader"), "leader", "left")
-        .withColumns({"group_id": F.coalesce("component", "leader"), "links": F.col("accounts") - 1 + or_zero("partners")})
+        .withColumn("group_id", F.coalesce("component", "leader"))
+        .withColumn("links", F.col("accounts") - 1 + or_zero("partners"))
         .where(F.col("links") > 0)
     )
     sizes = linked.groupBy("group_id").agg(F.sum("accounts").alias("group_size"))

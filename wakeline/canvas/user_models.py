@@ -67,9 +67,10 @@ def train_bot_model(
     """
     latest = F.max(F.struct("reviewed_at", "review_id", "is_bot")).alias("verdict")
     verdicts = reviews.where(F.col("is_bot").isNotNull()).groupBy("user_id").agg(latest)
-    split = F.when(F.col("verdict").isNull(), "unlabeled").when(F.col("verdict.reviewed_at") < moment(test_from), "train")
+    decided_at = F.col("verdict.reviewed_at")
+    split = F.when(decided_at.isNull(), "unlabeled").when(decided_at < moment(test_from), "train").otherwise("test")
     accounts = account_features(placements).join(verdicts, "user_id", "left")
-    accounts = accounts.select("user_id", *BOT_FEATURES, "verdict.is_bot", split.otherwise("test").alias("split"))
+    accounts = accounts.select("user_id", *BOT_FEATURES, "verdict.is_bot", split.alias("split"))
     accounts = materialize(accounts, "accounts")
 
     forest = RandomForestClassifier(probabilityCol=ESTIMATE, numTrees=40, maxDepth=6, minInstancesPerNode=3, seed=SEED)
@@ -147,8 +148,8 @@ def _cluster(points: DataFrame, features: list[str], segments: int, attempts: in
     means = cells.agg(*(F.avg(name).alias(name) for name in features), F.count("*").alias("users"))
     # MLlib ignores weights when it picks its starting centres, so a heavy cell is entered in several pieces.
     pieces = F.ceil(F.col("users") * min(1.0, _GRID_PIECES / points.count()))
-    entries = means.select(*features, F.explode(F.array_repeat(F.col("users") / pieces, pieces.cast("int"))).alias("users"))
-    grid = assembler.transform(materialize(entries, "feature_grid"))
+    weights = F.explode(F.array_repeat(F.col("users") / pieces, pieces.cast("int")))
+    grid = assembler.transform(materialize(means.select(*features, weights.alias("users")), "feature_grid"))
     kmeans = KMeans(k=segments, weightCol="users", predictionCol="segment", tol=_GRID_STEP / 10)
     fits = (kmeans.setSeed(SEED + attempt).fit(grid) for attempt in range(attempts))
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(assembler.transform(points))

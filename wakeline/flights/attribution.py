@@ -54,7 +54,8 @@ def airport_carrier_effects(legs: DataFrame, penalty: float = SHRINKAGE_LEGS) ->
         cells.groupBy("origin_airport_id")
         .agg(F.sum("weight").alias("flights"), rate.alias("raw_rate"))
         .join(effects.of("origin_airport_id"), "origin_airport_id")
-        .select(F.col("origin_airport_id").alias("airport_id"), "flights", "raw_rate", (F.col("effect") + mean).alias("adjusted_rate"))
+        .withColumn("adjusted_rate", F.col("effect") + mean)
+        .select(F.col("origin_airport_id").alias("airport_id"), "flights", "raw_rate", "adjusted_rate")
     )
 
 

@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from wakeline.flights.propagation import source_delay_airports
 from wakeline.flights.rates import arrival_delay_rates, departure_delay_rates
 from wakeline.functions.numbers import int_div
-from wakeline.operators.joins import lookup_labels
 
 
 def named_leaderboard(legs: DataFrame, airports: DataFrame, top: int = 3) -> DataFrame:
     """The worst airports for late departures, late arrivals and source delays, with names and percentages."""
     rankings = {"departure": departure_delay_rates, "arrival": arrival_delay_rates, "source": source_delay_airports}
     boards = reduce(DataFrame.union, (rank(legs).withColumn("board", F.lit(name)) for name, rank in rankings.items()))
-    leaders = boards.where(F.col("position") <= top)
-    named = lookup_labels(leaders, "airport_id", airports, "airport_id", city_name="city_name", airport_name="airport_name")
     # Integers keep an exact half from being tipped downwards by floating point.
     hundredths = int_div(F.col("delayed") * 20_000 + F.col("flights"), F.col("flights") * 2)
-    return named.select("board", "position", "airport_id", "city_name", "airport_name", (hundredths / 100).alias("percentage"))
+    return (
+        boards.where(F.col("position") <= top)
+        .withColumn("percentage", hundredths / 100)
+        .join(airports, "airport_id", "left")
+        .select("board", "position", "airport_id", "city_name", "airport_name", "percentage")
+    )
 
 
 def rank_shift(legs: DataFrame) -> DataFrame:

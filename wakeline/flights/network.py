@@ -23,7 +23,7 @@ def blame_rank(legs: DataFrame, damping: float = 0.85) -> DataFrame:
     edges = materialize(inherited.groupBy(*ends).agg(legs_where().alias("weight")), "blame_edges")
     incoming = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("passed_on"))
     ranks = pagerank(airports, edges, damping).join(incoming, "node", "left")
-    return ranks.select(F.col("node").alias("airport_id"), or_zero("passed_on").alias("passed_on"), F.col("rank").alias("blame"))
+    return ranks.select("node", or_zero("passed_on"), "rank").toDF("airport_id", "passed_on", "blame")
 
 
 def spread_reach(legs: DataFrame) -> DataFrame:
@@ -50,9 +50,9 @@ def spread_reach(legs: DataFrame) -> DataFrame:
     while not steps[-1].isEmpty():
         frontier = steps[-1].select("fl_date", F.col("airport_id").alias("origin_airport_id"), "arrived")
         onward = hops.join(frontier, ["fl_date", "origin_airport_id"]).where(F.col("dep_time") >= F.col("arrived"))
-        no_later = F.expr("new.fl_date = old.fl_date AND new.airport_id = old.airport_id AND old.arrived <= new.arrived")
-        known = reduce(DataFrame.union, steps).alias("old")
-        steps.append(materialize(earliest(onward, len(steps) + 1).alias("new").join(known, no_later, "left_anti"), "reached"))
+        new, old = earliest(onward, len(steps) + 1), reduce(DataFrame.union, steps)
+        no_gain = (old.fl_date == new.fl_date) & (old.airport_id == new.airport_id) & (old.arrived <= new.arrived)
+        steps.append(materialize(new.join(old, no_gain, "left_anti"), "reached"))
     return (
         reduce(DataFrame.union, steps)
         .groupBy("fl_date", "airport_id")

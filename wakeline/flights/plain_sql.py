@@ -39,7 +39,8 @@ FLOWN = _flown()
 def _busier_half(airport: str, late: str, table: str) -> str:
     return f"""
 WITH {FLOWN},
-counts AS (SELECT {airport} AS airport_id, count(*) AS flights, count(*) FILTER ({late}) AS delayed FROM {table} GROUP BY 1)
+counts AS (SELECT {airport} AS airport_id, count(*) AS flights, count(*) FILTER ({late}) AS delayed
+       FROM {table} GROUP BY 1)
 SELECT *, delayed / flights AS rate, row_number() OVER (ORDER BY rate DESC, airport_id)::INTEGER AS position
 FROM counts WHERE flights > (SELECT median(flights) FROM counts)
 """
@@ -96,7 +97,8 @@ FROM followers
 DELAY_PROPAGATION = f"""
 WITH {FLOWN}
 SELECT count(*) AS legs, count(*) FILTER (prev_arr_late) AS prev_late,
-       count(*) FILTER (prev_arr_late AND dep_late) AS prev_and_dep_late, prev_and_dep_late / nullif(prev_late, 0) AS rate
+       count(*) FILTER (prev_arr_late AND dep_late) AS prev_and_dep_late,
+              prev_and_dep_late / nullif(prev_late, 0) AS rate
 FROM followers
 """
 
@@ -236,7 +238,8 @@ FROM loaded WHERE completed GROUP BY ALL
 
 WEATHER_DELAY_SIDE = f"""
 WITH {LEGS},
-numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS id, coalesce(weather_delay > 0, false) AS weather FROM legs),
+numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS id, coalesce(weather_delay > 0, false) AS weather
+       FROM legs),
 visits AS (SELECT DISTINCT id, fl_date, weather, unnest([origin_airport_id, dest_airport_id]) AS airport FROM numbered),
 rated AS (
     SELECT fl_date, tail_num, origin_airport_id, dest_airport_id, weather_delay,
@@ -367,6 +370,7 @@ UPSERT_FLIGHT_LEGS = f"""
 SELECT make_date(fl_year, fl_month, day_of_month) AS fl_date, op_unique_carrier, op_carrier_fl_num, origin_airport_id,
        dest_airport_id, tail_num, dep_delay, arr_delay, coalesce(cancelled = 1, false) AS cancelled, file_name
 FROM ({WELL_FORMED_LINES})
-QUALIFY row_number() OVER (PARTITION BY fl_date, op_unique_carrier, op_carrier_fl_num, origin_airport_id, dest_airport_id
+QUALIFY row_number() OVER (PARTITION BY fl_date, op_unique_carrier, op_carrier_fl_num, origin_airport_id,
+       dest_airport_id
                            ORDER BY downloaded_at DESC, line_id DESC) = 1
 """

@@ -17,7 +17,7 @@ from wakeline.flights.rotations import (
     successions,
 )
 from wakeline.functions.clocks import clock_minutes
-from wakeline.functions.numbers import holds, int_div, total
+from wakeline.functions.numbers import holds, total
 from wakeline.operators.ranking import exceeds_median, rank_by_metric
 from wakeline.operators.sequences import Sequencer
 
@@ -94,7 +94,9 @@ def propagation_by_airport_class(legs: DataFrame) -> DataFrame:
     return (
         classes.join(delays, "origin_airport_id", "left")
         .groupBy("airport_class")
-        .agg(F.count("*").alias("airports"), total("prev_late").alias("prev_late"), total("passed_on").alias("passed_on"))
+        .agg(
+            F.count("*").alias("airports"), total("prev_late").alias("prev_late"), total("passed_on").alias("passed_on")
+        )
         .withColumn("rate", F.try_divide("passed_on", "prev_late"))
     )
 

@@ -44,7 +44,9 @@ def airport_traffic(legs: DataFrame, *keys: Column) -> DataFrame:
     def movement(airport: str, late: str, leaves: bool) -> Column:
         return F.struct(F.col(airport).alias("airport_id"), F.col(late).alias("late"), F.lit(leaves).alias("leaves"))
 
-    movements = F.array(movement("origin_airport_id", "dep_del_15", True), movement("dest_airport_id", "arr_del_15", False))
+    movements = F.array(
+        movement("origin_airport_id", "dep_del_15", True), movement("dest_airport_id", "arr_del_15", False)
+    )
     leaves, late = F.col("leaves"), F.col("late")
     return (
         legs.select("*", F.inline(movements))

@@ -26,7 +26,8 @@ DATED_TIMETABLE = f"WITH {LEGS} SELECT fl_date, {_FLIGHT}, crs_dep_time, crs_arr
 MINUTES_OF_DAY = f"WITH {LEGS} SELECT {_RECORD}, dep_minute AS dep_time, arr_minute AS arr_time FROM records"
 
 OUTCOME_FLAGS = f"""
-SELECT {_RECORD}, coalesce(cancelled = 1, false) AS cancelled, coalesce(diverted = 1, false) AS diverted FROM flights_raw
+SELECT {_RECORD}, coalesce(cancelled = 1, false) AS cancelled, coalesce(diverted = 1, false) AS diverted
+       FROM flights_raw
 """
 
 LATE_FLAGS = f"""

@@ -51,7 +51,8 @@ def congestion_delay(raw: DataFrame, within_minutes: int = 30) -> DataFrame:
     flown = is_completed()
     minutes = (
         with_late_flags(with_date(raw))
-        .groupBy(F.col("origin_airport_id").alias("airport_id"), local_minute("fl_date", "crs_dep_time").alias("minute"))
+        .withColumn("minute", local_minute("fl_date", "crs_dep_time"))
+        .groupBy(F.col("origin_airport_id").alias("airport_id"), "minute")
         .agg(
             F.count("*").alias("scheduled"),
             F.count_if(flown).alias("flights"),

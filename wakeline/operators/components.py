@@ -21,8 +21,8 @@ def connected_components(edges: DataFrame, edges_per_contraction: int = EDGES_PE
 
     ``edges`` has two columns, the ends of each edge in either order.
     """
-    one, other = edges.columns
-    links = edges.select(F.greatest(one, other).cast("long").alias("node"), F.least(one, other).cast("long").alias("to"))
+    ends = [F.col(name).cast("long") for name in edges.columns]
+    links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("to"))
     links = links.where(F.col("node") != F.col("to"))
     while True:
         links = materialize(_contract_within_tasks(links, edges_per_contraction), "components")
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame, edges_per_contraction: int = EDGES_PE
 def _contract_within_tasks(links: DataFrame, limit: int) -> DataFrame:
     """Link each node to the least node that it reaches through at most ``limit`` edges of the same task."""
 
-    def contract(ends: np.ndarray) -> pa.RecordBatch:
+    def as_stars(ends: np.ndarray) -> pa.RecordBatch:
         nodes, places = np.unique(ends, return_inverse=True)
         left, right = places.reshape(2, -1)
         root = np.arange(len(nodes))
@@ -55,12 +55,12 @@ def _contract_within_tasks(links: DataFrame, limit: int) -> DataFrame:
             for start in range(0, batch.num_rows, limit):
                 ends = np.stack([column.to_numpy() for column in batch.slice(start, limit).columns])
                 if size + ends.shape[1] > limit:
-                    yield contract(np.hstack(held))
+                    yield as_stars(np.hstack(held))
                     held, size = [], 0
                 held.append(ends)
                 size += ends.shape[1]
         if held:
-            yield contract(np.hstack(held))
+            yield as_stars(np.hstack(held))
 
     return links.mapInArrow(contract_batches, "node long, to long")
 

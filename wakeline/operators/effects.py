@@ -31,7 +31,8 @@ def fit_effects(rows: DataFrame, factors: Sequence[str], penalty: float, covaria
     MLlib rescales its own penalty by the outcome's spread and drops constant columns. The penalty is
     therefore given as one pseudo-observation per coefficient, which pulls it to zero with that weight.
     """
-    priors = _pseudo_observations(rows, factors, covariates).withColumns({"outcome": F.lit(0.0), "weight": F.lit(penalty)})
+    pull_to_zero = {"outcome": F.lit(0.0), "weight": F.lit(penalty)}
+    priors = _pseudo_observations(rows, factors, covariates).withColumns(pull_to_zero)
     if rows.isEmpty():
         return Effects(priors.select(*factors, F.lit(0.0).alias("effect")), dict.fromkeys(covariates, 0.0), 0.0)
 

@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -54,8 +54,9 @@ def predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
 def classifier_quality(scored: DataFrame, truth: str, chance: str, base_rate: float) -> dict[str, float | None]:
     """Area under the ROC curve and log loss, beside the log loss of always answering ``base_rate``."""
 
-    def log_loss(estimate):
-        return -F.avg(F.log(F.greatest(F.when(F.col(truth), estimate).otherwise(1 - estimate), F.lit(_SMALLEST_CHANCE))))
+    def log_loss(estimate: Column) -> Column:
+        chance_of_truth = F.when(F.col(truth), estimate).otherwise(1 - estimate)
+        return -F.avg(F.log(F.greatest(chance_of_truth, F.lit(_SMALLEST_CHANCE))))
 
     quality = scored.agg(
         F.count("*").alias("rows"),

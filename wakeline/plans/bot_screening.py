@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.canvas.bots import DEFAULT_RULES, BotRules, judge_heavy_users, spot_ratio
+from wakeline.canvas.bots import DEFAULT_RULES, BotRules, screen_heavy_users, spot_ratio
 from wakeline.canvas.ingest import read_export, type_placements
 from wakeline.plans.stages import Stages
 from wakeline.sources.filesystem import Storage
@@ -21,7 +21,7 @@ def screen_for_bots(spark: SparkSession, source: str, folder: str, rules: BotRul
     placements = Stages(spark, folder, files).table("placements", lambda: type_placements(read_export(spark, source)))
 
     stages = Stages(spark, folder, (files, rules))
-    heavy = stages.table("heavy_users", lambda: judge_heavy_users(placements, rules))
+    heavy = stages.table("heavy_users", lambda: screen_heavy_users(placements, rules))
     stages.table("cadence_suspects", lambda: heavy.where("by_cadence").select("user_id", "events", "mean_gap"))
     stages.table(
         "same_spot_suspects",

@@ -20,6 +20,8 @@ DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # When the parser skips an unwanted field that consists only of quotes, it can misread the later ones.
+    "columnPruning": False,
 }
 
 _HEADER_THREADS = 16
