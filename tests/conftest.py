@@ -55,6 +55,7 @@ def unfriendly_session(configured, monkeypatch):
     monkeypatch.setattr("wakeline.operators.sequences.MAX_ROWS_PER_KEY", 60)
     monkeypatch.setattr("wakeline.operators.sequences.COPIES_PER_BLOCK", 7)
     monkeypatch.setattr("wakeline.operators.similar_sets.OWNERS_PER_BLOCK", 2)
+    monkeypatch.setattr("wakeline.operators.similar_sets.MAX_UNCROWDED", 2)
     with configured(
         {"spark.sql.session.timeZone": "America/Mexico_City", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     ):

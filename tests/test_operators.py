@@ -81,8 +81,10 @@ def test_identical_sets_fold_into_their_least_owner(sets):
     assert {row.owner: row.leader for row in folded.owners.collect()} == {o: o for o in leaders} | {7: -1, 500: -1}
 
 
+@pytest.mark.parametrize("max_uncrowded", [0, 16])
 @pytest.mark.parametrize("min_shared", [1, 5, 17])
-def test_overlapping_pairs_are_exact(sets, monkeypatch, min_shared):
+def test_overlapping_pairs_are_exact(sets, monkeypatch, min_shared, max_uncrowded):
+    monkeypatch.setattr(similar_sets, "MAX_UNCROWDED", max_uncrowded)
     monkeypatch.setattr(similar_sets, "OWNERS_PER_BLOCK", 4)
     owned, folded = sets
     shared = [(a, b, len(owned[a] & owned[b])) for a, b in combinations(sorted(owned), 2)]

@@ -8,6 +8,7 @@ from wakeline.canvas.layout import SIZE, cell_number, on_canvas, timed
 from wakeline.functions.numbers import int_div, or_zero
 from wakeline.functions.times import SECOND, period_index
 from wakeline.operators.components import connected_components
+from wakeline.operators.joins import spread
 from wakeline.operators.similar_sets import fold_identical, overlapping_pairs, similar_pairs
 from wakeline.sources.scratch import materialize
 
@@ -60,9 +61,9 @@ def similar_painters(placements: DataFrame, min_cells: int = 20, min_similarity:
     copied = sets.owners.where(F.col("owner") != F.col("leader")).select("leader", "size").distinct()
     matches = similar_pairs(sets.members, min_similarity).union(copied.select("leader", "leader", "size", F.lit(1.0)))
     one, other = F.col("one"), F.col("other")
+    halves = matches.join(sets.owners.select(F.col("leader").alias("a"), F.col("owner").alias("one")), "a")
     return (
-        matches.join(sets.owners.select(F.col("leader").alias("a"), F.col("owner").alias("one")), "a")
-        .hint("rebalance")
+        spread(halves, "one")
         .join(sets.owners.select(F.col("leader").alias("b"), F.col("owner").alias("other")), "b")
         .where((F.col("a") != F.col("b")) | (one < other))
         .select(

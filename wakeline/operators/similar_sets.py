@@ -11,10 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.numbers import int_div
+from wakeline.functions.numbers import holds, int_div, or_zero
 from wakeline.operators.joins import spread
 from wakeline.sources.scratch import materialize
 
+# An item with more owners than this is crowded.
+MAX_UNCROWDED = 20
 # Owners that share a signature are matched in blocks of about this many, each pair of blocks on its own.
 OWNERS_PER_BLOCK = 500
 # Bands are made so long that a pair exactly at the minimum similarity matches in about this share of them.
@@ -48,18 +50,30 @@ def fold_identical(members: DataFrame, min_size: int) -> DistinctSets:
 def overlapping_pairs(members: DataFrame, min_shared: int) -> DataFrame:
     """All pairs ``(a, b, shared)`` of owners, with ``a < b``, that share at least ``min_shared`` items.
 
-    This is an exact prefix filter. Order the items from rare to common: the rarest item that such a pair
-    shares cannot be among either owner's ``min_shared - 1`` most common ones. Those items, which include
-    any that nearly everybody has, therefore propose no candidates.
+    This is an exact prefix filter. Each owner sets aside up to ``min_shared - 1`` crowded items, the most
+    common first, so items that nearly everybody has propose no candidates. Everyone uses the same order, so a
+    pair shares at most as many set-aside items as one of the two has. It must share the rest among its other
+    items, which rules out chance meetings before anything is looked up.
     """
-    popularity = members.groupBy("item").agg(F.count("*").alias("popularity")).where(F.col("popularity") > 1)
-    shareable = members.join(popularity, "item")
+    popularity = members.groupBy("item").agg(F.count("*").alias("popularity"))
+    crowded = materialize(popularity.where(F.col("popularity") > MAX_UNCROWDED), "crowded_items")
     # Spark keeps only the leading rows of each owner before it shuffles for this window.
     place = F.row_number().over(Window.partitionBy("owner").orderBy(F.desc("popularity"), "item"))
-    commonest = shareable.withColumn("place", place).where(F.col("place") < min_shared)
-    rare = shareable.join(commonest, ["owner", "item"], "left_anti")
-    candidates = _sharing_a_signature(rare.select("owner", "size", F.col("item").alias("signature")))
-    return _count_shared(candidates, members).where(F.col("shared") >= min_shared).select("a", "b", "shared")
+    aside = (
+        members.join(crowded, "item")
+        .withColumn("place", place)
+        .where(F.col("place") < min_shared)
+        .groupBy("owner")
+        .agg(F.collect_list("item").alias("aside"))
+    )
+    proposing = (
+        members.join(materialize(aside, "set_aside"), "owner", "left")
+        .where(~holds(F.array_contains("aside", F.col("item"))))
+        .select("owner", "size", or_zero(F.array_size("aside")).alias("aside"), F.col("item").alias("signature"))
+    )
+    possible = F.col("matches") + F.greatest("aside_a", "aside_b") >= min_shared
+    counted = _count_shared(_sharing_a_signature(proposing).where(possible), members)
+    return counted.where(F.col("shared") >= min_shared).select("a", "b", "shared")
 
 
 def similar_pairs(members: DataFrame, min_similarity: float, recall: float = 0.995) -> DataFrame:
@@ -77,6 +91,7 @@ def similar_pairs(members: DataFrame, min_similarity: float, recall: float = 0.9
         members.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("owner", "size", "band")
         .agg(F.xxhash64(*minima).alias("signature"))
+        .drop("band")
     )
     sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity
     counted = _count_shared(_sharing_a_signature(signatures).where(sizes_allow), members)
@@ -85,7 +100,11 @@ def similar_pairs(members: DataFrame, min_similarity: float, recall: float = 0.9
 
 
 def _sharing_a_signature(signatures: DataFrame) -> DataFrame:
-    """Distinct ``(a, size_a, b, size_b)`` with a common signature. A crowded one is spread over many tasks."""
+    """Owners ``a < b`` with their number of common signatures, ``matches``, and their other columns, suffixed.
+
+    A crowded signature is spread over many tasks.
+    """
+    traits = [name for name in signatures.columns if name not in ("owner", "signature")]
     crowds = signatures.groupBy("signature").count().where(F.col("count") > 1)
     blocks = (int_div(F.col("count") - 1, OWNERS_PER_BLOCK) + 1).alias("blocks")
     blocked = materialize(signatures.join(crowds.select("signature", blocks), "signature"), "signatures")
@@ -95,14 +114,14 @@ def _sharing_a_signature(signatures: DataFrame) -> DataFrame:
         listed = blocked.select(
             "signature",
             F.col("owner").alias(own),
-            F.col("size").alias(f"size_{own}"),
+            *(F.col(name).alias(f"{name}_{own}") for name in traits),
             F.pmod(F.xxhash64("owner"), "blocks").alias(f"block_{own}"),
             F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(f"block_{other}"),
         )
         return spread(listed, *meeting)
 
     met = side("a", "b").join(side("b", "a"), meeting).where(F.col("a") < F.col("b"))
-    return met.select("a", "size_a", "b", "size_b").distinct()
+    return met.groupBy(*met.drop(*meeting).columns).agg(F.count("*").alias("matches"))
 
 
 def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
