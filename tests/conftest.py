@@ -1,15 +1,17 @@
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from tests import awkward
+from tests.settings import unfriendly
 from wakeline.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    # The history of thousands of tiny jobs would fill a default heap.
+    forgetful = {"spark.ui.retainedStages": "50", "spark.sql.ui.retainedExecutions": "20"}
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"} | forgetful)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -32,31 +34,6 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def configured(spark):
-    """Change session settings for the length of a ``with`` block."""
-
-    @contextmanager
-    def apply(settings):
-        before = {key: spark.conf.get(key) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                spark.conf.set(key, value)
-
-    return apply
-
-
-@pytest.fixture
-def unfriendly_session(configured, monkeypatch):
-    """A zone whose clocks change during the canvas event, no broadcasts, and keys that turn hot early."""
-    monkeypatch.setattr("wakeline.operators.sequences.MAX_ROWS_PER_KEY", 60)
-    monkeypatch.setattr("wakeline.operators.sequences.COPIES_PER_BLOCK", 7)
-    monkeypatch.setattr("wakeline.operators.similar_sets.OWNERS_PER_BLOCK", 2)
-    monkeypatch.setattr("wakeline.operators.similar_sets.MAX_UNCROWDED", 2)
-    with configured(
-        {"spark.sql.session.timeZone": "America/Mexico_City", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    ):
+def unfriendly_session(spark):
+    with unfriendly(spark):
         yield

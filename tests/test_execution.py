@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.settings import configured
 from wakeline.canvas import bots, pictures, sessions, territory
 from wakeline.canvas import queries as canvas
 from wakeline.flights import propagation, rotations, timing
@@ -86,7 +87,8 @@ def skewed(spark, sample_dir):
         (timing.congestion_delay, "raw"),
     ],
 )
-def test_no_task_receives_a_hot_key_whole(spark, skewed, configured, tmp_path, job, table):
+def test_no_task_receives_a_hot_key_whole(spark, skewed, tmp_path, job, table):
     rows = completed_legs(skewed["raw"]) if table == "legs" else skewed[table]
-    with configured({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    many_tasks = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, many_tasks):
         assert 0 < most_rows_shuffled_into_one_task(spark, tmp_path, lambda: job(rows)) < rows.count() / 10

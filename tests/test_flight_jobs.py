@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from tests.rows import HEADER, flight_line, frame, record, records, tuples, write_file
+from tests.settings import configured
 from wakeline.flights import loading, network, propagation, rates, timing
 from wakeline.flights.downloads import Downloads, parse_downloads
 from wakeline.flights.ingest import export_year, ingest_flights
@@ -103,13 +104,13 @@ def test_the_export_doubles_inner_quotes(spark, tmp_path):
     assert file.read_text("utf-8").splitlines()[1:] == ['2023-05-06,AA,,"Zürich ""Nord"", Ost",,,,,,,']
 
 
-def test_concat_keeps_lines_as_they_are_and_rejects_other_headers(spark, tmp_path, configured, caplog):
+def test_concat_keeps_lines_as_they_are_and_rejects_other_headers(spark, tmp_path, caplog):
     kept = ["1,2", "1,2", ' "cut, ', "\t", "#3,4", *(f"{i},é" for i in range(300))]
     write_file(tmp_path / "in" / "a 100%.csv", ["A,B", "", "   ", "A,B", *kept])
     write_file(tmp_path / "in" / "b.csv", ["B,A", "9,9"])
     write_file(tmp_path / "in" / "c.csv", ["A,B"])
     (tmp_path / "in" / "d.csv.gz").write_bytes(gzip.compress("\N{BYTE ORDER MARK}A,B\r\n5,6\r\n".encode()))
-    with configured({"spark.sql.files.maxPartitionBytes": "500"}):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         for _ in range(2):
             merged = concat_files(spark, f"{tmp_path}/in/*.csv*", tmp_path / "out")
 

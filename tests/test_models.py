@@ -101,7 +101,8 @@ def test_bots_are_recognised_by_behaviour_and_training_labels_alone(spark, sampl
         return df.withColumn("user_id", F.bitwise_not("user_id"))
 
     held_out = F.col("reviewed_at") >= user_models.TEST_VERDICTS_FROM.date()
-    user_models.train_bot_model(history, verdicts.withColumn("is_bot", F.col("is_bot") != held_out), tmp_path / "model")
+    spoiled = verdicts.withColumn("is_bot", F.col("is_bot") != held_out)
+    user_models.train_bot_model(renamed(history), renamed(spoiled), tmp_path / "model")
     rescored = renamed(user_models.score_accounts(renamed(history), tmp_path / "model"))
     assert_same_rows(rescored, scored.select("user_id", "events", "score"))
 

@@ -1,8 +1,13 @@
 """Every ready-made report against its statement in plain SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from functools import cache
+
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
+from tests.settings import unfriendly
 from wakeline.canvas import plain_sql as canvas_sql
 from wakeline.canvas import queries as canvas_queries
 from wakeline.canvas import steps as canvas_steps
@@ -27,31 +32,49 @@ EXACT = [report for report, sql in STATEMENTS.items() if sql]
 INEXACT = [report for report, sql in STATEMENTS.items() if not sql]
 
 
+@pytest.fixture(scope="module")
+def outcome(request, spark):
+    """A report's plan and rows on a set of tables.
+
+    Small jobs mostly wait for the planner, so all selected reports of a set are run side by side on first use.
+    """
+    selected = {item.callspec.params["report"] for item in request.session.items if item.module is request.module}
+
+    def run(report, data_dir):
+        result = report(spark, data_dir)
+        return result._jdf.queryExecution().executedPlan().toString(), result.toArrow()
+
+    @cache
+    def run_all(data_dir, awkward, exact):
+        with unfriendly(spark) if awkward else nullcontext(), ThreadPoolExecutor(4) as pool:
+            return {report: pool.submit(run, report, data_dir) for report in selected if (report in EXACT) == exact}
+
+    return lambda report, data_dir, awkward=False: run_all(data_dir, awkward, report in EXACT)[report].result()
+
+
 @pytest.mark.parametrize("report", EXACT)
-def test_report_matches_sql_without_cross_joins_or_python_rows(spark, sample_dir, report):
-    result = report(spark, sample_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def test_report_matches_sql_without_cross_joins_or_python_rows(outcome, sample_dir, report):
+    plan, rows = outcome(report, sample_dir)
     assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
-    expected = run_sql(sample_dir, STATEMENTS[report])
-    assert expected.num_rows > 0
-    assert_same_rows(result, expected)
+    assert rows.num_rows > 0
+    assert_same_rows(rows, run_sql(sample_dir, STATEMENTS[report]))
 
 
 @pytest.mark.parametrize("report", EXACT)
-def test_report_matches_sql_on_awkward_rows(spark, awkward_dir, unfriendly_session, report):
-    assert_same_rows(report(spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[report]))
+def test_report_matches_sql_on_awkward_rows(outcome, awkward_dir, report):
+    _, rows = outcome(report, awkward_dir, awkward=True)
+    assert_same_rows(rows, run_sql(awkward_dir, STATEMENTS[report]))
 
 
 @pytest.mark.parametrize("report", EXACT)
-def test_report_matches_sql_on_empty_tables(spark, empty_dir, report):
-    assert_same_rows(report(spark, empty_dir), run_sql(empty_dir, STATEMENTS[report]))
+def test_report_matches_sql_on_empty_tables(outcome, empty_dir, report):
+    _, rows = outcome(report, empty_dir)
+    assert_same_rows(rows, run_sql(empty_dir, STATEMENTS[report]))
 
 
 @pytest.mark.parametrize("report", INEXACT)
-def test_estimate_or_model_copes_with_awkward_and_empty_tables(
-    spark, awkward_dir, empty_dir, unfriendly_session, report
-):
-    some, none = report(spark, awkward_dir), report(spark, empty_dir)
-    assert some.dtypes == none.dtypes
-    assert some.collect()
-    assert not none.collect()
+def test_estimate_or_model_copes_with_awkward_and_empty_tables(outcome, awkward_dir, empty_dir, report):
+    (_, some), (_, none) = outcome(report, awkward_dir, awkward=True), outcome(report, empty_dir)
+    assert (some.schema.names, some.schema.types) == (none.schema.names, none.schema.types)
+    assert some.num_rows > 0
+    assert none.num_rows == 0

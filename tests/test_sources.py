@@ -14,7 +14,7 @@ from wakeline.sources.csv_files import read_csv
 from wakeline.sources.filesystem import Storage
 from wakeline.sources.schemas import INT, TEXT, schema_of
 from wakeline.sources.scratch import materialize, shared_folder, workspace
-from wakeline.sources.sinks import write_csv, write_parquet
+from wakeline.sources.sinks import publishing, write_csv, write_parquet
 from wakeline.sources.store import Table, TableStore
 
 NOTES = Table("notes", schema_of(id=INT, day=INT, text=TEXT), ("id",), lambda: F.col("day"))
@@ -35,6 +35,13 @@ def test_a_failed_write_changes_nothing(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
 
 
+def test_the_earlier_table_comes_back_if_the_new_one_cannot_be_moved_in(spark, tmp_path):
+    write_parquet(spark.range(3), tmp_path / "out")
+    with pytest.raises(Exception, match="draft"), publishing(spark, tmp_path / "out") as never_written:
+        assert not Storage(spark).exists(never_written)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+
+
 def test_csv_keeps_difficult_text(spark, tmp_path):
     texts = [" padded ", 'say "hi"', '"', "a,b", "back\\", "#hash", "two\nlines", "cr\r\nlf", "画", "text", None]
     df = frame(spark, "id int, text string", list(enumerate(texts)))

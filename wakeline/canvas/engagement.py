@@ -9,7 +9,7 @@ from wakeline.canvas.layout import timed
 from wakeline.canvas.palette import default_palette
 from wakeline.canvas.popularity import color_ranking
 from wakeline.canvas.sessions import SESSION_GAP_SECONDS
-from wakeline.functions.numbers import or_zero, total
+from wakeline.functions.numbers import or_zero
 from wakeline.functions.times import HOUR, moment, period_index, period_start
 from wakeline.operators.quantiles import histogram, nearest, nearest_quantiles
 from wakeline.operators.ranges import TimeRange, describe_ranges, tag_ranges
@@ -139,18 +139,18 @@ def cohort_retention(placements: DataFrame) -> DataFrame:
 
 
 def _user_activity(placements: DataFrame, ranges: Sequence[TimeRange], max_gap: int) -> DataFrame:
-    """Per range and user: placements, sessions and seconds. A user with one placement has no session."""
-    keys = ["range_id", "user_id"]
-    return (
-        runs(tag_ranges(placements, "placed_at", ranges), keys, "placed_at", max_gap)
-        .groupBy(*keys)
-        .agg(
-            F.sum("events").alias("events"),
-            F.when(F.sum("events") >= 2, F.count("*")).otherwise(0).alias("sessions"),
-            F.sum("active_seconds").alias("active_seconds"),
-            (F.sum("active_seconds") + total("opening_gap")).alias("seconds"),
-        )
-    )
+    """Per range and user: placements, sessions and seconds. A user with one placement has no session.
+
+    Every pause opens one more session, so totals over the gaps are enough and no session is ever formed.
+    """
+    gap_totals = {
+        "seconds": lambda gap: gap,
+        "active_seconds": lambda gap: F.when(gap <= max_gap, gap).otherwise(0),
+        "pauses": lambda gap: (gap > max_gap).cast("int"),
+    }
+    inside = tag_ranges(placements, "placed_at", ranges)
+    histories = runs(inside, ["user_id", "range_id"], "placed_at", None, gap_totals)
+    return histories.withColumn("sessions", F.when(F.col("events") >= 2, F.col("pauses") + 1).otherwise(0))
 
 
 def _user_hours(placements: DataFrame) -> DataFrame:

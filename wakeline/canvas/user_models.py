@@ -73,7 +73,10 @@ def train_bot_model(
     accounts = accounts.select("user_id", *BOT_FEATURES, "verdict.is_bot", split.alias("split"))
     accounts = materialize(accounts, "accounts")
 
-    forest = RandomForestClassifier(probabilityCol=ESTIMATE, numTrees=40, maxDepth=6, minInstancesPerNode=3, seed=SEED)
+    # The trees differ by their features alone. Resampling rows would tie the model to the order of user ids.
+    forest = RandomForestClassifier(
+        probabilityCol=ESTIMATE, numTrees=40, maxDepth=6, minInstancesPerNode=3, bootstrap=False, seed=SEED
+    )
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=BOT_FEATURES, outputCol="features"), forest])
     training = accounts.where(F.col("split") == "train").withColumn("label", F.col("is_bot").cast("double"))
     model, base_rate = fit_classifier(pipeline, training)

@@ -100,7 +100,6 @@ def ingest_flights(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def load_months(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the monthly files that are new, replacing a month that came again."""
-    Storage(spark).refuse_overlap(args.source, args.output)
     table = loading.MonthlyLegs(spark, args.output)
     table.load(Downloads.from_folder(spark, args.source))
     return table.summary()
@@ -108,7 +107,6 @@ def load_months(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def merge_legs(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the monthly files that are new into a table with the current version of every leg."""
-    Storage(spark).refuse_overlap(args.source, args.output)
     table = loading.CurrentLegs(spark, args.output)
     table.load(Downloads.from_folder(spark, args.source))
     return table.legs()

@@ -3,7 +3,7 @@
 import math
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from functools import reduce
 
@@ -34,6 +34,7 @@ class Downloads:
 
     files: DataFrame
     read_lines: Callable[[DataFrame], DataFrame]
+    pattern: str | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, pattern: str) -> "Downloads":
@@ -64,7 +65,7 @@ class Downloads:
             lines = text.join(wanted.select("uri", "file_id"), "uri")
             return lines.select("file_id", F.array("file_id", "block", "row").alias("line_order"), "line_text")
 
-        return cls(files.withColumn("file_id", F.xxhash64("uri", "downloaded_at")), read_lines)
+        return cls(files.withColumn("file_id", F.xxhash64("uri", "downloaded_at")), read_lines, pattern)
 
     @classmethod
     def from_tables(cls, files: DataFrame, lines: DataFrame) -> "Downloads":
@@ -79,7 +80,12 @@ class Downloads:
 
     def with_files(self, files: DataFrame) -> "Downloads":
         """The same source with a narrowed or corrected list of files. Files left out are not opened."""
-        return Downloads(files, self.read_lines)
+        return replace(self, files=files)
+
+    def refuse_output(self, path: str) -> None:
+        """Fail if writing there would replace these files, or be read as one of them next time."""
+        if self.pattern:
+            Storage(self.files.sparkSession).refuse_overlap(self.pattern, path)
 
     def lines(self) -> DataFrame:
         """``(file_id, line_order, line_text)``, the headers included. A later line has a greater order."""

@@ -50,10 +50,12 @@ class _DownloadTarget(ABC):
     """A store under ``folder`` that takes in each download once."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
         self._store = TableStore(spark, folder)
 
     def load(self, downloads: Downloads) -> int:
         """Take in the files that are not in the ledger yet, and return their number."""
+        downloads.refuse_output(self._folder)
         store = self._store
         store.reload()
         new_files = materialize(downloads.files.join(self.loaded_files(), "file_id", "left_anti"), "new_files")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from wakeline.flights.downloads import Downloads
 from wakeline.functions.csv_text import DECIMAL_NUMBER, is_exactly, split_fields
 from wakeline.functions.numbers import total
-from wakeline.sources.filesystem import Storage
 from wakeline.sources.sinks import write_lines
 
 log = logging.getLogger(__name__)
@@ -28,7 +27,6 @@ class Concatenation:
 
 def concat_files(spark: SparkSession, pattern: str, output: str) -> Concatenation:
     """:func:`concat_downloads` for the CSV files that match a pattern. The output must lie outside their folder."""
-    Storage(spark).refuse_overlap(pattern, output)
     return concat_downloads(Downloads.from_folder(spark, pattern), output)
 
 
@@ -39,6 +37,7 @@ def concat_downloads(downloads: Downloads, output: str) -> Concatenation:
     since its columns would land under the wrong names. Blank lines and stray headers are dropped; all other
     lines, even repeated or malformed ones, are kept byte for byte.
     """
+    downloads.refuse_output(output)
     first = downloads.files.orderBy("file_name", "file_id").first()
     header = first.header_line if first else ""
     matches = F.col("header_line") == header

@@ -2,7 +2,7 @@
 
 Legs are ordered by date and actual local departure time. A leg's predecessor is simply the one before it,
 across nights and dropped legs and wherever it landed. Legs without a tail number form one aircraft, which
-may well be the largest, so long sequences are worked through in chunks of a day.
+may well be the largest, so long sequences are worked through day by day.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -51,7 +51,7 @@ def legs_where(condition: Column | None = None) -> Column:
 
 def leg_sequence(legs: DataFrame) -> DataFrame:
     """Every leg but an aircraft's first, numbered, with how and where the leg before ended."""
-    numbered = flying_order("dest_airport_id").numbered(legs)
+    numbered = flying_order("dest_airport_id").tuned_to(legs).numbered(legs)
     return numbered.where(F.col("position") > 1).select(
         "tail_num",
         F.col("position").alias("leg_no"),

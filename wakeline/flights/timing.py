@@ -20,7 +20,7 @@ def utc_times(legs: DataFrame, airports: DataFrame) -> DataFrame:
     the delay and the elapsed time. A local time that a clock change skips or doubles takes the offset from
     before the change. An unknown zone or an impossible clock gives nulls.
     """
-    zoned = airports.where(F.col("time_zone").isin(_iana_zones(legs.sparkSession)))
+    zoned = airports.where(_is_iana_zone(legs.sparkSession, "time_zone"))
     local = plus_seconds(F.col("fl_date").cast("timestamp_ntz"), clock_minutes("crs_dep_time") * MINUTE)
     return (
         lookup_labels(legs, "origin_airport_id", zoned, "airport_id", zone="time_zone")
@@ -81,8 +81,8 @@ def congestion_delay(raw: DataFrame, within_minutes: int = 30) -> DataFrame:
     )
 
 
-def _iana_zones(spark: SparkSession) -> list[str]:
-    """The zone names that this Spark can convert from. It would also accept offsets and abbreviations."""
+def _is_iana_zone(spark: SparkSession, name: str) -> Column:
+    """Whether the text is exactly a zone name that this Spark knows. It would also accept offsets and "PST"."""
     java = spark._jvm.java
-    listed = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()).split(",")
-    return [zone for zone in listed if not zone.startswith("SystemV/")] + list(_UNLISTED_ZONES)
+    known = ",".join([java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()), *_UNLISTED_ZONES])
+    return (F.find_in_set(name, F.lit(known)) > 0) & ~F.col(name).startswith("SystemV/")

@@ -34,8 +34,8 @@ class Sequencer:
     """An order within each key.
 
     ``order`` names the columns to sort by, ascending with nulls first; end it with any further columns that
-    the result should keep. ``chunk`` is a coarse form of the first one, such as its week, that never decreases
-    along the order. ``hot_keys`` holds the hashes of the keys to chunk; by default all are.
+    the result should keep. ``chunk`` is a coarse form of the order, such as the hour, that never decreases
+    along it. ``hot_keys`` holds the hashes of the keys to chunk; by default all are.
     """
 
     keys: Sequence[str]

@@ -10,13 +10,11 @@ from wakeline.flights.legs import LATE_MINUTES, completed_legs
 from wakeline.flights.propagation import delay_propagation, source_delay_airports
 from wakeline.flights.rates import arrival_delay_rates, dep_vs_arr_rates, departure_delay_rates
 from wakeline.plans.stages import Stages
-from wakeline.sources.filesystem import Storage
 from wakeline.sources.schemas import FLIGHTS_RAW
 
 
 def study_folder(spark: SparkSession, pattern: str, folder: str, late_minutes: float = LATE_MINUTES) -> DataFrame:
     """:func:`study_downloads` for the monthly CSV files that a folder or glob pattern names."""
-    Storage(spark).refuse_overlap(pattern, folder)
     return study_downloads(Downloads.from_folder(spark, pattern), folder, late_minutes)
 
 
@@ -27,6 +25,7 @@ def study_downloads(downloads: Downloads, folder: str, late_minutes: float = LAT
     ``source_ranking``, ``dep_vs_arr`` and ``propagation``. A restart reuses those that were finished, unless
     the list of files has changed since.
     """
+    downloads.refuse_output(folder)
     listing = downloads.files.agg(F.count("*"), F.bit_xor(F.xxhash64(*downloads.files.columns))).first()
     stages = Stages(downloads.files.sparkSession, folder, (*listing, float(late_minutes)))
     parsed = cache(lambda: parse_downloads(downloads))

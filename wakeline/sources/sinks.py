@@ -30,14 +30,16 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     # Spark skips names that start with an underscore, unless they hold an equals sign.
     hidden = "_" + name.replace("=", "-")
     draft = storage.new_folder(parent, f"{hidden}.draft")
+    previous = f"{parent}/{hidden}.previous-{uuid4().hex}"
     try:
         yield draft.path
         if storage.exists(target):
-            previous = f"{parent}/{hidden}.previous-{uuid4().hex}"
             storage.rename(target, previous)
             log.info("kept the earlier content of %s at %s", target, previous)
         storage.rename(draft.path, target)
     except BaseException:
+        if storage.exists(previous):
+            storage.rename(previous, target)
         draft.discard()
         raise
 

@@ -82,7 +82,7 @@ class LivePropagation(LiveResult):
 
     def _apply(self, store: TableStore, batch: DataFrame, hold: Hold) -> None:
         arrived = hold(flying_order().count_copies(batch))
-        touched = arrived.select(*AIRCRAFT, _month().alias("month")).distinct()
+        touched = hold(arrived.select(*AIRCRAFT, _month().alias("month")).distinct())
 
         def of_touched(legs: DataFrame, how: str) -> DataFrame:
             return join_null_safe(legs.withColumn("month", _month()), touched, [*AIRCRAFT, "month"], how).drop("month")
@@ -92,7 +92,7 @@ class LivePropagation(LiveResult):
         before = same_months.union(join_null_safe(other_ends, touched.select(*AIRCRAFT), AIRCRAFT, "left_semi"))
         counts = (
             store.read(DELAY_COUNTS)
-            .union(_change_in_counts(before, arrived))
+            .union(_change_in_counts(hold(before), arrived))
             .groupBy("airport_id")
             .agg(*(F.sum(name).alias(name) for name in ("flights", "inherited", "source_delays")))
         )
@@ -112,6 +112,7 @@ def _change_in_counts(before: DataFrame, arrived: DataFrame) -> DataFrame:
     both = before.withColumn("sign", F.explode(F.lit([-1, 1]))).union(arrived.withColumn("sign", F.lit(1)))
     return (
         replace(flying_order(), keys=[*AIRCRAFT, "sign"])
+        .tuned_to(both)
         .pairs(both, weight="copies")
         .where(F.col("previous").isNotNull())
         .withColumn("weight", F.col("weight") * F.col("sign"))
