@@ -125,3 +125,8 @@ def test_segments_are_tight(spark, sample_dir):
 def test_identical_users_share_one_segment(spark):
     alike = placements(spark, [placement(f"2022-04-02 12:0{minute}", user) for user in range(3) for minute in (0, 5)])
     assert tuples(user_models.segment_users(alike).centres) == [pytest.approx((0, 3, 2, 300, 0.5))]
+
+
+def test_fewer_users_than_segments_get_one_each(spark):
+    few = placements(spark, [placement(f"2022-04-02 12:0{minute}", user) for user in (1, 2) for minute in (0, user)])
+    assert tuples(user_models.segment_users(few).users.select("segment")) == [(0,), (1,)]

@@ -136,6 +136,14 @@ def test_a_late_placement_joins_two_sessions(deliver):
     assert tuples(joined) == [(1, datetime(2022, 4, 2, 23, 45), datetime(2022, 4, 3, 0, 15, 1), 3)]
 
 
+def test_a_late_row_moves_a_newcomer_to_an_earlier_day(spark, deliver, tmp_path):
+    deliver(LiveNewcomers, PLACEMENTS, [placement("2022-04-03 10:30", user) for user in (None, 1)])
+    hours = deliver(LiveNewcomers, PLACEMENTS, [placement("2022-04-02 09:59", None), placement("2022-04-04 08:00", 1)])
+    assert tuples(hours) == [(datetime(2022, 4, 2, 9), 1), (datetime(2022, 4, 3, 10), 1)]
+    register = LiveNewcomers(spark, tmp_path / "live").register()
+    assert tuples(register) == [(None, datetime(2022, 4, 2, 9, 59)), (1, datetime(2022, 4, 3, 10, 30))]
+
+
 def test_a_suspect_is_cleared_by_a_pause_and_listed_again_when_it_fills(deliver):
     steady = [placement(datetime(2022, 4, 2) + timedelta(seconds=300.6 * i), x=i) for i in range(200)]
     assert tuples(deliver(LiveSuspects, PLACEMENTS, steady[:51])) == [(1, 51, 300, 51, True, False)]

@@ -153,6 +153,7 @@ def _cluster(points: DataFrame, features: list[str], segments: int, attempts: in
     pieces = F.ceil(F.col("users") * min(1.0, _GRID_PIECES / points.count()))
     weights = F.explode(F.array_repeat(F.col("users") / pieces, pieces.cast("int")))
     grid = assembler.transform(materialize(means.select(*features, weights.alias("users")), "feature_grid"))
-    kmeans = KMeans(k=segments, weightCol="users", predictionCol="segment", tol=_GRID_STEP / 10)
+    # The block solver fails when there are fewer distinct points than segments.
+    kmeans = KMeans(k=segments, weightCol="users", predictionCol="segment", tol=_GRID_STEP / 10, solver="row")
     fits = (kmeans.setSeed(SEED + attempt).fit(grid) for attempt in range(attempts))
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(assembler.transform(points))

@@ -159,7 +159,7 @@ def _parse_lines(downloads: Downloads) -> DataFrame:
 
 
 def _read_under(header: str, lines: DataFrame) -> DataFrame:
-    layout = layout_of(header.split(","), {FLIGHT_HEADERS[field.name]: field for field in FLIGHTS_RAW})
+    layout = layout_of(header, {FLIGHT_HEADERS[field.name]: field for field in FLIGHTS_RAW})
     fault = F.when(F.col("line_text") == header, "header")
     if set(FLIGHTS_RAW.names) - set(layout.names):
         record, fault = F.lit(None).cast(FLIGHTS_RAW), fault.otherwise("missing_column")

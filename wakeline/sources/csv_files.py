@@ -62,9 +62,10 @@ def read_headers(spark: SparkSession, files: Sequence[FileInfo]) -> list[str]:
         return list(pool.map(Storage(spark).read_first_line, (file.path for file in files)))
 
 
-def layout_of(header: Sequence[str], wanted: Mapping[str, StructField]) -> StructType:
+def layout_of(header_line: str, wanted: Mapping[str, StructField]) -> StructType:
     """The schema of a file with that header: the wanted fields in their places, and text in between."""
-    return StructType([wanted.get(name, StructField(f"_unused{i}", StringType())) for i, name in enumerate(header)])
+    names = next(csv.reader([header_line]))
+    return StructType([wanted.get(name, StructField(f"_unused{i}", StringType())) for i, name in enumerate(names)])
 
 
 def read_csv_by_name(
@@ -83,7 +84,7 @@ def read_csv_by_name(
     wanted = {name: field for field in schema for name in (field.name, headers.get(field.name, field.name))}
     scans = []
     for header, alike in layouts.items():
-        layout = layout_of(next(csv.reader([header])), wanted)
+        layout = layout_of(header, wanted)
         missing = [headers.get(name, name) for name in schema.names if name not in layout.names]
         if missing:
             raise ValueError(f"{alike[0].path} lacks the columns {', '.join(missing)}")
