@@ -31,6 +31,11 @@ def test_airport_rates_read_four_of_the_forty_one_columns(spark, sample_dir):
     assert re.findall(r"(\w+):", columns) == ["origin_airport_id", "dep_delay", "cancelled", "diverted"]
 
 
+def test_a_salted_join_still_reads_only_the_columns_needed(spark, sample_dir, unfriendly_session):
+    plan = plan_of(canvas.cadence_streaks(spark, sample_dir))
+    assert "_salt" in plan and "coordinate" not in plan
+
+
 def test_without_a_hot_aircraft_legs_are_shuffled_once(spark, sample_dir):
     assert plan_of(flights.delay_propagation(spark, sample_dir)).count("hashpartitioning(") == 1
 
@@ -66,7 +71,7 @@ def skewed(spark, sample_dir):
         hot = table.withColumns(
             {name: F.lit(value).cast(table.schema[name].dataType) for name, value in hot_values.items()}
         )
-        return materialize(table.union(hot).union(copies).repartition(8), "skewed")
+        return materialize(table.union(hot).union(copies).repartition(32), "skewed")
 
     return {
         "placements": in_thirds(read_table(spark, sample_dir, "placements"), {"user_id": None, "x": 5, "y": 5}),
@@ -81,14 +86,21 @@ def skewed(spark, sample_dir):
         (sessions.user_sessions, "placements"),
         (bots.suspect_color_impact, "placements"),
         (territory.contested_cells, "placements"),
+        (territory.rectangle_overwrites, "placements"),
         (pictures.timelapse, "placements"),
         (rotations.leg_sequence, "legs"),
         (propagation.delay_chains, "legs"),
+        (rotations.with_inbound, "legs"),
         (timing.congestion_delay, "raw"),
     ],
 )
 def test_no_task_receives_a_hot_key_whole(spark, skewed, tmp_path, job, table):
     rows = completed_legs(skewed["raw"]) if table == "legs" else skewed[table]
-    many_tasks = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.minPartitionNum": "32",
+    }
     with configured(spark, many_tasks):
         assert 0 < most_rows_shuffled_into_one_task(spark, tmp_path, lambda: job(rows)) < rows.count() / 10

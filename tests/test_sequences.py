@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import frame, nulls_first, tuples
-from wakeline.operators import sequences
+from wakeline.operators import sequences, skew
 from wakeline.operators.sequences import Sequencer
 from wakeline.operators.timeline import label_runs, runs
 
@@ -31,18 +31,15 @@ def sorted_by_key(rows):
     return groups
 
 
-@pytest.fixture(params=["every key", "no key", "hot keys"])
+@pytest.fixture(params=[(0, None), (10_000, 0), (150, 2)], ids=["every key", "no key", "hot keys"])
 def order(request, spark, monkeypatch):
     """The same order, with each choice of which keys are chunked."""
+    max_rows, listed = request.param
     monkeypatch.setattr(sequences, "COPIES_PER_BLOCK", 7)
-    monkeypatch.setattr(
-        sequences, "MAX_ROWS_PER_KEY", {"every key": 0, "no key": 10_000, "hot keys": 150}[request.param]
-    )
-    monkeypatch.setattr(sequences, "MAX_HOT_KEYS", 5)
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", max_rows)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
     tuned = Sequencer(["key"], ["step", "note"], F.floor(F.col("step") / 8)).tuned_to(frame(spark, SCHEMA, ROWS))
-    assert {"every key": None, "no key": 0, "hot keys": 2}[request.param] == (
-        None if tuned.hot_keys is None else len(tuned.hot_keys)
-    )
+    assert (tuned.hot_keys and len(tuned.hot_keys.rows)) == listed
     return tuned
 
 

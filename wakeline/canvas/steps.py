@@ -13,11 +13,12 @@ from wakeline.canvas.queries import SIX_HOURS
 from wakeline.functions.numbers import count_distinct_with_null, hash_key
 from wakeline.functions.pixels import color_channels
 from wakeline.functions.times import parse_utc_text
-from wakeline.operators.joins import keep_groups, lookup_labels
+from wakeline.operators.joins import lookup_labels
 from wakeline.operators.modes import column_modes
 from wakeline.operators.quantiles import nearest_quantiles
 from wakeline.operators.ranking import first_row_per_key, top_k
 from wakeline.operators.raster import rasterize
+from wakeline.operators.skew import keep_groups
 from wakeline.operators.timeline import label_runs
 from wakeline.sources.tables import read_table
 

@@ -8,8 +8,8 @@ from wakeline.canvas.layout import SIZE, cell_number, on_canvas, timed
 from wakeline.functions.numbers import int_div, or_zero
 from wakeline.functions.times import SECOND, period_index
 from wakeline.operators.components import connected_components
-from wakeline.operators.joins import spread
 from wakeline.operators.similar_sets import fold_identical, overlapping_pairs, similar_pairs
+from wakeline.operators.skew import spread
 from wakeline.sources.scratch import materialize
 
 AREA_SIZE = 50

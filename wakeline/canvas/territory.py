@@ -14,6 +14,7 @@ from wakeline.operators.modes import most_frequent
 from wakeline.operators.quantiles import histogram, interpolated
 from wakeline.operators.ranking import top_k
 from wakeline.operators.sequences import Sequencer
+from wakeline.operators.skew import HotKeys, join_salted
 from wakeline.sources.scratch import materialize
 
 TILE_SIZES = (10, 100, 1000)
@@ -105,10 +106,10 @@ def contested_cells(placements: DataFrame, top: int = 100) -> DataFrame:
     """The cells whose colour changed most often. Distinct users are counted for these cells only."""
     flips = F.count_if(F.col("pixel_color") != F.col("previous.pixel_color"))
     cells = _overpaintings(placements).groupBy(*CELL).agg(flips.alias("flips"), F.sum("weight").alias("placements"))
-    leaders = materialize(top_k(cells.where(F.col("flips") > 0), "flips", CELL, top), "contested_cells")
+    leaders = top_k(cells.where(F.col("flips") > 0), "flips", CELL, top)
     return (
         timed(painted(placements))
-        .join(leaders, list(CELL))
+        .join(F.broadcast(leaders), list(CELL))
         .groupBy("position", *CELL, "flips", "placements")
         .agg(count_distinct_with_null("user_id").alias("users"))
     )
@@ -131,12 +132,14 @@ def rectangle_overwrites(placements: DataFrame, seconds_before: int = HOUR) -> D
     period = period_index("painted_at", seconds_before)
     reach = materialize(reach.withColumn("period", F.explode(F.array(period - 1, period))), "rectangle_reach")
 
-    pixels = placements.where(~holds(is_rectangle("coordinate"))).withColumns(
+    pixels = placements.dropna(subset=["placed_at", *CELL]).withColumns(
         {"period": period_index("placed_at", seconds_before)}
         | {f"tile_{axis}": int_div(axis, _RECTANGLE_TILE) for axis in CELL}
     )
+    place = ["period", "tile_x", "tile_y"]
     covered = (
-        pixels.join(reach, ["period", "tile_x", "tile_y"])
+        join_salted(pixels, reach, place, HotKeys.find(pixels, place))
+        .where(~holds(is_rectangle("coordinate")))
         .where(F.col("x").between(F.col("x1"), F.col("x2")) & F.col("y").between(F.col("y1"), F.col("y2")))
         .where(F.col("placed_at") < F.col("painted_at"))
         .where(F.col("placed_at") >= plus_seconds("painted_at", -seconds_before))

@@ -1,10 +1,14 @@
 """The causes that carriers report for delays, and the disruptions that delay rates leave out."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.flights.legs import CAUSES, ROUTE, is_completed, is_set, with_late_flags
 from wakeline.functions.numbers import holds, or_zero, total
+from wakeline.operators.skew import HotKeys, join_salted
+from wakeline.sources.scratch import materialize
 
 WEATHER_CANCELLATION = "B"
 
@@ -19,15 +23,18 @@ def with_weather_rates(subjects: DataFrame, legs: DataFrame) -> DataFrame:
 
     Each is the share of weather legs among the *other* legs that touched that airport on the same date.
     """
-    days = (
+    days = materialize(
         legs.withColumn("airport_id", F.explode(F.array_distinct(F.array(*ROUTE))))
         .groupBy("fl_date", "airport_id")
-        .agg(F.count("*").alias("day_legs"), F.count_if(is_weather_leg()).alias("day_weather_legs"))
+        .agg(F.count("*").alias("day_legs"), F.count_if(is_weather_leg()).alias("day_weather_legs")),
+        "airport_days",
     )
+    busy_days = HotKeys.find(days, ["fl_date", "airport_id"], "day_legs")
     others_rate = or_zero(F.try_divide(F.col("day_weather_legs") - is_weather_leg().cast("int"), F.col("day_legs") - 1))
     for end in ("origin", "dest"):
-        airport = f"{end}_airport_id"
-        joined = subjects.join(days.withColumnRenamed("airport_id", airport), ["fl_date", airport])
+        keys = ["fl_date", f"{end}_airport_id"]
+        at_this_end = days.withColumnRenamed("airport_id", keys[1])
+        joined = join_salted(subjects, at_this_end, keys, replace(busy_days, columns=keys))
         subjects = joined.select(*subjects.columns, others_rate.alias(f"{end}_rate"))
     return subjects
 

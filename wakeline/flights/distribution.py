@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.flights.legs import ROUTE, is_set, with_date
 from wakeline.operators.quantiles import interpolated_quantiles
+from wakeline.operators.skew import HotKeys, join_salted
 
 DELAY_QUANTILES = {"p50": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95}
 
@@ -43,7 +44,7 @@ def long_flights(raw: DataFrame, min_minutes: float = 800) -> DataFrame:
     """Legs with an implausible air time beside their route's median. Overnight diversions are the usual cause."""
     medians = interpolated_quantiles(raw, "air_time", {"route_median": 0.5}, ROUTE)
     suspicious = with_date(raw.where(F.col("air_time") >= min_minutes))
-    return suspicious.join(medians, list(ROUTE)).select(
+    return join_salted(suspicious, medians, ROUTE, HotKeys.find(suspicious, ROUTE)).select(
         "fl_date",
         "op_unique_carrier",
         "op_carrier_fl_num",

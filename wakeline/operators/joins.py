@@ -1,4 +1,4 @@
-"""Joins and filters in which null is a key like any other.
+"""Joins in which null is a key like any other.
 
 None of them forces a broadcast. Spark broadcasts a side whose measured size is under its threshold;
 beyond it, it shuffles and splits the partitions of hot keys.
@@ -6,7 +6,7 @@ beyond it, it shuffles and splits the partitions of hot keys.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,17 +25,3 @@ def lookup_labels(df: DataFrame, key: str, dimension: DataFrame, dimension_key:
     wanted = [F.col(column).alias(name) for name, column in labels.items()]
     found = df.join(dimension.select(F.col(dimension_key).alias(key), *wanted), key, "left")
     return found.select(*df.columns, *labels)
-
-
-def keep_groups(df: DataFrame, keys: Sequence[str], having: Column) -> DataFrame:
-    """All rows of the groups that meet an aggregate condition, such as ``F.count("*") >= 2``.
-
-    A window would move a hot group into one task. This aggregates on the map side and joins back.
-    """
-    kept = df.groupBy(*keys).agg(having.alias("_kept")).where("_kept").select(*keys)
-    return join_null_safe(df, kept, keys, "left_semi")
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle rows that are about to multiply. Adaptive execution would merge their partitions for being small."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -13,12 +13,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.functions.numbers import or_zero
-from wakeline.operators.joins import join_null_safe, spread
+from wakeline.operators.joins import join_null_safe
+from wakeline.operators.skew import HotKeys, join_salted, spread
 
-# A key with more rows than this is hot.
-MAX_ROWS_PER_KEY = 10_000
-# With more hot keys than this, they are not told apart and every key is chunked.
-MAX_HOT_KEYS = 1_000
 # The most copies of one row that a single task spells out again.
 COPIES_PER_BLOCK = 10_000
 
@@ -35,19 +32,18 @@ class Sequencer:
 
     ``order`` names the columns to sort by, ascending with nulls first; end it with any further columns that
     the result should keep. ``chunk`` is a coarse form of the order, such as the hour, that never decreases
-    along it. ``hot_keys`` holds the hashes of the keys to chunk; by default all are.
+    along it. ``hot_keys`` are the keys to chunk; by default all are.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     chunk: Column
-    hot_keys: tuple[int, ...] | None = None
+    hot_keys: HotKeys | None = None
 
     def tuned_to(self, df: DataFrame) -> "Sequencer":
-        """Count the rows per key now, so that only the hot keys pay for chunking. Only key columns are read."""
-        hot = df.groupBy(self._key_hash()).count().where(F.col("count") > MAX_ROWS_PER_KEY)
-        hottest = hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect()
-        return replace(self, hot_keys=tuple(row[0] for row in hottest) if len(hottest) <= MAX_HOT_KEYS else None)
+        """Count the rows per key now, so that only hot keys pay for chunking, unless they are too many to list."""
+        hot = HotKeys.find(df, self.keys)
+        return replace(self, hot_keys=hot if hot.complete else None)
 
     def count_copies(self, df: DataFrame, weight: str | None = None) -> DataFrame:
         """One row per distinct key and order value, with its ``copies``. ``weight`` counts rows counted before."""
@@ -100,7 +96,7 @@ class Sequencer:
         def chunked(rows: DataFrame) -> DataFrame:
             lasts = rows.groupBy(*moment).agg(F.max(self._row()).alias("_last")).select(*self.keys, "_last.*")
             earlier = self._link_chunks(lasts).select(*moment, F.col("previous").alias("earlier"))
-            return join_null_safe(rows, earlier, moment)
+            return join_salted(rows, earlier, moment, HotKeys.find(rows, moment))
 
         return self._route(df, plain, chunked)
 
@@ -125,9 +121,9 @@ class Sequencer:
         """Shuffling ahead of a window keeps its input expressions, which repeat the order, out of the shuffle."""
         if self.hot_keys is None:
             return chunked(df)
-        if not self.hot_keys:
+        if not self.hot_keys.rows:
             return plain(df.repartition(*self.keys))
-        is_hot = self._key_hash().isin(*self.hot_keys)
+        is_hot = self.hot_keys.matches()
         return plain(df.where(~is_hot).repartition(*self.keys)).unionByName(chunked(df.where(is_hot)))
 
     def _link_chunks(self, distinct: DataFrame) -> DataFrame:
@@ -187,9 +183,6 @@ class Sequencer:
         carries = rows.where("_ends_chunk").withColumns(values).select(*self.keys, "_chunk", *values)
         return join_null_safe(rows, carries, [*self.keys, "_chunk"])
 
-    def _key_hash(self) -> Column:
-        return F.xxhash64(F.struct(*self.keys))
-
     def _row(self) -> Column:
         return F.struct(*self.order)
 

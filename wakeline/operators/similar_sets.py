@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.numbers import holds, int_div, or_zero
-from wakeline.operators.joins import spread
+from wakeline.operators.skew import spread
 from wakeline.sources.scratch import materialize
 
 # An item with more owners than this is crowded.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.numbers import holds, total
 from wakeline.functions.times import HOUR, SECOND, period_index, whole_seconds
-from wakeline.operators.joins import join_null_safe
+from wakeline.operators.skew import HotKeys, join_salted
 
 GapTotals = Mapping[str, Callable[[Column], Column]]
 """Totals over the gaps inside a span: for each name, what one gap adds to it."""
@@ -96,5 +96,5 @@ def label_runs(events: DataFrame, keys: Sequence[str], time: str, max_gap: int)
     """
     periods = F.sequence(period_index("started_at", max_gap + 1), period_index("ended_at", max_gap + 1))
     covered = runs(events, keys, time, max_gap, {}).select(*keys, "run", F.explode(periods).alias("_period"))
-    placed = events.withColumn("_period", period_index(time, max_gap + 1))
-    return join_null_safe(placed, covered, [*keys, "_period"]).drop("_period")
+    placed = events.dropna(subset=time).withColumn("_period", period_index(time, max_gap + 1))
+    return join_salted(placed, covered, [*keys, "_period"], HotKeys.find(events, keys)).drop("_period")
