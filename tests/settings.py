@@ -24,7 +24,8 @@ def unfriendly(spark):
     """A zone whose clocks change during the canvas event, no broadcasts, and keys that turn hot early."""
     settings = {"spark.sql.session.timeZone": "America/Mexico_City", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with configured(spark, settings), pytest.MonkeyPatch.context() as patch:
-        patch.setattr("wakeline.operators.skew.MAX_ROWS_PER_KEY", 60)
+        patch.setattr("wakeline.operators.skew.HARMLESS_ROWS", 60)
+        patch.setattr("wakeline.operators.skew.HOT_PARTITION_SHARE", 0)
         patch.setattr("wakeline.operators.sequences.COPIES_PER_BLOCK", 7)
         patch.setattr("wakeline.operators.similar_sets.OWNERS_PER_BLOCK", 2)
         patch.setattr("wakeline.operators.similar_sets.MAX_UNCROWDED", 2)

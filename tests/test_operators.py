@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import frame, tuples
+from tests.settings import configured
 from wakeline.operators import similar_sets
 from wakeline.operators.components import connected_components
 from wakeline.operators.effects import fit_effects
@@ -15,6 +16,8 @@ from wakeline.operators.pagerank import pagerank
 from wakeline.operators.quantiles import interpolated_quantiles, nearest_quantiles
 from wakeline.operators.raster import rasterize, scan_lines
 from wakeline.operators.similar_sets import fold_identical, overlapping_pairs, similar_pairs
+from wakeline.operators.skew import HotKeys
+from wakeline.operators.totals import totals_before
 
 
 def test_nearest_quantiles_are_observed_values_with_halves_going_up(spark):
@@ -124,3 +127,20 @@ def test_effects_are_the_ridge_solution_even_for_a_constant_factor(spark, kinds)
     effects = fit_effects(df, ["place", "kind"], 10.0, ["x"])
     levels = [effect for factor in ("place", "kind") for _, effect in tuples(effects.of(factor))]
     assert [effects.slopes["x"], *levels] == pytest.approx(expected, abs=1e-10)
+
+
+def test_running_totals_carry_across_ranges(spark):
+    rows = [(["hot", "hot", None, f"k{step % 7}"][step % 4], step, step % 5) for step in range(300)]
+    earlier = {row: [other[2] for other in rows if other[0] == row[0] and other[1] > row[1]] for row in rows}
+    df = frame(spark, "key string, step int, amount int", rows)
+    found = totals_before(df, ["key"], [F.desc("step")], place=F.lit(1), ahead=F.col("amount"))
+    assert set(found.collect()) == {(*row, len(amounts), sum(amounts)) for row, amounts in earlier.items()}
+
+
+def test_hot_is_relative_to_a_partition_and_no_hot_key_is_left_out(spark):
+    """With 1,500 keys of a million rows beside 50,000 of 20,000 rows, a partition holds 625,000 rows."""
+    keys = spark.range(51_500).withColumn("rows", F.when(F.col("id") < 1500, 1_000_000).otherwise(20_000))
+    with configured(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        hot = HotKeys.find(keys, ["id"], "rows")
+        salts = tuples(keys.groupBy(hot.matches(), hot.salts(4000)).agg(F.count("*"), F.max("id")))
+    assert salts == [(False, 1, 50_000, 51_499), (True, 3, 1500, 1499)]

@@ -31,15 +31,17 @@ def sorted_by_key(rows):
     return groups
 
 
-@pytest.fixture(params=[(0, None), (10_000, 0), (150, 2)], ids=["every key", "no key", "hot keys"])
+@pytest.fixture(params=[None, (10_000, 0), (150, 2)], ids=["every key", "no key", "hot keys"])
 def order(request, spark, monkeypatch):
     """The same order, with each choice of which keys are chunked."""
-    max_rows, listed = request.param
     monkeypatch.setattr(sequences, "COPIES_PER_BLOCK", 7)
-    monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", max_rows)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 5)
-    tuned = Sequencer(["key"], ["step", "note"], F.floor(F.col("step") / 8)).tuned_to(frame(spark, SCHEMA, ROWS))
-    assert (tuned.hot_keys and len(tuned.hot_keys.rows)) == listed
+    untuned = Sequencer(["key"], ["step", "note"], F.floor(F.col("step") / 8))
+    if request.param is None:
+        return untuned
+    harmless_rows, listed = request.param
+    monkeypatch.setattr(skew, "HARMLESS_ROWS", harmless_rows)
+    tuned = untuned.tuned_to(frame(spark, SCHEMA, ROWS))
+    assert len(tuned.hot_keys.rows) == listed
     return tuned
 
 

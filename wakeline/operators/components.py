@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.sources.scratch import materialize
+from wakeline.sources.scratch import loop_table
 
 EDGES_PER_CONTRACTION = 2_000_000
 
@@ -24,8 +24,9 @@ def connected_components(edges: DataFrame, edges_per_contraction: int = EDGES_PE
     ends = [F.col(name).cast("long") for name in edges.columns]
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("to"))
     links = links.where(F.col("node") != F.col("to"))
+    hold = loop_table(edges.sparkSession, "components")
     while True:
-        links = materialize(_contract_within_tasks(links, edges_per_contraction), "components")
+        links = hold(_contract_within_tasks(links, edges_per_contraction))
         if _are_stars(links):
             break
         links = _small_star(_large_star(links))

@@ -41,9 +41,8 @@ class Sequencer:
     hot_keys: HotKeys | None = None
 
     def tuned_to(self, df: DataFrame) -> "Sequencer":
-        """Count the rows per key now, so that only hot keys pay for chunking, unless they are too many to list."""
-        hot = HotKeys.find(df, self.keys)
-        return replace(self, hot_keys=hot if hot.complete else None)
+        """Count the rows per key now, so that only hot keys pay for chunking."""
+        return replace(self, hot_keys=HotKeys.find(df, self.keys))
 
     def count_copies(self, df: DataFrame, weight: str | None = None) -> DataFrame:
         """One row per distinct key and order value, with its ``copies``. ``weight`` counts rows counted before."""

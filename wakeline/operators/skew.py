@@ -14,44 +14,50 @@ from pyspark.sql import functions as F
 from wakeline.operators.joins import join_null_safe
 from wakeline.sources.scratch import materialize
 
-# A key with more rows than this is hot.
-MAX_ROWS_PER_KEY = 10_000
-# No more hot keys than this are listed.
-MAX_HOT_KEYS = 1_000
+# A key is hot if it fills more than this part of an average shuffle partition.
+HOT_PARTITION_SHARE = 1 / 4
+# A key with no more rows than this is not worth splitting, however small the partitions are.
+HARMLESS_ROWS = 10_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hottest values of some columns, as ``rows`` per hash. ``complete`` says whether all hot ones are there."""
+    """All hot values of some columns, as ``rows`` per hash.
+
+    The list bounds itself: there cannot be more than ``1 / HOT_PARTITION_SHARE`` for each shuffle partition.
+    """
 
     columns: Sequence[str]
     rows: Mapping[int, int]
-    complete: bool
 
     @classmethod
     def find(cls, df: DataFrame, columns: Sequence[str], weight: str | None = None) -> "HotKeys":
         """Count the rows per key now, reading only these columns. ``weight`` counts rows counted before."""
         counts = df.groupBy(F.xxhash64(*columns)).agg((F.sum(weight) if weight else F.count("*")).alias("rows"))
-        hot = counts.where(F.col("rows") > MAX_ROWS_PER_KEY).orderBy(F.desc("rows")).take(MAX_HOT_KEYS + 1)
-        return cls(columns, dict(hot[:MAX_HOT_KEYS]), len(hot) <= MAX_HOT_KEYS)
+        partition_rows = counts.agg(F.sum("rows")).scalar() / shuffle_partitions(df)
+        limit = F.greatest(F.lit(HARMLESS_ROWS), partition_rows * HOT_PARTITION_SHARE)
+        return cls(columns, dict(counts.where(F.col("rows") > limit).collect()))
 
     def matches(self) -> Column:
         """Whether a row has one of these keys. A rare false match costs time but never changes a result."""
         return F.xxhash64(*self.columns).isin(*self.rows)
 
+    def salts(self, partitions: int) -> Column:
+        """Into how many shares a row's key is split. The hot keys divide the partitions among them by size."""
+        rows_per_salt = sum(self.rows.values()) / partitions
+        shares = [math.ceil(rows / rows_per_salt) for rows in self.rows.values()]
+        by_hash = F.map_from_arrays(F.lit(list(self.rows)).cast("array<long>"), F.lit(shares))
+        return F.when(self.matches(), by_hash[F.xxhash64(*self.columns)]).otherwise(1)
+
 
 def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "inner") -> DataFrame:
     """``join_null_safe``, with the left rows of hot keys spread out and their matches repeated for each share.
 
-    ``hot`` is over some or all of the keys. They divide the shuffle partitions among them by size, which bounds
-    the repetition. The salt is a row's input partition, so a retried task gives it the same one.
+    ``hot`` is over some or all of the keys. The salt is a row's input partition, so a retried task repeats it.
     """
     if not hot.rows:
         return join_null_safe(left, right, keys, how)
-    rows_per_salt = sum(hot.rows.values()) / _shuffle_partitions(left)
-    shares = [math.ceil(rows / rows_per_salt) for rows in hot.rows.values()]
-    salts_by_hash = F.map_from_arrays(F.lit(list(hot.rows)).cast("array<long>"), F.lit(shares))
-    salts = F.when(hot.matches(), salts_by_hash[F.xxhash64(*hot.columns)]).otherwise(1)
+    salts = hot.salts(shuffle_partitions(left))
     salted = left.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
     repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")
@@ -73,8 +79,9 @@ def rows_of(df: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) ->
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are about to multiply. Adaptive execution would merge their partitions for being small."""
-    return df.repartition(_shuffle_partitions(df), *keys)
+    return df.repartition(shuffle_partitions(df), *keys)
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

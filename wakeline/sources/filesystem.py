@@ -87,9 +87,13 @@ class Storage:
 
     def write_line(self, path: str, line: str) -> None:
         """Create a one-line file. Fails if it exists."""
+        self.write_bytes(path, f"{line}\n".encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file. Fails if it exists."""
         fs, located = self._locate(path)
         with closing(fs.create(located, False)) as stream:
-            stream.write(bytearray(f"{line}\n", "utf-8"))
+            stream.write(bytearray(content))
 
     def rename(self, source: str, target: str) -> None:
         """Move a file or folder to a name that must still be free."""

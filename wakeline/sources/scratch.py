@@ -13,6 +13,8 @@ from wakeline.sources.filesystem import Storage
 
 Hold = Callable[[DataFrame], DataFrame]
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
 
@@ -52,11 +54,39 @@ def workspace(spark: SparkSession) -> Iterator[Hold]:
         folder.discard()
 
 
+def loop_table(spark: SparkSession, label: str) -> Hold:
+    """A function like :func:`materialize` for the passes of a loop: each table it writes replaces the last."""
+    folders = []
+
+    def hold(df: DataFrame) -> DataFrame:
+        folders.append(Storage(spark).new_folder(_application_folder(spark), label))
+        table = _written(spark, df, folders[-1].path)
+        while len(folders) > 1:
+            folders.pop(0).discard()
+        return table
+
+    return hold
+
+
 def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+    with _releasing_shuffles(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffles behind a table once it is written, unless the session has its own choice."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context not in _application_folders:
