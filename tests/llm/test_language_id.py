@@ -23,7 +23,8 @@ def greedy_phrases(text, sample):
 @given(st.text("abc", max_size=40), st.lists(st.text("abcd", min_size=1, max_size=30), max_size=5))
 def test_the_automaton_finds_the_longest_matches(sample, texts):
     texts = sorted(texts, key=len, reverse=True)
-    steps = [np.array([ord(text[i]) for text in texts if len(text) > i]) for i in range(max(map(len, texts), default=0))]
+    longest = max(map(len, texts), default=0)
+    steps = [np.array([ord(text[i]) for text in texts if len(text) > i]) for i in range(longest)]
     automaton = SuffixAutomaton.of(sample.encode())
     assert automaton.count_phrases(steps).tolist() == [greedy_phrases(text, sample) for text in texts]
     assert automaton.targets.max(initial=0) <= 2 * len(sample)

@@ -65,7 +65,8 @@ def test_the_minimum_is_exact_and_matches_stop_at_the_ends_of_texts(spark):
     a, b, c = (prose(seed, 200, "abcdefgh") for seed in range(3))
     texts = [f"<{a[:200]}>", f"[{a[:200]}]", f"<{b[:199]}>", f"[{b[:199]}]", c[:150], c[150:300], c[:300]]
     found = remove_repeats(documents(spark, enumerate([*texts, "y" * 200, "z" * 201]), partitions=1))
-    assert {row.doc_id: row.spans for row in found.collect() if row.spans} == {0: [(1, 201)], 1: [(1, 201)], 8: [(0, 201)]}
+    removed = {row.doc_id: row.spans for row in found.collect() if row.spans}
+    assert removed == {0: [(1, 201)], 1: [(1, 201)], 8: [(0, 201)]}
 
 
 def test_the_job_matches_brute_force(spark, sample_dir):

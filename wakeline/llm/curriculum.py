@@ -34,11 +34,13 @@ class Curriculum:
         ``taken`` counts the words that the mix takes from the document, and ``positions`` says when.
         """
         figures = ["size", "source_size", "target"]
-        used = self.slots.groupBy("key", "rows", *figures).agg(F.sort_array(F.collect_list("position")).alias("at"))
+        positions = F.sort_array(F.collect_list("position")).alias("positions")
         return (
-            used.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-            .orderBy(F.get("at", 0).asc_nulls_last(), "key", "row")
-            .select("key.doc_id", *figures, (F.col("size") * F.size("at")).alias("taken"), F.col("at").alias("positions"))
+            self.slots.groupBy("key", "rows", *figures)
+            .agg(positions)
+            .withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+            .orderBy(F.get("positions", 0).asc_nulls_last(), "key", "row")
+            .select("key.doc_id", *figures, (F.col("size") * F.size("positions")).alias("taken"), "positions")
         )
 
     def documents(self) -> DataFrame:
@@ -123,7 +125,7 @@ def _with_targets(sources: DataFrame, volume: float, max_epochs: int) -> DataFra
 
 
 def _position_of(demand: Column) -> Column:
-    """Invert a schedule's running integral: find the segment in which it reaches ``demand``, and solve its quadratic."""
+    """Invert a schedule's running integral: find the segment where it reaches ``demand``, and solve a quadratic."""
     segments = F.size("weights") - 1
     segment = F.least(F.size(F.filter("integrals", lambda integral: integral <= demand)), segments) - 1
     start, end = F.get("weights", segment), F.get("weights", segment + 1)

@@ -35,8 +35,8 @@ def mark_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept, text_sha256)`` for every row, the dropped ones too.
 
     ``counters`` is explained at :func:`frequent_winners` and never changes the result. Null and empty texts form one
-    group. A null ``doc_id`` loses to any other. Repeats of the winning row count in ``group_size`` and are all ``kept``,
-    as nothing tells them apart.
+    group. A null ``doc_id`` loses to any other. Repeats of the winning row count in ``group_size`` and are all
+    ``kept``, as nothing tells them apart.
     """
     digests = _digests(docs)
     looked_up = digests.join(F.broadcast(frequent_winners(digests, counters)), "digest", "left")

@@ -111,7 +111,7 @@ def has_letter(text: Column | str) -> Column:
 
 
 def simplified(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes and offsets of the texts in lower case, with one space for each run of ASCII non-letters after a word."""
+    """The bytes and offsets of the texts in lower case, with one space for the ASCII non-letters after a word."""
     data, offsets = flat_bytes(pc.utf8_lower(texts.cast(pa.large_string())))
     is_letter = (data >= 0x80) | ((data >= ord("a")) & (data <= ord("z")))
     after_letter = np.concatenate([[False], is_letter])

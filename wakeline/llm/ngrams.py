@@ -1,8 +1,8 @@
 """Hashed n-gram indicators of whole texts.
 
-A token is a run of letters and digits, or a run of ASCII punctuation. A text has the unigrams and bigrams of its tokens,
-and the n-grams of their *shapes*: which kinds of character a token has, and whether it repeats one of the two before
-it. Shapes let a model recognise shouting, markup or stuttering in words that it has never seen.
+A token is a run of letters and digits, or a run of ASCII punctuation. A text has the unigrams and bigrams of its
+tokens, and the n-grams of their *shapes*: which kinds of character a token has, and whether it repeats one of the two
+before it. Shapes let a model recognise shouting, markup or stuttering in words that it has never seen.
 """
 
 import string
@@ -23,8 +23,8 @@ _LOWER, _UPPER, _DIGIT, _MARK, _REPEATS_LAST, _REPEATS_SECOND_LAST = (1 << bit f
 def _character_kinds() -> np.ndarray:
     """Each byte's kind: 0 for white space. Bytes beyond ASCII count as lower-case letters."""
     kinds = np.repeat(np.array([_MARK, _LOWER], np.uint8), 128)
-    named = {string.whitespace: 0, string.ascii_lowercase: _LOWER, string.ascii_uppercase: _UPPER, string.digits: _DIGIT}
-    for characters, kind in named.items():
+    classes = [string.whitespace, string.ascii_lowercase, string.ascii_uppercase, string.digits]
+    for characters, kind in zip(classes, [0, _LOWER, _UPPER, _DIGIT], strict=True):
         kinds[list(characters.encode())] = kind
     return kinds
 

@@ -1,12 +1,12 @@
 """Removing every long repeated string from a corpus, by suffix order and two levels of prefix-free parsing.
 
-A *window* is a string of the minimum length. It is repeated if its suffix shares that many bytes with a neighbour in the
-order of all suffixes. That order is built in independent parts, and only where there is anything to order:
+A *window* is a string of the minimum length. It is repeated if its suffix shares that many bytes with a neighbour in
+the order of all suffixes. That order is built in independent parts, and only where there is anything to order:
 
 1. Spark parses the corpus. A window's *core* is its substring with the least rolling hash, and a change of core
    triggers a new *passage*. Passages overlap, so that each window lies in exactly one. Equal windows have equal cores.
-2. Distinct passages form the dictionary. All suffixes of a passage that the parse uses twice are tied with their copies.
-   A passage whose core is in no other one has no neighbours but those in itself.
+2. Distinct passages form the dictionary. All suffixes of a passage that the parse uses twice are tied with their
+   copies. A passage whose core is in no other one has no neighbours but those in itself.
 3. The passages that share a core are highly repetitive text. A task parses them again, into short phrases, and combines
    the suffix arrays of dictionary and parse (:mod:`wakeline.llm.prefix_free`). Then it compares neighbours.
 4. A core with too many passages for one task is sorted in several parts, whose distinct windows are merged.
@@ -73,7 +73,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
 
 
 def _parse(texts: DataFrame, width: int) -> DataFrame:
-    """``(key, start, stop, core, digest, cores)`` for each passage. ``cores`` is 2 if it holds its core more than once."""
+    """``(key, start, stop, core, digest, cores)`` for each passage. ``cores`` is 2 if its core recurs in it, else 1."""
 
     def parse_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +108,7 @@ def _passages(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
 
 
 def _window_cores(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window, the least hash of its substrings of a third of its length, and where the first with it starts."""
+    """For each window, the least hash of its substrings a third as long, and where the first such one starts."""
     core_bytes = -(-width // 3)
     choices, place_bits = width - core_bytes + 1, (_WINDOWS_PER_STEP + width).bit_length()
     cores, places = np.empty((2, max(0, len(data) - width + 1)), np.uint64)
@@ -165,7 +165,7 @@ def _repeated_in_order(passages: DataFrame, width: int) -> DataFrame:
 
 
 def _compare_neighbours(block: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
-    """The runs of windows that are repeated within a block, and then a digest of each distinct window of split cores."""
+    """The runs of windows that are repeated within a block, and then a digest of each window of split cores."""
     data, offsets = _bytes_of(block)
     counts = np.diff(offsets) - width + 1
     positions, owners = ranges(offsets[:-1], counts), np.arange(len(counts)).repeat(counts)
@@ -211,7 +211,8 @@ def _maximal_spans(stretches: DataFrame) -> DataFrame:
 
 def _outside(text: Column, spans: Column) -> Column:
     """The bytes of a text that lie in none of its ordered spans."""
-    starts, stops = F.array_prepend(spans["stop"], F.lit(0).cast("long")), F.array_append(spans["start"], F.length(text))
+    starts = F.array_prepend(spans["stop"], F.lit(0).cast("long"))
+    stops = F.array_append(spans["start"], F.length(text))
     pieces = F.zip_with(starts, stops, lambda start, stop: F.substring(text, start + 1, stop - start).cast("string"))
     # Casts between bytes and text change nothing, whether or not the bytes are valid UTF-8.
     return F.array_join(pieces, "").cast("binary")
