@@ -56,8 +56,8 @@ def test_components_of_a_long_path_a_star_and_random_edges(spark, edges_per_cont
     assert tuples(connected_components(frame(spark, "a long, b long", edges), edges_per_contraction)) == expected
 
 
-@pytest.mark.parametrize(("in_memory_limit", "damping", "tolerance"), [(1000, 0.85, 1e-12), (0, 0.4, 1e-6)])
-def test_pagerank_solves_its_linear_system(spark, in_memory_limit, damping, tolerance):
+@pytest.mark.parametrize(("damping", "tolerance"), [(0.85, 1e-12), (0.4, 1e-6)])
+def test_pagerank_solves_its_linear_system(spark, damping, tolerance):
     edges = [(0, 1, 3), (0, 2, 1), (1, 0, 2), (2, 2, 5), (2, 3, 1), (4, 0, 1)]
     moves = np.zeros((6, 6))
     for source, target, weight in edges:
@@ -65,7 +65,7 @@ def test_pagerank_solves_its_linear_system(spark, in_memory_limit, damping, tole
     moves[:, moves.sum(axis=0) == 0] = 1
     expected = np.linalg.solve(np.eye(6) - damping * moves / moves.sum(axis=0), np.full(6, (1 - damping) / 6))
     graph = spark.range(6).toDF("node"), frame(spark, "source long, target long, weight long", edges)
-    ranks = pagerank(*graph, damping, tolerance, in_memory_limit)
+    ranks = pagerank(*graph, damping, tolerance)
     assert [rank for _, rank in tuples(ranks)] == pytest.approx(expected, abs=tolerance)
 
 

@@ -1,63 +1,38 @@
 """Weighted PageRank, with even restarts and with dead ends spreading evenly over all nodes.
 
 Both kinds of spreading only scale the result. The ranks are therefore the normalised solution of
-``r = 1 + damping * M r``, in which ``M`` holds the real edges alone.
+``r = 1 + damping * M r``, in which ``M`` holds the real edges alone: the sum of ``(damping * M)^k 1`` over all ``k``.
+
+Each pass joins the table of paths with itself, which doubles the number of terms summed, so eight passes do the work
+of 256 steps. That table can fill up to a row per pair of nodes. This suits networks of airports, whose size does not
+grow with their traffic; it does not suit graphs of millions of nodes.
 """
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.sources.scratch import materialize
-
-# A graph with at most this many nodes plus edges takes a few megabytes and is iterated in memory.
-IN_MEMORY_LIMIT = 250_000
-_STEPS_PER_WRITE = 4
+from wakeline.operators.skew import spread
+from wakeline.sources.scratch import loop_table
 
 
-def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    in_memory_limit: int = IN_MEMORY_LIMIT,
-) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """``(node, rank)`` for distinct bigint ``nodes(node)`` and the ``edges(source, target, weight)`` among them.
 
-    The ranks add up to 1, and their errors to about ``tolerance`` at most. The graph is counted first:
-    beyond ``in_memory_limit`` every step is a distributed join. Both frames are read several times.
+    The ranks add up to 1, and their errors to about ``tolerance`` at most.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping lies strictly between 0 and 1, not at {damping}")
-    steps = math.ceil(math.log(tolerance * (1 - damping), damping))
-    size = nodes.select("node").union(edges.select("source")).count()
-    iterate = _iterate_in_memory if size <= in_memory_limit else _iterate_with_joins
-    return iterate(nodes.select("node"), edges.select("source", "target", "weight"), damping, steps)
-
-
-def _iterate_in_memory(nodes: DataFrame, edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    ids = np.sort(nodes.toArrow()["node"].to_numpy())
-    source, target, weight = (column.to_numpy() for column in edges.toArrow().columns)
-    source, target = np.searchsorted(ids, source), np.searchsorted(ids, target)
-    share = damping * weight / np.bincount(source, weight, len(ids))[source]
-    rank = np.ones(len(ids))
-    for _ in range(steps):
-        rank = 1 + np.bincount(target, rank[source] * share, len(ids))
-    return nodes.sparkSession.createDataFrame(pa.table({"node": ids, "rank": rank / rank.sum()}))
-
-
-def _iterate_with_joins(nodes: DataFrame, edges: DataFrame, damping: float, steps: int) -> DataFrame:
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    shares = edges.join(outgoing, "source").select(F.col("source").alias("node"), "target", share)
-    shares = materialize(shares, "shares")
-    ranks = restarts = nodes.withColumn("rank", F.lit(1.0))
-    for step in range(1, steps + 1):
-        flows = shares.join(ranks, "node").select("target", F.col("rank") * F.col("share"))
-        ranks = restarts.union(flows).groupBy("node").agg(F.sum("rank").alias("rank"))
-        if step % _STEPS_PER_WRITE == 0 or step == steps:
-            ranks = materialize(ranks, "ranks")
-    return ranks.withColumn("rank", F.col("rank") / ranks.agg(F.sum("rank")).scalar())
+    # Rows without a source hold the sum so far.
+    is_rank, restarts = F.isnull("source"), nodes.select(F.lit(None), "node", F.lit(1.0))
+    hold = loop_table(nodes.sparkSession, "paths")
+    paths = hold(edges.join(outgoing, "source").select("source", "target", share).union(restarts))
+    for _ in range(math.ceil(math.log2(math.log(tolerance * (1 - damping), damping)))):
+        halves = spread(paths.toDF("source", "middle", "first"), "source"), paths.toDF("middle", "target", "second")
+        doubled = DataFrame.join(*halves, "middle").select("source", "target", F.col("first") * F.col("second"))
+        paths = hold(paths.where(is_rank).union(doubled).groupBy("source", "target").agg(F.sum("share").alias("share")))
+    ranks = paths.where(is_rank)
+    return ranks.select("target", F.col("share") / ranks.agg(F.sum("share")).scalar()).toDF("node", "rank")
