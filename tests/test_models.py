@@ -130,3 +130,13 @@ def test_identical_users_share_one_segment(spark):
 def test_fewer_users_than_segments_get_one_each(spark):
     few = placements(spark, [placement(f"2022-04-02 12:0{minute}", user) for user in (1, 2) for minute in (0, user)])
     assert tuples(user_models.segment_users(few).users.select("segment")) == [(0,), (1,)]
+
+
+def test_wild_records_do_not_tilt_the_arrival_model_and_large_losses_are_learned(spark, tmp_path):
+    def leg(day, taxi, error=0):
+        return record(day, taxi_out=taxi, dep_delay=0, arr_delay=taxi + error)
+
+    rows = [leg("2024-01-01", number % 400, 3000 * (number % 37 == 0)) for number in range(1200)]
+    legs = completed_legs(records(spark, [*rows, leg("2025-01-01", 350)]))
+    (scored,) = delay_models.train_arrival_delays(legs, tmp_path / "model").scored.collect()
+    assert scored.predicted_delay == pytest.approx(350, abs=3)

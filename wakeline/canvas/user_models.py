@@ -1,6 +1,7 @@
 """Models of how users behave: a bot score learned from moderators' verdicts, and unlabelled segments."""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -23,9 +24,7 @@ log = logging.getLogger(__name__)
 
 TEST_VERDICTS_FROM = datetime(2022, 4, 20)
 SEED = 7
-# The width of a grid cell for k-means, in standard deviations.
-_GRID_STEP = 0.05
-_GRID_PIECES = 20_000
+_MAX_KMEANS_PASSES = 100
 
 # Each is averaged over a user's gaps.
 _PACE: GapTotals = {
@@ -102,7 +101,7 @@ class Segments:
     centres: DataFrame
 
 
-def segment_users(placements: DataFrame, segments: int = 5, attempts: int = 3) -> Segments:
+def segment_users(placements: DataFrame, segments: int = 5, attempts: int = 8) -> Segments:
     """Cluster the non-null users with at least two timed placements by volume, pace and spread.
 
     The features are the standardised ``ln(events)``, ``ln(1 + mean_gap)`` and ``spot_ratio``. k-means can
@@ -141,19 +140,15 @@ def _standardised(rows: DataFrame, features: dict[str, Column]) -> DataFrame:
 
 
 def _cluster(points: DataFrame, features: list[str], segments: int, attempts: int) -> DataFrame:
-    """Add ``segment``, the nearest k-means centre.
-
-    The centres are fitted to the weighted cells of a fine grid, so the many passes of k-means cost the same
-    for a billion users as for a million.
-    """
-    assembler = VectorAssembler(inputCols=features, outputCol="features")
-    cells = points.groupBy(*(F.floor(F.col(name) / _GRID_STEP) for name in features))
-    means = cells.agg(*(F.avg(name).alias(name) for name in features), F.count("*").alias("users"))
-    # MLlib ignores weights when it picks its starting centres, so a heavy cell is entered in several pieces.
-    pieces = F.ceil(F.col("users") * min(1.0, _GRID_PIECES / points.count()))
-    weights = F.explode(F.array_repeat(F.col("users") / pieces, pieces.cast("int")))
-    grid = assembler.transform(materialize(means.select(*features, weights.alias("users")), "feature_grid"))
+    """Add ``segment``, the nearest k-means centre. The attempts run side by side, each on all points."""
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(points)
+    # Starting centres are drawn by position, so a fixed order makes reruns agree.
+    training = vectors.orderBy("user_id").select("features").persist()
     # The block solver fails when there are fewer distinct points than segments.
-    kmeans = KMeans(k=segments, weightCol="users", predictionCol="segment", tol=_GRID_STEP / 10, solver="row")
-    fits = (kmeans.setSeed(SEED + attempt).fit(grid) for attempt in range(attempts))
-    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(assembler.transform(points))
+    options = {"k": segments, "predictionCol": "segment", "maxIter": _MAX_KMEANS_PASSES, "solver": "row"}
+    try:
+        with ThreadPoolExecutor(attempts) as pool:
+            fits = list(pool.map(lambda seed: KMeans(seed=seed, **options).fit(training), range(SEED, SEED + attempts)))
+    finally:
+        training.unpersist()
+    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(vectors)

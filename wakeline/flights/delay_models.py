@@ -4,10 +4,11 @@ Both models learn from the legs before a cut-off date and are measured on those
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -15,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.flights.legs import LATE_MINUTES, ROUTE
-from wakeline.flights.rotations import with_inbound
+from wakeline.flights.rotations import MIN_TURN_MINUTES, with_inbound
 from wakeline.functions.clocks import clock_hour
-from wakeline.functions.numbers import holds
+from wakeline.functions.numbers import holds, or_zero
 from wakeline.operators.learning import (
     ESTIMATE,
     Trained,
@@ -39,6 +40,9 @@ _DEPARTURE_CATEGORIES = ("origin_airport_id", "op_unique_carrier", "dep_hour", "
 _ARRIVAL_CATEGORIES = (*ROUTE, "op_unique_carrier")
 # The ridge penalty, in legs' worth of evidence. It keeps rarely seen airports near the average.
 _PRIOR_LEGS = 5.0
+# Errors count squared up to this many minutes, and only linearly beyond.
+_HUBER_MINUTES = 15.0
+_REWEIGHTINGS = 3
 
 
 def train_late_departures(legs: DataFrame, model_path: str, test_from: date = TEST_FROM) -> Trained:
@@ -51,7 +55,8 @@ def train_late_departures(legs: DataFrame, model_path: str, test_from: date = TE
     training = examples.where(F.col("fl_date") < test_from).withColumn("label", F.col("dep_late").cast("double"))
     penalty = _PRIOR_LEGS / max(training.count(), 1)
     learner = LogisticRegression(probabilityCol=ESTIMATE, regParam=penalty, standardization=False, maxIter=60, tol=1e-4)
-    model, base_rate = fit_classifier(_pipeline(_departure_inputs(), _DEPARTURE_CATEGORIES, learner), training)
+    pipeline = Pipeline(stages=[*_encoders(_departure_inputs(), _DEPARTURE_CATEGORIES), learner])
+    model, base_rate = fit_classifier(pipeline, training)
     save_model(legs.sparkSession, model, model_path)
 
     scored = predict(model, examples.where(F.col("fl_date") >= test_from), "probability").select(*_DEPARTURE_OUTPUT)
@@ -69,16 +74,14 @@ def score_late_departures(legs: DataFrame, model_path: str) -> DataFrame:
 def train_arrival_delays(legs: DataFrame, model_path: str, test_from: date = TEST_FROM) -> Trained:
     """Train and save a linear model of the minutes that a leg loses after leaving the gate; score the held-out legs.
 
-    Taxi time, set against the time that the schedule allows for the distance, explains most of it. Losses
-    are limited to an hour either way for training, so that a few wild records do not tilt the fit.
+    Taxi time, set against the time that the schedule allows for the distance, explains most of it. Huber's
+    loss keeps a few wild records from tilting the fit.
     """
     examples = _arrival_examples(legs.where(F.col("arr_delay").isNotNull()))
-    lost = _limited(F.col("arr_delay") - F.col("dep_delay"), -60, 60)
-    training = examples.where(F.col("fl_date") < test_from).withColumn("label", lost)
-    count, spread, mean = training.agg(F.count("*"), F.stddev_pop("label"), F.avg("label")).first()
+    training = examples.where(F.col("fl_date") < test_from).withColumn("label", F.col("arr_delay") - F.col("dep_delay"))
+    spread, mean = training.agg(F.stddev_pop("label"), F.avg("label")).first()
     if spread:
-        learner = LinearRegression(predictionCol=ESTIMATE, regParam=_PRIOR_LEGS * spread / count, standardization=False)
-        model = _pipeline(_arrival_inputs(), _ARRIVAL_CATEGORIES, learner).fit(training)
+        model = _fit_robustly(training)
     else:
         model = constant_model(mean or 0.0)
     save_model(legs.sparkSession, model, model_path)
@@ -98,16 +101,39 @@ def score_arrival_delays(legs: DataFrame, model_path: str) -> DataFrame:
     return _predict_arrivals(PipelineModel.load(str(model_path)), _arrival_examples(legs))
 
 
+def _fit_robustly(training: DataFrame) -> PipelineModel:
+    """Minimise Huber's loss by reweighted least squares: a large error gets a weight in inverse proportion."""
+    encoding = Pipeline(stages=_encoders(_arrival_inputs(), _ARRIVAL_CATEGORIES)).fit(training)
+    encoded = encoding.transform(training)
+    scored, weight, label = encoded.withColumn(ESTIMATE, F.lit(0.0)), F.col("weight"), F.col("label")
+    for _ in range(_REWEIGHTINGS):
+        error = F.greatest(F.abs(label - F.col(ESTIMATE)), F.lit(_HUBER_MINUTES))
+        weighted = scored.withColumn("weight", _HUBER_MINUTES / error).drop(ESTIMATE)
+        mass, first, second = weighted.agg(*(F.sum(weight * label**power) for power in range(3))).first()
+        # MLlib divides its penalty by the label's spread.
+        penalty = _PRIOR_LEGS * math.sqrt(max(second / mass - (first / mass) ** 2, 0)) / mass
+        learner = LinearRegression(predictionCol=ESTIMATE, weightCol="weight", regParam=penalty, standardization=False)
+        regression = learner.fit(weighted)
+        scored = regression.transform(encoded)
+    return PipelineModel([*encoding.stages, regression])
+
+
 def _departure_inputs() -> dict[str, Column]:
-    """Ramps over the overrun let the chance rise steeply where it nears the limit for being late."""
+    """A broken line over the overrun lets the chance rise steeply where it nears the limit for being late."""
     overrun = F.col("overrun")
+
+    def between(low: int, high: int) -> Column:
+        return _beyond(overrun, low) - _beyond(overrun, high)
+
     return {
-        "tight_turn": _limited(overrun, -30, 0) / 10,
-        "small_overrun": _limited(overrun, 0, LATE_MINUTES) / 5,
-        "large_overrun": _limited(overrun, LATE_MINUTES, 2 * LATE_MINUTES) / 5,
+        "slack": F.log1p(_beyond(-overrun, MIN_TURN_MINUTES) / 60),
+        "tight_turn": between(-MIN_TURN_MINUTES, 0) / 10,
+        "small_overrun": between(0, LATE_MINUTES) / 5,
+        "large_overrun": between(LATE_MINUTES, 2 * LATE_MINUTES) / 5,
+        "huge_overrun": F.log1p(_beyond(overrun, 2 * LATE_MINUTES) / 60),
         "forced_late": holds(overrun > LATE_MINUTES).cast("double") * 3,
-        "inbound_hours": _limited(F.col("inbound_delay"), 0, 120) / 60,
-        "unconnected_hours": _limited(F.when(overrun.isNull(), F.col("inbound_delay")), 0, 120) / 60,
+        "inbound_lateness": F.log1p(_beyond(F.col("inbound_delay"), 0) / 60),
+        "unconnected_lateness": F.log1p(_beyond(F.when(overrun.isNull(), F.col("inbound_delay")), 0) / 60),
         "unconnected": overrun.isNull().cast("double"),
     }
 
@@ -129,12 +155,12 @@ def _arrival_inputs() -> dict[str, Column]:
     """An unknown input is 0 and raises a flag. The flags are large so that the ridge penalty spares them."""
     has_schedule = F.col("crs_elapsed_time").isNotNull() & F.col("distance").isNotNull()
     return {
-        "taxi_minutes": _limited(F.col("taxi_out"), 0, 300),
+        "taxi_minutes": or_zero("taxi_out"),
         "no_taxi_time": F.col("taxi_out").isNull().cast("double") * 100,
-        "scheduled_minutes": _limited(F.when(has_schedule, F.col("crs_elapsed_time")), 0, 1440),
-        "miles": _limited(F.when(has_schedule, F.col("distance")), 0, 12_500),
+        "scheduled_minutes": or_zero(F.when(has_schedule, F.col("crs_elapsed_time"))),
+        "miles": or_zero(F.when(has_schedule, F.col("distance"))),
         "no_schedule": (~has_schedule).cast("double") * 100,
-        "left_late_by": _limited(F.col("dep_delay"), 0, 120),
+        "left_late_by": F.log1p(_beyond(F.col("dep_delay"), 0) / 60) * 60,
     }
 
 
@@ -149,19 +175,16 @@ def _predict_arrivals(model: PipelineModel, examples: DataFrame) -> DataFrame:
     return predicted.select(*_ARRIVAL_OUTPUT)
 
 
-def _limited(value: Column, low: float, high: float) -> Column:
-    """The value within the bounds; ``low`` if it is null."""
-    return F.least(F.greatest(value, F.lit(float(low))), F.lit(float(high)))
+def _beyond(value: Column, threshold: float) -> Column:
+    """How far the value exceeds the threshold; 0 if it does not, or is null."""
+    return F.greatest(value - threshold, F.lit(0.0))
 
 
-def _pipeline(numbers: Sequence[str], categories: Sequence[str], learner: Estimator) -> Pipeline:
-    """One-hot encode the categories, an unseen one as all zeros, and hand everything to the learner."""
+def _encoders(numbers: Sequence[str], categories: Sequence[str]) -> list[Estimator | Transformer]:
+    """Stages that one-hot encode the categories, an unseen one as all zeros, and gather everything in ``features``."""
     indexes, dummies = [f"{name}_index" for name in categories], [f"{name}_dummies" for name in categories]
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=dummies),
-            VectorAssembler(inputCols=[*numbers, *dummies], outputCol="features"),
-            learner,
-        ]
-    )
+    return [
+        StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=dummies),
+        VectorAssembler(inputCols=[*numbers, *dummies], outputCol="features"),
+    ]
