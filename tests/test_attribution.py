@@ -61,3 +61,37 @@ def test_blame_equals_what_mending_the_slow_airport_would_save(spark):
     for innocent in (AFTER_SLOW, STORMY, BAD_CARRIERS_BASE):
         assert blame[innocent].observed_minutes > 0.5 * blame[SLOW].observed_minutes
         assert blame[innocent].caused_minutes < 0.15 * saved
+
+
+def blame_in_noisy_network(spark, planted):
+    """Forty airports whose delays are long-tailed noise, but for the minutes planted at some."""
+    draw, rows = random.Random(12), []
+    for number in range(16_000):
+        origin, dest = draw.sample(range(40), 2)
+        minutes = round(draw.expovariate(1 / 15)) + planted.get(origin, 0)
+        rows.append(record(date(2024, 1, 1) + timedelta(number % 60), origin, dest, arr_delay=minutes))
+    result = caused_delay_minutes(completed_legs(records(spark, rows)), frame(spark, AIRPORTS, []))
+    return result.orderBy("position").collect()
+
+
+def test_noise_is_nobodys_fault(spark):
+    assert sum(row.share_of_network for row in blame_in_noisy_network(spark, {})) < 0.005
+
+
+def test_planted_effects_come_back_in_order(spark):
+    blame = blame_in_noisy_network(spark, {7: 20, 30: 12, 2: 6})
+    assert [row.airport_id for row in blame if row.caused_minutes > 0] == [7, 30, 2]
+
+
+def test_even_the_longest_knock_on_delays_are_charged_in_full(spark):
+    draw, rows = random.Random(13), []
+    for aircraft in range(3000):
+        first, second, third = draw.sample(range(1, 9), 3)
+        own = [draw.randrange(300, 500) if airport == SLOW else 0 for airport in (first, second)]
+        hops = [(first, second, 600, own[0]), (second, third, 730, sum(own))]
+        rows += [
+            record(origin=a, dest=b, tail_num=f"N{aircraft}", crs_dep_time=out, crs_arr_time=out + 100, arr_delay=late)
+            for a, b, out, late in hops
+        ]
+    slow = caused_delay_minutes(completed_legs(records(spark, rows)), frame(spark, AIRPORTS, [])).where("position = 1")
+    assert slow.first().caused_minutes == pytest.approx(sum(row["arr_delay"] for row in rows), rel=0.15)

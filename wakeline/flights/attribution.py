@@ -1,6 +1,7 @@
 """An airport's own part in delays, separated by regression from everything that merely coincides with it."""
 
 import logging
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ MINUTES_SHRINKAGE_LEGS = 100.0
 PASS_ON_PRIOR_MINUTES = 1000.0
 # An aircraft that is later than this is often swapped for another, so such legs are fitted apart.
 STRANDED_MINUTES = 180
+# An airport is blamed only if it is this many standard errors worse than the benchmark. Hundreds are tested at once.
+MIN_STANDARD_ERRORS = 3.0
 
 _CONDITIONS = ("op_unique_carrier", "dep_hour", "weekday", "month")
 _COVARIATES = (
@@ -68,7 +71,8 @@ def caused_delay_minutes(
        together with what is not their doing: the delay forced by the inbound aircraft, that day's weather at
        both ends, the carrier, the hour, weekday and month, and the scheduled time and distance.
     2. An airport's effect is measured from a benchmark, the effect that the best ``benchmark_share`` of the
-       traffic attains. Times the airport's legs, that gives ``direct_minutes``.
+       traffic attains once the luck that put it ahead is taken back. An excess that noise could explain counts as
+       none. Times the airport's legs, it gives ``direct_minutes``.
     3. Aircraft carry a share of every minute into their next leg, and a share of that into the one after.
        These ``knock_on_minutes`` are charged to the airport where they began.
 
@@ -78,22 +82,23 @@ def caused_delay_minutes(
     """
     observed = materialize(_observations(legs), "observations")
     measured = ("outcome", *_COVARIATES)
-    network = observed.agg(
-        *(or_zero(F.avg(name)).alias(name) for name in measured),
-        total("minutes_late").alias("minutes_late"),
-        or_zero(F.try_divide(F.sum("carried"), F.sum("minutes_late"))).alias("carried_share"),
-    ).first()
+    means = (or_zero(F.avg(name)).alias(name) for name in measured)
+    network = observed.agg(*means, total("minutes_late").alias("minutes_late")).first()
     centred = observed.withColumns({name: F.col(name) - network[name] for name in measured} | {"weight": F.lit(1.0)})
     effects = fit_effects(centred, [*ROUTE, *_CONDITIONS], penalty, _COVARIATES)
-    sticks = min(max(effects.slopes["inherited"], 0.0), 1.0)
-    log.info("of a minute carried into a leg, %.2f remains on arrival; slopes: %s", sticks, effects.slopes)
+    log.info("slopes: %s", effects.slopes)
+    passed_on = F.sum(F.col("carried") * _lasting_share(effects.slopes))
+    pass_on_rate = observed.agg(or_zero(F.try_divide(passed_on, F.sum("minutes_late")))).first()[0]
 
     def side(airport: str, next_leg_knows_it_as: str, leaves: bool) -> DataFrame:
         traffic = observed.groupBy(airport).agg(F.count("*").alias("legs"), F.sum("minutes_late").alias("minutes_late"))
-        carried = observed.groupBy(F.col(next_leg_knows_it_as).alias(airport)).agg(F.sum("carried").alias("carried"))
+        carried = observed.groupBy(F.col(next_leg_knows_it_as).alias(airport)).agg(passed_on.alias("passed_on"))
         prior = PASS_ON_PRIOR_MINUTES
-        first_step = sticks * (or_zero("carried") + prior * network.carried_share) / (F.col("minutes_late") + prior)
-        benchmark = F.percentile("effect", benchmark_share, F.col("legs")).over(Window.partitionBy())
+        first_step = (or_zero("passed_on") + prior * pass_on_rate) / (F.col("minutes_late") + prior)
+        error = effects.residual_sd / F.sqrt(F.col("legs") + penalty)
+        # Among equally good airports, this percentile is their common effect.
+        without_luck = F.col("effect") - NormalDist().inv_cdf(benchmark_share) * error
+        excess = F.col("effect") - F.percentile(without_luck, benchmark_share, F.col("legs")).over(Window.partitionBy())
         return (
             traffic.join(effects.of(airport), airport)
             .join(carried, airport, "left")
@@ -102,8 +107,8 @@ def caused_delay_minutes(
                 F.lit(leaves).alias("leaves"),
                 "legs",
                 "minutes_late",
-                F.greatest(F.col("effect") - benchmark, F.lit(0.0)).alias("per_leg"),
-                or_zero(F.try_divide(first_step, F.lit(1 - sticks * network.carried_share))).alias("all_steps"),
+                F.when(excess > MIN_STANDARD_ERRORS * error, excess).otherwise(0.0).alias("per_leg"),
+                or_zero(F.try_divide(first_step, F.lit(1 - pass_on_rate))).alias("all_steps"),
             )
         )
 
@@ -139,7 +144,7 @@ def _observations(legs: DataFrame) -> DataFrame:
         F.when(stranded, 0).otherwise(overrun).alias("inherited"),
         F.when(stranded, 100.0).otherwise(0).alias("stranded"),
         F.when(stranded, overrun).otherwise(0).alias("stranded_minutes"),
-        F.least(overrun, positive("inbound_delay"), F.lit(STRANDED_MINUTES)).alias("carried"),
+        F.least(overrun, positive("inbound_delay")).alias("carried"),
         (F.col("origin_rate") * 100).alias("origin_weather"),
         (F.col("dest_rate") * 100).alias("dest_weather"),
         or_zero(F.when(has_schedule, F.col("crs_elapsed_time"))).alias("scheduled_minutes"),
@@ -148,6 +153,13 @@ def _observations(legs: DataFrame) -> DataFrame:
     )
 
 
+def _lasting_share(slopes: dict[str, float]) -> Column:
+    """The fitted share of the delay forced on a leg that is still there on arrival, for stranded legs as for others."""
+    fitted = sum(slopes[name] * F.col(name) for name in ("inherited", "stranded", "stranded_minutes"))
+    share = F.try_divide(fitted, F.col("inherited") + F.col("stranded_minutes"))
+    return F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+
+
 def _add_up_sides(sides: DataFrame, residual_sd: float, penalty: float) -> DataFrame:
     """Combine what an airport does to its departures with what it does to its arrivals."""
     leaves, legs, steps = F.col("leaves"), F.col("legs"), F.col("all_steps")

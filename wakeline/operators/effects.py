@@ -49,7 +49,7 @@ def fit_effects(rows: DataFrame, factors: Sequence[str], penalty: float, covaria
     model = regression.fit(encode(rows.select(*priors.columns).union(priors)))
     levels = model.transform(encode(priors)).select(*factors, F.col("prediction").alias("effect"))
     slopes = {name: float(model.coefficients[place]) for place, name in enumerate(covariates)}
-    return Effects(levels, slopes, model.summary.rootMeanSquaredError)
+    return Effects(levels, slopes, model.evaluate(encode(rows)).rootMeanSquaredError)
 
 
 def _pseudo_observations(rows: DataFrame, factors: Sequence[str], covariates: Sequence[str]) -> DataFrame:
