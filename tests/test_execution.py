@@ -1,17 +1,18 @@
 """How the work is carried out: what is read, how often it is shuffled, and how evenly it is shared."""
 
-import json
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.events import shuffled_rows, task_metrics
 from tests.settings import configured
-from wakeline.canvas import bots, pictures, sessions, territory
+from wakeline.canvas import bots, pictures, sessions, steps, teams, territory
 from wakeline.canvas import queries as canvas
 from wakeline.flights import propagation, rotations, timing
 from wakeline.flights import queries as flights
 from wakeline.flights.legs import completed_legs
+from wakeline.functions.times import period_start
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import read_table
 
@@ -40,24 +41,33 @@ def test_without_a_hot_aircraft_legs_are_shuffled_once(spark, sample_dir):
     assert plan_of(flights.delay_propagation(spark, sample_dir)).count("hashpartitioning(") == 1
 
 
-def most_rows_shuffled_into_one_task(spark, folder, job):
-    """Run the job with an event log in ``folder``, and read its tasks' figures from that."""
-    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
-    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
-    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
-        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf, context.hadoopConfiguration()
-    )
-    log.start()
-    context.addSparkListener(log)
-    try:
-        job().write.format("noop").mode("append").save()
-        context.listenerBus().waitUntilEmpty()
-    finally:
-        context.removeSparkListener(log)
-        log.stop()
-    events = map(json.loads, (folder / "events").read_text().splitlines())
-    tasks = [event["Task Metrics"] for event in events if event["Event"] == "SparkListenerTaskEnd"]
-    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+def test_without_a_hot_user_placements_are_shuffled_once_for_sessions(spark, sample_dir):
+    assert plan_of(canvas.user_sessions(spark, sample_dir)).count("hashpartitioning(") == 1
+
+
+def test_a_thumbnail_takes_one_scan_and_no_users(spark, sample_dir):
+    plan = plan_of(steps.thumbnail(spark, sample_dir))
+    assert plan.count("ReadSchema") == 1 and "user_id" not in plan
+
+
+def test_the_filters_of_a_salted_search_for_groups_reach_the_scan(spark, awkward_dir, unfriendly_session, monkeypatch):
+    def stop_with_plan(members, _):
+        raise InterruptedError(plan_of(members))
+
+    monkeypatch.setattr(teams, "fold_identical", stop_with_plan)
+    with pytest.raises(InterruptedError, match=r"(?s)PushedFilters: [^\n]*LessThanOrEqual\(x,1999\).*_salt"):
+        canvas.coordinated_user_groups(spark, awkward_dir)
+
+
+def test_accounts_in_near_lockstep_are_not_shuffled_pair_by_pair_and_slot_by_slot(spark, tmp_path):
+    """Each of 2,000 accounts misses three of 60 slots. Their two million pairs meet a hundred million times."""
+    slots = F.sort_array(F.transform(F.sequence(F.lit(1), F.lit(60)), lambda slot: F.array(F.hash("id", slot), slot)))
+    visits = spark.range(2000).select(F.col("id").alias("user_id"), F.explode(F.slice(slots, 1, 57)).alias("slot"))
+    rows = visits.withColumns({"placed_at": period_start(F.col("slot")[1], 300), "x": F.lit(0), "y": F.lit(0)})
+    with task_metrics(spark, tmp_path) as tasks:
+        groups = teams.coordinated_user_groups(rows).groupBy("group_id", "group_size", "links").count().collect()
+    assert groups == [(0, 2000, 1999, 2000)]
+    assert sum(shuffled_rows(tasks)) < 1_000_000
 
 
 @pytest.fixture(scope="module")
@@ -102,5 +112,6 @@ def test_no_task_receives_a_hot_key_whole(spark, skewed, tmp_path, job, table):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.files.minPartitionNum": "32",
     }
-    with configured(spark, many_tasks):
-        assert 0 < most_rows_shuffled_into_one_task(spark, tmp_path, lambda: job(rows)) < rows.count() / 10
+    with configured(spark, many_tasks), task_metrics(spark, tmp_path) as tasks:
+        job(rows).write.format("noop").mode("append").save()
+    assert 0 < max(shuffled_rows(tasks)) < rows.count() / 10

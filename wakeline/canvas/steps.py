@@ -6,15 +6,15 @@ Each takes a session and the folder of the input tables, and covers the whole ta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.canvas import bots, engagement, ingest, pictures, sessions, territory
+from wakeline.canvas import bots, engagement, ingest, pictures, sessions
 from wakeline.canvas.layout import CELL, SIZE, WHITE, painted
 from wakeline.canvas.popularity import CONTESTANTS
 from wakeline.canvas.queries import SIX_HOURS
-from wakeline.functions.numbers import count_distinct_with_null, hash_key
+from wakeline.functions.numbers import count_distinct_with_null, hash_key, int_div
 from wakeline.functions.pixels import color_channels
 from wakeline.functions.times import parse_utc_text
 from wakeline.operators.joins import lookup_labels
-from wakeline.operators.modes import column_modes
+from wakeline.operators.modes import column_modes, most_frequent
 from wakeline.operators.quantiles import nearest_quantiles
 from wakeline.operators.ranking import first_row_per_key, top_k
 from wakeline.operators.raster import rasterize
@@ -141,6 +141,7 @@ def named_color_use(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def thumbnail(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense 200 by 200 picture in which each point has the colour placed most in its part of the canvas."""
-    tiles = territory.activity_heatmap(painted(placements(spark, data_dir)), [THUMBNAIL_SCALE])
-    points = tiles.select("tile_x", "tile_y", "top_color").toDF(*CELL, "pixel_color")
+    point = [int_div(axis, THUMBNAIL_SCALE).cast("int").alias(axis) for axis in CELL]
+    counts = painted(placements(spark, data_dir)).groupBy(*point, "pixel_color").count()
+    points = counts.groupBy(*CELL).agg(most_frequent("pixel_color", "count").alias("pixel_color"))
     return rasterize(points, SIZE // THUMBNAIL_SCALE, SIZE // THUMBNAIL_SCALE, WHITE)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.canvas.bots import DEFAULT_RULES, BotRules, by_heavy_users
+from wakeline.canvas.bots import DEFAULT_RULES, BotRules, heavy_users
 from wakeline.canvas.layout import SIZE, cell_number, on_canvas, timed
 from wakeline.functions.numbers import int_div, or_zero
 from wakeline.functions.times import SECOND, period_index
 from wakeline.operators.components import connected_components
 from wakeline.operators.similar_sets import fold_identical, overlapping_pairs, similar_pairs
-from wakeline.operators.skew import spread
+from wakeline.operators.skew import rows_of, spread
 from wakeline.sources.scratch import materialize
 
 AREA_SIZE = 50
@@ -24,7 +24,8 @@ def coordinated_user_groups(placements: DataFrame, min_shared: int = 5, rules: B
     """
     areas = SIZE // AREA_SIZE
     slot = (period_index("placed_at", SECOND) * areas + int_div("y", AREA_SIZE)) * areas + int_div("x", AREA_SIZE)
-    visits = timed(by_heavy_users(placements.where(F.col("user_id").isNotNull()), rules)).where(on_canvas())
+    known = placements.where(F.col("user_id").isNotNull())
+    visits = rows_of(timed(known).where(on_canvas()), heavy_users(known, rules), ["user_id"], "events")
     visits = visits.select(F.col("user_id").alias("owner"), slot.alias("item")).distinct()
     meetings = visits.groupBy("item").count().where(F.col("count") > 1)
     sets = fold_identical(visits.join(meetings, "item", "left_semi"), min_shared)

@@ -1,24 +1,29 @@
 """Owners whose sets overlap, found without comparing every owner with every other.
 
 Sets come as distinct rows ``(owner, item)`` and stay rows throughout, so a huge set is never gathered.
-Owners of identical sets are first folded into one; a filter then proposes candidate pairs, and only
-those are counted exactly.
+Owners of identical sets are first folded into one. A filter then gives each owner signatures, and only owners that
+share one are compared.
+
+Nearly identical sets share nearly all their signatures, and would meet again at each. So owners with the same least
+signature travel together as a *party*. Parties are matched and shuffled in place of owners. Where two parties meet,
+their common items become bit sets, and each pair of their owners is counted once, 64 items at a time.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.numbers import holds, int_div, or_zero
 from wakeline.operators.skew import spread
+from wakeline.operators.totals import totals_before
 from wakeline.sources.scratch import materialize
 
 # An item with more owners than this is crowded.
 MAX_UNCROWDED = 20
-# Owners that share a signature are matched in blocks of about this many, each pair of blocks on its own.
-OWNERS_PER_BLOCK = 500
+# The most owners of one party. Parties that share a signature are matched in blocks of about as many.
+OWNERS_PER_BLOCK = 256
 # Bands are made so long that a pair exactly at the minimum similarity matches in about this share of them.
 _BAND_MATCH_CHANCE = 1 / 8
 
@@ -69,10 +74,10 @@ def overlapping_pairs(members: DataFrame, min_shared: int) -> DataFrame:
     proposing = (
         members.join(materialize(aside, "set_aside"), "owner", "left")
         .where(~holds(F.array_contains("aside", F.col("item"))))
-        .select("owner", "size", or_zero(F.array_size("aside")).alias("aside"), F.col("item").alias("signature"))
+        .select("owner", or_zero(F.array_size("aside")).alias("aside"), F.col("item").alias("signature"))
     )
     possible = F.col("matches") + F.greatest("aside_a", "aside_b") >= min_shared
-    counted = _count_shared(_sharing_a_signature(proposing).where(possible), members)
+    counted = _compare(members, proposing, {"aside": F.max("aside")}, possible)
     return counted.where(F.col("shared") >= min_shared).select("a", "b", "shared")
 
 
@@ -93,49 +98,88 @@ def similar_pairs(members: DataFrame, min_similarity: float, recall: float = 0.9
         .agg(F.xxhash64(*minima).alias("signature"))
         .drop("band")
     )
-    sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity
-    counted = _count_shared(_sharing_a_signature(signatures).where(sizes_allow), members)
-    similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+    sizes_allow = F.least("largest_a", "largest_b") / F.greatest("smallest_a", "smallest_b") >= min_similarity
+    counted = _compare(members, signatures, {"smallest": F.min("size"), "largest": F.max("size")}, sizes_allow)
+    similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
     return counted.where(similarity >= min_similarity).select("a", "b", "shared", similarity.alias("similarity"))
 
 
-def _sharing_a_signature(signatures: DataFrame) -> DataFrame:
-    """Owners ``a < b`` with their number of common signatures, ``matches``, and their other columns, suffixed.
+def _compare(members: DataFrame, signatures: DataFrame, traits: dict[str, Column], possible: Column) -> DataFrame:
+    """Pairs ``a < b`` with their summed ``sizes`` and ``shared`` items, from parties that meet and are ``possible``.
 
-    A crowded signature is spread over many tasks.
+    That condition sees their number of common signatures, ``matches``, and each party's aggregated ``traits``,
+    suffixed.
     """
-    traits = [name for name in signatures.columns if name not in ("owner", "signature")]
-    crowds = signatures.groupBy("signature").count().where(F.col("count") > 1)
+    signatures = materialize(signatures, "signatures")
+    tags = materialize(signatures.groupBy("owner").agg(F.min(F.xxhash64("signature")).alias("tag")), "tags")
+    party = F.xxhash64("tag", int_div("place", OWNERS_PER_BLOCK)).alias("party")
+    parties = materialize(totals_before(tags, ["tag"], ["owner"], place=F.lit(1)).select("owner", party), "parties")
+
+    signed = signatures.join(parties, "owner")
+    traits = {"several": F.min("owner") < F.max("owner"), "signatures": F.count("*"), **traits}
+    described = signed.groupBy("party").agg(*(value.alias(name) for name, value in traits.items()))
+    met = _sharing_a_signature(signed.select("party", "signature").distinct().join(described, "party"))
+    holder = F.struct("owner", "size")
+    holdings = members.join(parties, "owner").groupBy("party", "item").agg(F.collect_list(holder).alias("holders"))
+    return _count_shared(met.where(possible), materialize(holdings, "holdings"))
+
+
+def _sharing_a_signature(signatures: DataFrame) -> DataFrame:
+    """Parties ``a <= b`` with their ``matches``. A crowded signature is spread over many tasks."""
+    traits = signatures.drop("party", "signature").columns
+    crowds = signatures.groupBy("signature").agg(F.count("*").alias("count"), F.max("several").alias("several"))
     blocks = (int_div(F.col("count") - 1, OWNERS_PER_BLOCK) + 1).alias("blocks")
-    blocked = materialize(signatures.join(crowds.select("signature", blocks), "signature"), "signatures")
+    shared = crowds.where((F.col("count") > 1) | F.col("several")).select("signature", blocks)
+    blocked = materialize(signatures.join(shared, "signature"), "shared_signatures")
     meeting = ["signature", "block_a", "block_b"]
 
     def side(own: str, other: str) -> DataFrame:
         listed = blocked.select(
             "signature",
-            F.col("owner").alias(own),
+            F.col("party").alias(own),
             *(F.col(name).alias(f"{name}_{own}") for name in traits),
-            F.pmod(F.xxhash64("owner"), "blocks").alias(f"block_{own}"),
+            F.pmod("party", "blocks").alias(f"block_{own}"),
             F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(f"block_{other}"),
         )
         return spread(listed, *meeting)
 
-    met = side("a", "b").join(side("b", "a"), meeting).where(F.col("a") < F.col("b"))
+    in_order = (F.col("a") < F.col("b")) | ((F.col("a") == F.col("b")) & F.col("several_a"))
+    met = side("a", "b").join(side("b", "a"), meeting).where(in_order)
     return met.groupBy(*met.drop(*meeting).columns).agg(F.count("*").alias("matches"))
 
 
-def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
-    """Add ``shared`` by looking up the items of each pair's smaller set in its larger one."""
-    a_is_smaller = F.col("size_a") <= F.col("size_b")
-    probes = candidates.withColumns(
-        {
-            "smaller": F.when(a_is_smaller, F.col("a")).otherwise(F.col("b")),
-            "larger": F.when(a_is_smaller, F.col("b")).otherwise(F.col("a")),
-        }
+def _count_shared(candidates: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Look up the items of each smaller party in the larger, and count those of each pair of owners in place."""
+    a_is_smaller, meeting = F.col("signatures_a") <= F.col("signatures_b"), ["smaller", "larger"]
+    common = (
+        candidates.select(
+            F.when(a_is_smaller, F.col("a")).otherwise(F.col("b")).alias("smaller"),
+            F.when(a_is_smaller, F.col("b")).otherwise(F.col("a")).alias("larger"),
+        )
+        .join(holdings.toDF("smaller", "item", "left"), "smaller")
+        .join(holdings.toDF("larger", "item", "right"), ["larger", "item"])
     )
+    place, bit_set = F.col("place"), F.struct("holder", "bits")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    one, other = F.col("one.holder"), F.col("other.holder")
     return (
-        probes.join(members.select(F.col("owner").alias("smaller"), "item"), "smaller")
-        .join(members.select(F.col("owner").alias("larger"), "item"), ["larger", "item"], "left_semi")
-        .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("shared"))
+        spread(common, *meeting)
+        .withColumn("place", F.row_number().over(Window.partitionBy(*meeting).orderBy("item")) - 1)
+        .select(*meeting, "place", F.posexplode(F.array("left", "right")).alias("side", "holders"))
+        .select(*meeting, "place", "side", F.explode("holders").alias("holder"))
+        .groupBy(*meeting, int_div(place, 64).alias("word"), "side", "holder")
+        .agg(F.bit_or(bit).alias("bits"))
+        .groupBy(*meeting, "word")
+        .agg(*(F.collect_list(F.when(F.col("side") == side, bit_set)).alias(f"side_{side}") for side in (0, 1)))
+        .select(*meeting, "side_1", F.explode("side_0").alias("one"))
+        .select(*meeting, "one", F.explode("side_1").alias("other"))
+        .withColumn("shared", F.bit_count(F.col("one.bits").bitwiseAND(F.col("other.bits"))))
+        .where((F.col("shared") > 0) & ((F.col("smaller") != F.col("larger")) | (one.owner < other.owner)))
+        .groupBy(
+            *meeting,
+            F.least(one.owner, other.owner).alias("a"),
+            F.greatest(one.owner, other.owner).alias("b"),
+            (one["size"] + other["size"]).alias("sizes"),
+        )
+        .agg(F.sum("shared").alias("shared"))
     )

@@ -1,8 +1,10 @@
-"""Sessions, streaks and gap totals of timed events, without one task ever holding a key's events.
+"""Sessions, streaks and gap totals of timed events, without one task ever holding a hot key's events.
 
 A gap is the time between two consecutive events of a key, cut down to whole seconds. The work is done on
 *spans*: rows with ``started_at``, ``ended_at`` and any number of totals, such as ``events``.
 
+The events of an ordinary key are shuffled once and compared with their predecessors. A hot key takes three steps:
+
 1. Events of one clock second are 0 seconds apart, so they are aggregated on the map side into one span.
 2. Spans are joined within slices of an hour. A slice has at most 3,600, however hot the key is.
 3. The few spans that remain of each slice are joined across slices.
@@ -39,15 +41,18 @@ def second_spans(events: DataFrame, keys: Sequence[str], time: str, gap_totals:
     )
 
 
-def join_spans(spans: DataFrame, keys: Sequence[str], max_gap: int | None, gap_totals: GapTotals) -> DataFrame:
-    """Join each key's spans that overlap or are at most ``max_gap`` apart; with ``None``, all of them.
+def join_spans(
+    spans: DataFrame, keys: Sequence[str], max_gap: int | None, gap_totals: GapTotals, may_overlap: bool = False
+) -> DataFrame:
+    """Join each key's spans that are at most ``max_gap`` apart; with ``None``, all of them.
 
     All other columns are summed, and those in ``gap_totals`` also get the gaps that were bridged. The
     result adds ``run``, which numbers a key's spans from 1, and ``opening_gap``, the gap before each.
     """
     totals = [name for name in spans.columns if name not in (*keys, "started_at", "ended_at")]
     in_order = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
-    busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    busy_until = F.max("ended_at").over(earlier) if may_overlap else F.lag("ended_at").over(in_order)
     gap = F.col("_gap")
     bridged = gap.isNotNull() if max_gap is None else holds(gap <= max_gap)
     run = F.lit(1).cast("long") if max_gap is None else F.count_if(~bridged).over(in_order)
@@ -77,15 +82,29 @@ def slice_spans(
 
 
 def runs(
-    events: DataFrame, keys: Sequence[str], time: str, max_gap: int | None, gap_totals: GapTotals = ACTIVE_SECONDS
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    max_gap: int | None,
+    gap_totals: GapTotals = ACTIVE_SECONDS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """One row per maximal run of a key's events in which no gap exceeds ``max_gap``.
 
     Columns: the keys, ``run``, ``started_at``, ``ended_at``, ``events``, the gap totals and ``opening_gap``.
-    With ``max_gap=None`` a key's whole history is one run.
+    With ``max_gap=None`` a key's whole history is one run. Unless the ``hot`` keys are known, they are counted now.
     """
-    seconds = second_spans(events, keys, time, gap_totals)
-    return join_spans(slice_spans(seconds, keys, max_gap, gap_totals), keys, max_gap, gap_totals)
+    hot = hot or HotKeys.find(events, keys)
+    timed = events.select(*keys, time).where(F.col(time).isNotNull())
+    bounds = F.col(time).alias("started_at"), F.col(time).alias("ended_at")
+    no_gaps = [(F.lit(0).cast("long") * amount(F.lit(0))).alias(name) for name, amount in gap_totals.items()]
+    # Becoming spans only after the shuffle keeps the shuffled rows narrow.
+    instants = timed.where(~hot.matches()).repartition(*keys).select(*keys, *bounds, F.lit(1).alias("events"), *no_gaps)
+    ordinary = join_spans(instants, keys, max_gap, gap_totals)
+    if not hot.rows:
+        return ordinary
+    seconds = second_spans(timed.where(hot.matches()), keys, time, gap_totals)
+    return ordinary.union(join_spans(slice_spans(seconds, keys, max_gap, gap_totals), keys, max_gap, gap_totals))
 
 
 def label_runs(events: DataFrame, keys: Sequence[str], time: str, max_gap: int) -> DataFrame:
@@ -95,6 +114,7 @@ def label_runs(events: DataFrame, keys: Sequence[str], time: str, max_gap: int)
     event's run is an equi-join on that period.
     """
     periods = F.sequence(period_index("started_at", max_gap + 1), period_index("ended_at", max_gap + 1))
-    covered = runs(events, keys, time, max_gap, {}).select(*keys, "run", F.explode(periods).alias("_period"))
+    hot = HotKeys.find(events, keys)
+    covered = runs(events, keys, time, max_gap, {}, hot).select(*keys, "run", F.explode(periods).alias("_period"))
     placed = events.dropna(subset=time).withColumn("_period", period_index(time, max_gap + 1))
-    return join_salted(placed, covered, [*keys, "_period"], HotKeys.find(events, keys)).drop("_period")
+    return join_salted(placed, covered, [*keys, "_period"], hot).drop("_period")
