@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.events import task_metrics
 from tests.rows import arrow_table, placement, record, tuples, write_export
 from wakeline.canvas import bots, engagement, sessions
 from wakeline.canvas.layout import painted, timed
@@ -144,6 +145,38 @@ def test_a_late_row_moves_a_newcomer_to_an_earlier_day(spark, deliver, tmp_path)
     assert tuples(register) == [(None, datetime(2022, 4, 2, 9, 59)), (1, datetime(2022, 4, 3, 10, 30))]
 
 
+def test_a_clock_that_steps_back_loses_no_late_row(deliver, monkeypatch):
+    deliver(LiveNewcomers, PLACEMENTS, [placement("2022-04-02 12:00")])
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.now() - F.expr("INTERVAL 2 MINUTES"))
+    hours = deliver(LiveNewcomers, PLACEMENTS, [placement("2022-04-01 14:00")])
+    assert tuples(hours) == [(datetime(2022, 4, 1, 14), 1)]
+
+
+def regulars(step):
+    return [placement(datetime(2022, 4, 1) + timedelta(step), user) for user in range(20)]
+
+
+def newcomers(step):
+    return [placement(datetime(2022, 4, 1) + timedelta(step), 20 * step + user) for user in range(20)]
+
+
+def fleet(step):
+    return [record(f"{2000 + step}-01-01", tail_num=f"N{aircraft}") for aircraft in range(20)]
+
+
+@pytest.mark.parametrize(
+    ("job", "rows_of"), [(LiveNewcomers, newcomers), (LiveSuspects, regulars), (LivePropagation, fleet)]
+)
+def test_a_small_batch_reads_no_more_rows_after_a_long_history(spark, tmp_path, deliver, job, rows_of):
+    schema, rows_read = FLIGHTS_RAW if job is LivePropagation else PLACEMENTS, []
+    for history, late in ((range(3), 1), (range(3, 24), 12)):
+        deliver(job, schema, [row for step in history for row in rows_of(step)])
+        with task_metrics(spark, tmp_path) as tasks:
+            deliver(job, schema, rows_of(late)[:1])
+        rows_read.append(sum(task["Input Metrics"]["Records Read"] for task in tasks))
+    assert 0 < rows_read[1] <= rows_read[0]
+
+
 def test_a_suspect_is_cleared_by_a_pause_and_listed_again_when_it_fills(deliver):
     steady = [placement(datetime(2022, 4, 2) + timedelta(seconds=300.6 * i), x=i) for i in range(200)]
     assert tuples(deliver(LiveSuspects, PLACEMENTS, steady[:51])) == [(1, 51, 300, 51, True, False)]

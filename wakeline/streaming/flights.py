@@ -15,11 +15,12 @@ from wakeline.flights.rotations import (
     is_source_delay,
     legs_where,
 )
-from wakeline.operators.joins import join_null_safe, lookup_labels
+from wakeline.operators.joins import lookup_labels
 from wakeline.sources.schemas import DATE, DOUBLE, FLAG, INT, LONG, TEXT, schema_of
 from wakeline.sources.scratch import Hold
 from wakeline.sources.store import Table, TableStore
 from wakeline.streaming.live import LiveResult
+from wakeline.streaming.periods import PeriodIndex
 
 
 def _month() -> Column:
@@ -45,7 +46,8 @@ _COUNTED_LEG = schema_of(
     tail_num=TEXT, fl_date=DATE, dep_time=INT, origin_airport_id=LONG, dep_del_15=FLAG, arr_del_15=FLAG, copies=LONG
 )
 KNOWN_LEGS = Table("known_legs", _COUNTED_LEG, part=_month)
-MONTH_ENDS = Table("month_ends", _COUNTED_LEG, part=lambda: F.year("fl_date"))
+MONTH_ENDS = Table("month_ends", _COUNTED_LEG, part=_month)
+FLOWN_MONTHS = PeriodIndex("flown_months", "tail_num", TEXT, DATE)
 DELAY_COUNTS = Table("delay_counts", schema_of(airport_id=LONG, flights=LONG, inherited=LONG, source_delays=LONG))
 
 
@@ -73,8 +75,8 @@ class LivePropagation(LiveResult):
 
     A leg that arrives between two known ones breaks up their succession and makes two new ones. So each batch
     counts the successions of its aircraft with and without the new legs, and adds the difference. Only the
-    months that it touches are read in full. An aircraft's other months are stood in for by their first and
-    last leg, because whatever lies between those is the same on both sides and cancels.
+    months that it touches are read in full. An aircraft's months next to those are stood in for by their first and
+    last leg, and all others are not read at all, because they are the same on both sides and cancel.
     """
 
     def _changes(self, stream: DataFrame) -> DataFrame:
@@ -82,14 +84,9 @@ class LivePropagation(LiveResult):
 
     def _apply(self, store: TableStore, batch: DataFrame, hold: Hold) -> None:
         arrived = hold(flying_order().count_copies(batch))
-        touched = hold(arrived.select(*AIRCRAFT, _month().alias("month")).distinct())
-
-        def of_touched(legs: DataFrame, how: str) -> DataFrame:
-            return join_null_safe(legs.withColumn("month", _month()), touched, [*AIRCRAFT, "month"], how).drop("month")
-
-        same_months = of_touched(store.read(KNOWN_LEGS, store.parts_of(KNOWN_LEGS, arrived)), "left_semi")
-        other_ends = of_touched(store.read(MONTH_ENDS), "left_anti")
-        before = same_months.union(join_null_safe(other_ends, touched.select(*AIRCRAFT), AIRCRAFT, "left_semi"))
+        touched = hold(arrived.select(*AIRCRAFT, _month().alias("period")).distinct())
+        same_months = hold(FLOWN_MONTHS.read(store, KNOWN_LEGS, touched))
+        before = same_months.union(FLOWN_MONTHS.read(store, MONTH_ENDS, FLOWN_MONTHS.touch(store, touched, hold)))
         counts = (
             store.read(DELAY_COUNTS)
             .union(_change_in_counts(hold(before), arrived))
@@ -97,10 +94,7 @@ class LivePropagation(LiveResult):
             .agg(*(F.sum(name).alias(name) for name in ("flights", "inherited", "source_delays")))
         )
         store.replace(DELAY_COUNTS, counts.where(F.col("flights") > 0), store.parts(DELAY_COUNTS))
-
-        years = store.parts_of(MONTH_ENDS, arrived)
-        kept_ends = of_touched(store.read(MONTH_ENDS, years), "left_anti")
-        store.replace(MONTH_ENDS, kept_ends.union(_month_ends(same_months.union(arrived))), years)
+        FLOWN_MONTHS.replace(store, MONTH_ENDS, touched, _month_ends(same_months.union(arrived)))
         store.append(KNOWN_LEGS, arrived)
 
     def _result(self, store: TableStore) -> DataFrame:
