@@ -58,6 +58,8 @@ def all_rows():
         "placements_raw": [tuple(map(draw.choice, (TIME_TEXTS, ACCOUNTS, COLORS, COORDINATES))) for _ in range(900)]
         + [(None, None, None, None), ("", "", "", "")]
         + [(TIME_TEXTS[3], "copied", "#000000", "1,2")] * 60,
+        "board_placements": [(n, None, COLORS[x], x, y) for n in (-1, 2**62) for x in range(11) for y in range(9)],
+        "glyphs": [("I", 3, dy) for dy in (*range(1, 8), 1, 9)],
         "palette": [("#000000", "ink"), ("#FFFFFF", "chalk"), ("#A0B1C2", "chalk")],
         "range_requests": _requests(),
         "account_reviews": [(i, i % 9, datetime(2022, 4, 18 + i % 4), (True, False, None)[i % 3]) for i in range(20)],

@@ -159,7 +159,13 @@ def canvas_color_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artwork_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flags, emblems and words drawn right after each stage opened."""
-    return artwork.recognise_artworks(_placements(spark, data_dir))
+    return artwork.recognise_artworks(_placements(spark, data_dir), read_table(spark, data_dir, "glyphs"))
+
+
+def board_artworks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flags, emblems and words on every further board, with what the words say."""
+    boards, glyphs = read_table(spark, data_dir, "board_placements"), read_table(spark, data_dir, "glyphs")
+    return artwork.recognise_board_artworks(boards, glyphs)
 
 
 def stage_openings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ def schema_of(**columns: DataType) -> StructType:
 
 PLACEMENTS_RAW = schema_of(placed_at=TEXT, user_id=TEXT, pixel_color=TEXT, coordinate=TEXT)
 PLACEMENTS = schema_of(placed_at=TIME, user_id=LONG, pixel_color=TEXT, coordinate=TEXT, x=INT, y=INT)
+BOARD_PLACEMENTS = schema_of(board_id=LONG, placed_at=TIME, pixel_color=TEXT, x=INT, y=INT)
+GLYPHS = schema_of(letter=TEXT, dx=INT, dy=INT)
 PALETTE = schema_of(pixel_color=TEXT, color_name=TEXT)
 RANGE_REQUESTS = schema_of(request_id=LONG, start_hour=TEXT, end_hour=TEXT, closed=TEXT)
 ACCOUNT_REVIEWS = schema_of(review_id=LONG, user_id=LONG, reviewed_at=TIME, is_bot=FLAG)
@@ -92,6 +94,8 @@ FLIGHT_LINES = schema_of(line_id=LONG, file_id=LONG, line_text=TEXT)
 TABLES = {
     "placements": PLACEMENTS,
     "placements_raw": PLACEMENTS_RAW,
+    "board_placements": BOARD_PLACEMENTS,
+    "glyphs": GLYPHS,
     "palette": PALETTE,
     "range_requests": RANGE_REQUESTS,
     "account_reviews": ACCOUNT_REVIEWS,
