@@ -13,7 +13,7 @@ from wakeline.sources.adhoc_sql import sql_over_files
 from wakeline.sources.csv_files import read_csv
 from wakeline.sources.filesystem import Storage
 from wakeline.sources.schemas import INT, TEXT, schema_of
-from wakeline.sources.scratch import materialize, shared_folder, workspace
+from wakeline.sources.scratch import loop_table, materialize, shared_folder, workspace
 from wakeline.sources.sinks import publishing, write_csv, write_parquet
 from wakeline.sources.store import Table, TableStore
 
@@ -42,6 +42,28 @@ def test_the_earlier_table_comes_back_if_the_new_one_cannot_be_moved_in(spark, t
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
 
 
+@pytest.mark.parametrize(("renames_done", "rows"), [(1, 3), (2, 5)])
+def test_a_run_that_is_killed_between_renames_is_settled_by_the_next(spark, tmp_path, monkeypatch, renames_done, rows):
+    write_parquet(spark.range(3), tmp_path / "out")
+    remaining = [Storage.rename] * renames_done
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(Storage, "rename", lambda *arguments: remaining.pop()(*arguments))
+        write_parquet(spark.range(5), tmp_path / "out")
+    assert (tmp_path / "out").exists() == (renames_done == 2)
+    with pytest.raises(InterruptedError), publishing(spark, tmp_path / "out"):
+        assert spark.read.parquet(str(tmp_path / "out")).count() == rows
+        raise InterruptedError
+    assert len(list(tmp_path.glob("_out.*"))) == renames_done - 1
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    hold = loop_table(spark, "counted")
+    first = hold(spark.range(1, numPartitions=1))
+    (file,) = first.inputFiles()
+    assert tuples(hold(first.select(F.col("id") + 1))) == [(1,)]
+    assert not Storage(spark).exists(file)
+
+
 def test_csv_keeps_difficult_text(spark, tmp_path):
     texts = [" padded ", 'say "hi"', '"', "a,b", "back\\", "#hash", "two\nlines", "cr\r\nlf", "画", "text", None]
     df = frame(spark, "id int, text string", list(enumerate(texts)))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.sources.filesystem import Storage
-from wakeline.sources.sinks import publishing
+from wakeline.sources.sinks import publishing, recover
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,7 @@ class Stages:
         """A scan of the stage's table. ``build`` is called only if the table is missing or out of date."""
         path = f"{self._folder}/{name}"
         marker = f"{path}/{_MARKER}"
+        recover(self._spark, path)
         if self._storage.exists(marker) and self._storage.read_first_line(marker) == self._fingerprint:
             log.info("reusing %s", path)
             return self._spark.read.parquet(path)

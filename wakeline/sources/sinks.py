@@ -22,26 +22,37 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden folder beside ``path`` to write to, and move it into place if the block succeeds.
 
     A failed run leaves the earlier output as it was. After a good run the earlier output is kept beside
-    the new one as ``_<name>.previous-<id>``, for rolling back.
+    the new one as ``_<name>.previous-<id>``, for rolling back. For a run that is killed, see :func:`recover`.
     """
     storage = Storage(spark)
     target = storage.qualify(path)
-    parent, _, name = target.rpartition("/")
-    # Spark skips names that start with an underscore, unless they hold an equals sign.
-    hidden = "_" + name.replace("=", "-")
+    parent, _, hidden = _hidden_twin(target).rpartition("/")
     draft = storage.new_folder(parent, f"{hidden}.draft")
-    previous = f"{parent}/{hidden}.previous-{uuid4().hex}"
+    recover(spark, target)
     try:
         yield draft.path
         if storage.exists(target):
-            storage.rename(target, previous)
-            log.info("kept the earlier content of %s at %s", target, previous)
+            storage.rename(target, f"{parent}/{hidden}.outgoing")
         storage.rename(draft.path, target)
     except BaseException:
-        if storage.exists(previous):
-            storage.rename(previous, target)
         draft.discard()
         raise
+    finally:
+        recover(spark, target)
+
+
+def recover(spark: SparkSession, path: str) -> None:
+    """Settle a replacement that was cut short. The earlier output comes back unless the new one is already in place.
+
+    Every later write to the path does this first.
+    """
+    storage = Storage(spark)
+    target = storage.qualify(path)
+    hidden = _hidden_twin(target)
+    if storage.exists(f"{hidden}.outgoing"):
+        place = f"{hidden}.previous-{uuid4().hex}" if storage.exists(target) else target
+        storage.rename(f"{hidden}.outgoing", place)
+        log.info("the earlier content of %s is at %s", target, place)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -75,3 +86,9 @@ def write_lines(lines: DataFrame, header: str, path: str) -> None:
     )
     with publishing(spark, path) as draft:
         text.write.option("maxRecordsPerFile", 0).text(draft)
+
+
+def _hidden_twin(target: str) -> str:
+    """Spark skips names that start with an underscore, unless they hold an equals sign."""
+    parent, _, name = target.rpartition("/")
+    return f"{parent}/_{name.replace('=', '-')}"
