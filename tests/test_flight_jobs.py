@@ -8,7 +8,7 @@ import pytest
 from tests.rows import HEADER, flight_line, frame, record, records, tuples, write_file
 from tests.settings import configured
 from wakeline.flights import loading, network, propagation, rates, timing
-from wakeline.flights.downloads import Downloads, parse_downloads
+from wakeline.flights.downloads import Downloads, catalog_downloads, parse_downloads
 from wakeline.flights.ingest import export_year, ingest_flights
 from wakeline.flights.legs import completed_legs
 from wakeline.flights.loading import CurrentLegs, MonthlyLegs
@@ -206,3 +206,37 @@ def test_the_study_resumes_without_parsing_again(spark, tmp_path, monkeypatch):
     assert tuples(result) == [(1, 3 / 5, 1, 1 / 4, 2, 2 / 4, 1), (2, 1 / 3, 2, 3 / 5, 1, 0, 2)]
     sizes = {"quarantine": 1, "legs": 11, "dep_vs_arr": 2, "propagation": 1, "source_ranking": 2}
     assert {name: spark.read.parquet(f"{tmp_path}/out/{name}").count() for name in sizes} == sizes
+
+
+def test_files_are_dated_by_their_content_whatever_their_names(spark, tmp_path):
+    monthly_file(tmp_path / "in" / "export.csv", [*SAMPLE, record("2023-12-31"), "cut"], modified=1000)
+    monthly_file(tmp_path / "in" / "export (1).csv", SAMPLE, HEADER[::-1], modified=2000)
+    monthly_file(tmp_path / "in" / "tie.csv", [record("2024-03-01"), record("2024-02-01"), record("2024-13-01")])
+    monthly_file(tmp_path / "in" / "2024_05.csv", [])
+    downloads = Downloads.from_folder(spark, tmp_path / "in")
+    assert tuples(catalog_downloads(downloads).drop("file_id")) == [
+        ("2024_05.csv", None, 0, 0, 0, "undated"),
+        ("export (1).csv", date(2024, 1, 1), 13, 13, 0, "current"),
+        ("export.csv", date(2024, 1, 1), 15, 14, 1, "superseded"),
+        ("tie.csv", date(2024, 3, 1), 3, 2, 1, "current"),
+    ]
+    table = MonthlyLegs(spark, tmp_path / "months")
+    table.load(downloads)
+    assert [row[:2] for row in tuples(table.summary())] == [
+        (date(2024, 1, 1), "export (1).csv"),
+        (date(2024, 3, 1), "tie.csv"),
+    ]
+    flight_study.study_downloads(downloads, tmp_path / "study")
+    assert spark.read.parquet(f"{tmp_path}/study/legs").count() == 13
+
+
+def test_a_folder_of_headered_parts_is_one_download(spark, tmp_path):
+    monthly_file(tmp_path / "in" / "legs_2024_01" / "1.csv", [record(tail_num="first"), ",".join(HEADER)])
+    monthly_file(tmp_path / "in" / "legs_2024_01" / "2.csv", [record(tail_num="last")])
+    downloads = Downloads.from_folder(spark, tmp_path / "in")
+    assert tuples(catalog_downloads(downloads).select("file_name", "total_lines")) == [("legs_2024_01", 3)]
+    table = CurrentLegs(spark, tmp_path / "out")
+    assert table.load(downloads) == 1
+    assert tuples(table.loaded_files().select("total_lines", "bad_lines")) == [(3, 1)]
+    assert tuples(table.quarantine().select("fault")) == [("header",)]
+    assert tuples(table.legs().select("tail_num")) == [("last",)]

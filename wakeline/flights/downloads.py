@@ -8,12 +8,13 @@ from datetime import date, datetime, timedelta
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.flights.legs import real_date
-from wakeline.functions.csv_text import DECIMAL_NUMBER, WHOLE_NUMBER, has_fields
+from wakeline.functions.csv_text import DECIMAL_NUMBER, WHOLE_NUMBER, has_fields, is_exactly, split_fields
+from wakeline.functions.numbers import total
 from wakeline.sources.csv_files import layout_of, parse_line, read_headers
 from wakeline.sources.filesystem import Storage
 from wakeline.sources.schemas import DOUBLE, FLIGHT_HEADERS, FLIGHTS_RAW, INT, LONG, TEXT
@@ -21,8 +22,10 @@ from wakeline.sources.scratch import materialize
 
 _NUMBER_FORMS = {INT: WHOLE_NUMBER, LONG: WHOLE_NUMBER, DOUBLE: DECIMAL_NUMBER}
 _OVERFLOW = "_corrupt_record"
+_YEAR, _MONTH = r"[1-9]\d{3}", r"(?:0?[1-9]|1[0-2])"
 _MONTH_IN_NAME = re.compile(r"(?<!\d)([12]\d{3})[_-](1[0-2]|0?[1-9])(?!\d)")
 _LISTING = "uri string, file_name string, data_month date, downloaded_at timestamp_ntz, header_line string"
+_PLACES = pa.schema({"uri": pa.string(), "file_id": pa.int64(), "part": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -40,30 +43,36 @@ class Downloads:
     def from_folder(cls, spark: SparkSession, pattern: str) -> "Downloads":
         """The CSV files that a folder or glob pattern names. Large ones are split among tasks as usual.
 
-        A file's month is the ``YYYY_MM`` in its name, and its download time is when it was last modified.
-        Its id follows from its path and that time, so a file that is fetched again counts as a new one.
-        ``files`` also has the file's ``uri``, which :meth:`with_files` must keep.
+        A folder among them is one file that came in parts, each with the header. A file's month is the ``YYYY_MM`` in
+        its name, if it has one, and its download time is when it was last modified. Its id follows from its path and
+        that time, so a file that is fetched again counts as a new one. ``files`` also has the file's ``uri``, which
+        :meth:`with_files` must keep.
         """
-        found = Storage(spark).data_files(pattern)
+        found = Storage(spark).data_sets(pattern)
+        modified_ms = (max(part.modified_ms for part in parts) for parts in found.values())
         listing = {
             "uri": [file.uri for file in found],
             "file_name": [file.name for file in found],
             "data_month": [_month_in(file.name) for file in found],
-            "downloaded_at": [datetime(1970, 1, 1) + timedelta(milliseconds=file.modified_ms) for file in found],
-            "header_line": read_headers(spark, found),
+            "downloaded_at": [datetime(1970, 1, 1) + timedelta(milliseconds=elapsed) for elapsed in modified_ms],
+            "header_line": read_headers(spark, [parts[0] for parts in found.values()]),
         }
         files = spark.createDataFrame(pa.table(listing), _LISTING)
-        patterns = {file.uri: file.literal_pattern for file in found}
+        parts_at = {file.uri: parts for file, parts in found.items()}
 
         def read_lines(wanted: DataFrame) -> DataFrame:
-            text = spark.read.text([patterns[file.uri] for file in wanted.select("uri").collect()]).select(
+            chosen = wanted.select("uri", "file_id").collect()
+            parts = [(part, file_id, number) for uri, file_id in chosen for number, part in enumerate(parts_at[uri])]
+            places = [{"uri": part.uri, "file_id": file_id, "part": number} for part, file_id, number in parts]
+            text = spark.read.text([part.literal_pattern for part, _, _ in parts]).select(
                 F.col("_metadata.file_path").alias("uri"),
                 F.col("_metadata.file_block_start").alias("block"),
                 F.monotonically_increasing_id().alias("row"),
                 F.col("value").alias("line_text"),
             )
-            lines = text.join(wanted.select("uri", "file_id"), "uri")
-            return lines.select("file_id", F.array("file_id", "block", "row").alias("line_order"), "line_text")
+            lines = text.join(spark.createDataFrame(pa.Table.from_pylist(places, _PLACES)), "uri")
+            line_order = F.array("file_id", "part", "block", "row").alias("line_order")
+            return lines.select("file_id", "part", line_order, "line_text")
 
         return cls(files.withColumn("file_id", F.xxhash64("uri", "downloaded_at")), read_lines, pattern)
 
@@ -74,7 +83,8 @@ class Downloads:
         def read_lines(wanted: DataFrame) -> DataFrame:
             body = lines.join(wanted, "file_id", "left_semi")
             headers = wanted.select("file_id", F.array().cast("array<long>"), "header_line")
-            return body.select("file_id", F.array("line_id").alias("line_order"), "line_text").union(headers)
+            ordered = body.select("file_id", F.array("line_id").alias("line_order"), "line_text").union(headers)
+            return ordered.select("file_id", F.lit(0).alias("part"), "line_order", "line_text")
 
         return cls(files, read_lines)
 
@@ -88,7 +98,7 @@ class Downloads:
             Storage(self.files.sparkSession).refuse_overlap(self.pattern, path)
 
     def lines(self) -> DataFrame:
-        """``(file_id, line_order, line_text)``, the headers included. A later line has a greater order."""
+        """``(file_id, part, line_order, line_text)``, each part's header included. Later lines have greater orders."""
         return self.read_lines(self.files)
 
 
@@ -98,7 +108,7 @@ class ParsedDownloads:
 
     ``records`` holds the well-formed lines as raw flight records, with ``file_id`` and ``line_order``.
     ``quarantine`` holds the others as ``(file_id, file_name, fault, line_text)``. ``files`` gains
-    ``total_lines`` and ``bad_lines``, which leave out the header.
+    ``total_lines`` and ``bad_lines``, which leave out the headers.
     """
 
     files: DataFrame
@@ -110,26 +120,65 @@ def parse_downloads(downloads: Downloads) -> ParsedDownloads:
     """Read every line by the names in its own file's header.
 
     A line is well-formed if that header has all 41 names, and the line has as many fields as the header,
-    numbers where numbers belong, a real date, a carrier and both airports.
+    numbers where numbers belong, a real date, a carrier and both airports. A file without a month gets the one that
+    :func:`catalog_downloads` finds in it.
     """
-    files = downloads.files.select("file_id", "file_name", "data_month", "downloaded_at")
     parsed = materialize(_parse_lines(downloads), "parsed_lines")
     fault = F.col("fault")
-    counts = parsed.groupBy("file_id").agg(
-        (F.count("*") - 1).alias("total_lines"),
-        (F.count(fault) - 1).alias("bad_lines"),
-        F.min(F.when(fault == "header", F.col("line_order"))).alias("header_order"),
+    header_order = F.min(F.when(fault == "header", F.col("line_order")))
+    headers = header_order.isNotNull().cast("int")
+    parts = parsed.groupBy("file_id", "part").agg(
+        (F.count("*") - headers).alias("total_lines"),
+        (F.count(fault) - headers).alias("bad_lines"),
+        header_order.alias("header_order"),
     )
-    files = materialize(files.join(counts, "file_id", "left").fillna(0, ["total_lines", "bad_lines"]), "parsed_files")
-    broken = parsed.where(fault.isNotNull()).join(files, "file_id")
-    quarantine = broken.where(~F.col("line_order").eqNullSafe(F.col("header_order")))
+    parts, counted = materialize(parts, "parsed_parts"), ["total_lines", "bad_lines"]
+    counts = parts.groupBy("file_id").agg(*(F.sum(name).alias(name) for name in counted))
+    files = materialize(_dated_files(downloads).join(counts, "file_id", "left").fillna(0, counted), "parsed_files")
+    broken = parsed.where(fault.isNotNull()).join(parts, ["file_id", "part"])
+    quarantine = broken.where(~F.col("line_order").eqNullSafe(F.col("header_order"))).join(files, "file_id")
     return ParsedDownloads(
-        files=files.drop("header_order"),
-        records=parsed.where(fault.isNull()).drop("fault", "line_text"),
+        files=files,
+        records=parsed.where(fault.isNull()).drop("part", "fault", "line_text"),
         quarantine=quarantine.select("file_id", "file_name", "fault", "line_text"),
     )
 
 
+def catalog_downloads(downloads: Downloads) -> DataFrame:
+    """Date every file by its content, whatever its name, and say whether it is ``current`` for its month.
+
+    A line is dated if it has as many fields as its header, a ``YEAR`` of four digits and a real ``MONTH``. A file
+    covers the month that most of those name, the latest of equals. Without any it is ``undated``. Of a month's files
+    the newest is current and the others are ``superseded``.
+    """
+    names, month = F.split("header_line", ","), F.col("file_month")
+
+    def field(name: str, pattern: str) -> Column:
+        value = F.get("fields", F.col(name))
+        return F.when((F.size("fields") == F.col("width")) & is_exactly(value, pattern), value.cast("int"))
+
+    places = [(F.array_position(names, name) - 1).cast("int").alias(name) for name in ("YEAR", "MONTH")]
+    months = (
+        downloads.lines()
+        .join(downloads.files.select("file_id", F.size(names).alias("width"), *places), "file_id")
+        .withColumn("fields", split_fields("line_text"))
+        .groupBy("file_id", F.make_date(field("YEAR", _YEAR), field("MONTH", _MONTH), F.lit(1)).alias("file_month"))
+        .agg(F.count("*").alias("lines"), F.max("part").alias("last_part"))
+    )
+    contents = months.groupBy("file_id").agg(
+        (F.sum("lines") - F.max("last_part") - 1).alias("total_lines"),
+        total("lines", where=month.isNotNull()).alias("dated_lines"),
+        F.max(F.when(month.isNotNull(), F.struct("lines", month))).alias("most"),
+    )
+    status = F.when(month.isNull(), "undated").when(_age_within(month) == 1, "current").otherwise("superseded")
+    return (
+        downloads.files.join(contents.select("*", "most.*"), "file_id", "left")
+        .fillna(0, ["total_lines", "dated_lines", "lines"])
+        .withColumns({"other_month_lines": F.col("dated_lines") - F.col("lines"), "status": status})
+        .select("file_id", "file_name", month, "total_lines", "dated_lines", "other_month_lines", "status")
+    )
+
+
 def first_downloads(files: DataFrame) -> DataFrame:
     """Each month's earliest file, as the first load would have found it."""
     first = F.min("downloaded_at").over(Window.partitionBy("data_month"))
@@ -138,10 +187,22 @@ def first_downloads(files: DataFrame) -> DataFrame:
 
 def files_in_force(parsed_files: DataFrame) -> DataFrame:
     """For each month, the newest file that has a well-formed line."""
-    month = F.coalesce("data_month", F.raise_error(F.format_string("no YYYY_MM in the file name %s", "file_name")))
-    newest_first = Window.partitionBy(month).orderBy(F.desc("downloaded_at"), F.desc("file_id"))
-    usable = parsed_files.where(F.col("total_lines") > F.col("bad_lines"))
-    return usable.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1).drop("age")
+    usable = parsed_files.where(F.col("data_month").isNotNull() & (F.col("total_lines") > F.col("bad_lines")))
+    return usable.withColumn("age", _age_within("data_month")).where(F.col("age") == 1).drop("age")
+
+
+def _age_within(month: Column | str) -> Column:
+    """1 for a month's newest file, 2 for the one before, and so on."""
+    return F.row_number().over(Window.partitionBy(month).orderBy(F.desc("downloaded_at"), F.desc("file_id")))
+
+
+def _dated_files(downloads: Downloads) -> DataFrame:
+    """The list of files, with a month for those whose names gave none. Only those are read for it."""
+    files, undated = downloads.files, downloads.files.where(F.col("data_month").isNull())
+    if not undated.isEmpty():
+        found = catalog_downloads(downloads.with_files(undated)).select("file_id", "file_month")
+        files = files.join(found, "file_id", "left").withColumn("data_month", F.coalesce("data_month", "file_month"))
+    return files.select("file_id", "file_name", "data_month", "downloaded_at")
 
 
 def _parse_lines(downloads: Downloads) -> DataFrame:
@@ -177,7 +238,7 @@ def _read_under(header: str, lines: DataFrame) -> DataFrame:
         )
     judged = lines.withColumn("record", record).select("*", "record.*").withColumn("fault", fault)
     evidence = F.when(F.col("fault").isNotNull(), F.col("line_text")).alias("line_text")
-    return judged.select("file_id", "line_order", "fault", evidence, *FLIGHTS_RAW.names)
+    return judged.select("file_id", "part", "line_order", "fault", evidence, *FLIGHTS_RAW.names)
 
 
 def _month_in(file_name: str) -> date | None:

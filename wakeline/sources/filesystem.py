@@ -1,6 +1,7 @@
 """Listings and small files on any storage that Spark can reach, through Hadoop's file system API."""
 
 import re
+from collections.abc import Iterable
 from contextlib import closing
 from dataclasses import dataclass
 from uuid import uuid4
@@ -60,18 +61,31 @@ class Storage:
 
         Names that start with ``_`` or ``.`` are left out, as Spark leaves them out.
         """
-        fs, located = self._locate(pattern)
-        statuses = [
-            status
-            for match in fs.globStatus(located) or ()
-            for status in (fs.listStatus(match.getPath()) if match.isDirectory() else [match])
-            if status.isFile()
-        ]
-        files = [file for file in map(self._describe, statuses) if not file.name.startswith(("_", "."))]
+        files = [self._describe(status) for status in self._entries(pattern) if status.isFile()]
         if not files:
             raise FileNotFoundError(f"no data files match {pattern}")
         return sorted(files)
 
+    def data_sets(self, pattern: str) -> dict[FileInfo, list[FileInfo]]:
+        """Like :meth:`data_files`, but a folder among the files is one more, made of all files below it by path."""
+        sets = {self._describe(status): sorted(self._files_below(status)) for status in self._entries(pattern)}
+        if not any(sets.values()):
+            raise FileNotFoundError(f"no data files match {pattern}")
+        return {whole: parts for whole, parts in sorted(sets.items()) if parts}
+
+    def _entries(self, pattern: str) -> list:
+        fs, located = self._locate(pattern)
+        contents = (self._inside(match) if match.isDirectory() else [match] for match in fs.globStatus(located) or ())
+        return _visible(entry for entries in contents for entry in entries)
+
+    def _inside(self, folder) -> list:
+        return _visible(folder.getPath().getFileSystem(self._conf).listStatus(folder.getPath()))
+
+    def _files_below(self, status) -> list[FileInfo]:
+        if status.isFile():
+            return [self._describe(status)]
+        return [file for entry in self._inside(status) for file in self._files_below(entry)]
+
     def _describe(self, status) -> FileInfo:
         path = status.getPath().toString()
         return FileInfo(path, self._hadoop_path(path).toUri().toString(), status.getLen(), status.getModificationTime())
@@ -133,3 +147,7 @@ class OwnFolder:
         """Create the folder now and remove it when the application ends."""
         self._fs.mkdirs(self._located)
         self._fs.deleteOnExit(self._located)
+
+
+def _visible(statuses: Iterable) -> list:
+    return [status for status in statuses if not status.getPath().getName().startswith(("_", "."))]
