@@ -5,14 +5,17 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tests.events import task_metrics
 from tests.rows import tuples, write_export, write_file
 from wakeline.canvas import bots, engagement, pictures, popularity
 from wakeline.canvas.bots import BotRules
-from wakeline.canvas.ingest import ingest_placements, ingest_placements_xy
+from wakeline.canvas.ingest import ingest_mixed_times, ingest_placements, ingest_placements_xy, read_quarantine
 from wakeline.canvas.layout import Opening
 from wakeline.canvas.reconciliation import compare_color_use
 from wakeline.operators.ranges import TimeRange
 from wakeline.plans.bot_screening import screen_for_bots
+from wakeline.plans.opening_study import study_openings
+from wakeline.sources.filesystem import Storage
 
 HOUR = ("2022-04-02 12", "2022-04-02 13")
 SAMPLE = [
@@ -60,7 +63,7 @@ def test_unreadable_coordinates_are_quarantined_unchanged(spark, tmp_path):
         spark, write_export(tmp_path / "in.csv", [BAD_TIME, BAD_CELL, BLANK]), tmp_path / "out"
     )
     assert tuples(typed.select("x", "y")) == [(None, None), (5, 6)]
-    assert tuples(spark.read.parquet(str(tmp_path / "out_quarantine"))) == [BAD_CELL]
+    assert tuples(read_quarantine(spark, tmp_path / "out")) == [BAD_CELL]
 
 
 @pytest.mark.parametrize(
@@ -160,3 +163,68 @@ def test_bot_screening_writes_both_lists_and_reuses_the_ingest(spark, tmp_path):
 
     write_export(source / "2.csv", history("new", 1, 60))
     assert tuples(screen_for_bots(spark, source, folder)) == [(9, 4, 3, 2, 1)]
+
+
+def test_the_export_is_read_once_and_its_quarantine_changes_only_with_the_table(spark, tmp_path, export, monkeypatch):
+    rows = [(time, "a" * 100_000, *rest) for time, _, *rest in SAMPLE]
+    long_ids = write_export(tmp_path / "in.csv", [BAD_CELL, *rows])
+    with task_metrics(spark, tmp_path) as tasks:
+        ingest_placements_xy(spark, long_ids, tmp_path / "out")
+    assert 1_000_000 < sum(task["Input Metrics"]["Bytes Read"] for task in tasks) < 1_200_000
+
+    def refuse(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(Storage, "rename", refuse)
+    with pytest.raises(InterruptedError):
+        ingest_placements_xy(spark, export, tmp_path / "out")
+    assert spark.read.parquet(str(tmp_path / "out")).select("user_id").distinct().count() == 1
+    assert tuples(read_quarantine(spark, tmp_path / "out")) == [BAD_CELL]
+
+
+def test_a_time_range_reads_only_its_own_days(spark, tmp_path):
+    rows = [(f"2022-04-0{1 + number % 4} 12:30:00 UTC", "a", "#000000", "1,1") for number in range(400)]
+    ingest_placements(spark, write_export(tmp_path / "in.csv", rows), tmp_path / "out")
+    with task_metrics(spark, tmp_path) as tasks:
+        assert ("p50", None, 100) in tuples(engagement.engagement_report_of_table(spark, tmp_path / "out", *HOUR))
+    # Three passes read the range's day, and the search for newcomers reads the day before as well.
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 600
+
+
+def test_each_time_is_read_by_the_first_format_that_fits(spark, tmp_path, caplog):
+    half_past = datetime(2022, 4, 2, 12, 30, 0, 500_000)
+    standard = {
+        "2022-04-02 12:30:00.5 UTC": (half_past, "export"),
+        "2022-04-02T12:30:00.500Z": (half_past, "iso"),
+        "2022-04-02 12:30:00.500000": (half_past, "plain"),
+        "2022-04-02 12": (datetime(2022, 4, 2, 12), "hour"),
+        "2022-04-02 24": (None, "unreadable"),
+        "2022-04-02t12:30:00z": (None, "unreadable"),
+        None: (None, "missing"),
+    }
+    own = {"02.04.2022 [12]": (datetime(2022, 2, 4, 12), "us"), "13.04.2022 [00]": (datetime(2022, 4, 13), "european")}
+    formats = {"us": "MM.DD.YYYY [hh]", "european": "DD.MM.YYYY [hh]"}
+    for expected, options in ((standard, {}), (own, {"formats": formats})):
+        source = write_export(tmp_path / "in.csv", [(text, "a", None, text) for text in expected])
+        with caplog.at_level("INFO", "wakeline"):
+            table = ingest_mixed_times(spark, source, tmp_path / "out", **options)
+        assert {row.coordinate: row[:2] for row in table.collect()} == expected
+    assert "'unreadable': 2" in caplog.text
+    with pytest.raises(ValueError, match="needs YYYY"):
+        ingest_mixed_times(spark, source, tmp_path / "out", {"clock": "hh:mm"})
+
+
+def test_the_opening_study_overlays_both_pictures_and_reuses_the_ingest(spark, tmp_path):
+    early, late = "2022-04-01 13:10:00 UTC", "2022-04-01 13:11:00 UTC"
+    rows = [(early, "a", "#0000ff", "1,1"), (early, "a", "blue", "2,2"), (late, "a", "#000000", "3,3"), BAD_CELL]
+    source, folder = write_export(tmp_path / "in.csv", rows), tmp_path / "out"
+    overlay = [(1, 1, "#0000FF", 1, "#0000FF"), (2, 2, None, 1, "#FFFFFF"), (3, 3, "#000000", 0, "#FFFFFF")]
+    assert tuples(study_openings(spark, source, folder).drop("placed_at")) == overlay
+    assert tuples(spark.read.parquet(f"{folder}/quarantine")) == [BAD_CELL]
+    for name, columns in {"first_pixel": [(1,), (3,)], "early_activity": [(1,), (2,)], "overlay": [(1,)]}.items():
+        raster = spark.read.parquet(f"{folder}/{name}_raster")
+        assert raster.count() == 4_000_000 and tuples(raster.where("g < 1").select("x")) == columns
+
+    ingested = set((folder / "placements").iterdir())
+    assert study_openings(spark, source, folder, minutes=11).where("overlay_color = '#000000'").count() == 1
+    assert set((folder / "placements").iterdir()) == ingested

@@ -1,6 +1,7 @@
 """How many users took part, how much they placed, how long they stayed and whether they came back."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from wakeline.canvas.sessions import SESSION_GAP_SECONDS
 from wakeline.functions.numbers import or_zero
 from wakeline.functions.times import HOUR, moment, period_index, period_start
 from wakeline.operators.quantiles import histogram, nearest, nearest_quantiles
-from wakeline.operators.ranges import TimeRange, describe_ranges, tag_ranges
+from wakeline.operators.ranges import TimeRange, describe_ranges, on_days, tag_ranges
 from wakeline.operators.timeline import runs
 
 ACTIVITY_QUANTILES = {"p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99}
@@ -29,7 +30,8 @@ def first_time_users(placements: DataFrame, ranges: Sequence[TimeRange]) -> Data
 
     Earlier placements must be read to rule users out. Those after the last range cannot matter.
     """
-    so_far = placements.where(F.col("placed_at") <= moment(max(span.end for span in ranges)))
+    history = TimeRange(datetime.min, max(span.end for span in ranges))
+    so_far = on_days(placements, "placed_at", [history]).where(F.col("placed_at") <= moment(history.end))
     counts = tag_ranges(first_seen(so_far), "first_at", ranges).groupBy("range_id").count()
     return describe_ranges(counts, ranges).select("range_start", or_zero("count").alias("users"))
 

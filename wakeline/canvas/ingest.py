@@ -1,7 +1,11 @@
-"""From the raw CSV export of placements to a compact, typed Parquet table."""
+"""From the raw CSV export of placements to a compact, typed Parquet table.
+
+A table has a folder for each day, so a report on a time range opens only its own days.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 from operator import or_
@@ -11,15 +15,28 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.numbers import hash_key
 from wakeline.functions.pixels import parse_cell
-from wakeline.functions.times import parse_utc_text
-from wakeline.operators.ranges import TimeRange
+from wakeline.functions.times import TIME_FORMATS, parse_mixed_times, parse_utc_text
+from wakeline.operators.ranges import TimeRange, day_column
 from wakeline.sources.csv_files import parse_line, read_csv
 from wakeline.sources.filesystem import Storage
-from wakeline.sources.schemas import PLACEMENTS_RAW
-from wakeline.sources.sinks import write_parquet
+from wakeline.sources.schemas import PLACEMENTS, PLACEMENTS_RAW
+from wakeline.sources.scratch import Hold, workspace
+from wakeline.sources.sinks import publishing, write_parquet
 
 log = logging.getLogger(__name__)
 
+_DAY = day_column("placed_at")
+# Readers of a table skip a folder whose name starts with an underscore.
+_QUARANTINE = "_quarantine/rows"
+
+
+@dataclass(frozen=True)
+class SplitExport:
+    """The typed ``placements`` with their cells, and the raw rows whose coordinate is given but unreadable."""
+
+    placements: DataFrame
+    quarantine: DataFrame
+
 
 def read_export(spark: SparkSession, source: str) -> DataFrame:
     """Scan export files as four texts: time, user, colour and coordinate, whatever the header calls them."""
@@ -60,37 +77,68 @@ def with_cell(placements: DataFrame, *, strict: bool = False) -> DataFrame:
     return located.select(*placements.columns, "cell.x", "cell.y")
 
 
+def split_by_cell(raw: DataFrame, hold: Hold, *, strict: bool = False) -> SplitExport:
+    """Parse raw rows once, into a table that ``hold`` keeps. With ``strict``, a bad coordinate fails the job."""
+    located = with_cell(type_placements(raw.withColumn("raw", F.struct("*"))), strict=strict)
+    unreadable = F.col("coordinate").isNotNull() & F.col("x").isNull()
+    parsed = hold(located.withColumn("raw", F.when(unreadable, F.col("raw"))))
+    return SplitExport(parsed.where(~unreadable).drop("raw"), parsed.where(unreadable).select("raw.*"))
+
+
 def ingest_placements(spark: SparkSession, source: str, output: str, *, strict: bool = False) -> DataFrame:
     """Replace the table at ``output`` with the typed rows of the CSV files at ``source``, and return it.
 
     With ``strict``, an unreadable time fails the run and leaves the earlier table in place.
     """
     Storage(spark).refuse_overlap(source, output)
-    return write_parquet(type_placements(read_export(spark, source), strict=strict), output)
+    typed = type_placements(read_export(spark, source), strict=strict)
+    return write_parquet(_with_day(typed), output, [_DAY]).drop(_DAY)
 
 
-def ingest_placements_xy(
-    spark: SparkSession, source: str, output: str, quarantine: str | None = None, *, strict: bool = False
-) -> DataFrame:
+def ingest_placements_xy(spark: SparkSession, source: str, output: str, *, strict: bool = False) -> DataFrame:
     """Like :func:`ingest_placements`, adding integer ``x`` and ``y``.
 
-    Rows whose coordinate is given but unreadable go unchanged to the ``quarantine`` table, by default
-    ``<output>_quarantine``. With ``strict``, such a row fails the run before anything is replaced.
+    Rows whose coordinate is given but unreadable are kept unchanged for :func:`read_quarantine`. They lie hidden in the
+    table's folder, so one rename publishes both. With ``strict``, such a row fails the run before anything is replaced.
+    """
+    Storage(spark).refuse_overlap(source, output)
+    with workspace(spark) as hold, publishing(spark, output) as draft:
+        split = split_by_cell(read_export(spark, source), hold, strict=strict)
+        _with_day(split.placements).write.parquet(draft, partitionBy=_DAY)
+        split.quarantine.write.parquet(f"{draft}/{_QUARANTINE}")
+    if log.isEnabledFor(logging.INFO):
+        log.info("quarantined %d rows with unreadable coordinates", read_quarantine(spark, output).count())
+    return spark.read.schema(PLACEMENTS).parquet(str(output)).select(*PLACEMENTS.names)
+
+
+def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """The raw rows that :func:`ingest_placements_xy` kept out of a table."""
+    return spark.read.schema(PLACEMENTS_RAW).parquet(f"{table}/{_QUARANTINE}")
+
+
+def ingest_mixed_times(
+    spark: SparkSession, source: str, output: str, formats: Mapping[str, str] = TIME_FORMATS
+) -> DataFrame:
+    """Like :func:`ingest_placements`, reading each time by the first of the named ``formats`` that fits it.
+
+    The table records that name in ``time_format``, and the number of rows of each is logged.
     """
-    storage = Storage(spark)
-    quarantine = quarantine or f"{storage.qualify(output)}_quarantine"
-    storage.refuse_overlap(source, output, quarantine)
-    storage.refuse_overlap(output, quarantine)
-
-    raw = read_export(spark, source)
-    unreadable = F.col("coordinate").isNotNull() & parse_cell("coordinate").isNull()
-    accepted = raw if strict else raw.where(~unreadable)
-    table = write_parquet(with_cell(type_placements(accepted), strict=strict), output)
-    rejected = write_parquet(raw.where(F.lit(False) if strict else unreadable), quarantine)
-    log.info("quarantined %d rows with unreadable coordinates in %s", rejected.count(), quarantine)
+    Storage(spark).refuse_overlap(source, output)
+    typed = (
+        read_export(spark, source)
+        .withColumn("read", parse_mixed_times("placed_at", formats))
+        .select("read.*", hash_key("user_id"), "pixel_color", "coordinate")
+        .toDF("placed_at", "time_format", "user_id", "pixel_color", "coordinate")
+    )
+    table = write_parquet(_with_day(typed), output, [_DAY]).drop(_DAY)
+    log.info("rows per time format: %s", dict(sorted(table.groupBy("time_format").count().collect())))
     return table
 
 
+def _with_day(placements: DataFrame) -> DataFrame:
+    return placements.withColumn(_DAY, F.col("placed_at").cast("date"))
+
+
 def _required(parsed: Column, text: str) -> Column:
     """The parsed value; raises when there was a text but no value came of it."""
     failure = F.raise_error(F.concat(F.lit(f"unreadable {text}: "), text))

@@ -47,12 +47,16 @@ def early_placements(
     return placements.where(on_canvas() & reduce(or_, early, F.lit(False)))
 
 
+def early_cells(placements: DataFrame, openings: Sequence[Opening], minutes: float) -> DataFrame:
+    """``(x, y, placements)`` for the cells that have :func:`early_placements`."""
+    return early_placements(placements, openings, minutes).groupBy(*CELL).agg(F.count("*").alias("placements"))
+
+
 def draw_early_activity(
     placements: DataFrame, raster: str, openings: Sequence[Opening] = ESTIMATED_OPENINGS, minutes: float = EARLY_MINUTES
 ) -> DataFrame:
-    """Write the cells with :func:`early_placements` as a red-on-white raster; return them with their counts."""
-    counts = early_placements(placements, openings, minutes).groupBy(*CELL).agg(F.count("*").alias("placements"))
-    cells = materialize(counts, "early_cells")
+    """Write the :func:`early_cells` as a red-on-white raster, and return them."""
+    cells = materialize(early_cells(placements, openings, minutes), "early_cells")
     write_parquet(rasterize(cells.withColumn("pixel_color", F.lit(RED)), SIZE, SIZE, WHITE), raster)
     return cells
 

@@ -12,11 +12,13 @@ from wakeline.canvas import ingest as canvas_ingest
 from wakeline.catalog import all_reports
 from wakeline.flights import delay_models, loading, monthly_csv
 from wakeline.flights import ingest as flight_ingest
-from wakeline.flights.downloads import Downloads
+from wakeline.flights.downloads import Downloads, catalog_downloads
 from wakeline.flights.legs import completed_legs
+from wakeline.functions.times import TIME_FORMATS
 from wakeline.operators.ranges import BOUNDARY_RULES
 from wakeline.plans.bot_screening import screen_for_bots
 from wakeline.plans.flight_study import study_folder
+from wakeline.plans.opening_study import study_openings
 from wakeline.session import build_session
 from wakeline.sources.adhoc_sql import sql_over_files
 from wakeline.sources.filesystem import Storage
@@ -66,7 +68,17 @@ def ingest_placements(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn the raw placement export into a typed Parquet table."""
     if args.no_cells:
         return canvas_ingest.ingest_placements(spark, args.source, args.output, strict=args.strict)
-    return canvas_ingest.ingest_placements_xy(spark, args.source, args.output, args.quarantine, strict=args.strict)
+    return canvas_ingest.ingest_placements_xy(spark, args.source, args.output, strict=args.strict)
+
+
+def ingest_mixed_times(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Ingest a placement export whose times come in several formats."""
+    return canvas_ingest.ingest_mixed_times(spark, args.source, args.output, dict(args.format) or TIME_FORMATS)
+
+
+def opening_study(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Ingest the raw placement export and draw what was painted right after each opening."""
+    return study_openings(spark, args.source, args.output, minutes=args.minutes)
 
 
 def engagement_report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -88,6 +100,11 @@ def draw(spark: SparkSession, args: Namespace) -> DataFrame:
     return pictures.draw_early_activity(placements, args.output, minutes=args.minutes)
 
 
+def catalog(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Tell from their contents which month each CSV file covers, and which files are current."""
+    return catalog_downloads(Downloads.from_folder(spark, args.source))
+
+
 def concat(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge monthly CSV files under one header, and list those whose header differs."""
     return monthly_csv.concat_files(spark, args.source, args.output).rejected
@@ -188,13 +205,16 @@ def build_parser() -> argparse.ArgumentParser:
     command(most_placed, "source", "start", "end").add_argument("--closed", choices=BOUNDARY_RULES, default="neither")
     sub = command(ingest_placements, "source", "output")
     sub.add_argument("--no-cells", action="store_true", help="leave out x and y, and keep every row")
-    sub.add_argument("--quarantine", metavar="FOLDER", help="where rows with unreadable coordinates go")
     sub.add_argument("--strict", action="store_true", help="fail on an unreadable coordinate (--no-cells: time)")
+    sub = command(ingest_mixed_times, "source", "output")
+    sub.add_argument("--format", nargs=2, action="append", default=[], metavar=("NAME", "'DD.MM.YYYY hh:mm:ss'"))
     command(engagement_report, "table", "start", "end").add_argument("--palette", help="Parquet table of colour names")
     command(screen_bots, "source", "output")
-    sub = command(draw, "table", "output", picture=("first", "early"))
-    sub.add_argument("--minutes", type=float, default=pictures.EARLY_MINUTES)
+    drawing = command(draw, "table", "output", picture=("first", "early"))
+    for sub in (drawing, command(opening_study, "source", "output")):
+        sub.add_argument("--minutes", type=float, default=pictures.EARLY_MINUTES)
 
+    command(catalog, "source")
     for run in (concat, ingest_flights, load_months, merge_legs, flight_study):
         command(run, "source", "output")
     command(export_year, "tables", "output").add_argument("--year", type=int, required=True)

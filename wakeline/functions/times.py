@@ -4,6 +4,8 @@
 zone and go wrong at its clock changes. Interval arithmetic does not, so it is all that is used here.
 """
 
+import re
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -20,9 +22,23 @@ _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 UTC_TEXT_PATTERN = rf"\A{_DATE} \d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})? UTC\z"
 HOUR_TEXT_PATTERN = rf"\A{_DATE} \d{{2}}\z"
 
+# The ways in which exports write a UTC time, by name. See :func:`parse_time_as`.
+TIME_FORMATS = {
+    "export": "YYYY-MM-DD hh:mm:ss UTC",
+    "iso": "YYYY-MM-DDThh:mm:ssZ",
+    "plain": "YYYY-MM-DD hh:mm:ss",
+    "hour": "YYYY-MM-DD hh",
+}
+# What each placeholder of a format stands for.
+_PLACEHOLDERS = {
+    "YYYY": r"(?!0000)\d{4}",
+    **dict.fromkeys(("MM", "DD", "hh", "mm"), r"\d\d"),
+    "ss": r"[0-5]\d(?:\.\d{1,6})?",
+}
+
 
 def moment(value: datetime) -> Column:
-    """A ``timestamp_ntz`` literal. Comparisons with it are pushed down to Parquet."""
+    """A ``timestamp_ntz`` literal."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
@@ -61,3 +77,34 @@ def parse_hour_text(text: Column | str) -> Column:
     """Read ``YYYY-MM-DD HH``. Any other text, or an impossible hour, gives null."""
     text = as_column(text)
     return F.when(text.rlike(HOUR_TEXT_PATTERN), F.concat(text, F.lit(":00:00")).try_cast("timestamp_ntz"))
+
+
+def parse_time_as(text: Column | str, time_format: str) -> Column:
+    """Read a whole text in a format such as ``DD.MM.YYYY hh:mm``. Any other, or an impossible moment, gives null.
+
+    ``YYYY``, ``MM`` and ``DD`` must occur once. ``hh``, ``mm`` and ``ss`` may, and are 0 if they do not. Each stands
+    for that many digits, and seconds may carry a point and up to six more. All other characters stand for themselves.
+    """
+    pieces = re.split(f"({'|'.join(_PLACEHOLDERS)})", time_format)
+    used = pieces[1::2]
+    if len(set(used)) < len(used) or not {"YYYY", "MM", "DD"} <= set(used):
+        raise ValueError(f"the time format {time_format!r} needs YYYY, MM and DD, and no placeholder twice")
+    body = "".join(f"(?<{piece}>{_PLACEHOLDERS[piece]})" if piece in used else re.escape(piece) for piece in pieces)
+    fields = {name: f"${{{name}}}" if name in used else "00" for name in _PLACEHOLDERS}
+    text, pattern = as_column(text), rf"\A{body}\z"
+    standard = F.regexp_replace(text, pattern, "{YYYY}-{MM}-{DD} {hh}:{mm}:{ss}".format(**fields))
+    return F.when(text.rlike(pattern), standard.try_cast("timestamp_ntz"))
+
+
+def parse_mixed_times(text: Column | str, formats: Mapping[str, str] = TIME_FORMATS) -> Column:
+    """A struct of the ``time`` that the first fitting format reads, and that ``format``'s name.
+
+    Without a time the name is ``missing`` for a null text and ``unreadable`` for any other.
+    """
+
+    def reading(time: Column, name: Column) -> Column:
+        return F.struct(time.alias("time"), name.alias("format"))
+
+    times = {name: parse_time_as(text, time_format) for name, time_format in formats.items()}
+    failure = reading(F.lit(None).cast("timestamp_ntz"), F.when(F.isnull(text), "missing").otherwise("unreadable"))
+    return F.coalesce(*(F.when(time.isNotNull(), reading(time, F.lit(name))) for name, time in times.items()), failure)

@@ -54,13 +54,30 @@ class TimeRange:
         return after_start & before_end
 
 
+def day_column(time: str) -> str:
+    """The name of the column by which a stored table is divided into the days of a time."""
+    return f"{time}_day"
+
+
+def on_days(df: DataFrame, time: str, ranges: Sequence[TimeRange]) -> DataFrame:
+    """Skip the folders of days that no range touches, if the table has a :func:`day_column`.
+
+    A condition on the time itself skips nothing, as Spark does not hold zoneless times against Parquet's statistics.
+    """
+    if day_column(time) not in df.columns:
+        return df
+    days = ((moment(span.start).cast("date"), moment(span.end).cast("date")) for span in ranges)
+    return df.where(reduce(or_, (F.col(day_column(time)).between(first, last) for first, last in days)))
+
+
 def tag_ranges(df: DataFrame, time: str, ranges: Sequence[TimeRange]) -> DataFrame:
     """Each row once for every range that holds it, with that range's place in the list as ``range_id``."""
     if not ranges:
         raise ValueError("give at least one time range")
     inside = [span.contains(time) for span in ranges]
     range_ids = F.array(*(F.when(condition, range_id) for range_id, condition in enumerate(inside)))
-    return df.where(reduce(or_, inside)).withColumn("range_id", F.explode(range_ids)).dropna(subset="range_id")
+    held = on_days(df, time, ranges).where(reduce(or_, inside))
+    return held.withColumn("range_id", F.explode(range_ids)).dropna(subset="range_id")
 
 
 def describe_ranges(report: DataFrame, ranges: Sequence[TimeRange], *, keep_empty: bool = True) -> DataFrame:
