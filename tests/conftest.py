@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tests import awkward
+from tests.rows import tuples
 from tests.settings import unfriendly
 from wakeline.session import build_session
 
@@ -37,3 +38,9 @@ def empty_dir(tmp_path_factory):
 def unfriendly_session(spark):
     with unfriendly(spark):
         yield
+
+
+@pytest.fixture
+def report(spark, tmp_path_factory):
+    """Run a report on tables that are given as rows, and return its rows in order."""
+    return lambda job, **rows: tuples(job(spark, awkward.write_tables(tmp_path_factory.mktemp("tables"), rows)))

@@ -27,6 +27,7 @@ def unfriendly(spark):
         patch.setattr("wakeline.operators.skew.HARMLESS_ROWS", 60)
         patch.setattr("wakeline.operators.skew.HOT_PARTITION_SHARE", 0)
         patch.setattr("wakeline.operators.sequences.COPIES_PER_BLOCK", 7)
+        patch.setattr("wakeline.flights.buffers.LEGS_PER_CHUNK", 3)
         patch.setattr("wakeline.operators.similar_sets.OWNERS_PER_BLOCK", 2)
         patch.setattr("wakeline.operators.similar_sets.MAX_UNCROWDED", 2)
         yield

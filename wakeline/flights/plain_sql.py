@@ -199,7 +199,7 @@ SELECT fl_date, op_unique_carrier, op_carrier_fl_num, tail_num, origin_airport_i
 FROM records QUALIFY air_time >= 800
 """
 
-UTC_FLIGHT_TIMES = f"""
+_UTC_LEGS = f"""
 WITH {LEGS},
 zones AS (
     SELECT airport_id AS origin_airport_id, time_zone FROM airports
@@ -209,7 +209,7 @@ clocks AS (
            timezone('UTC', timezone(time_zone, local_time)) AS by_later_offset,
            timezone('UTC', timezone(time_zone, local_time - INTERVAL 1 DAY)) + INTERVAL 1 DAY AS by_earlier_offset
     FROM legs LEFT JOIN zones USING (origin_airport_id))
-SELECT fl_date, tail_num, origin_airport_id, dest_airport_id, crs_dep_time,
+SELECT *,
        CASE WHEN timezone(time_zone, timezone('UTC', by_earlier_offset)) = local_time
             THEN by_earlier_offset ELSE by_later_offset END AS sched_dep_utc,
        sched_dep_utc + to_minutes(dep_delay::BIGINT) AS dep_utc,
@@ -217,6 +217,63 @@ SELECT fl_date, tail_num, origin_airport_id, dest_airport_id, crs_dep_time,
 FROM clocks
 """
 
+UTC_FLIGHT_TIMES = f"""
+SELECT fl_date, tail_num, origin_airport_id, dest_airport_id, crs_dep_time, sched_dep_utc, dep_utc, arr_utc
+FROM ({_UTC_LEGS})
+"""
+
+SPARE_AIRCRAFT_EFFECT = f"""
+WITH flights_raw AS (SELECT DISTINCT * FROM main.flights_raw),
+sequenced AS (
+    SELECT *, lag(arr_utc) OVER aircraft AS landed, lag(dest_airport_id) OVER aircraft AS airport_id,
+           lag(arr_delay) OVER aircraft AS inbound_delay
+    FROM ({_UTC_LEGS}) WHERE tail_num IS NOT NULL AND arr_utc IS NOT NULL
+    WINDOW aircraft AS (PARTITION BY tail_num ORDER BY dep_utc, sched_dep_utc, arr_utc, origin_airport_id,
+                        dest_airport_id, op_unique_carrier, arr_delay NULLS FIRST)),
+stays AS MATERIALIZED (SELECT *, row_number() OVER () AS stay FROM sequenced WHERE airport_id = origin_airport_id),
+counted AS (
+    SELECT s.stay, s.airport_id, s.dep_late, count(DISTINCT o.tail_num) AS spares
+    FROM stays s LEFT JOIN stays o
+      ON o.airport_id = s.airport_id AND o.op_unique_carrier = s.op_unique_carrier AND o.tail_num <> s.tail_num
+     AND o.landed <= s.sched_dep_utc AND s.sched_dep_utc < o.dep_utc
+     AND o.sched_dep_utc >= s.sched_dep_utc + INTERVAL 120 MINUTE
+    WHERE s.inbound_delay > 15 GROUP BY ALL)
+SELECT airport_id, spares, count(*) AS late_in, count(*) FILTER (dep_late) AS passed_on, passed_on / late_in AS rate
+FROM counted GROUP BY 1, 2
+"""
+
+SCHEDULE_BUFFER_SAVINGS = f"""
+WITH RECURSIVE {LEGS},
+delays AS (SELECT DISTINCT *, greatest(dep_delay, 0) AS d, greatest(arr_delay, 0) AS a FROM legs),
+sequenced AS MATERIALIZED (
+    SELECT tail_num, op_unique_carrier, origin_airport_id AS airport_id, d, row_number() OVER aircraft AS n,
+           least(d, lag(d, 1, 0) OVER aircraft, lag(a, 1, 0) OVER aircraft) AS inherited
+    FROM delays WHERE tail_num IS NOT NULL
+    WINDOW aircraft AS (PARTITION BY tail_num
+                        ORDER BY fl_date, crs_dep_time NULLS FIRST, origin_airport_id, op_unique_carrier, d, a)),
+chained AS (SELECT *, max(n) FILTER (inherited = 0) OVER (PARTITION BY tail_num ORDER BY n) AS start FROM sequenced),
+buffers AS (SELECT unnest([15, 30, 60]) AS buffer_minutes),
+walk AS (
+    SELECT DISTINCT op_unique_carrier, airport_id, buffer_minutes, tail_num, start AS n,
+           0::DOUBLE AS d, false AS buffered, 0::DOUBLE AS saving
+    FROM chained, buffers WHERE inherited > 0
+    UNION ALL
+    SELECT w.op_unique_carrier, w.airport_id, buffer_minutes, w.tail_num, s.n, s.d,
+           s.op_unique_carrier = w.op_unique_carrier AND s.airport_id = w.airport_id AS gets_buffer,
+           least(inherited, w.saving + buffer_minutes * gets_buffer::INTEGER)
+    FROM walk w JOIN sequenced s ON s.tail_num = w.tail_num AND s.n = w.n + 1 AND inherited > 0),
+saved AS (
+    SELECT op_unique_carrier, airport_id, buffer_minutes, sum(saving) AS everywhere,
+           sum(saving) FILTER (NOT buffered) AS downstream, count(*) FILTER (d > 15 AND d - saving <= 15) AS rescued
+    FROM walk GROUP BY ALL),
+plans AS (
+    SELECT op_unique_carrier, origin_airport_id AS airport_id, buffer_minutes, count(*) AS buffered_legs
+    FROM delays, buffers GROUP BY ALL)
+SELECT plans.*, coalesce(everywhere, 0) AS saved_minutes, coalesce(downstream, 0) AS downstream_minutes,
+       coalesce(rescued, 0) AS rescued_legs
+FROM plans LEFT JOIN saved USING (op_unique_carrier, airport_id, buffer_minutes)
+"""
+
 DELAY_BY_TIME_OF_DAY = f"""
 WITH {LEGS}
 SELECT day_of_week, CASE due_out WHEN 1440 THEN 23 ELSE due_out // 60 END AS dep_hour, count(*) AS flights,

@@ -18,13 +18,16 @@ def quality_report(raw: DataFrame) -> DataFrame:
         "bad_elapsed": F.col("taxi_out") + F.col("air_time") + F.col("taxi_in") != F.col("actual_elapsed_time"),
         "bad_causes": F.coalesce(*causes).isNotNull() & (sum(map(or_zero, causes)) != F.col("arr_delay")),
     }
+    # Rows are told apart by a digest, so 32 bytes are shuffled instead of 41 columns.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*raw.columns)), 256))
+    flags = [(is_completed() & fault).alias(name) for name, fault in faults.items()]
     return (
-        raw.groupBy(*raw.columns)
+        raw.groupBy("fl_year", "fl_month", digest.alias("digest"), *flags)
         .agg(F.count("*").alias("copies"))
         .groupBy("fl_year", "fl_month")
         .agg(
             total("copies").alias("legs"),
             total(F.col("copies") - 1).alias("repeated"),
-            *(total("copies", where=is_completed() & fault).alias(name) for name, fault in faults.items()),
+            *(total("copies", where=F.col(name)).alias(name) for name in faults),
         )
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.flights import (
     attribution,
+    buffers,
     causes,
     delay_models,
     distribution,
@@ -16,6 +17,7 @@ from wakeline.flights import (
     quality,
     rates,
     rotations,
+    spares,
     timing,
 )
 from wakeline.flights.downloads import Downloads, first_downloads
@@ -113,6 +115,16 @@ def delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return propagation.delay_chains(_legs(spark, data_dir))
 
 
+def schedule_buffer_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The knock-on delay that each carrier would avoid with more ground time at one airport."""
+    return buffers.buffer_savings(_raw(spark, data_dir))
+
+
+def spare_aircraft_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a late arrival is passed on, by the number of spare aircraft at the airport."""
+    return spares.spare_aircraft_effect(_raw(spark, data_dir), _airports(spark, data_dir))
+
+
 def named_airport_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three worst airports on each of the three rankings, by name."""
     return leaderboards.named_leaderboard(_legs(spark, data_dir), _airports(spark, data_dir))

@@ -14,7 +14,13 @@ _UNLISTED_ZONES = ("EST", "HST", "MST", "GMT+0", "GMT-0")
 
 
 def utc_times(legs: DataFrame, airports: DataFrame) -> DataFrame:
-    """Each leg's scheduled departure, departure and arrival in UTC.
+    """Each leg's scheduled departure, departure and arrival in UTC."""
+    times = ("crs_dep_time", "sched_dep_utc", "dep_utc", "arr_utc")
+    return with_utc_times(legs, airports).select("fl_date", "tail_num", *ROUTE, *times)
+
+
+def with_utc_times(legs: DataFrame, airports: DataFrame) -> DataFrame:
+    """Add ``sched_dep_utc``, ``dep_utc`` and ``arr_utc``.
 
     Only the scheduled clock belongs to the leg's date for certain, so the other two are reached by adding
     the delay and the elapsed time. A local time that a clock change skips or doubles takes the offset from
@@ -27,7 +33,7 @@ def utc_times(legs: DataFrame, airports: DataFrame) -> DataFrame:
         .withColumn("sched_dep_utc", F.convert_timezone(F.col("zone"), F.lit("UTC"), local))
         .withColumn("dep_utc", plus_seconds("sched_dep_utc", F.col("dep_delay") * MINUTE))
         .withColumn("arr_utc", plus_seconds("dep_utc", F.col("actual_elapsed_time") * MINUTE))
-        .select("fl_date", "tail_num", *ROUTE, "crs_dep_time", "sched_dep_utc", "dep_utc", "arr_utc")
+        .drop("zone")
     )
 
 
