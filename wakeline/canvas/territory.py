@@ -99,6 +99,7 @@ def pixel_lifetimes(placements: DataFrame) -> DataFrame:
             F.try_divide(F.sum(F.col("value") * F.col("frequency")), deaths).alias("mean_seconds"),
             interpolated(0.5).alias("median_seconds"),
         )
+        .where(F.col("overwritten") + F.col("surviving") > 0)
     )
 
 
