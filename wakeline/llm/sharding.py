@@ -54,14 +54,26 @@ def best_fit_decreasing(histogram: Histogram, capacity: int) -> list[Allotment]:
 
 
 def tightest_capacity(histogram: Histogram, shards: int) -> int:
-    """A capacity at which the groups fit into ``shards`` shards, and one byte below which they do not."""
+    """A capacity at which the groups fit into ``shards`` shards, and one byte below which they do not.
+
+    Best fit wastes so little that the search starts at an even share and usually ends there.
+    """
 
     def fits(capacity: int) -> bool:
         return all(allotment.shard < shards for allotment in best_fit_decreasing(histogram, capacity))
 
-    total = sum(size * groups for size, groups in histogram)
-    # Best fit leaves at most one shard half empty, so twice an even share is always enough.
-    return bisect_left(range(2 * total // shards + 1), True, lo=1, key=fits)
+    if sum(groups for _, groups in histogram) <= shards:
+        return 1
+    total, sharing = sum(size * groups for size, groups in histogram), shards
+    for size, groups in histogram:
+        if size * sharing <= total:
+            break
+        # A group above the even share takes a shard alone.
+        total, sharing = total - size * groups, sharing - groups
+    even_share, slack = -(-total // sharing), 0
+    while not fits(even_share + slack):
+        slack = 2 * slack + 1
+    return even_share + bisect_left(range(slack), True, (slack + 1) // 2, key=lambda extra: fits(even_share + extra))
 
 
 def assign_shards(
