@@ -80,3 +80,9 @@ def test_the_job_matches_brute_force(spark, sample_dir):
 def test_odd_rows_and_none(odd_docs, no_docs, unfriendly_session):
     assert counted(remove_repeats(odd_docs)) == counted(by_counting_windows(ODD_ROWS, 200))
     assert remove_repeats(no_docs).collect() == []
+
+
+def test_one_long_text_with_thousands_of_repeats(spark):
+    shared = prose(0, 60, "xyz")[:200]
+    (row,) = remove_repeats(documents(spark, [(1, "".join(f"{prose(n, 45)}{shared}" for n in range(3000)))])).collect()
+    assert len(row.spans) == 3000 and shared[:40].encode() not in row.kept

@@ -22,7 +22,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.numbers import holds, int_div
-from wakeline.llm.batches import flat_bytes, opens_run, ranges, rolling_hashes, text_slices, whole_groups
+from wakeline.llm.batches import (
+    binary_array,
+    flat_bytes,
+    offsets_of,
+    opens_run,
+    ranges,
+    rolling_hashes,
+    text_slices,
+    whole_groups,
+)
 from wakeline.llm.corpus import document_key, text_or_empty
 from wakeline.llm.prefix_free import Parse
 from wakeline.operators.skew import HotKeys, join_salted, keep_groups, rows_of, spread
@@ -142,10 +151,22 @@ def _in_parts(dictionary: DataFrame) -> DataFrame:
 
 def _with_bytes(passages: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch each ``passage`` from its text."""
+
+    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, some in text_slices(batch["text"]):
+                (data, offsets), lists = flat_bytes(some), batch["wanted"][rows]
+                owners = np.arange(len(some)).repeat(lists.value_lengths())
+                asked = pa.RecordBatch.from_struct_array(lists.flatten())
+                starts, stops = asked["start"].to_numpy(), asked["stop"].to_numpy()
+                found = binary_array(data[ranges(offsets[owners] + starts, stops - starts)], offsets_of(stops - starts))
+                columns = [batch["key"][rows].take(owners), *asked.columns, found.cast(pa.binary())]
+                yield pa.record_batch(columns, ["key", *asked.schema.names, "passage"])
+
+    # Spark's substring would copy a whole text for each of its passages.
     wanted = passages.groupBy("key").agg(F.collect_list(F.struct(*passages.drop("key").columns)).alias("wanted"))
-    passage = F.substring("text", F.col("start") + 1, F.col("stop") - F.col("start"))
-    fetched = texts.join(wanted, "key").select("key", "text", F.inline("wanted"))
-    return fetched.select("key", "start", "part", "split", passage.alias("passage"))
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*passages.dtypes, ("passage", "binary")])
+    return texts.join(wanted, "key").mapInArrow(fetch, schema).drop("stop")
 
 
 def _repeated_in_order(passages: DataFrame, width: int) -> DataFrame:
@@ -211,8 +232,15 @@ def _maximal_spans(stretches: DataFrame) -> DataFrame:
 
 def _outside(text: Column, spans: Column) -> Column:
     """The bytes of a text that lie in none of its ordered spans."""
-    starts = F.array_prepend(spans["stop"], F.lit(0).cast("long"))
-    stops = F.array_append(spans["start"], F.length(text))
-    pieces = F.zip_with(starts, stops, lambda start, stop: F.substring(text, start + 1, stop - start).cast("string"))
-    # Casts between bytes and text change nothing, whether or not the bytes are valid UTF-8.
-    return F.array_join(pieces, "").cast("binary")
+
+    def remainder(data: bytes, removed: list[dict[str, int]]) -> bytes:
+        starts, stops = [0, *(span["stop"] for span in removed)], [*(span["start"] for span in removed), None]
+        return b"".join(data[start:stop] for start, stop in zip(starts, stops, strict=True))
+
+    def remainders(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        return pa.array(map(remainder, texts.to_pylist(), lists.to_pylist()), pa.binary())
+
+    # Untouched texts need not travel to Python and back.
+    touched = F.size(spans) > 0
+    cut = F.arrow_udf(remainders, "binary")(F.when(touched, text).otherwise(F.lit(b"")), spans)
+    return F.when(touched, cut).otherwise(text)
