@@ -131,13 +131,19 @@ class BpeCodec:
 
 
 def compile_codec(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 250_000) -> BpeCodec:
-    """Count the words of all ``docs`` and compile at most ``lexicon_words`` of the most frequent."""
+    """Count the words of all ``docs``, and have one task compile at most ``lexicon_words`` of the most frequent."""
     spark, vocabulary = docs.sparkSession, Vocabulary(tokenizer_path)
+
+    def compile_words(rows: pa.Table) -> pa.Table:
+        words = rows["word"].combine_chunks()
+        encodings = zip(words.to_pylist(), vocabulary.encode_words(words).to_numpy(zero_copy_only=False), strict=True)
+        return pa.table({"file": [Lexicon.compile({word: tuple(ids.tolist()) for word, ids in encodings}).to_bytes()]})
+
     with workspace(spark) as hold:
-        words = most_frequent(hold(count_words(docs)), lexicon_words)["word"].combine_chunks()
-    lexicon = Lexicon.compile(dict(zip(words.to_pylist(), vocabulary.encode_words(words).to_pylist(), strict=True)))
+        frequent = most_frequent(hold(count_words(docs)), lexicon_words).select("word")
+        compiled = frequent.groupBy().applyInArrow(compile_words, "file binary").collect()
     path = scratch_path(spark, "lexicon")
-    Storage(spark).write_bytes(path, lexicon.to_bytes())
+    Storage(spark).write_bytes(path, compiled[0].file if compiled else Lexicon.compile({}).to_bytes())
     spark.sparkContext.addFile(path)
     return BpeCodec(vocabulary, path.rpartition("/")[2])
 

@@ -39,7 +39,7 @@ def count_words(docs: DataFrame, fold_case: bool = False, **subsets: Column) ->
     return counted.groupBy("word").agg(*(F.sum(name).alias(name) for name in names))
 
 
-def most_frequent(words: DataFrame, count: int) -> pa.Table:
+def most_frequent(words: DataFrame, count: int) -> DataFrame:
     """At most ``count`` rows of a stored table of :func:`count_words`: all words above some number of occurrences.
 
     That threshold comes from a histogram, so no task gathers the leading words of all the others.
@@ -51,7 +51,7 @@ def most_frequent(words: DataFrame, count: int) -> pa.Table:
         if count < 0:
             threshold = occurrences
             break
-    return short.where(F.col("occurrences") > threshold).toArrow()
+    return short.where(F.col("occurrences") > threshold)
 
 
 def sum_over_words(docs: DataFrame, words: DataFrame, values: Sequence[str], frequent_words: int) -> DataFrame:
@@ -60,7 +60,7 @@ def sum_over_words(docs: DataFrame, words: DataFrame, values: Sequence[str], fre
     ``words`` is a stored table with a row for every case-folded word of ``docs``. Up to ``frequent_words`` of them are
     sent to the tasks and looked up there. Only the others are joined, so the join is small and has no hot key.
     """
-    frequent = most_frequent(words, frequent_words)
+    frequent = most_frequent(words, frequent_words).toArrow()
     listed = frequent["word"].combine_chunks().cast(pa.large_binary())
     amounts = [np.append(frequent[name].to_numpy(), 0.0) for name in values]
 
