@@ -11,6 +11,7 @@ from wakeline.llm.curriculum import Curriculum, plan_curriculum, repeating_sched
 from wakeline.llm.exact_dedup import mark_copies
 from wakeline.llm.language_id import learn_languages
 from wakeline.llm.lm_scoring import load_pieces, score_documents
+from wakeline.llm.order_minhash import OrderMinHash
 from wakeline.llm.quality import QualityModel, learn_quality
 from wakeline.llm.sharding import assign_shards
 from wakeline.llm.simhash import near_copy_groups
@@ -50,6 +51,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Order MinHash signature."""
+    return OrderMinHash().fingerprints(read_documents(spark, data_dir))
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     return tokenized(read_documents(spark, data_dir), tokenizer_dir).drop("ids")
@@ -92,6 +98,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", is_held_out(CLASSIFIER_FOLDS).alias("held_out"), "score", "predicted")
 
 
+JOBS = (
+    shard_manifest,
+    source_mix,
+    document_languages,
+    document_fingerprints,
+    token_digests,
+    document_likelihoods,
+    exact_copies,
+    near_copies,
+    repeated_passages,
+    quality_scores,
+)
+
+
 def quality_model_for(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """The classifier that the labels teach, without those that are held out."""
     return learn_quality(docs, labels.where(~is_held_out(CLASSIFIER_FOLDS)))
