@@ -1,26 +1,28 @@
 """A quality classifier: a support vector machine over n-gram indicators scaled by naive Bayes log-count ratios.
 
-Spark draws a bounded sample of the labelled documents and turns it into indicators. The model is fitted on that sample
-and has a fixed size. It then scores every whole text where it is read, without a shuffle.
+Spark draws a bounded sample of the labelled documents and turns it into indicators. Tasks fit the model and its
+cross-validation folds side by side. The model has a fixed size, and scores every whole text where it is read.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.llm.batches import list_array, map_texts
 from wakeline.llm.ngrams import BUCKETS, indicators
 from wakeline.llm.svm import NaiveBayesSvm, fit_sigmoid, sigmoid
-from wakeline.sources.scratch import workspace
+from wakeline.sources.scratch import Hold, workspace
 
 # Wrongly dropping a good document is taken to be worse than keeping a bad one.
 MIN_SCORE = 0.3
 CALIBRATION_FOLDS = 3
 
+_NO_FOLD = -1
+_FIT = "left_out int, margins array<double>, good array<boolean>, svm binary"
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -55,45 +57,48 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000
     ignored, and a repeated id counts once. The curve is fitted on margins from cross-validation. Unless there are
     examples of both kinds, every text scores the smoothed share of good ones, which is 0.5 without any.
     """
-    examples, good = _sample(docs, labels, max_examples)
-    svm = NaiveBayesSvm.fit(examples, good, BUCKETS, cost)
-    if good.all() or not good.any():
-        return QualityModel(svm, 0.0, float(np.log((good.sum() + 1) / ((~good).sum() + 1))))
-    if min(good.sum(), (~good).sum()) < CALIBRATION_FOLDS:
-        return QualityModel(svm, *fit_sigmoid(_margins(svm, examples), good))
-
-    # Each kind is dealt to the folds in turn, so every fold has both.
-    folds, margins = np.where(good, good.cumsum(), (~good).cumsum()) % CALIBRATION_FOLDS, np.zeros(len(good))
-    for fold in range(CALIBRATION_FOLDS):
-        unseen = folds == fold
-        margins[unseen] = _margins(NaiveBayesSvm.fit(examples[~unseen], good[~unseen], BUCKETS, cost), examples[unseen])
-    return QualityModel(svm, *fit_sigmoid(margins, good))
-
-
-def _sample(docs: DataFrame, labels: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each sampled document's array of buckets, and whether it is good."""
+    with workspace(docs.sparkSession) as hold:
+        folds = F.explode(F.sequence(F.lit(_NO_FOLD), F.lit(CALIBRATION_FOLDS - 1)))
+        copies = _sample(docs, labels, max_examples, hold).withColumn("left_out", folds)
+        copies = copies.repartitionById(CALIBRATION_FOLDS + 1, "left_out")
+        fits = sorted(copies.groupBy("left_out").applyInArrow(lambda rows: _fit(rows, cost), _FIT).collect())
+    good, bad = (fits[0].good.count(verdict) if fits else 0 for verdict in (True, False))
+    if not good or not bad:
+        return QualityModel(NaiveBayesSvm(*np.zeros((2, BUCKETS)), 0.0), 0.0, np.log((good + 1) / (bad + 1)))
+    # With too few examples of a kind to go round, the model's own margins have to do.
+    tests = fits[1:] if min(good, bad) >= CALIBRATION_FOLDS else fits[:1]
+    curve = fit_sigmoid(*(np.concatenate([fit[column] for fit in tests]) for column in ("margins", "good")))
+    return QualityModel(NaiveBayesSvm.from_bytes(fits[0].svm), *curve)
+
+
+def _sample(docs: DataFrame, labels: DataFrame, size: int, hold: Hold) -> DataFrame:
+    """At most ``size`` rows ``(doc_id, good, fold, buckets)``. Each kind is dealt to the folds in turn."""
 
     def bucket_lists(texts: pa.LargeBinaryArray) -> pa.Array:
         owners, buckets = indicators(texts)
         return list_array(buckets, np.searchsorted(owners, np.arange(len(texts) + 1)))
 
-    with workspace(docs.sparkSession) as hold:
-        verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("good"))
-        verdicts = hold(verdicts.where(F.col("good").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi"))
-        # Thinning first keeps the tasks from sending `size` rows each to the one that takes the top.
-        thinned = verdicts.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, verdicts.count()))) < 2 * size)
-        chosen = thinned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-        sample = (
-            docs.select("doc_id", "text")
-            .join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "good", map_texts("text", bucket_lists, "array<int>").alias("buckets"))
-            .groupBy("doc_id", "good")
-            .agg(F.max("buckets").alias("buckets"))
-            .toArrow()
-            .sort_by("doc_id")
-        )
-    return sample["buckets"].to_numpy(), sample["good"].to_numpy() == 1
-
-
-def _margins(svm: NaiveBayesSvm, examples: Sequence[np.ndarray]) -> np.ndarray:
-    return np.concatenate([svm.margins(np.zeros_like(some), some, 1) for some in examples])
+    verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("good"))
+    verdicts = hold(verdicts.where(F.col("good").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi"))
+    # Thinning first keeps the tasks from sending `size` rows each to the one that takes the top.
+    thinned = verdicts.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, verdicts.count()))) < 2 * size)
+    fold = F.row_number().over(Window.partitionBy("good").orderBy("doc_id")) % CALIBRATION_FOLDS
+    chosen = thinned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size).withColumn("fold", fold)
+    return (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")
+        .withColumn("buckets", map_texts("text", bucket_lists, "array<int>"))
+        .groupBy(*chosen.columns)
+        .agg(F.max("buckets").alias("buckets"))
+    )
+
+
+def _fit(rows: pa.Table, cost: float) -> pa.Table:
+    """Fit without the fold ``left_out``, and return its margins. Without one, return all margins and the machine."""
+    order, left_out = rows["doc_id"].to_numpy().argsort(), rows["left_out"][0].as_py()
+    examples, good, folds = (rows[name].to_numpy()[order] for name in ("buckets", "good", "fold"))
+    good, seen = good == 1, folds != left_out
+    svm = NaiveBayesSvm.fit(examples[seen], good[seen], BUCKETS, cost)
+    tested, stored = (seen, svm.to_bytes()) if left_out == _NO_FOLD else (~seen, b"")
+    margins = np.array([svm.margins(np.zeros_like(some), some, 1)[0] for some in examples[tested]])
+    return pa.table({"left_out": rows["left_out"][:1], "margins": [margins], "good": [good[tested]], "svm": [stored]})

@@ -42,6 +42,15 @@ class NaiveBayesSvm:
                 break
         return cls(ratios, weights, bias)
 
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "NaiveBayesSvm":
+        numbers = np.frombuffer(stored, "<f4")
+        return cls(*numbers[:-1].reshape(2, -1), float(numbers[-1]))
+
+    def to_bytes(self) -> bytes:
+        """The ratios, the weights and the bias in single precision."""
+        return np.concatenate([self.ratios, self.weights, [self.bias]]).astype("<f4").tobytes()
+
     def margins(self, owners: np.ndarray, buckets: np.ndarray, count: int) -> np.ndarray:
         """The signed margins of ``count`` examples, given as pairs of an example's index and one of its buckets."""
         ratios = self.ratios.take(buckets)
