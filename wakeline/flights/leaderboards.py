@@ -1,19 +1,20 @@
 """The airport rankings side by side, ready to publish."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.flights.propagation import source_delay_airports
-from wakeline.flights.rates import arrival_delay_rates, departure_delay_rates
+from wakeline.flights.propagation import source_delay_airports, source_delay_counts
+from wakeline.flights.rates import departure_delay_rates, movements, rank_busier_half
 from wakeline.functions.numbers import int_div
 
 
 def named_leaderboard(legs: DataFrame, airports: DataFrame, top: int = 3) -> DataFrame:
     """The worst airports for late departures, late arrivals and source delays, with names and percentages."""
-    rankings = {"departure": departure_delay_rates, "arrival": arrival_delay_rates, "source": source_delay_airports}
-    boards = reduce(DataFrame.union, (rank(legs).withColumn("board", F.lit(name)) for name, rank in rankings.items()))
+    board = F.when(F.col("leaves"), "departure").otherwise("arrival").alias("board")
+    traffic = movements(legs).groupBy(board, "airport_id")
+    counts = traffic.agg(F.count("*").alias("flights"), F.count_if("late").alias("delayed"))
+    sources = source_delay_counts(legs).withColumn("board", F.lit("source"))
+    boards = rank_busier_half(counts.unionByName(sources), ["board"])
     # Integers keep an exact half from being tipped downwards by floating point.
     hundredths = int_div(F.col("delayed") * 20_000 + F.col("flights"), F.col("flights") * 2)
     return (

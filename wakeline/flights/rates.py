@@ -1,5 +1,7 @@
 """How often flights leave and arrive late at each airport."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ def with_rate(counts: DataFrame) -> DataFrame:
     return counts.withColumn("rate", F.try_divide("delayed", "flights"))
 
 
-def rank_busier_half(counts: DataFrame) -> DataFrame:
-    """Keep the airports with more flights than the median, whose rates are not mere noise, and rank them."""
-    return rank_by_metric(with_rate(above_median(counts, "flights")), "rate", ["airport_id"])
+def rank_busier_half(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Keep the airports with more flights than their group's median, whose rates are not mere noise, and rank them."""
+    return rank_by_metric(with_rate(above_median(counts, "flights", keys)), "rate", ["airport_id"], keys)
 
 
 def departure_delay_rates(legs: DataFrame) -> DataFrame:
@@ -35,21 +37,24 @@ def arrival_delay_rates(legs: DataFrame) -> DataFrame:
     return rank_busier_half(delay_counts(legs, "dest_airport_id", "arr_del_15"))
 
 
+def movements(legs: DataFrame) -> DataFrame:
+    """Each leg twice, with the ``airport_id`` that it ``leaves`` or reaches, and whether it is ``late`` there."""
+
+    def movement(airport: str, late: str, leaves: bool) -> Column:
+        return F.struct(F.col(airport).alias("airport_id"), F.col(late).alias("late"), F.lit(leaves).alias("leaves"))
+
+    both = F.array(movement("origin_airport_id", "dep_del_15", True), movement("dest_airport_id", "arr_del_15", False))
+    return legs.select("*", F.inline(both))
+
+
 def airport_traffic(legs: DataFrame, *keys: Column) -> DataFrame:
     """Per airport and further keys, ``departures``, ``dep_rate``, ``arrivals`` and ``arr_rate`` from one scan.
 
     A side without legs has a count of 0 and a null rate. This also works on a stream.
     """
-
-    def movement(airport: str, late: str, leaves: bool) -> Column:
-        return F.struct(F.col(airport).alias("airport_id"), F.col(late).alias("late"), F.lit(leaves).alias("leaves"))
-
-    movements = F.array(
-        movement("origin_airport_id", "dep_del_15", True), movement("dest_airport_id", "arr_del_15", False)
-    )
     leaves, late = F.col("leaves"), F.col("late")
     return (
-        legs.select("*", F.inline(movements))
+        movements(legs)
         .groupBy("airport_id", *keys)
         .agg(
             F.count_if(leaves).alias("departures"),
