@@ -26,7 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wakeline-"))
+    temporary = Storage(spark).new_folder(f"file:{tempfile.gettempdir()}", "wakeline")
+    temporary.discard_on_exit()
+    context.setCheckpointDir(temporary.path)
     return context.getCheckpointDir()
 
 
