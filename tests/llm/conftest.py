@@ -1,7 +1,12 @@
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
 
+# Spark keeps the machine busy, so the time that it takes to draw examples says nothing.
+settings.register_profile("busy", suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("busy")
+
 
 @pytest.fixture(scope="session")
 def odd_docs(spark):

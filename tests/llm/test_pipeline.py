@@ -6,6 +6,9 @@ from tests.llm.corpora import counted, documents, prose, tokenizer_file
 from tests.rows import frame
 from wakeline.llm import queries
 from wakeline.llm.corpus import LABELS, read_documents
+from wakeline.llm.exact_dedup import drop_copies
+from wakeline.llm.sharding import write_shards
+from wakeline.llm.simhash import drop_near_copies
 from wakeline.sources.scratch import materialize
 
 CLEAN = {number: prose(number, 400) for number in range(120)}
@@ -57,3 +60,9 @@ def test_odd_rows_and_extra_columns_pass_through(spark, odd_docs, planted_dir):
 
 def test_no_documents(spark, no_docs, planted_dir):
     assert all(stage.isEmpty() for stage in stage_results(spark, no_docs, planted_dir))
+
+
+def test_operators_chain_without_stored_stages(odd_docs, tmp_path):
+    unique = drop_near_copies(drop_copies(odd_docs), max_distance=3)
+    written = write_shards(unique, str(tmp_path / "shards"), capacity=1 << 30)
+    assert sorted(written.select("shard", "slot").collect()) == [(0, slot) for slot in range(10)]

@@ -65,7 +65,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000
     good, bad = (fits[0].good.count(verdict) if fits else 0 for verdict in (True, False))
     if not good or not bad:
         return QualityModel(NaiveBayesSvm(*np.zeros((2, BUCKETS)), 0.0), 0.0, np.log((good + 1) / (bad + 1)))
-    # With too few examples of a kind to go round, the model's own margins have to do.
+    # With fewer examples of a kind than folds, the model's own margins have to do.
     tests = fits[1:] if min(good, bad) >= CALIBRATION_FOLDS else fits[:1]
     curve = fit_sigmoid(*(np.concatenate([fit[column] for fit in tests]) for column in ("margins", "good")))
     return QualityModel(NaiveBayesSvm.from_bytes(fits[0].svm), *curve)
