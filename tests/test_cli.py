@@ -26,11 +26,20 @@ def test_from_the_raw_export_to_reports_and_live_results(run, tmp_path):
     assert "#FF4500" in run("follow", "canvas", tmp_path / "ingest" / "placements", tmp_path / "canvas")
 
 
+def test_own_time_formats_and_opening_minutes_can_be_given(run, tmp_path):
+    rows = [("02.04.2022 12:30", "a", "#000000", "1,1"), ("2022-04-01 13:20:00 UTC", "a", "#FF4500", "2,2")]
+    export = write_export(tmp_path / "export.csv", rows)
+    shown = run("ingest-mixed-times", export, tmp_path / "table", "--format", "european", "DD.MM.YYYY hh:mm")
+    assert "2022-04-02 12:30:00" in shown and "european" in shown
+    assert run("opening-study", export, tmp_path / "study", "--minutes", 20).count("#FF4500") == 2
+
+
 def test_from_monthly_files_to_a_table_of_legs(run, spark, tmp_path):
     for month in ("2024-01", "2024-02"):
         write_file(
             tmp_path / "in" / f"{month}.csv", [",".join(HEADER), flight_line(record(f"{month}-01", dep_time="0530"))]
         )
+    assert run("catalog", tmp_path / "in").count("current") == 2
     run("concat", tmp_path / "in" / "*.csv", tmp_path / "merged")
     run("ingest-flights", tmp_path / "merged", tmp_path / "legs")
     assert tuples(spark.read.parquet(str(tmp_path / "legs")).select("dep_time")) == [(330,), (330,)]
