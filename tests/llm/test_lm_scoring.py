@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, documents, tokenizer_file, words_of
 from tests.rows import nulls_first, tuples
-from wakeline.llm import queries
+from wakeline.llm import lattice, queries
 from wakeline.llm.corpus import is_held_out, read_documents
 from wakeline.llm.lattice import PieceModel
 from wakeline.llm.lm_scoring import load_pieces, score_documents
@@ -59,6 +59,32 @@ def test_expected_uses_weigh_all_segmentations(words):
     assert found == pytest.approx([expected[piece] for piece in sorted(sorted(CHANCES), key=len)])
 
 
+@pytest.mark.parametrize("lockstep_bytes", [0, 3, lattice.MAX_LOCKSTEP_BYTES])
+@pytest.mark.parametrize("word", ["b" * 150, "ab" * 80, "aab" * 50, "abababb" * 20], ids=lambda word: word[:7])
+def test_long_words_match_the_plain_recursion(monkeypatch, word, lockstep_bytes):
+    def prefix_sums(text, chances):
+        sums = [1.0]
+        for end in range(1, len(text) + 1):
+            sums.append(sum(sums[-len(p)] * chance for p, chance in chances.items() if p and text[:end].endswith(p)))
+        return sums
+
+    text = " " + word
+    ahead = prefix_sums(text, CHANCES)
+    behind = prefix_sums(text[::-1], {piece[::-1]: chance for piece, chance in CHANCES.items()})[::-1]
+    uses = [
+        sum(ahead[at] * CHANCES[p] * behind[at + len(p)] for at in range(len(text)) if p and text.startswith(p, at))
+        for p in sorted(sorted(CHANCES), key=len)
+    ]
+    monkeypatch.setattr(lattice, "MAX_LOCKSTEP_BYTES", lockstep_bytes)
+    assert TOY.log_marginals(as_array([word, word])) == pytest.approx([math.log(ahead[-1])] * 2)
+    found = TOY.expected_uses(as_array([word]), np.ones(1))[np.isfinite(TOY.log_probs)]
+    assert found == pytest.approx(np.array(uses) / ahead[-1])
+
+
+def test_a_word_without_a_segmentation_does_not_affect_its_neighbours():
+    assert np.exp(TOY.log_marginals(as_array(["a", "acb", "b"]))) == pytest.approx([marginal(" a"), 0, marginal(" b")])
+
+
 def test_a_document_scores_its_whole_lattice(spark):
     docs = documents(spark, [(1, "ABab\n bab  a"), (2, None)])
     scores = [row[-1] for row in tuples(score_documents(docs, TOY, F.lit(True), passes=0))]

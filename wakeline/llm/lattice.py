@@ -2,21 +2,29 @@
 
 A word's lattice has a node before and after each of its bytes, with a leading space, and an edge for every piece that
 matches between two nodes. A path's probability is the product of its pieces' probabilities.
+
+All paths pass through a node that no edge jumps over. Such nodes cut a lattice into *stretches* whose probabilities
+multiply, so the stretches of a long text without spaces are summed side by side, just as short words are.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wakeline.llm.batches import find_sorted, flat_bytes, in_lockstep
+from wakeline.llm.batches import find_sorted, flat_bytes
 
 # The piece that starts a word, alone or as the first byte of a longer one.
 WORD_START = b" "
 # The piece that ends a text.
 END = b""
+# The first so many bytes of all stretches take an array pass each. Longer stretches go on edge by edge.
+MAX_LOCKSTEP_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -44,45 +52,76 @@ class PieceModel:
 
     def log_marginals(self, words: pa.LargeBinaryArray) -> np.ndarray:
         """The logarithm of each word's probability, summed over all its segmentations."""
-        edges, firsts, lasts = self._lattice(words)
-        return self._forward(edges, firsts, lasts)[lasts]
+        lattice = self._lattice(words)
+        forward = lattice.forward(self.log_probs)
+        return np.bincount(lattice.words, forward[lattice.cuts[1:]], len(words)).astype(float)
 
     def expected_uses(self, words: pa.LargeBinaryArray, counts: np.ndarray) -> np.ndarray:
         """How often each node's piece is used in so many occurrences of each word, segmentations weighted by chance."""
-        edges, firsts, lasts = self._lattice(words)
-        forward = self._forward(edges, firsts, lasts)
-        # Going backwards, each node's visits are shared among the edges that lead to it.
-        visits, uses = np.zeros(len(forward)), np.zeros(len(self.log_probs))
-        visits[lasts] = counts
-        for step, running in in_lockstep(lasts, lasts - firsts):
-            lengths, columns = np.nonzero(edges[:, running - step])
-            heads = running[columns] - step
-            tails, pieces = heads - lengths - 1, edges[lengths, heads]
-            flows = visits[heads] * np.exp(forward[tails] + self.log_probs[pieces] - forward[heads])
-            visits[tails] += flows
-            np.add.at(uses, pieces, flows)
-        return uses
-
-    def _lattice(self, words: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``edges[n - 1, node]`` is the piece of ``n`` bytes that ends at a node, or 0; and each word's end nodes."""
-        # No piece holds a line break, so it gives a word's last node a place that no edge leaves.
-        start, stop, nothing = (pa.scalar(part, pa.large_binary()) for part in (WORD_START, b"\n", b""))
-        data, offsets = flat_bytes(pc.binary_join_element_wise(start, words, stop, nothing))
-        piece_at = np.arange(len(self.log_probs), dtype=np.int32) * np.isfinite(self.log_probs)
+        lattice = self._lattice(words)
+        flows = counts[lattice.words[lattice.stretches]] * lattice.edge_chances(self.log_probs)
+        return np.bincount(lattice.pieces, flows, len(self.log_probs))
+
+    def _lattice(self, words: pa.LargeBinaryArray) -> "_Lattice":
+        """Walk the trie from every byte of the words, which stand in a row. No piece reaches into the next word."""
+        start, nothing = (pa.scalar(part, pa.large_binary()) for part in (WORD_START, b""))
+        data, offsets = flat_bytes(pc.binary_join_element_wise(start, words, nothing))
+        # No piece holds a line break, so one ends every walk that gets to the end.
+        data = np.append(data, np.uint8(ord("\n")))
+        is_piece = np.isfinite(self.log_probs)
         edges, cursors, prefixes = [], np.arange(len(data)), np.zeros(len(data), np.int64)
-        while len(cursors) or not edges:
+        reach = cursors.copy()
+        while len(cursors):
             found, arcs = find_sorted(self.arcs, prefixes << 8 | data[cursors])
             cursors, prefixes = cursors[found] + 1, arcs + 1
-            edges.append(np.zeros(len(data), np.int32))
-            edges[-1][cursors] = piece_at[prefixes]
-        return np.array(edges), offsets[:-1], offsets[1:] - 1
-
-    def _forward(self, edges: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-        """The forward recursion: the logarithm of the probability of all paths from a word's start to each node."""
-        weights = np.concatenate([[-np.inf], self.log_probs[1:]])
-        forward, lengths = np.zeros(edges.shape[1]), np.arange(1, len(edges) + 1)[:, None]
-        for step, running in in_lockstep(firsts, lasts - firsts):
-            heads = running + step + 1
-            arriving = forward[heads - lengths[: step + 1]] + weights[edges[: step + 1, heads]]
-            forward[heads] = np.logaddexp.reduce(arriving)
-        return forward
+            heads, pieces = cursors[is_piece[prefixes]], prefixes[is_piece[prefixes]]
+            tails = heads - len(edges) - 1
+            reach[tails] = heads
+            edges.append(np.array([tails, heads, pieces], np.int32))
+        tails, heads, pieces = np.hstack(edges)
+        is_cut = np.append(0, np.maximum.accumulate(reach)[:-1]) <= np.arange(len(reach))
+        cuts, stretches = np.flatnonzero(is_cut), is_cut.cumsum(dtype=np.int32)[tails] - 1
+        return _Lattice(tails, heads, pieces, stretches, cuts, np.searchsorted(offsets, cuts[1:]) - 1)
+
+
+class _Lattice(NamedTuple):
+    """Each edge's two nodes, piece and stretch. Stretch ``n`` of word ``words[n]`` lies between two of the ``cuts``."""
+
+    tails: np.ndarray
+    heads: np.ndarray
+    pieces: np.ndarray
+    stretches: np.ndarray
+    cuts: np.ndarray
+    words: np.ndarray
+
+    def forward(self, log_probs: np.ndarray) -> np.ndarray:
+        """The forward recursion: the log-probability of all paths to each node from the cut before it."""
+        return _log_path_sums(self.tails, self.heads, self.cuts[self.stretches], log_probs[self.pieces], self.cuts[-1])
+
+    def edge_chances(self, log_probs: np.ndarray) -> np.ndarray:
+        """The share of its stretch's probability that goes through each edge."""
+        weights, starts, stops = log_probs[self.pieces], self.cuts[self.stretches], self.cuts[self.stretches + 1]
+        forward = self.forward(log_probs)
+        backward = _log_path_sums(self.heads, self.tails, stops, weights, self.cuts[-1])
+        before = np.where(self.tails == starts, 0, forward[self.tails])
+        after = np.where(self.heads == stops, 0, backward[self.heads])
+        return np.exp(before + weights + after - forward[stops])
+
+
+def _log_path_sums(
+    sources: np.ndarray, targets: np.ndarray, origins: np.ndarray, weights: np.ndarray, last_node: int
+) -> np.ndarray:
+    """For each node, the logarithm of the sum over all paths that lead to it from the origin of their edges."""
+    # An origin also ends another stretch, so paths leave from a spare node that has probability 1.
+    sums = np.append(np.full(last_node + 1, -np.inf), 0.0)
+    sources, depths = np.where(sources == origins, -1, sources), np.abs(targets - origins)
+    order = depths.astype(np.min_scalar_type(depths.max(initial=0))).argsort(kind="stable")
+    bounds = np.searchsorted(depths[order], np.arange(MAX_LOCKSTEP_BYTES + 1), "right")
+    for start, stop in pairwise(bounds):
+        level = order[start:stop]
+        np.logaddexp.at(sums, targets[level], sums[sources[level]] + weights[level])
+    known, deep = memoryview(sums), order[bounds[-1] :]
+    for source, target, weight in zip(*(memoryview(part[deep]) for part in (sources, targets, weights)), strict=True):
+        old, new = known[target], known[source] + weight
+        known[target] = new if old == -math.inf else max(old, new) + math.log1p(math.exp(-abs(old - new)))
+    return sums[:-1]
