@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.events import shuffled_rows, task_metrics
 from tests.rows import frame, tuples
 from tests.settings import configured
 from wakeline.operators import similar_sets
@@ -144,3 +145,12 @@ def test_hot_is_relative_to_a_partition_and_no_hot_key_is_left_out(spark):
         hot = HotKeys.find(keys, ["id"], "rows")
         salts = tuples(keys.groupBy(hot.matches(), hot.salts(4000)).agg(F.count("*"), F.max("id")))
     assert salts == [(False, 1, 50_000, 51_499), (True, 3, 1500, 1499)]
+
+
+@pytest.mark.parametrize("hot_rows", [0, 100_000])
+def test_hot_keys_are_counted_exactly_without_shuffling_the_others(spark, tmp_path, hot_rows):
+    keys = spark.range(300_000, numPartitions=4).select(F.when(F.col("id") >= hot_rows, F.col("id")).alias("key"))
+    with task_metrics(spark, tmp_path) as tasks:
+        hot = HotKeys.find(keys, ["key"])
+    assert list(hot.rows.values()) == ([hot_rows] if hot_rows else [])
+    assert sum(shuffled_rows(tasks)) < 10_000

@@ -19,6 +19,9 @@ HOT_PARTITION_SHARE = 1 / 4
 # A key with no more rows than this is not worth splitting, however small the partitions are.
 HARMLESS_ROWS = 10_000
 
+# So many that a bucket of ordinary keys stays far below the size of a hot key.
+_BUCKETS_PER_PARTITION = 64
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -32,11 +35,22 @@ class HotKeys:
 
     @classmethod
     def find(cls, df: DataFrame, columns: Sequence[str], weight: str | None = None) -> "HotKeys":
-        """Count the rows per key now, reading only these columns. ``weight`` counts rows counted before."""
-        counts = df.groupBy(F.xxhash64(*columns)).agg((F.sum(weight) if weight else F.count("*")).alias("rows"))
-        partition_rows = counts.agg(F.sum("rows")).scalar() / shuffle_partitions(df)
+        """Find them now and exactly, reading only these columns. ``weight`` counts rows counted before.
+
+        A hot key makes its bucket of hashes hot. So buckets are counted first, and then only the keys in hot ones,
+        which spares a shuffle of all keys.
+        """
+        key, partitions = F.xxhash64(*columns), shuffle_partitions(df)
+        bucket = F.pmod(key, F.lit(partitions * _BUCKETS_PER_PARTITION))
+        rows = (F.sum(weight) if weight else F.count("*")).alias("rows")
+        loads = df.groupBy(bucket.alias("bucket")).agg(rows)
+        partition_rows = loads.agg(F.sum("rows")).scalar() / partitions
         limit = F.greatest(F.lit(HARMLESS_ROWS), partition_rows * HOT_PARTITION_SHARE)
-        return cls(columns, dict(counts.where(F.col("rows") > limit).collect()))
+        crowded = loads.withColumn("limit", limit).where(F.col("rows") > F.col("limit")).collect()
+        if not crowded:
+            return cls(columns, {})
+        counts = df.where(bucket.isin([load.bucket for load in crowded])).groupBy(key).agg(rows)
+        return cls(columns, dict(counts.where(F.col("rows") > crowded[0].limit).collect()))
 
     def matches(self) -> Column:
         """Whether a row has one of these keys. A rare false match costs time but never changes a result."""
