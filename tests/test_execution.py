@@ -50,6 +50,13 @@ def test_a_thumbnail_takes_one_scan_and_no_users(spark, sample_dir):
     assert plan.count("ReadSchema") == 1 and "user_id" not in plan
 
 
+@pytest.mark.parametrize("picture", [pictures.first_pixels, pictures.final_canvas])
+def test_pictures_reduce_the_placements_before_they_sort_anything(spark, sample_dir, picture):
+    plan = plan_of(picture(read_table(spark, sample_dir, "placements")))
+    from_the_scan = plan[re.search(r"^\(\d+\) Scan parquet", plan, re.MULTILINE).start() :]
+    assert re.search(r"HashAggregate|Sort", from_the_scan)[0] == "HashAggregate"
+
+
 def test_the_filters_of_a_salted_search_for_groups_reach_the_scan(spark, awkward_dir, unfriendly_session, monkeypatch):
     def stop_with_plan(members, _):
         raise InterruptedError(plan_of(members))

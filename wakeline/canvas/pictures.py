@@ -1,6 +1,6 @@
 """The canvas as a picture: at first, in its opening minutes, hour by hour, and at the end."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import reduce
 from operator import or_
@@ -21,7 +21,7 @@ EARLY_MINUTES = 10
 
 def first_pixels(placements: DataFrame) -> DataFrame:
     """The earliest placement of every painted cell. Untimed ones come last; ties go to the smaller colour."""
-    return first_row_per_key(painted(placements), CELL, ["placed_at", "pixel_color"])
+    return first_row_per_key(_once_per_color(placements, F.min), CELL, ["placed_at", "pixel_color"])
 
 
 def draw_first_pixels(placements: DataFrame, raster: str) -> DataFrame:
@@ -63,7 +63,7 @@ def draw_early_activity(
 
 def final_canvas(placements: DataFrame) -> DataFrame:
     """The finished picture as one row of hex digits per scan line, white where nobody painted."""
-    cells = timed(painted(placements)).groupBy(*CELL).agg(_latest_color())
+    cells = _once_per_color(timed(placements), F.max).groupBy(*CELL).agg(_latest_color())
     return scan_lines(cells, SIZE, SIZE, WHITE)
 
 
@@ -84,6 +84,14 @@ def timelapse(placements: DataFrame, frame_seconds: int = HOUR) -> DataFrame:
     )
 
 
+def _once_per_color(placements: DataFrame, choose: Callable[[str], Column]) -> DataFrame:
+    """The painted placements, with one chosen time for each cell and spelling of a colour.
+
+    Spark picks a time in a hash table, but sorts its input to pick a pair of time and colour. This leaves it few rows.
+    """
+    return painted(placements.groupBy(*CELL, "pixel_color").agg(choose("placed_at").alias("placed_at")))
+
+
 def _latest_color() -> Column:
     """Aggregate: the colour of the latest placement, ties going to the greater colour."""
     return F.max(F.struct("placed_at", "pixel_color"))["pixel_color"].alias("pixel_color")
