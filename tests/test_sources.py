@@ -144,6 +144,21 @@ def test_a_stopped_transaction_shows_in_no_table(spark, tmp_path):
         assert reader.read(NOTES).isEmpty() and reader.read(TOTALS).isEmpty()
 
 
+def test_the_newest_commit_is_found_without_a_listing_and_after_old_ones_expired(spark, tmp_path, monkeypatch):
+    writer = TableStore(spark, tmp_path / "whole")
+    with monkeypatch.context() as patch:
+        patch.delattr(store_module.Storage, "names_in")
+        for number in range(1, 19):
+            with writer.transaction(batch_id=number):
+                pass
+            reader = TableStore(spark, tmp_path / "whole")
+            assert (reader.version, reader.batch_id) == (number, number)
+    for commit in sorted((tmp_path / "whole" / "commits").iterdir())[-3:]:
+        manifest = (commit / "manifest.json").read_text()
+        write_file(tmp_path / "recent" / "commits" / commit.name / "manifest.json", [manifest])
+    assert TableStore(spark, tmp_path / "recent").batch_id == 18
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     first, second = TableStore(spark, tmp_path), TableStore(spark, tmp_path)
     with first.transaction():
