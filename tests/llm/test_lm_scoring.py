@@ -8,8 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.events import shuffled_rows, task_metrics
 from tests.llm.corpora import ODD_ROWS, documents, tokenizer_file, words_of
 from tests.rows import nulls_first, tuples
+from tests.settings import configured
 from wakeline.llm import lattice, queries
 from wakeline.llm.corpus import is_held_out, read_documents
 from wakeline.llm.lattice import PieceModel
@@ -124,3 +126,19 @@ def test_adapting_copes_with_odd_rows_and_none(odd_docs, no_docs, pieces):
     scores = [row.score for row in score_documents(odd_docs, pieces, F.col("doc_id") > 7).collect()]
     assert len(scores) == len(ODD_ROWS) and all(-math.inf < score < 0 for score in scores)
     assert score_documents(no_docs, pieces, F.lit(True)).collect() == []
+
+
+def test_a_frequent_word_too_long_to_be_listed_does_not_meet_in_one_task(spark, tmp_path):
+    text = F.when(F.col("id") % 3 == 0, "ab" * 40).otherwise("a b")
+    docs = spark.range(45_000, numPartitions=16).select(F.col("id").alias("doc_id"), text.alias("text"))
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.minPartitionNum": "16",
+    }
+    with configured(spark, many_tasks), task_metrics(spark, tmp_path) as tasks:
+        scores = tuples(score_documents(docs, TOY, F.lit(True), passes=0).groupBy("score").count())
+    long_score = (TOY.log_marginals(as_array(["ab" * 40]))[0] + TOY.end_log_prob) / math.log(10)
+    assert scores[0] == (pytest.approx(long_score), 15_000) and scores[1][1] == 30_000
+    assert max(shuffled_rows(tasks)) < 5_000

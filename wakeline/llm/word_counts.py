@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.numbers import or_zero
 from wakeline.llm.batches import list_array, split_words, text_slices
+from wakeline.operators.skew import HotKeys, join_salted
 from wakeline.sources.scratch import materialize
 
 # Longer words never enter a list of frequent words, which bounds the bytes of such a list.
@@ -58,7 +59,8 @@ def sum_over_words(docs: DataFrame, words: DataFrame, values: Sequence[str], fre
     """``(doc_id, n_words, *values)`` for every row: the sums of columns of ``words`` over each document's words.
 
     ``words`` is a stored table with a row for every case-folded word of ``docs``. Up to ``frequent_words`` of them are
-    sent to the tasks and looked up there. Only the others are joined, so the join is small and has no hot key.
+    sent to the tasks and looked up there. Only the others are joined, with salt for any that is frequent all the same,
+    such as a long address in many copies of a page.
     """
     frequent = most_frequent(words, frequent_words).toArrow()
     listed = frequent["word"].combine_chunks().cast(pa.large_binary())
@@ -79,9 +81,11 @@ def sum_over_words(docs: DataFrame, words: DataFrame, values: Sequence[str], fre
     schema = ", ".join(["doc_id long, n_words long, rare array<binary>", *(f"{name} double" for name in values)])
     partial = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(add_listed, schema)
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "partial_sums")
+    too_rare = F.col("occurrences") < pc.min(frequent["occurrences"]).as_py() if len(listed) else F.lit(True)
+    unlisted = words.where(too_rare | (F.length("word") > MAX_LISTED_BYTES))
+    hot = HotKeys.find(unlisted, ["word"], "occurrences")
     rest = (
-        partial.select("row", F.explode("rare").alias("word"))
-        .join(words, "word")
+        join_salted(partial.select("row", F.explode("rare").alias("word")), unlisted, ["word"], hot)
         .groupBy("row")
         .agg(*(F.sum(name).alias(f"rare_{name}") for name in values))
     )
