@@ -1,12 +1,14 @@
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_ROWS, counted, documents, prose
 from wakeline.llm import queries
+from wakeline.llm.batches import flat_bytes
 from wakeline.llm.corpus import read_documents
 from wakeline.llm.language_id import learn_languages
-from wakeline.llm.suffix_automaton import SuffixAutomaton
+from wakeline.llm.suffix_automaton import Sections, SuffixAutomaton
 
 SYLLABLES = {"aa": ("ka", "lo", "mi", "ten"), "bb": ("ak", "ol", "im", "net"), "cc": ("жи", "ко", "ла", "ну")}
 
@@ -19,17 +21,29 @@ def greedy_phrases(text, sample):
     return phrases
 
 
-@settings(deadline=None)
-@given(st.text("abc", max_size=40), st.lists(st.text("abcd", min_size=1, max_size=30), max_size=5))
-def test_the_automaton_finds_the_longest_matches(sample, texts):
-    texts = sorted(texts, key=len, reverse=True)
-    longest = max(map(len, texts), default=0)
-    steps = [np.array([ord(text[i]) for text in texts if len(text) > i]) for i in range(longest)]
+def sections_of(texts, *section_bytes):
+    return Sections.of(*flat_bytes(pa.array(texts, pa.large_binary())), *section_bytes)
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.text("abc", max_size=40), st.lists(st.text("abcd", max_size=30), max_size=5), st.integers(1, 32))
+def test_the_automaton_finds_the_longest_matches_however_texts_are_cut(sample, texts, section_bytes):
     automaton = SuffixAutomaton.of(sample.encode())
-    assert automaton.count_phrases(steps).tolist() == [greedy_phrases(text, sample) for text in texts]
+    phrases = automaton.count_phrases(sections_of(texts, section_bytes))
+    assert phrases.tolist() == [greedy_phrases(text, sample) for text in texts]
     assert automaton.targets.max(initial=0) <= 2 * len(sample)
 
 
+def test_a_periodic_text_whose_parses_never_fall_into_step_is_counted_exactly():
+    phrases = SuffixAutomaton.of(b"a" * 7).count_phrases(sections_of(["a" * 700_000, "", "a" * 7001]))
+    assert phrases.tolist() == [100_000, 0, 1001]
+
+
+def test_a_phrase_runs_on_through_many_sections():
+    text = prose(1, 1000)
+    assert SuffixAutomaton.of(text.encode()).count_phrases(sections_of([text, text + text])).tolist() == [1, 2]
+
+
 def test_held_out_documents_are_identified(spark, sample_dir):
     rows = queries.document_languages(spark, sample_dir).join(read_documents(spark, sample_dir), "doc_id").collect()
     right = [row.lang_pred == row.lang for row in rows if row.held_out]

@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.llm.batches import flat_bytes, in_lockstep, map_texts, ranges
-from wakeline.llm.suffix_automaton import SuffixAutomaton
+from wakeline.llm.batches import flat_bytes, map_texts
+from wakeline.llm.suffix_automaton import Sections, SuffixAutomaton
 from wakeline.operators.skew import spread
 from wakeline.sources.scratch import materialize
 
@@ -24,8 +24,6 @@ UNDETERMINED = "und"
 
 # A language's sample is made of passages of this many characters, so that no single document dominates it.
 PASSAGE_CHARS = 256
-# Texts are parsed side by side in sections of this many bytes. Each section starts a new phrase.
-SECTION_BYTES = 1024
 
 _SLICE_BYTES = 1 << 23
 
@@ -62,15 +60,8 @@ class LanguageModel:
 
     def _bits(self, data: np.ndarray, offsets: np.ndarray, languages: list[str]) -> np.ndarray:
         """The cost of each text's phrases, with a row per language."""
-        texts = len(offsets) - 1
-        sections = -(-np.diff(offsets) // SECTION_BYTES)
-        owners = np.repeat(np.arange(texts), sections)
-        starts = offsets[owners] + ranges(np.zeros_like(sections), sections) * SECTION_BYTES
-        lengths = np.minimum(offsets[owners + 1] - starts, SECTION_BYTES)
-        steps = [data[running + step] for step, running in in_lockstep(starts, lengths)]
-        owners = owners[np.argsort(-lengths, kind="stable")]
-        costs = (self.automata[name].count_phrases(steps) * self.bits_per_phrase[name] for name in languages)
-        return np.array([np.bincount(owners, cost, texts) for cost in costs])
+        texts = Sections.of(data, offsets)
+        return np.array([self.automata[name].count_phrases(texts) * self.bits_per_phrase[name] for name in languages])
 
 
 def learn_languages(

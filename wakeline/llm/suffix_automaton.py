@@ -1,10 +1,48 @@
-"""Suffix automata, and parsing many texts at once into their longest matches."""
+"""Suffix automata, and parsing many texts at once into their longest matches.
+
+A greedy parse is sequential, but two that start at different places soon fall into step. So texts are cut into
+sections that are parsed side by side, each from the state that a short lead-in guesses. A guess is checked against the
+state in which the section before ends, and a wrong one is parsed again. The counts are those of whole texts.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
+from wakeline.llm.batches import in_lockstep, offsets_of, ranges
+
+SECTION_BYTES = 1024
+LEAD_IN_BYTES = 64
+
+
+class Sections(NamedTuple):
+    """Texts that are laid out so that one array operation reads a byte of every section.
+
+    Sections lie between the ``bounds`` of ``data``, and a text's sections between its ``offsets``. ``steps[i]`` has
+    byte ``i`` of every section that is so long, in the order ``longest_first``. ``lead_ins`` has the bytes before each
+    section that ``continues`` a text.
+    """
+
+    data: np.ndarray
+    bounds: np.ndarray
+    offsets: np.ndarray
+    continues: np.ndarray
+    longest_first: np.ndarray
+    steps: Sequence[np.ndarray]
+    lead_ins: Sequence[np.ndarray]
+
+    @classmethod
+    def of(cls, data: np.ndarray, offsets: np.ndarray, section_bytes: int = SECTION_BYTES) -> "Sections":
+        """Cut up the texts that lie between some offsets. The size of the sections never changes a result."""
+        counts = -(-np.diff(offsets) // section_bytes)
+        places = ranges(np.zeros_like(counts), counts)
+        bounds = np.append(offsets[:-1].repeat(counts) + places * section_bytes, offsets[-1])
+        starts, lengths, continues = bounds[:-1], np.diff(bounds), places > 0
+        steps = [data[running + step] for step, running in in_lockstep(starts, lengths)]
+        lead_ins = [data[starts[continues] - back] for back in range(min(LEAD_IN_BYTES, section_bytes), 0, -1)]
+        return cls(data, bounds, offsets_of(counts), continues, np.argsort(-lengths, kind="stable"), steps, lead_ins)
+
 
 class SuffixAutomaton(NamedTuple):
     """The smallest automaton in which exactly the substrings of a text lead somewhere from state 0, as its arcs."""
@@ -40,33 +78,62 @@ class SuffixAutomaton(NamedTuple):
         arcs = ((state, byte, target) for state, leaving in enumerate(moves) for byte, target in leaving.items())
         return cls(*np.fromiter(arcs, np.dtype((np.int32, 3))).T.copy())
 
-    def count_phrases(self, steps: Sequence[np.ndarray]) -> np.ndarray:
-        """Cut texts greedily into the longest phrases that are substrings, and count each text's phrases.
+    def count_phrases(self, sections: Sections) -> np.ndarray:
+        """Cut whole texts greedily into the longest phrases that are substrings, and count each text's phrases.
 
-        ``steps[i]`` has byte ``i`` of every text that is so long, the longest text first. A byte that the automaton
-        does not know is a phrase by itself.
+        A byte that the automaton does not know is a phrase by itself.
         """
-        columns, moves = self._moves()
-        state = np.full(len(steps[0]) if steps else 0, (len(moves) - 1) * moves.shape[1] << 1, moves.dtype)
-        phrases = np.zeros(len(state), moves.dtype)
-        for step in steps:
-            state = moves.take((state[: len(step)] >> 1) + columns.take(step))
-            phrases[: len(step)] += state & 1
-        return phrases
+        parser, continues, order = _Parser.of(self), sections.continues, sections.longest_first
+        entries = np.full(len(order), parser.between_phrases, np.int32)
+        entries[continues], _ = parser.run_together(entries[continues], sections.lead_ins)
+        exits, phrases = np.empty((2, len(order)), np.int32)
+        exits[order], phrases[order] = parser.run_together(entries[order], sections.steps)
+        for section in np.flatnonzero(continues & (entries != np.roll(exits, 1))):
+            while section < len(order) and continues[section] and entries[section] != exits[section - 1]:
+                entries[section] = exits[section - 1]
+                text = sections.data[sections.bounds[section] : sections.bounds[section + 1]]
+                exits[section], phrases[section] = parser.run_alone(int(entries[section]), text)
+                section += 1
+        return np.diff(offsets_of(phrases)[sections.offsets])
 
-    def _moves(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each byte's column, and a dense table in which a failed match has already started the next phrase.
 
-        An entry is twice the offset of the next state's row, plus 1 if a phrase starts. Column 0 stands for all unknown
-        bytes, and the last row is a state without arcs.
-        """
-        alphabet = np.flatnonzero(np.bincount(self.symbols))
+class _Parser(NamedTuple):
+    """Each byte's column, and a dense table of ``moves`` in which a failed match has already started the next phrase.
+
+    A state is the offset of its row. An entry is twice the next state, plus 1 if a phrase starts. Column 0 stands for
+    all unknown bytes, and the last row is a state without arcs.
+    """
+
+    columns: np.ndarray
+    moves: np.ndarray
+    between_phrases: int
+
+    @classmethod
+    def of(cls, automaton: SuffixAutomaton) -> "_Parser":
+        sources, symbols, targets = automaton
+        alphabet = np.flatnonzero(np.bincount(symbols))
         columns = np.zeros(256, np.int32)
         columns[alphabet] = np.arange(1, len(alphabet) + 1)
-        width, stuck = len(alphabet) + 1, self.targets.max(initial=0) + 1
-        from_start = self.sources == 0
+        width, stuck = len(alphabet) + 1, targets.max(initial=0) + 1
         restarts = np.full(width, stuck, np.int32)
-        restarts[columns[self.symbols[from_start]]] = self.targets[from_start]
+        restarts[columns[symbols[sources == 0]]] = targets[sources == 0]
         moves = np.tile(restarts * width << 1 | 1, (stuck + 1, 1))
-        moves[self.sources, columns[self.symbols]] = self.targets * width << 1
-        return columns, moves
+        moves[sources, columns[symbols]] = targets * width << 1
+        return cls(columns, moves.ravel(), stuck * width)
+
+    def run_together(self, states: np.ndarray, steps: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The last states and the phrases begun, when each step gives a byte to as many of the first states."""
+        states, phrases = states.copy(), np.zeros_like(states)
+        for step in steps:
+            moved = self.moves.take(states[: len(step)] + self.columns.take(step))
+            np.right_shift(moved, 1, out=states[: len(step)])
+            phrases[: len(step)] += moved & 1
+        return states, phrases
+
+    def run_alone(self, state: int, text: np.ndarray) -> tuple[int, int]:
+        """The same for one state and one text."""
+        moves, phrases = memoryview(self.moves), 0
+        for column in self.columns[text].tolist():
+            state, begun = divmod(moves[state + column], 2)
+            phrases += begun
+        return state, phrases
