@@ -13,9 +13,17 @@ from wakeline.flights import propagation, rotations, timing
 from wakeline.flights import queries as flights
 from wakeline.flights.legs import completed_legs
 from wakeline.functions.times import period_start
+from wakeline.operators.components import connected_components
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import read_table
 
+MANY_TASKS = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.minPartitionNum": "32",
+}
+
 
 def plan_of(df):
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
@@ -113,12 +121,15 @@ def skewed(spark, sample_dir):
 )
 def test_no_task_receives_a_hot_key_whole(spark, skewed, tmp_path, job, table):
     rows = completed_legs(skewed["raw"]) if table == "legs" else skewed[table]
-    many_tasks = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.files.minPartitionNum": "32",
-    }
-    with configured(spark, many_tasks), task_metrics(spark, tmp_path) as tasks:
+    with configured(spark, MANY_TASKS), task_metrics(spark, tmp_path) as tasks:
         job(rows).write.format("noop").mode("append").save()
     assert 0 < max(shuffled_rows(tasks)) < rows.count() / 10
+
+
+def test_no_task_receives_all_links_of_a_hub_that_joins_a_lesser_node(spark, tmp_path):
+    leaves = 60_000
+    edges = spark.range(leaves + 1, numPartitions=32).select("id", F.lit(1).alias("hub"))
+    with configured(spark, MANY_TASKS), task_metrics(spark, tmp_path) as tasks:
+        assert connected_components(edges).groupBy("component").count().collect() == [(0, leaves + 1)]
+    # The hub's 32 shares are hashed to the tasks, so a few of them meet.
+    assert 0 < max(shuffled_rows(tasks)) < leaves / 4

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.skew import HotKeys, join_salted
 from wakeline.sources.scratch import loop_table
 
 EDGES_PER_CONTRACTION = 2_000_000
@@ -77,9 +78,10 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move every link on from its lesser end to that end's least neighbour."""
+    """Move every link on from its lesser end to that end's least neighbour. The hubs of large stars get salt."""
     onward = _least_neighbours(links).withColumnRenamed("node", "to")
-    return links.join(onward, "to", "left").select("node", F.coalesce("least", "to").alias("to"))
+    moved = join_salted(links, onward, ["to"], HotKeys.find(links, ["to"]), "left")
+    return moved.select("node", F.coalesce("least", "to").alias("to"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
