@@ -29,3 +29,14 @@ def task_metrics(spark, folder):
 def shuffled_rows(tasks):
     """The number of rows that each task received from a shuffle."""
     return [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+
+
+def broadcast_rows(folder):
+    """The number of rows in each broadcast table, from the logs that :func:`task_metrics` left in ``folder``."""
+    events = [json.loads(line) for log in folder.glob("[!.]*") for line in log.read_text().splitlines()]
+    nodes = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    for node in nodes:
+        nodes.extend(node["children"])
+    metrics = [metric for node in nodes if node["nodeName"] == "BroadcastExchange" for metric in node["metrics"]]
+    counters = {metric["accumulatorId"] for metric in metrics if metric["name"] == "number of output rows"}
+    return [rows for event in events for counter, rows in event.get("accumUpdates", ()) if counter in counters]
