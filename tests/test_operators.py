@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.events import shuffled_rows, task_metrics
 from tests.events import shuffled_rows, task_metrics
 from tests.rows import frame, tuples
 from tests.settings import configured
@@ -116,6 +117,16 @@ def test_similar_pairs_are_true_and_nearly_complete(sets):
     assert len(found) >= 0.98 * len(expected)
 
 
+def test_scattered_sets_are_not_shuffled_once_per_band(spark, tmp_path):
+    """Each of 32 tasks holds one item of each of 200 sets. Only the first two sets overlap."""
+    owner, place = F.col("id") % 200, F.floor(F.col("id") / 200)
+    item = F.when(owner == 1, place + 2).otherwise(100 * owner + place)
+    members = spark.range(200 * 32, numPartitions=32).withColumns({"owner": owner, "item": item, "size": F.lit(32)})
+    with task_metrics(spark, tmp_path) as tasks:
+        assert tuples(similar_pairs(members.drop("id"), 0.5)) == [(0, 1, 30, 30 / 34)]
+    assert sum(shuffled_rows(tasks)) < 15 * members.count()
+
+
 @pytest.mark.parametrize("kinds", [1, 3])
 def test_effects_are_the_ridge_solution_even_for_a_constant_factor(spark, kinds):
     draw = random.Random(6)

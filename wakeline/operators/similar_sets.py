@@ -24,6 +24,8 @@ from wakeline.sources.scratch import materialize
 MAX_UNCROWDED = 20
 # The most owners of one party. Parties that share a signature are matched in blocks of about as many.
 OWNERS_PER_BLOCK = 256
+# A set with more items than this is hashed where its rows lie, and not by one task.
+MAX_ITEMS_PER_TASK = 10_000
 # Bands are made so long that a pair exactly at the minimum similarity matches in about this share of them.
 _BAND_MATCH_CHANCE = 1 / 8
 
@@ -91,19 +93,29 @@ def similar_pairs(members: DataFrame, min_similarity: float, recall: float = 0.9
         raise ValueError("min_similarity and recall lie strictly between 0 and 1")
     hashes_per_band = max(1, round(math.log(_BAND_MATCH_CHANCE, min_similarity)))
     bands = math.ceil(math.log(1 - recall, 1 - min_similarity**hashes_per_band))
-    minima = [F.min(F.xxhash64("band", F.lit(seed), "item")) for seed in range(hashes_per_band)]
-    signatures = (
-        members.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("owner", "size", "band")
-        .agg(F.xxhash64(*minima).alias("signature"))
-        .drop("band")
-    )
+    signatures = _band_signatures(members, bands, hashes_per_band)
     sizes_allow = F.least("largest_a", "largest_b") / F.greatest("smallest_a", "smallest_b") >= min_similarity
     counted = _compare(members, signatures, {"smallest": F.min("size"), "largest": F.max("size")}, sizes_allow)
     similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
     return counted.where(similarity >= min_similarity).select("a", "b", "shared", similarity.alias("similarity"))
 
 
+def _band_signatures(members: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
+    """``(owner, size, signature)`` for each band of each set.
+
+    A set's rows are brought together before they are hashed. Otherwise every task that holds one of its items would
+    shuffle minima for all bands, which is only worth it for a huge set.
+    """
+    minima = [F.min(F.xxhash64("band", F.lit(seed), "item")) for seed in range(hashes_per_band)]
+
+    def signed(rows: DataFrame) -> DataFrame:
+        banded = rows.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        return banded.groupBy("owner", "size", "band").agg(F.xxhash64(*minima).alias("signature")).drop("band")
+
+    is_huge = F.col("size") > MAX_ITEMS_PER_TASK
+    return signed(spread(members.where(~is_huge), "owner")).union(signed(members.where(is_huge)))
+
+
 def _compare(members: DataFrame, signatures: DataFrame, traits: dict[str, Column], possible: Column) -> DataFrame:
     """Pairs ``a < b`` with their summed ``sizes`` and ``shared`` items, from parties that meet and are ``possible``.
 
@@ -119,9 +131,11 @@ def _compare(members: DataFrame, signatures: DataFrame, traits: dict[str, Column
     traits = {"several": F.min("owner") < F.max("owner"), "signatures": F.count("*"), **traits}
     described = signed.groupBy("party").agg(*(value.alias(name) for name, value in traits.items()))
     met = _sharing_a_signature(signed.select("party", "signature").distinct().join(described, "party"))
+    candidates = materialize(met.where(possible).select("a", "b", "signatures_a", "signatures_b"), "candidates")
+    involved = parties.join(candidates.select(F.explode(F.array("a", "b")).alias("party")).distinct(), "party")
     holder = F.struct("owner", "size")
-    holdings = members.join(parties, "owner").groupBy("party", "item").agg(F.collect_list(holder).alias("holders"))
-    return _count_shared(met.where(possible), materialize(holdings, "holdings"))
+    holdings = members.join(involved, "owner").groupBy("party", "item").agg(F.collect_list(holder).alias("holders"))
+    return _count_shared(candidates, materialize(holdings, "holdings"))
 
 
 def _sharing_a_signature(signatures: DataFrame) -> DataFrame:
