@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.events import task_metrics
+from tests.events import shuffled_rows, task_metrics
 from tests.rows import arrow_table, placement, record, tuples, write_export
 from wakeline.canvas import bots, engagement, sessions
 from wakeline.canvas.layout import painted, timed
@@ -184,6 +184,23 @@ def test_a_suspect_is_cleared_by_a_pause_and_listed_again_when_it_fills(deliver)
     assert tuples(deliver(LiveSuspects, PLACEMENTS, steady[51:-1])) == [(1, 200, 300, 200, True, False)]
 
 
+def test_suspects_shuffle_a_placement_fewer_than_five_times(spark, tmp_path, deliver):
+    rows = [placement(datetime(2022, 4, 2) + timedelta(seconds=10 * i), x=i) for i in range(2000)]
+    with task_metrics(spark, tmp_path) as tasks:
+        assert tuples(deliver(LiveSuspects, PLACEMENTS, rows)) == [(1, 2000, 10, 2000, True, False)]
+    assert sum(shuffled_rows(tasks)) < 5 * len(rows)
+
+
+def test_batches_may_interleave_within_a_second_and_user_zero_is_not_the_null_user(deliver):
+    def at(*fractions):
+        times = [datetime(2022, 4, 2) + timedelta(seconds=10 * i + part) for i in range(20) for part in fractions]
+        return [placement(time, user) for time in times for user in (None, 0)]
+
+    deliver(LiveSuspects, PLACEMENTS, at(0.1, 0.9))
+    expected = [(user, 60, 19 * 9 / 59, 1, True, True) for user in (None, 0)]
+    assert tuples(deliver(LiveSuspects, PLACEMENTS, at(0.5))) == expected
+
+
 def test_a_leg_between_two_known_ones_corrects_their_count(deliver):
     outer = [record("2023-12-31", 1, arr_delay=40), record("2024-02-01", 3, dep_delay=40)]
     assert tuples(deliver(LivePropagation, FLIGHTS_RAW, outer)) == [(3, 1, 1, 0)]
