@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.events import task_metrics
 from tests.llm.corpora import ODD_ROWS, counted, documents, prose
 from wakeline.llm import queries, suffix_dedup
 from wakeline.llm.corpus import read_documents
@@ -86,3 +87,12 @@ def test_one_long_text_with_thousands_of_repeats(spark):
     shared = prose(0, 60, "xyz")[:200]
     (row,) = remove_repeats(documents(spark, [(1, "".join(f"{prose(n, 45)}{shared}" for n in range(3000)))])).collect()
     assert len(row.spans) == 3000 and shared[:40].encode() not in row.kept
+
+
+def test_the_windows_around_a_very_common_line_are_not_stored_one_by_one(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 2000)
+    line = prose(0, 60, "xyz")[:150]
+    rows = [(n, f"{prose(n, 60)[:150]}{line}{prose(n + 1000, 60)[:150]}") for n in range(1, 301)]
+    with task_metrics(spark, tmp_path) as tasks:
+        assert counted(remove_repeats(documents(spark, rows))) == counted(by_counting_windows(rows, 200))
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) < 40 * len(rows)

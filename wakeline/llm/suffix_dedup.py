@@ -9,7 +9,8 @@ the order of all suffixes. That order is built in independent parts, and only wh
    copies. A passage whose core is in no other one has no neighbours but those in itself.
 3. The passages that share a core are highly repetitive text. A task parses them again, into short phrases, and combines
    the suffix arrays of dictionary and parse (:mod:`wakeline.llm.prefix_free`). Then it compares neighbours.
-4. A core with too many passages for one task is sorted in several parts, whose distinct windows are merged.
+4. A core with too many passages for one task is sorted in several parts, whose distinct windows are merged. They
+   travel as stretches with a much longer core, and are compared one by one only where that core recurs too.
 """
 
 from collections.abc import Iterable, Iterator
@@ -98,7 +99,7 @@ def _passages(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
     """The passages of the texts between some offsets, and the text that each is in."""
     counts = np.maximum(np.diff(offsets) - width + 1, 0)
     windows = ranges(offsets[:-1], counts)
-    cores, core_places = (values[windows] for values in _window_cores(data, width))
+    cores, core_places = (values[windows] for values in _window_cores(data, width, -(-width // 3)))
     opens = opens_run(cores) | opens_run(np.arange(len(counts), dtype=np.int32).repeat(counts))
     runs = np.flatnonzero(opens)
     cuts = -(-np.diff(runs, append=len(windows)) // MAX_PASSAGE_WINDOWS)
@@ -116,9 +117,8 @@ def _passages(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
     }
 
 
-def _window_cores(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window, the least hash of its substrings a third as long, and where the first such one starts."""
-    core_bytes = -(-width // 3)
+def _window_cores(data: np.ndarray, width: int, core_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, the least hash of its substrings of ``core_bytes``, and where the first such one starts."""
     choices, place_bits = width - core_bytes + 1, (_WINDOWS_PER_STEP + width).bit_length()
     cores, places = np.empty((2, max(0, len(data) - width + 1)), np.uint64)
     for start in range(0, len(cores), _WINDOWS_PER_STEP):
@@ -178,15 +178,31 @@ def _repeated_in_order(passages: DataFrame, width: int) -> DataFrame:
 
     key = passages.schema["key"].dataType.simpleString()
     in_parts = spread(passages, "part").sortWithinPartitions("part")
-    found = materialize(in_parts.mapInArrow(sort_blocks, f"key {key}, start long, stop long, window binary"), "repeats")
+    schema = f"key {key}, start long, stop long, core long, stretch binary"
+    found = materialize(in_parts.mapInArrow(sort_blocks, schema), "repeats")
+    settled = found.where(F.isnull("core")).select("key", "start", "stop")
+    return settled.union(_repeated_across_parts(found.where(F.isnotnull("core")), width))
+
+
+def _repeated_across_parts(stretches: DataFrame, width: int) -> DataFrame:
+    """``(key, start, stop)`` of the windows that lie in several stretches, which must then have the same core."""
+    start = F.col("start") + F.col("offset")
+    windows = (
+        keep_groups(stretches, ["core"], F.count("*") > 1)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("stretch") - width)))
+        .withColumn("window", F.unhex(F.sha2(F.substring("stretch", F.col("offset") + 1, width), 256)))
+        .select("key", start.alias("start"), (start + width).alias("stop"), "window")
+    )
     # A part reports each of its windows once, so no digest has more rows than its core has parts.
-    merged = found.dropna(subset="window").withColumn("parts", F.count("*").over(Window.partitionBy("window")))
-    settled = found.where(F.isnull("window"))
-    return settled.union(merged.where(F.col("parts") > 1).drop("parts")).drop("window")
+    merged = windows.withColumn("parts", F.count("*").over(Window.partitionBy("window")))
+    return merged.where(F.col("parts") > 1).drop("parts", "window")
 
 
 def _compare_neighbours(block: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
-    """The runs of windows that are repeated within a block, and then a digest of each window of split cores."""
+    """The runs of windows that are repeated within a block, and then the distinct windows of split cores.
+
+    Those come as a ``stretch`` of bytes for each run that has one ``core`` of seven eighths of a window.
+    """
     data, offsets = _bytes_of(block)
     counts = np.diff(offsets) - width + 1
     positions, owners = ranges(offsets[:-1], counts), np.arange(len(counts)).repeat(counts)
@@ -197,19 +213,25 @@ def _compare_neighbours(block: pa.RecordBatch, width: int) -> Iterator[pa.Record
         some = windows[positions[order[start : start + _WINDOWS_PER_STEP + 1]]]
         like_previous[start + 1 : start + len(some)] = some[1:] == some[:-1]
 
-    def stretches(firsts: np.ndarray, lengths: np.ndarray | int, digests: pa.Array) -> pa.RecordBatch:
+    def stretches(chosen: np.ndarray, cores: np.ndarray | None = None) -> pa.RecordBatch:
+        opens = opens_run(chosen - np.arange(len(chosen))) | opens_run(owners[chosen])
+        runs = np.flatnonzero(opens if cores is None else opens | opens_run(cores))
+        firsts, sizes = chosen[runs], np.diff(runs, append=len(chosen)) + width - 1
         starts = positions[firsts] + (block["start"].to_numpy() - offsets[:-1])[owners[firsts]]
-        keys = block["key"].take(owners[firsts])
-        return pa.record_batch({"key": keys, "start": starts, "stop": starts + lengths + width - 1, "window": digests})
+        if cores is None:
+            core, stretch = pa.nulls(len(runs), pa.int64()), pa.nulls(len(runs))
+        else:
+            core, stretch = cores[runs], binary_array(data[ranges(positions[firsts], sizes)], offsets_of(sizes))
+        place = {"key": block["key"].take(owners[firsts]), "start": starts, "stop": starts + sizes}
+        return pa.record_batch({**place, "core": core, "stretch": stretch.cast(pa.binary())})
 
-    repeated = np.sort(order[like_previous[:-1] | like_previous[1:]])
-    runs = np.flatnonzero(opens_run(repeated - np.arange(len(repeated))) | opens_run(owners[repeated]))
-    yield stretches(repeated[runs], np.diff(runs, append=len(repeated)), pa.nulls(len(runs), pa.binary()))
+    yield stretches(np.sort(order[like_previous[:-1] | like_previous[1:]]))
 
     distinct = np.sort(order[~like_previous[:-1]])
     open_ones = distinct[np.asarray(block["split"])[owners[distinct]]]
-    digests = (xxhash.xxh3_128_digest(data[start : start + width]) for start in positions[open_ones].tolist())
-    yield stretches(open_ones, 1, pa.array(digests, pa.binary()))
+    if len(open_ones):
+        long_cores, _ = _window_cores(data, width, width - width // 8)
+        yield stretches(open_ones, long_cores[positions[open_ones]].view(np.int64))
 
 
 def _bytes_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
