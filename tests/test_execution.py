@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.events import shuffled_rows, task_metrics
+from tests.rows import frame, placement, placements, tuples
 from tests.settings import configured
-from wakeline.canvas import bots, pictures, sessions, steps, teams, territory
+from wakeline.canvas import bots, pictures, popularity, sessions, steps, teams, territory
 from wakeline.canvas import queries as canvas
 from wakeline.flights import propagation, rotations, timing
 from wakeline.flights import queries as flights
@@ -133,3 +134,14 @@ def test_no_task_receives_all_links_of_a_hub_that_joins_a_lesser_node(spark, tmp
         assert connected_components(edges).groupBy("component").count().collect() == [(0, leaves + 1)]
     # The hub's 32 shares are hashed to the tasks, so a few of them meet.
     assert 0 < max(shuffled_rows(tasks)) < leaves / 4
+
+
+def test_overlapping_requests_get_more_tasks_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(popularity, "COUNTS_PER_TASK", 2000, raising=False)
+    rows = placements(spark, [placement("2022-04-02 12:30", x=x) for x in (*range(2000), 7)])
+    asked = [(day, "2022-04-01 00", f"2022-05-{day:02} 00", None) for day in range(1, 31)]
+    requests = frame(spark, "request_id long, start_hour string, end_hour string, closed string", asked)
+    with task_metrics(spark, tmp_path) as tasks:
+        answers = tuples(popularity.most_placed_per_request(rows, requests))
+    assert answers == [(day, "ok", 2001, "#000000", "7,0") for day in range(1, 31)]
+    assert max(shuffled_rows(tasks)) < 3000

@@ -13,8 +13,12 @@ from wakeline.operators.joins import lookup_labels
 from wakeline.operators.modes import column_modes, modes_of_counts, value_counts
 from wakeline.operators.ranges import BOUNDARY_RULES, TimeRange, describe_ranges, tag_ranges
 from wakeline.operators.ranking import rank_by_metric
+from wakeline.operators.skew import shuffle_partitions
+from wakeline.sources.scratch import materialize
 
 CONTESTANTS = ("pixel_color", "coordinate")
+# About the most hourly counts that one task adds up for requests.
+COUNTS_PER_TASK = 500_000
 
 # Requests and counts meet on blocks of thirty days, which turns their range join into an equi-join.
 _SLOTS_PER_BLOCK = 2 * 24 * 30
@@ -46,17 +50,25 @@ def most_placed_per_request(placements: DataFrame, requests: DataFrame) -> DataF
     """Answer a table of requested ranges, giving each a ``status`` instead of failing on a bad one.
 
     Placements are counted once per hourly slot and value, and requests add up slots. The cost of one more
-    request therefore does not depend on the number of placements.
+    request therefore does not depend on the number of placements. Overlapping requests multiply the counts, so the
+    number of tasks that add them up follows from how many all requests cover.
     """
     checked = _check_requests(requests)
     blocks = F.sequence(int_div("first_slot", _SLOTS_PER_BLOCK), int_div("last_slot", _SLOTS_PER_BLOCK))
     wanted = checked.where(F.col("status") == "ok").withColumn("block", F.explode(blocks))
+    hourly = value_counts(timed(placements).withColumn("slot", _slot(F.col("placed_at"))), ["slot"], CONTESTANTS)
+    hourly = materialize(hourly, "hourly_counts")
+
+    def per_request(slots: DataFrame) -> DataFrame:
+        met = slots.withColumn("block", int_div("slot", _SLOTS_PER_BLOCK)).join(wanted, "block")
+        return met.where(F.col("slot").between(F.col("first_slot"), F.col("last_slot")))
+
+    (covered,) = per_request(hourly.groupBy("slot").count()).agg(or_zero(F.sum("count"))).first()
+    contest = ["request_id", "attribute", "value"]
     counts = (
-        value_counts(timed(placements).withColumn("slot", _slot(F.col("placed_at"))), ["slot"], CONTESTANTS)
-        .withColumn("block", int_div("slot", _SLOTS_PER_BLOCK))
-        .join(wanted, "block")
-        .where(F.col("slot").between(F.col("first_slot"), F.col("last_slot")))
-        .groupBy("request_id", "attribute", "value")
+        per_request(hourly)
+        .repartition(max(shuffle_partitions(hourly), covered // COUNTS_PER_TASK + 1), *contest)
+        .groupBy(*contest)
         .agg(F.sum("count").alias("count"))
     )
     answers = modes_of_counts(counts, CONTESTANTS, ["request_id"], "placements")
