@@ -1,4 +1,5 @@
 import hashlib
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -87,3 +88,16 @@ def test_a_codec_of_no_documents_still_encodes_and_decodes(spark, library, no_do
 def test_a_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError):
         Vocabulary(tokenizer_file("byte_bpe_50k.json"))
+
+
+def test_the_tokenizer_file_is_parsed_by_a_task(spark):
+    docs = documents(spark, [(1, "a few words")])
+    tracemalloc.start()
+    try:
+        compile_codec(docs, tokenizer_file(queries.BPE_FILE))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 15e6
+    with pytest.raises(ValueError, match="only plain byte-level BPE"):
+        compile_codec(docs, tokenizer_file("byte_bpe_50k.json"))

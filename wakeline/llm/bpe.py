@@ -9,13 +9,14 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark import SparkFiles, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -32,13 +33,13 @@ _TEXTS_PER_OUTPUT = 256
 
 
 class Vocabulary:
-    """The tokens and rules of a file of the ``tokenizers`` library.
+    """The tokens and rules of a file of the ``tokenizers`` library, given by its path or as its bytes.
 
     That library normalises and pre-splits single words here, so that its Unicode tables apply.
     """
 
-    def __init__(self, path: str):
-        content = Path(path).read_text(encoding="utf-8")
+    def __init__(self, file: str | bytes):
+        content = file.decode() if isinstance(file, bytes) else Path(file).read_text(encoding="utf-8")
         spec, tokenizer = json.loads(content), Tokenizer.from_str(content)
         _require_word_end_bpe(spec, tokenizer)
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
@@ -90,11 +91,16 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class BpeCodec:
-    """A vocabulary, and the name of a lexicon file that Spark hands to every executor, also to later ones."""
+    """A pickled vocabulary, and the name of a lexicon file that Spark hands to every executor, also to later ones."""
 
-    vocabulary: Vocabulary
+    packed_vocabulary: bytes
     lexicon_file: str
 
+    @cached_property
+    def vocabulary(self) -> Vocabulary:
+        """The vocabulary, unpacked where it is first used."""
+        return cloudpickle.loads(self.packed_vocabulary)
+
     def encode(self, docs: DataFrame, decode_too: bool = False) -> DataFrame:
         """``(doc_id, ids)`` for every row, in the same order, and on request the ``decoded`` text. Nothing is shuffled.
 
@@ -132,10 +138,10 @@ class BpeCodec:
 
 def compile_codec(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 250_000) -> BpeCodec:
     """Count the words of all ``docs``, and have one task compile at most ``lexicon_words`` of the most frequent."""
-    spark, vocabulary = docs.sparkSession, Vocabulary(tokenizer_path)
+    spark, packed = docs.sparkSession, _packed_vocabulary(docs.sparkSession, tokenizer_path)
 
     def compile_words(rows: pa.Table) -> pa.Table:
-        words = rows["word"].combine_chunks()
+        words, vocabulary = rows["word"].combine_chunks(), cloudpickle.loads(packed)
         encodings = zip(words.to_pylist(), vocabulary.encode_words(words).to_numpy(zero_copy_only=False), strict=True)
         return pa.table({"file": [Lexicon.compile({word: tuple(ids.tolist()) for word, ids in encodings}).to_bytes()]})
 
@@ -145,7 +151,22 @@ def compile_codec(docs: DataFrame, tokenizer_path: str, lexicon_words: int = 250
     path = scratch_path(spark, "lexicon")
     Storage(spark).write_bytes(path, compiled[0].file if compiled else Lexicon.compile({}).to_bytes())
     spark.sparkContext.addFile(path)
-    return BpeCodec(vocabulary, path.rpartition("/")[2])
+    return BpeCodec(packed, path.rpartition("/")[2])
+
+
+def _packed_vocabulary(spark: SparkSession, tokenizer_path: str) -> bytes:
+    """Have a task parse the file. That takes some thirty times the result's memory, which a process does not return."""
+
+    def pack(content: bytes) -> bytes | ValueError:
+        try:
+            return cloudpickle.dumps(Vocabulary(content))
+        except ValueError as refusal:
+            return refusal
+
+    (packed,) = spark.sparkContext.parallelize([Path(tokenizer_path).read_bytes()], 1).map(pack).collect()
+    if isinstance(packed, ValueError):
+        raise packed
+    return packed
 
 
 def _require_word_end_bpe(spec: dict, tokenizer: Tokenizer) -> None:
