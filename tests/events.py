@@ -26,6 +26,11 @@ def task_metrics(spark, folder):
     tasks += [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
+def scanned_rows(tasks):
+    """The number of rows that each task read from files."""
+    return [task["Input Metrics"]["Records Read"] for task in tasks]
+
+
 def shuffled_rows(tasks):
     """The number of rows that each task received from a shuffle."""
     return [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]

@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.events import shuffled_rows, task_metrics
-from tests.rows import arrow_table, placement, record, tuples, write_export
+from tests.events import scanned_rows, shuffled_rows, task_metrics
+from tests.rows import arrow_table, placement, placements, record, tuples, write_export
 from wakeline.canvas import bots, engagement, sessions
 from wakeline.canvas.layout import painted, timed
 from wakeline.canvas.popularity import CONTESTANTS
@@ -137,6 +137,36 @@ def test_a_late_placement_joins_two_sessions(deliver):
     assert tuples(joined) == [(1, datetime(2022, 4, 2, 23, 45), datetime(2022, 4, 3, 0, 15, 1), 3)]
 
 
+def test_sessions_meet_across_slices_with_null_users_repeated_rows_and_empty_batches(spark, deliver):
+    def at(*seconds):
+        times = [datetime(2022, 4, 2) + timedelta(seconds=second) for second in seconds]
+        return [placement(time, user) for time in times for user in (None, 0, 0)]
+
+    day = 24 * HOUR
+    batches = [
+        at(*range(0, day + 1, 900), 2 * day - 0.5, 3 * day, 4 * day - 1, 5 * day),
+        [placement(None), placement(None, None)],
+        [],
+        # Twice deep inside the long session, then just within reach on either side, then just out of it.
+        at(7 * HOUR, 13 * HOUR, 2 * day + 900.4, 3 * day - 900.9, 4 * day + 900, 5 * day - 901),
+        at(5 * day),
+        at(9 * day),
+    ]
+    for rows in batches:
+        result = deliver(LiveSessions, PLACEMENTS, rows)
+    assert [events for user, *_, events in tuples(result) if user is None] == [99, 2, 2, 1, 1, 1, 2, 1]
+    assert tuples(result) == tuples(batch_sessions(placements(spark, [row for rows in batches for row in rows])))
+
+
+def test_sessions_that_a_batch_does_not_touch_are_read_once(spark, tmp_path, deliver):
+    history = [placement(datetime(2022, 4, 1) + timedelta(hours=i), user) for i in range(120) for user in range(20)]
+    deliver(LiveSessions, PLACEMENTS, history)
+    with task_metrics(spark, tmp_path) as tasks:
+        result = deliver(LiveSessions, PLACEMENTS, [placement("2022-04-01 00:10", user) for user in range(20)])
+    assert tuples(result.groupBy("events").count()) == [(1, len(history) - 20), (2, 20)]
+    assert sum(scanned_rows(tasks)) < 1.5 * len(history)
+
+
 def test_a_late_row_moves_a_newcomer_to_an_earlier_day(spark, deliver, tmp_path):
     deliver(LiveNewcomers, PLACEMENTS, [placement("2022-04-03 10:30", user) for user in (None, 1)])
     hours = deliver(LiveNewcomers, PLACEMENTS, [placement("2022-04-02 09:59", None), placement("2022-04-04 08:00", 1)])
