@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.events import shuffled_rows, task_metrics
-from tests.rows import frame, placement, placements, tuples
+from tests.rows import frame, placement, placements, record, records, tuples
 from tests.settings import configured
 from wakeline.canvas import bots, pictures, popularity, sessions, steps, teams, territory
 from wakeline.canvas import queries as canvas
-from wakeline.flights import propagation, rotations, timing
+from wakeline.flights import buffers, propagation, rotations, timing
 from wakeline.flights import queries as flights
 from wakeline.flights.legs import completed_legs
 from wakeline.functions.times import period_start
@@ -86,6 +86,15 @@ def test_accounts_in_near_lockstep_are_not_shuffled_pair_by_pair_and_slot_by_slo
     assert sum(shuffled_rows(tasks)) < 1_000_000
 
 
+def test_legs_of_short_chains_are_not_shuffled_plan_by_plan(spark, tmp_path):
+    """Each aircraft carries one delay through ten airports, so every leg is tried under 27 plans."""
+    late = {"dep_delay": 90, "arr_delay": 90}
+    rows = [record(origin=i, crs_dep_time=i, tail_num=f"N{tail}", **late) for tail in range(200) for i in range(10)]
+    with task_metrics(spark, tmp_path) as tasks:
+        assert ("AA", 1, 15, 200, 27_000, 24_000, 0) in tuples(buffers.buffer_savings(records(spark, rows)))
+    assert sum(shuffled_rows(tasks)) < 8 * len(rows)
+
+
 @pytest.fixture(scope="module")
 def skewed(spark, sample_dir):
     """Tables in which a third of the rows share one key, and another third are copies of one row."""

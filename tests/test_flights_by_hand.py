@@ -179,6 +179,15 @@ def test_a_saving_travels_until_less_is_inherited(report, monkeypatch, legs_per_
     assert found[6:] == [("AA", 3, minutes, 2, 0, 0, 0) for minutes in (15, 30, 60)]
 
 
+@pytest.mark.parametrize("legs_per_chunk", [2, 1000])
+def test_a_saving_passes_an_unknown_airport_and_ends_at_an_unknown_delay(report, monkeypatch, legs_per_chunk):
+    monkeypatch.setattr(buffers, "LEGS_PER_CHUNK", legs_per_chunk)
+    # The legs inherit 0, 20, 20, 20, 0, 0, 0 and 0 minutes.
+    legs = (2, 20, 20), (1, 20, 20), (None, 20, 20), (2, 20, None), (1, 20, 20), (1, None, 20), (1, 20, 20), (1, -3, 20)
+    found = report(queries.schedule_buffer_savings, flights_raw=rotation("N", *legs))
+    assert [row[3:] for row in found if row[2] == 15] == [(1, 0, 0, 0), (5, 45, 30, 3), (2, 15, 0, 1)]
+
+
 def test_a_spare_has_landed_has_not_left_and_is_not_due_for_two_hours(report):
     def stay(tail, landed, due, came=0, left=0, carrier="AA"):
         """The aircraft lands at airport 1 so many minutes after midnight."""

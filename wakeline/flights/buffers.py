schedule_buffer_savings: shuffle only what can carry a saving on

Symptom: Following savings along the aircraft's legs shuffled several times the size of the input.
Evidence: On 1.2 million records (0.03 GB) the query wrote 251 MB of shuffle. 51 MB moved every leg and plan to carry savings between chunks, although every chain fitted one chunk, and 24 MB moved all legs a second time to name the chains.
Fix: A chain's first chunk is finished in the task that tries its plans, and only longer chains go through the carry. Legs that left on time are dropped before chains are named.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 679 -> 468 s, shuffle 2.67 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.53 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 338 MB; at 6 GB of input CPU 2495 -> 1568 s, shuffle 17.01 -> 7.50 GB, spill 6.61 -> 0.00 GB, read 3.80 -> 3.53 GB, longest task 44 -> 27 s, peak JVM execution memory of a task 1141 -> 503 MB; with hot keys, at 1 GB of input CPU 703 -> 533 s, shuffle 2.66 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.54 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 436 -> 338 MB.

@@ -23,6 +23,7 @@ LEGS_PER_CHUNK = 1000
 _PLACE = ["op_unique_carrier", "airport_id"]
 _PLAN = [*_PLACE, "buffer_minutes"]
 _CHAIN = [*AIRCRAFT, "chain"]
+_CHUNK = [*_CHAIN, "chunk"]
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
@@ -62,30 +63,46 @@ def _chains(legs: DataFrame) -> DataFrame:
         .withColumn("chain", F.when(F.col("inherited") == 0, F.col("position")))
     )
     by_position = Sequencer(AIRCRAFT, ["position"], int_div("position", LEGS_PER_CHUNK), hot)
-    chained = by_position.fill_forward(materialize(numbered, "numbered_legs"), "chain").where(F.col("inherited") > 0)
+    # A leg that leaves on time neither inherits a delay nor passes one on.
+    delayed = materialize(numbered, "numbered_legs").where(F.col("dep_delay") > 0)
+    chained = by_position.fill_forward(delayed, "chain").where(F.col("inherited") > 0)
     chunk = int_div(F.col("position") - F.col("chain"), LEGS_PER_CHUNK)
     return materialize(chained.withColumn("chunk", chunk), "chains")
 
 
 def _savings(chains: DataFrame, choices: Column) -> DataFrame:
     """Each leg's ``saving`` under each plan that buffers a leg of its chain, and whether it is ``buffered`` itself."""
-    ends = chains.groupBy(*_CHAIN).agg(F.max("chunk").alias("last"))
+    opening = chains.where(F.col("chunk") == 0)
+    trials = _trials(opening, opening.select(*_CHUNK, *_PLACE).distinct(), choices).withColumn("brought", F.lit(0.0))
+    if not chains.where(F.col("chunk") > 0).isEmpty():
+        trials = trials.unionByName(_later_trials(chains, choices))
+    return trials.withColumn("saving", F.least(or_zero("brought") + F.col("added"), "ceiling"))
+
+
+def _later_trials(chains: DataFrame, choices: Column) -> DataFrame:
+    """The trials after a chain's first chunk, with the saving that is ``brought`` into their chunk."""
+    is_later = F.col("chunk") > 0
+    ends = chains.where(is_later).groupBy(*_CHAIN).agg(F.max("chunk").alias("last"))
     touched = chains.groupBy(*_CHAIN, *_PLACE).agg(F.min("chunk").alias("first")).join(ends, _CHAIN)
     plans = touched.select(*_CHAIN, *_PLACE, F.explode(F.sequence("first", "last")).alias("chunk"))
+    within = _trials(chains, plans, choices)
+    chunk = [*_CHUNK, *_PLAN]
+    steps = within.groupBy(*chunk).agg(F.max("added").alias("step"), F.max_by("ceiling", "position").alias("limit"))
+    across = _compose(steps, F.col("step"), F.col("limit"), Window.partitionBy(*_CHAIN, *_PLAN).orderBy("chunk"))
+    carried = across.withColumns({"chunk": F.col("chunk") + 1, "brought": F.least("added", "ceiling")})
+    return within.where(is_later).join(carried.select(*chunk, "brought"), chunk, "left")
+
+
+def _trials(chains: DataFrame, plans: DataFrame, choices: Column) -> DataFrame:
+    """Each leg under each of the ``plans`` for its chunk, composed with the legs before it in that chunk."""
     trials = (
-        spread(chains.withColumn("place", F.struct(*_PLACE)).drop(*_PLACE), *_CHAIN, "chunk")
-        .join(plans, [*_CHAIN, "chunk"])
+        spread(chains.withColumn("place", F.struct(*_PLACE)).drop(*_PLACE), *_CHUNK)
+        .join(plans, _CHUNK)
         .withColumn("buffered", F.col("place") == F.struct(*_PLACE))
         .withColumn("buffer_minutes", choices)
     )
-    chunk = [*_CHAIN, "chunk", *_PLAN]
     buffer = F.when(F.col("buffered"), F.col("buffer_minutes")).otherwise(0)
-    within = _compose(trials, buffer, F.col("inherited"), Window.partitionBy(*chunk).orderBy("position"))
-    steps = within.groupBy(*chunk).agg(F.max("added").alias("step"), F.max_by("ceiling", "position").alias("limit"))
-    across = _compose(steps, F.col("step"), F.col("limit"), Window.partitionBy(*_CHAIN, *_PLAN).orderBy("chunk"))
-    carried = across.withColumns({"chunk": F.col("chunk") + 1, "brought": F.least("added", "ceiling")})
-    saving = F.least(or_zero("brought") + F.col("added"), "ceiling")
-    return within.join(carried.select(*chunk, "brought"), chunk, "left").withColumn("saving", saving)
+    return _compose(trials, buffer, F.col("inherited"), Window.partitionBy(*_CHUNK, *_PLAN).orderBy("position"))
 
 
 def _compose(steps: DataFrame, addition: Column, limit: Column, in_order: WindowSpec) -> DataFrame:
