@@ -95,6 +95,15 @@ def test_legs_of_short_chains_are_not_shuffled_plan_by_plan(spark, tmp_path):
     assert sum(shuffled_rows(tasks)) < 8 * len(rows)
 
 
+def test_buffer_savings_store_distinct_legs_without_shuffling_unused_columns(spark, sample_dir, monkeypatch):
+    def stop_with_plan(legs, _):
+        raise InterruptedError(plan_of(legs))
+
+    monkeypatch.setattr(buffers, "materialize", stop_with_plan)
+    with pytest.raises(InterruptedError, match=r"\) Exchange\nInput \[8\]"):
+        flights.schedule_buffer_savings(spark, sample_dir)
+
+
 @pytest.fixture(scope="module")
 def skewed(spark, sample_dir):
     """Tables in which a third of the rows share one key, and another third are copies of one row."""

@@ -3,9 +3,11 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.rows import record
+from tests.rows import record, records, tuples
 from wakeline.flights import buffers, queries
+from wakeline.sources.schemas import FLIGHTS_RAW, TEXT
 
 DAY = date(2024, 1, 1)
 
@@ -188,6 +190,20 @@ def test_a_saving_passes_an_unknown_airport_and_ends_at_an_unknown_delay(report,
     assert [row[3:] for row in found if row[2] == 15] == [(1, 0, 0, 0), (5, 45, 30, 3), (2, 15, 0, 1)]
 
 
+def test_a_difference_in_any_column_makes_another_buffered_leg(report):
+    rows = [record(), *(record() | {field.name: "" if field.dataType == TEXT else 7} for field in FLIGHTS_RAW)]
+    found = report(queries.schedule_buffer_savings, flights_raw=rows * 2)
+    assert sum(row[3] for row in found if row[2] == 15) == len(rows)
+
+
+def test_buffered_legs_compare_numbers_by_value_and_texts_by_bytes(spark):
+    numbers = records(spark, [record(taxi_out=value) for value in (0.0, -0.0, float("nan"), float("nan"), None)])
+    # Texts that are not valid UTF-8, made up for this test.
+    texts = records(spark, [record(cancellation_code=code) for code in ("FE", "FF", "FF")])
+    texts = texts.withColumn("cancellation_code", F.unhex("cancellation_code").cast("string"))
+    assert tuples(buffers.buffer_savings(numbers.union(texts), [15])) == [("AA", 1, 15, 5, 0, 0, 0)]
+
+
 def test_a_spare_has_landed_has_not_left_and_is_not_due_for_two_hours(report):
     def stay(tail, landed, due, came=0, left=0, carrier="AA"):
         """The aircraft lands at airport 1 so many minutes after midnight."""

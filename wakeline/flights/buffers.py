schedule_buffer_savings: drop repeats without shuffling whole records

Symptom: Removing repeated records shuffled all 41 columns, although the analysis goes on with seven.
Evidence: On 1.2 million records (0.03 GB) that one exchange wrote 134 of the query's 180 MB of shuffle, and its tasks held up to 75 MB.
Fix: Records are compared by those seven columns and the SHA-256 of all their fields, much as the continuous ingest compares its rows. Nulls, -0.0 and the bytes of texts count as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 679 -> 468 s, shuffle 2.67 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.53 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 338 MB; at 6 GB of input CPU 2495 -> 1568 s, shuffle 17.01 -> 7.50 GB, spill 6.61 -> 0.00 GB, read 3.80 -> 3.53 GB, longest task 44 -> 27 s, peak JVM execution memory of a task 1141 -> 503 MB; with hot keys, at 1 GB of input CPU 703 -> 533 s, shuffle 2.66 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.54 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 436 -> 338 MB.

@@ -34,8 +34,9 @@ def buffer_savings(raw: DataFrame, buffers: Sequence[int] = BUFFER_MINUTES) -> D
     records count once, and legs without a tail number inherit nothing.
     """
     delays = [F.greatest(f"{side}_delay", F.lit(0.0)).alias(f"{side}_delay") for side in ("dep", "arr")]
-    legs = with_date(raw.where(is_completed()).distinct()).withColumnRenamed("origin_airport_id", "airport_id")
-    legs = materialize(legs.select(*AIRCRAFT, "fl_date", "crs_dep_time", *reversed(_PLACE), *delays), "distinct_legs")
+    legs = with_date(_with_digest(raw.where(is_completed()))).withColumnRenamed("origin_airport_id", "airport_id")
+    legs = legs.select(*AIRCRAFT, "fl_date", "crs_dep_time", *reversed(_PLACE), *delays, "digest")
+    legs = materialize(legs.distinct().drop("digest"), "distinct_legs")
     choices = F.explode(F.lit(sorted(set(buffers))))
     rescued = (F.col("dep_delay") > LATE_MINUTES) & (F.col("dep_delay") - F.col("saving") <= LATE_MINUTES)
     savings = (
@@ -51,6 +52,18 @@ def buffer_savings(raw: DataFrame, buffers: Sequence[int] = BUFFER_MINUTES) -> D
     return plans.join(savings, _PLAN, "left").fillna(0)
 
 
+def _with_digest(raw: DataFrame) -> DataFrame:
+    """Add the SHA-256 of the whole record, so that repeats are recognised without shuffling all of its columns.
+
+    As in a comparison of the records themselves, texts count by their bytes and -0.0 is 0.0.
+    """
+    texts = {name: F.col(name).cast("binary") for name, kind in raw.dtypes if kind == "string"}
+    doubles = {name: F.col(name) + 0.0 for name, kind in raw.dtypes if kind == "double"}
+    fields = {name: F.col(name) for name in raw.columns} | texts | doubles
+    record = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return raw.withColumn("digest", F.unhex(F.sha2(F.to_json(record), 256)))
+
+
 def _chains(legs: DataFrame) -> DataFrame:
     """The legs that have ``inherited`` a delay. A ``chain`` is named by the ``position`` of the leg before it."""
     flown = legs.dropna(subset=AIRCRAFT)
