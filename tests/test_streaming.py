@@ -251,3 +251,39 @@ def test_continuous_ingest_stores_a_redelivered_row_once(spark, tmp_path, monkey
         job.start(stream).awaitTermination()
     assert tuples(job.read().select("placed_at", "x", "y")) == [(datetime(2022, 4, 2, 12, 0, 0, 500000), 1, 2)] * 3
     assert tuples(job.quarantine()) == unreadable
+
+
+@pytest.fixture
+def ingest(spark, tmp_path):
+    """Land an export file, and return a freshly made ingest that has caught up."""
+
+    def run(rows):
+        write_export(tmp_path / "landing" / f"{uuid4()}.csv", rows)
+        job = PlacementIngest(spark, tmp_path / "live")
+        job.start(watch_export(spark, tmp_path / "landing")).awaitTermination()
+        return job
+
+    return run
+
+
+def export_rows(users):
+    return [("2022-04-02 12:00:00 UTC", f"user {user}", "#000000", "1,2") for user in users]
+
+
+def test_continuous_ingest_finds_unreadable_rows_without_reading_the_others(spark, tmp_path, ingest):
+    rows, unreadable = export_rows(range(40_000)), (None, "a", None, None)
+    with task_metrics(spark, tmp_path) as tasks:
+        job = ingest([*rows, unreadable])
+    assert job.read().count() == len(rows) and tuples(job.quarantine()) == [unreadable]
+    assert sum(scanned_rows(tasks)) < 4.5 * len(rows)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_continuous_ingest_takes_empty_and_wholly_unreadable_batches_and_quarantines_every_copy(ingest):
+    anonymous = ("2022-04-02 12:00:00 UTC", None, None, "+1,-2,x")
+    # Corrupted rows, made up for this test.
+    unreadable = [(None,) * 4, ("2022-02-30 12:00:00 UTC", ' "a" ', "red", "1,2"), (anonymous[0], "a", None, None)]
+    for rows in ([], unreadable * 2, [anonymous] * 2, [anonymous, *unreadable]):
+        job = ingest(rows)
+    assert tuples(job.read()) == [(datetime(2022, 4, 2, 12), None, None, "+1,-2,x", 1, -2)]
+    assert tuples(job.quarantine()) == [row for row in unreadable for _ in range(3)]

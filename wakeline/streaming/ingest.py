@@ -1,16 +1,18 @@
 """Continuous ingest of placement CSV files."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from wakeline.canvas.ingest import type_placements, with_cell
 from wakeline.functions.pixels import parse_cell
-from wakeline.functions.times import parse_utc_text, period_index
+from wakeline.functions.times import period_index
 from wakeline.sources.csv_files import DIALECT
 from wakeline.sources.filesystem import Storage
 from wakeline.sources.schemas import LONG, PLACEMENTS, PLACEMENTS_RAW, schema_of
-from wakeline.sources.scratch import Hold
+from wakeline.sources.scratch import Hold, divided_table
 from wakeline.sources.sinks import write_parquet
 from wakeline.sources.store import Table, TableStore
 from wakeline.streaming.live import SLICE_SECONDS, LiveResult, watch
@@ -37,18 +39,27 @@ class PlacementIngest(LiveResult):
         return self._appended("quarantine", PLACEMENTS_RAW)
 
     def _changes(self, stream: DataFrame) -> DataFrame:
-        time_slice = period_index(parse_utc_text("placed_at"), SLICE_SECONDS)
-        return stream.withColumn("slice", F.when(parse_cell("coordinate").isNotNull(), time_slice))
+        digest = F.unhex(F.sha2(F.to_json(F.array(*PLACEMENTS_RAW.names)), 256))
+        readable = F.col("placed_at").isNotNull() & parse_cell("coordinate").isNotNull()
+        return (
+            type_placements(stream.withColumns({"raw": F.struct("*"), "digest": digest}))
+            .withColumns({"slice": period_index("placed_at", SLICE_SECONDS), "readable": readable})
+            .withColumn("raw", F.when(~F.col("readable"), F.col("raw")))
+        )
+
+    def _holding(self, batch: DataFrame, hold: Hold) -> AbstractContextManager[DataFrame]:
+        # A task need not sort its rows while it has fewer files open than this. The session is the stream's own copy.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", 3)
+        return divided_table(self._spark, batch, "readable")
 
     def _apply(self, store: TableStore, batch: DataFrame, hold: Hold) -> None:
-        readable = batch.where(F.col("slice").isNotNull())
-        digest = F.unhex(F.sha2(F.to_json(F.array(*PLACEMENTS_RAW.names)), 256))
-        distinct = type_placements(readable.withColumn("digest", digest)).distinct()
-        fresh = hold(distinct.join(store.read(DIGESTS, store.parts_of(DIGESTS, readable)), "digest", "left_anti"))
+        readable = batch.where("readable").drop("readable", "raw")
+        known = store.read(DIGESTS, store.parts_of(DIGESTS, readable) if store.parts(DIGESTS) else ())
+        fresh = hold(readable.distinct().join(known, "digest", "left_anti"))
 
         additions = {
             "placements": with_cell(fresh).select(*PLACEMENTS.names),
-            "quarantine": batch.where(F.col("slice").isNull()).drop("slice"),
+            "quarantine": batch.where(~F.col("readable")).select("raw.*"),
         }
         for name, rows in additions.items():
             # After a stop before the digests were committed, the same batch finds its folder already there.
